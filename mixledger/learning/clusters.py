@@ -46,8 +46,11 @@ def _category_mixes(joined: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _assign(mixes: DataFrame, playlists: int, clusters: int) -> DataFrame:
-    """Fit k-means. Its seeding samples by partition, so partitions are made to depend on the data
-    alone and not on the size of the cluster or the layout of the files."""
+    """Fit k-means and label every playlist.
+
+    Its seeding samples by partition, so partitions are made to depend on the data alone and not on
+    the number of executors or the layout of the files.
+    """
     commonest = (
         mixes.select(F.explode(F.map_keys("mix")).alias("category"))
         .groupBy("category")
@@ -61,7 +64,10 @@ def _assign(mixes: DataFrame, playlists: int, clusters: int) -> DataFrame:
     )
     points = mixes.withColumn("features", array_to_vector(coordinates))
     arranged = points.repartition(ceil(playlists / PLAYLISTS_PER_TASK), "playlist_id")
-    k_means = KMeans(k=clusters, seed=SEED, maxIter=100, tol=2e-3, predictionCol="cluster_id")
+    # The block solver fails when there are fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, seed=SEED, maxIter=100, tol=2e-3, solver="row", predictionCol="cluster_id"
+    )
     model = k_means.fit(arranged.sortWithinPartitions("playlist_id"))
     return model.transform(points).drop("features")
 
