@@ -23,7 +23,9 @@ CELL_FORMS = {
 
 def raw_cells(record: Column) -> Column:
     """A record's cells as written, up to the first one whose quoting is broken."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
+    plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    one_by_one = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(plain, F.split(record, ",")).otherwise(one_by_one)
 
 
 def cell_text(raw: Column) -> Column:
@@ -41,11 +43,3 @@ def parse_cell(text: Column, kind: str) -> Column:
         return text
     value = F.substring_index(text, ".", 1) if kind == "int" else text
     return F.when(text.rlike(rf"\A{CELL_FORMS[kind]}\z"), value.try_cast(kind))
-
-
-def is_malformed(text: Column, kind: Column) -> Column:
-    """Whether non-null ``text`` is no value of the type that the column ``kind`` names."""
-    verdict = F.when(text.isNull(), False)
-    for name in CELL_FORMS:
-        verdict = verdict.when(kind == name, parse_cell(text, name).isNull())
-    return verdict.otherwise(False)

@@ -59,10 +59,9 @@ def catch_up(
         return len(pending)
 
     wanted = sorted({day for _, _, days in planned for day in days})
-    tables = {name for _, name, _ in planned}
-    finished = F.col("table_name").isin([name for name in STORED_TABLES if name not in tables])
-    to_check = lines.where(F.col("ds").isin(wanted) & ~finished)
-    batch = batch_of_records(checked_once(to_check), tables)
+    tables = sorted({name for _, name, _ in planned})
+    batch = batch_of_records(checked_once(lines.where(F.col("ds").isin(wanted)), tables), tables)
+    # Rejects go first: once a day is noted as held, no restart looks at its records again.
     warehouse.quarantine.add(batch.rejected)
 
     def merge(name: str, days: list[date]) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixledger.operators.frames import on_all_cores
 from mixledger.plans.responses import (
     assemble_snapshots,
     landing_summary,
@@ -13,6 +14,7 @@ from mixledger.plans.responses import (
     usable_responses,
 )
 from mixledger.runtime import materialized, side_by_side
+from mixledger.schemas import API_RESPONSES
 from mixledger.sources.warehouse import Warehouse
 
 
@@ -21,7 +23,7 @@ def land_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Unusable responses never fail the job; they are listed in ``audit/unusable_responses``.
     """
-    parsed = materialized(parse_responses(responses))
+    parsed = materialized(parse_responses(on_all_cores(responses, *API_RESPONSES.key)))
     unusable = parsed.where(F.col("problem").isNotNull()).drop("body").distinct()
 
     def land() -> DataFrame:

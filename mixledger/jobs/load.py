@@ -6,13 +6,14 @@ compared and nothing is deleted, so loading a batch twice gives the tables of lo
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.operators.frames import constant_rows, stack
+from mixledger.operators.frames import constant_rows, on_all_cores, stack
 from mixledger.operators.merge import last_per_key, with_action
 from mixledger.plans.records import Batch, batch_of_records, check_records
 from mixledger.runtime import checkpointed, materialized, side_by_side
@@ -80,11 +81,11 @@ def load_batch(batch: Batch, warehouse: Warehouse, strict: bool = False) -> dict
     return {name: done[name] for name in batch.accepted}
 
 
-def checked_once(lines: DataFrame) -> DataFrame:
+def checked_once(lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLES)) -> DataFrame:
     """Check raw records into a scratch table, sorted so that each load can skip others' rows."""
     text_of_rejects = F.when(F.col("reason").isNotNull(), F.col("line"))
-    checked = check_records(lines).withColumn("line", text_of_rejects)
-    return materialized(checked.sortWithinPartitions("table_name", "ds"))
+    in_order = on_all_cores(lines, *EXTRACT_LINES.key).sortWithinPartitions("table_name", "ds")
+    return materialized(check_records(in_order, tables).withColumn("line", text_of_rejects))
 
 
 def load_records(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.operators.frames import stack
 from mixledger.plans.checks import run_checks
-from mixledger.plans.models import MODELS, REPORTS, Model
-from mixledger.runtime import side_by_side
+from mixledger.plans.models import MODELS, PRESENTATION, REPORTS, Model
+from mixledger.runtime import job_pool
 from mixledger.schemas import GENRE_CATEGORIES
 from mixledger.sources.warehouse import Warehouse
 
@@ -51,25 +50,23 @@ def reload_lookup(lookup: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def publish_models(
-    warehouse: Warehouse, models: Iterable[Model], built_at: datetime | None = None
+    warehouse: Warehouse, models: Collection[Model], built_at: datetime | None = None
 ) -> dict[str, DataFrame]:
-    """Write each model from the written models before it, independent ones side by side."""
+    """Write each model as soon as the models that it is made from have been written."""
     stamp = F.lit(built_at or datetime.now(UTC))
-    built: dict[str, DataFrame] = {}
-    sources = ChainMap(built, warehouse)
+    started: dict[str, Future[DataFrame]] = {}
 
     def publish(model: Model) -> DataFrame:
-        rows = model.define(*[sources[name] for name in model.inputs])
+        inputs = [started[n].result() if n in MODELS else warehouse[n] for n in model.inputs]
+        rows = model.define(*inputs)
         if model.stamped:
             rows = rows.withColumn("table_created_at", stamp)
         return warehouse.publish(model.layer, model.name, rows)
 
-    waiting = {model.name: model for model in models}
-    while waiting:
-        ready = [model for model in waiting.values() if waiting.keys().isdisjoint(model.inputs)]
-        tasks = {model.name: partial(publish, waiting.pop(model.name)) for model in ready}
-        built.update(side_by_side(warehouse.spark, tasks))
-    return built
+    with job_pool(warehouse.spark, len(models)) as start:
+        for model in models:
+            started[model.name] = start(publish, model)
+    return {name: future.result() for name, future in started.items()}
 
 
 def build_and_test(
@@ -81,3 +78,16 @@ def build_and_test(
     reports = {report.name: report.publish(models[report.model]) for report in REPORTS}
     checks = warehouse.publish("audit", "checks", run_checks(warehouse, models))
     return Build(models, reports, checks)
+
+
+def register_reports(warehouse: Warehouse, database: str) -> None:
+    """Create the reports as lasting views in a catalog database, for other sessions and tools."""
+    for report in REPORTS:
+        path = warehouse.published_path(PRESENTATION, report.model).replace("`", "``")
+        columns = report.view(warehouse.published(PRESENTATION, report.model)).columns
+        order = [f"{report.ranked_by} DESC NULLS FIRST", *report.hidden]
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{report.name} AS "
+            f"SELECT {', '.join(columns)} FROM parquet.`{path}`"
+            + (f" ORDER BY {', '.join(order)}" if report.ranked_by else "")
+        )

@@ -22,7 +22,8 @@ from mixledger.plans.snapshots import current_runs, track_ids
 from mixledger.runtime import all_materialized, measured
 
 DRAWS = 32
-CHART_LENGTH = 100
+# A track is typical of a cohort if at least this share of the cohort holds it.
+MIN_SUPPORT = 0.05
 MIN_TRACKS_TO_HIDE_ONE = 5
 
 
@@ -97,22 +98,21 @@ def _cohorts(playlists: DataFrame) -> DataFrame:
 
 
 def _cohort_charts(cohorts: DataFrame, playlists: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The tracks that the greatest ``share`` of each cohort with several members holds."""
+    """The typical tracks of each cohort with several members, and the ``share`` that holds each."""
     sizes = (
         cohorts.groupBy("cohort")
         .agg(F.sum("draws").alias("all_draws"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    shares = (
+    return (
         cohorts.join(splittable(sizes), "cohort")
         .join(playlists, "playlist_id")
         .withColumn("track_id", F.explode("tracks"))
         .groupBy("cohort", "track_id")
         .agg((F.sum("draws") / F.max("all_draws")).alias("share"))
+        .where(F.col("share") >= MIN_SUPPORT)
         .join(popularity, "track_id")
     )
-    best_first = [F.desc("share"), F.desc("popularity"), "track_id"]
-    return top_per_group(shares, ["cohort"], best_first, CHART_LENGTH)
 
 
 def _popular_offers(

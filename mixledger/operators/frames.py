@@ -18,6 +18,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
+    """Spread rows that come from fewer files than there are cores, ahead of heavy work per row.
+
+    One well-compressed file can hold far more work than its size suggests. A table of many files is
+    left as it is, and so is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *spread_by) if 0 < len(rows.inputFiles()) < cores else rows
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A few known rows as part of the query plan, so that reading them starts no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.operators.frames import stack
 from mixledger.operators.skew import fan_out_join, splittable
 
 
@@ -44,47 +43,47 @@ def member_pairs(memberships: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Neighbourhoods:
-    """Members' distinct neighbours, without listing those in each member's largest group.
+    """A way to hear from each distinct neighbour exactly once without listing all pairs.
 
-    ``home`` names that ``group`` and its ``size`` for each ``member``. ``away`` lists each
-    ``other`` neighbour once. Whatever is needed of a home group is computed once for the group.
+    A member listens on two channels: its largest group, where that group's members speak, and one
+    of its own for its remaining neighbours. What is said on a channel is added up once for all its
+    listeners. Both frames have the columns ``member`` and ``channel``.
     """
 
-    groups: DataFrame
-    home: DataFrame
-    away: DataFrame
+    speakers: DataFrame
+    listeners: DataFrame
 
     @classmethod
     def of(cls, groups: DataFrame, members: DataFrame | None = None) -> Neighbourhoods:
         """From the result of ``distinct_groups``, for all members or for those in ``members``."""
         own = groups if members is None else groups.join(members, "member", "left_semi")
-        largest = F.max(F.struct("size", "group"))
-        home = own.groupBy("member").agg(largest.group.alias("group"), F.max("size").alias("size"))
-        homes = splittable(home.select("member", F.col("group").alias("home")))
-        visits = own.join(homes, "member").where(F.col("group") != F.col("home"))
+        largest = F.max_by("group", F.struct("size", "group")).alias("home")
+        homes = own.groupBy("member").agg(largest)
+        visits = own.join(splittable(homes), "member").where(F.col("group") != F.col("home"))
         hosts = groups.select("group", F.col("member").alias("other"))
-        away = (
+        remaining = (
             fan_out_join(visits.select("group", "member", "home"), hosts, "group")
             .select("member", "other", F.col("home").alias("group"))
             .distinct()
             .join(hosts, ["group", "other"], "left_anti")
-            .select("member", "other")
         )
-        return cls(groups, home, away)
+
+        def channel(kind: str, column: str) -> Column:
+            return F.concat(F.lit(kind), F.col(column).cast("string")).alias("channel")
+
+        speakers = groups.select("member", channel("g", "group")).unionByName(
+            remaining.select(F.col("other").alias("member"), channel("m", "member"))
+        )
+        channels = F.explode(F.array(channel("g", "home"), channel("m", "member")))
+        return cls(speakers, homes.select("member", channels.alias("channel")))
 
     def sizes(self) -> DataFrame:
-        """Each member's number of distinct ``neighbours``."""
-        at_home = self.home.select("member", (F.col("size") - 1).alias("neighbours"))
-        elsewhere = self.away.select("member", F.lit(1).alias("neighbours"))
-        total = F.sum("neighbours").alias("neighbours")
-        return stack([at_home, elsewhere]).groupBy("member").agg(total)
+        """Each member's number of distinct ``neighbours``: all that it hears but itself."""
+        heard = self.listeners.join(splittable(self.speakers.groupBy("channel").count()), "channel")
+        return heard.groupBy("member").agg((F.sum("count") - 1).alias("neighbours"))
 
     def label_votes(self, labelled: DataFrame) -> DataFrame:
         """For members outside ``labelled``, how many of their neighbours hold each ``label``."""
-        per_group = self.groups.join(labelled, "member").groupBy("group", "label").count()
-        at_home = self.home.join(per_group, "group").select("member", "label", "count")
-        elsewhere = self.away.join(labelled.withColumnRenamed("member", "other"), "other").select(
-            "member", "label", F.lit(1).alias("count")
-        )
-        votes = F.sum("count").alias("votes")
-        return stack([at_home, elsewhere]).groupBy("member", "label").agg(votes)
+        said = self.speakers.join(labelled, "member").groupBy("channel", "label").count()
+        heard = self.listeners.join(said, "channel")
+        return heard.groupBy("member", "label").agg(F.sum("count").alias("votes"))

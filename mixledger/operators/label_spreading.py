@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -22,8 +21,7 @@ def spread_labels(groups: DataFrame, seeds: DataFrame, unlabelled: DataFrame) ->
     and only the last two waves can be among those it votes for.
     """
     lazy = Neighbourhoods.of(groups, unlabelled)
-    home, away = all_materialized(lazy.home, lazy.away)
-    neighbourhoods = replace(lazy, home=home, away=away)
+    neighbourhoods = Neighbourhoods(*all_materialized(lazy.speakers, lazy.listeners))
     waves = [seeds]
     for hops in count(1):
         votes = neighbourhoods.label_votes(waves[-1])

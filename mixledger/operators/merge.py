@@ -70,6 +70,20 @@ def keep_latest(
     return last_per_key(both, key, [*order, "_arriving"]).drop("_arriving")
 
 
+def not_superseded(
+    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The batch's rows, less those whose key is stored with a later place in ``order``.
+
+    Only keys and places are read from ``stored``, and only of rows that have a place.
+    """
+    places = stored.where(F.col(order[0]).isNotNull()).select(
+        *key, F.struct(*order).alias("_stored_place")
+    )
+    is_later = F.col("_stored_place").isNull() | (F.struct(*order) >= F.col("_stored_place"))
+    return batch.join(places, list(key), "left").where(is_later).select(*batch.columns)
+
+
 def with_action(
     merged: DataFrame, stored: DataFrame, batch: DataFrame, key: Sequence[str]
 ) -> DataFrame:

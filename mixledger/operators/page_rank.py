@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mixledger.operators.frames import stack
 from mixledger.operators.skew import splittable
-from mixledger.runtime import materialized, measured
+from mixledger.runtime import all_materialized, materialized, measured
 
 _STEPS_PER_CYCLE = 8
 _STEPS_PER_PLAN = 3
@@ -28,8 +28,9 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     every member is an error of at most ``a`` times each flow, and one of ``b * (1 - damping)`` at
     every member is an error of at most ``b``.
     """
-    terms = materialized(_terms(groups, damping))
-    flows = terms.where("is_own").select("member", (1 / F.col("strength")).alias("flow"))
+    members, numbered_groups = all_materialized(*_numbered(groups))
+    terms = materialized(_terms(groups, members, numbered_groups, damping))
+    flows = members.select("node", (1 / F.col("strength")).alias("flow"))
     allowed = 0.45 * tolerance
     excess = F.abs("residual") / (1 - damping) - allowed / F.col("strength")
     while True:
@@ -39,7 +40,8 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
                 flows = materialized(flows)
         flows, worst = measured(_step(terms, flows, 1.0), excess=F.max(excess), flow=F.min("flow"))
         if worst["flow"] is None or worst["excess"] <= allowed * worst["flow"]:
-            return flows.select("member", (F.col("flow") * F.col("strength")).alias("rank"))
+            ranks = flows.select("node", (F.col("flow") * F.col("strength")).alias("rank"))
+            return members.join(ranks, "node").select("member", "rank")
 
 
 def _step_sizes(damping: float) -> list[float]:
@@ -48,28 +50,39 @@ def _step_sizes(damping: float) -> list[float]:
     return [1 / (1 + damping * math.cos(angle)) for angle in angles]
 
 
-def _terms(groups: DataFrame, damping: float) -> DataFrame:
-    """The terms of each member's residual: ``factor`` times a group's summed flow, plus ``base``.
+def _numbered(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members and groups with numbers, which the loop shuffles faster than names.
 
-    Every member also has a group of its own. That term takes its own flow back out of the shared
-    sums, and carries the flow through a step so that a plan reads the previous step only once.
+    The numbers are arbitrary, so both frames have to be written before they are used.
     """
     members = groups.groupBy("member").agg(
         F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"),
         F.sum("weight").alias("appearances"),
     )
+    return (
+        members.withColumn("node", F.monotonically_increasing_id()),
+        groups.select("group").distinct().withColumn("pool", F.monotonically_increasing_id()),
+    )
+
+
+def _terms(
+    groups: DataFrame, members: DataFrame, numbered_groups: DataFrame, damping: float
+) -> DataFrame:
+    """The terms of each node's residual: ``factor`` times a pool's summed flow, plus ``base``.
+
+    Every node also has a pool of its own, numbered below zero. That term takes the node's own flow
+    back out of the shared sums, and carries it through a step so that a plan reads the previous
+    step only once.
+    """
     strength = F.col("strength")
-    shared = groups.join(splittable(members), "member").select(
-        "member",
-        "group",
-        F.lit(False).alias("is_own"),
-        (damping * F.col("weight") / strength).alias("factor"),
-        F.lit(0.0).alias("base"),
+    shared = (
+        groups.join(numbered_groups, "group")
+        .join(members, "member")
+        .select("node", "pool", (damping * F.col("weight") / strength).alias("factor"))
     )
     own = members.select(
-        "member",
-        F.col("member").alias("group"),
-        F.lit(True).alias("is_own"),
+        "node",
+        (-1 - F.col("node")).alias("pool"),
         (-1 - damping * F.col("appearances") / strength).alias("factor"),
         ((1 - damping) / strength).alias("base"),
         "strength",
@@ -80,15 +93,15 @@ def _terms(groups: DataFrame, damping: float) -> DataFrame:
 def _step(terms: DataFrame, flows: DataFrame, size: float) -> DataFrame:
     """Move every flow by ``size`` times its residual."""
     sums = (
-        terms.join(splittable(flows.select("member", "flow")), "member")
-        .groupBy("group", "is_own")
+        terms.join(splittable(flows.select("node", "flow")), "node")
+        .groupBy("pool")
         .agg(F.sum("flow").alias("total"))
     )
-    residual = F.sum(F.col("factor") * F.col("total") + F.col("base"))
-    previous = F.max(F.when(F.col("is_own"), F.col("total")))
+    residual = F.sum(F.col("factor") * F.col("total")) + F.max("base")
+    previous = F.max(F.when(F.col("pool") < 0, F.col("total")))
     return (
-        terms.join(splittable(sums), ["group", "is_own"])
-        .groupBy("member")
+        terms.join(splittable(sums), "pool")
+        .groupBy("node")
         .agg(
             (previous + size * residual).alias("flow"),
             residual.alias("residual"),

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from mixledger.functions.numbers import leader, stable_sum
 from mixledger.operators.skew import splittable
 
+# A context says nothing about a label that less than this share of its members hold.
+MIN_SUPPORT = 0.05
+
 
 def vote_through_contexts(contexts: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with each ``entity``'s likeliest ``label`` and a ``confidence`` from 0 to 1.
@@ -20,12 +23,18 @@ def vote_through_contexts(contexts: DataFrame, labels: DataFrame, targets: DataF
     """
     labelled = contexts.join(labels, "entity")
     voters = labelled.groupBy("context").agg((F.count_distinct("entity") + 1).alias("voters"))
-    opinions = labelled.groupBy("context", "label").count().join(splittable(voters), "context")
+    opinions = (
+        labelled.groupBy("context", "label")
+        .count()
+        .join(splittable(voters), "context")
+        .select("context", "label", (F.col("count") / F.col("voters")).alias("support"))
+        .where(F.col("support") >= MIN_SUPPORT)
+    )
     verdicts = (
         contexts.join(targets, "entity", "left_semi")
         .join(opinions, "context")
         .groupBy("entity", "label")
-        .agg(stable_sum(F.col("weight") * F.col("count") / F.col("voters")).alias("score"))
+        .agg(stable_sum(F.col("weight") * F.col("support")).alias("score"))
         .groupBy("entity")
         .agg(
             leader("label", "score").alias("label"),

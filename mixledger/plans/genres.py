@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mixledger.functions.keys import surrogate_key
 from mixledger.functions.lists import sorted_set
 from mixledger.functions.numbers import share
+from mixledger.operators.frames import on_all_cores
 from mixledger.operators.skew import salted_join
 
 NO_GENRE = "(blank)"
@@ -46,7 +47,7 @@ def track_genres_joined(
     tracks: DataFrame, track_artists: DataFrame, artist_genres: DataFrame
 ) -> DataFrame:
     """Genre rows before the lookup. A track without artists keeps one row with a null artist."""
-    credits = tracks.select(*_PLAYLIST, "track_id").join(
+    credits = on_all_cores(tracks.select(*_PLAYLIST, "track_id"), "track_id").join(
         track_artists.select("track_id", "track_artist_id"), "track_id", "left"
     )
     return with_genres(credits, artist_genres, "track_artist_id").select(
@@ -110,7 +111,9 @@ def playlist_genre_counts(joined: DataFrame, lookup: DataFrame) -> DataFrame:
     The totals are aggregated and joined back. As windows they would put a whole category, and then
     the whole table, into one task.
     """
-    counts = count_genres(joined, lookup, "playlist_name")
+    # Every count is positive. The condition keeps the column in a report that does not show it, so
+    # that the rows and both totals read one and the same shuffle.
+    counts = count_genres(joined, lookup, "playlist_name").where(F.col("genre_count") > 0)
     totals = counts.groupBy("genre_category").agg(
         F.sum("genre_count").alias("genre_category_count")
     )
@@ -148,10 +151,12 @@ def playlist_genre_share(rollup: DataFrame) -> DataFrame:
 
 
 def _genre_sets(categorized: DataFrame, entity: str) -> DataFrame:
-    return categorized.groupBy(*_PLAYLIST, entity).agg(
+    # Gathering sets sorts by the group, which is much faster with the most selective column first.
+    sets = categorized.groupBy(entity, *_PLAYLIST).agg(
         sorted_set("genre_category").alias("genre_categories"),
         sorted_set("track_genre").alias("genre_category_sub_genres"),
     )
+    return sets.select(*_PLAYLIST, entity, *_SETS)
 
 
 def track_genre_sets(categorized: DataFrame) -> DataFrame:

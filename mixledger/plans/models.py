@@ -123,7 +123,7 @@ REPORTS = (GENRE_REPORT, TRACK_REPORT, ARTIST_REPORT)
 
 def derive(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """A model as one lazy plan over ``tables``, which may already hold some of the models."""
-    if name in tables:
+    if name in tables or name not in MODELS:
         return tables[name]
     model = MODELS[name]
     return model.define(*[derive(source, tables) for source in model.inputs])

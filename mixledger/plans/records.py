@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.functions.cells import cell_text, is_malformed, parse_cell, raw_cells
+from mixledger.functions.cells import cell_text, parse_cell, raw_cells
 from mixledger.functions.lists import evaluated_once
-from mixledger.operators.frames import stack
+from mixledger.operators.frames import on_all_cores, stack
 from mixledger.plans.flatten import flatten
-from mixledger.schemas import EXTRACT_LINES, STORED_TABLES
+from mixledger.schemas import EXTRACT_LINES, STORED_TABLES, Table
 from mixledger.sources.csv_files import RECORD_OPTIONS
 
 
@@ -29,51 +28,47 @@ class Batch:
     rejected: DataFrame
 
 
-def _layout_of(table_name: Column) -> Column:
-    """The columns of the stored table that a record is for; null if there is no such table."""
-    layouts = {
-        table.name: [
-            {"column": name, "kind": kind, "is_key": name in table.key}
-            for name, kind in table.types.items()
-        ]
-        for table in STORED_TABLES.values()
-    }
-    schema = "map<string, array<struct<column: string, kind: string, is_key: boolean>>>"
-    return F.try_element_at(F.from_json(F.lit(json.dumps(layouts)), schema), table_name)
-
-
-def check_records(lines: DataFrame) -> DataFrame:
-    """Split raw CSV records of any table into ``cells`` and judge them, in one pass with no shuffle.
+def check_records(lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLES)) -> DataFrame:
+    """Split raw CSV records into ``cells`` and judge them, in one pass.
 
     ``reason`` is null for a good record, or else the first of ``unknown_table``, ``cell_count``
     (which includes broken quoting), ``null_key`` and ``bad_value``. For the last two,
-    ``column_name`` is the leftmost column at fault.
+    ``column_name`` is the leftmost column at fault. Records for stored tables other than ``tables``
+    are left out.
     """
-    layout = _layout_of(F.col("table_name"))
-    whole = (F.array_join("raw", ",") == F.col("line")) & (F.size("raw") == F.size(layout))
-    split = lines.select("*", evaluated_once(raw_cells(F.col("line"))).alias("raw")).select(
-        *EXTRACT_LINES.columns,
-        evaluated_once(F.when(whole, F.transform("raw", cell_text))).alias("cells"),
+    name = F.col("table_name")
+    fault = F.when(~name.isin(*STORED_TABLES), _fault("unknown_table"))
+    for table in tables:
+        fault = fault.when(name == table, _first_fault(STORED_TABLES[table]))
+    return (
+        lines.where(~name.isin([table for table in STORED_TABLES if table not in tables]))
+        .select(*EXTRACT_LINES.columns, evaluated_once(raw_cells(F.col("line"))).alias("cells"))
+        .select("*", evaluated_once(fault).alias("fault"))
+        .select(*EXTRACT_LINES.columns, "cells", "fault.*")
     )
 
-    def first_fault(reason: str, at_fault: Callable[[Column, Column], Column]) -> Column:
-        columns = F.filter(layout, lambda column, index: at_fault(column, F.get("cells", index)))
-        return F.get(F.transform(columns, lambda column: _fault(reason, column["column"])), 0)
 
-    fault = F.coalesce(
-        F.when(layout.isNull(), _fault("unknown_table")),
-        F.when(F.col("cells").isNull(), _fault("cell_count")),
-        first_fault("null_key", lambda column, cell: column["is_key"] & cell.isNull()),
-        first_fault("bad_value", lambda column, cell: is_malformed(cell, column["kind"])),
-    )
-    judged = split.select("*", evaluated_once(fault).alias("fault"))
-    return judged.select(*split.columns, "fault.*")
+def _cell(index: int) -> Column:
+    return cell_text(F.get("cells", index))
 
 
-def _fault(reason: str, column: Column | None = None) -> Column:
-    return F.struct(
-        F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("column_name")
-    )
+def _fault(reason: str, column: str | None = None) -> Column:
+    column_name = F.lit(column).cast("string")
+    return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
+
+
+def _first_fault(table: Table) -> Column:
+    cut_short = F.array_join("cells", ",") != F.col("line")
+    fault = F.when(cut_short | (F.size("cells") != len(table.types)), _fault("cell_count"))
+    for index, column in enumerate(table.columns):
+        if column in table.key:
+            fault = fault.when(_cell(index).isNull(), _fault("null_key", column))
+    for index, (column, kind) in enumerate(table.types.items()):
+        if kind != "string":
+            cell = _cell(index)
+            malformed = cell.isNotNull() & parse_cell(cell, kind).isNull()
+            fault = fault.when(malformed, _fault("bad_value", column))
+    return fault
 
 
 def typed_records(checked: DataFrame, table_name: str) -> DataFrame:
@@ -82,7 +77,7 @@ def typed_records(checked: DataFrame, table_name: str) -> DataFrame:
     good = checked.where((F.col("table_name") == table_name) & F.col("reason").isNull())
     return good.select(
         *[
-            parse_cell(F.get("cells", index), kind).alias(name)
+            parse_cell(_cell(index), kind).alias(name)
             for index, (name, kind) in enumerate(types.items())
         ],
         "ds",
@@ -93,16 +88,20 @@ def typed_records(checked: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """The records that cannot be loaded, with the columns of the quarantine."""
+    return checked.where(F.col("reason").isNotNull()).drop("cells")
+
+
 def batch_of_records(checked: DataFrame, tables: Iterable[str] = STORED_TABLES) -> Batch:
     """The batch that the result of ``check_records`` makes for ``tables``."""
-    rejected = checked.where(F.col("reason").isNotNull()).drop("cells")
-    return Batch({name: typed_records(checked, name) for name in tables}, rejected)
+    return Batch({name: typed_records(checked, name) for name in tables}, rejected_records(checked))
 
 
 def batch_for_table(lines: DataFrame, table_name: str) -> Batch:
     """The batch of the raw CSV records that are meant for one table."""
-    own = lines.where(F.col("table_name") == table_name)
-    return batch_of_records(check_records(own), [table_name])
+    own = on_all_cores(lines.where(F.col("table_name") == table_name), *EXTRACT_LINES.key)
+    return batch_of_records(check_records(own, [table_name]), [table_name])
 
 
 def batch_of_rows(flattened: Mapping[str, DataFrame]) -> Batch:

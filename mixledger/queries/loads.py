@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from mixledger.analytics import history
 from mixledger.jobs.catch_up import catch_up
 from mixledger.jobs.load import load_batch, load_records, set_aside
+from mixledger.operators.frames import on_all_cores
 from mixledger.operators.merge import last_per_key
-from mixledger.plans.records import batch_for_table, batch_of_records, check_records, typed_records
+from mixledger.plans.records import batch_for_table, check_records, rejected_records, typed_records
 from mixledger.queries.workspace import open_workspace
 from mixledger.runtime import checkpointed
-from mixledger.schemas import DIM_ARTISTS, DIM_TRACKS, FACT_TABLES, LOAD_ORDER
+from mixledger.schemas import DIM_ARTISTS, DIM_TRACKS, EXTRACT_LINES, FACT_TABLES, LOAD_ORDER
 from mixledger.sources.dataset import Dataset
 from mixledger.sources.warehouse import Warehouse
 
 
+def _distinct_accepted(data: Dataset, table: str) -> DataFrame:
+    return typed_records(check_records(data["extract_lines"].distinct(), [table]), table)
+
+
 def conform_track_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw track records that can be loaded, in the track table's types."""
-    checked = check_records(Dataset(spark, data_dir)["extract_lines"].distinct())
-    return typed_records(checked, DIM_TRACKS.name).select(
+    return _distinct_accepted(Dataset(spark, data_dir), DIM_TRACKS.name).select(
         "run_playlist_id", "ds", "ts", F.col("list_position").alias("line_no"), *DIM_TRACKS.columns
     )
 
@@ -28,15 +32,14 @@ def conform_track_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_extract_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Quarantine the records that cannot be loaded and say why; ``strict`` fails on any."""
     data, warehouse = open_workspace(spark, data_dir)
-    batch = batch_of_records(check_records(data["extract_lines"]))
-    set_aside(batch.rejected, warehouse.quarantine, strict)
+    checked = check_records(on_all_cores(data["extract_lines"], *EXTRACT_LINES.key))
+    set_aside(rejected_records(checked), warehouse.quarantine, strict)
     return warehouse.quarantine.read()
 
 
 def batch_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record that wins for each artist in the waiting batch, and how many competed."""
-    checked = check_records(Dataset(spark, data_dir)["extract_lines"].distinct())
-    accepted = typed_records(checked, DIM_ARTISTS.name)
+    accepted = _distinct_accepted(Dataset(spark, data_dir), DIM_ARTISTS.name)
     winners = last_per_key(accepted, DIM_ARTISTS.key, LOAD_ORDER, F.count("*").alias("records"))
     return winners.drop(*LOAD_ORDER)
 

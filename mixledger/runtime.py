@@ -10,7 +10,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Hashable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from typing import Any, TypeVar
@@ -83,15 +83,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def job_pool(spark: SparkSession, jobs: int) -> Iterator[Callable[..., Future]]:
+    """A function that starts a task which runs Spark jobs. The block ends when all have ended."""
+    with ThreadPoolExecutor(max(jobs, 1)) as pool:
+        yield lambda task, *args: pool.submit(inheritable_thread_target(spark)(task), *args)
+
+
 def side_by_side(
     spark: SparkSession, tasks: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:
     """Submit independent Spark jobs together, wait for all, and raise the first failure."""
-    with ThreadPoolExecutor(max(len(tasks), 1)) as pool:
-        futures = {
-            name: pool.submit(inheritable_thread_target(spark)(task))
-            for name, task in tasks.items()
-        }
+    with job_pool(spark, len(tasks)) as start:
+        futures = {name: start(task) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}
 
 

@@ -9,14 +9,18 @@ from pyspark.sql import SparkSession
 # Results do not depend on any of these; they only make the jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split hot join keys, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep a set or sketch per genre in memory rather than sorting the input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # A run plans some hundred small queries, many of them alike.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -7,24 +7,30 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from mixledger.schemas import ALL_TABLES
+from mixledger.sources.folders import Folder
 
 
 class Dataset(Mapping[str, DataFrame]):
-    """The tables ``<folder>/<name>.parquet`` by name, opened on first use with declared schemas."""
+    """Those of the tables ``<folder>/<name>.parquet`` that exist, read with declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._folder = folder
+        self._folder = Folder(spark, folder)
         self._opened: dict[str, DataFrame] = {}
 
+    def __contains__(self, name: object) -> bool:
+        return name in ALL_TABLES and self._folder.has(f"{name}.parquet")
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
+            if name not in self:
+                raise KeyError(f"There is no table {name} in {self._folder.path}.")
             reader = self._spark.read.schema(ALL_TABLES[name].ddl)
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = reader.parquet(f"{self._folder.path}/{name}.parquet")
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(ALL_TABLES)
+        return (name for name in ALL_TABLES if name in self)
 
     def __len__(self) -> int:
-        return len(ALL_TABLES)
+        return sum(1 for _ in self)

@@ -64,10 +64,13 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Rebuild the derived table ``<layer>/<name>`` as plain Parquet and return its rows."""
-        path = f"{self.root}/{layer}/{name}"
+        path = self.published_path(layer, name)
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def published(self, layer: str, name: str) -> DataFrame:
         """A derived table as the last job left it."""
-        return self.spark.read.parquet(f"{self.root}/{layer}/{name}")
+        return self.spark.read.parquet(self.published_path(layer, name))
+
+    def published_path(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name}"

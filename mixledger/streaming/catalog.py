@@ -10,7 +10,7 @@ from mixledger.functions.numbers import difference
 from mixledger.operators.merge import first_per_key, last_per_key
 from mixledger.plans.flatten import SIGHTING_FIELDS, SIGHTING_ORDER, list_entries
 from mixledger.plans.snapshots import current_runs, track_credits
-from mixledger.schemas import Table
+from mixledger.schemas import SNAPSHOTS, Table
 from mixledger.sources.warehouse import Warehouse
 from mixledger.streaming.job import StreamJob
 
@@ -54,6 +54,7 @@ class NewTracks(StreamJob):
     """Keeps the first sighting of every track that the warehouse's track dimension lacks."""
 
     name = "new_tracks"
+    source = SNAPSHOTS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -94,6 +95,7 @@ class PopularityJumps(StreamJob):
     """
 
     name = "popularity_jumps"
+    source = SNAPSHOTS
 
     def __init__(self, warehouse: Warehouse, points: int = 10):
         super().__init__(warehouse)
@@ -138,6 +140,7 @@ class CurrentGenreShare(StreamJob):
     """
 
     name = "current_genre_share"
+    source = SNAPSHOTS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mixledger.runtime import checkpointed
@@ -13,18 +13,11 @@ from mixledger.sources.versioned import PARQUET, FileFormat, VersionedTable
 from mixledger.sources.warehouse import Warehouse
 
 
-def watch_folder(
-    spark: SparkSession, folder: str, table: Table, file_format: FileFormat = PARQUET
-) -> DataFrame:
-    """The files that land in ``folder`` as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.format(file_format.name).options(**file_format.read_options)
-    return reader.schema(table.ddl).load(folder)
-
-
 class StreamJob(ABC):
     """A stream that keeps its progress and its tables under ``streams/<name>`` in a warehouse."""
 
     name: str
+    source: Table
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -38,6 +31,11 @@ class StreamJob(ABC):
     def apply(self, changes: DataFrame) -> None:
         """Write one batch of changes. After a failure, Spark calls this again with the same rows."""
 
+    def watch(self, folder: str, file_format: FileFormat = PARQUET) -> DataFrame:
+        """The files that land in ``folder`` as a stream with the declared schema of ``source``."""
+        reader = self.warehouse.spark.readStream.schema(self.source.ddl)
+        return reader.load(folder, file_format.name, **file_format.read_options)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress. Without an interval ``every``, stop once caught up."""
 

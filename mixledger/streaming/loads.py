@@ -11,21 +11,25 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from mixledger.operators.merge import last_per_key, not_superseded
 from mixledger.plans.records import Batch, batch_of_records, batch_of_snapshots, check_records
-from mixledger.runtime import side_by_side
-from mixledger.schemas import LOAD_ORDER, LOAD_ORDER_FIELDS, STORED_TABLES
+from mixledger.runtime import checkpointed, side_by_side
+from mixledger.schemas import EXTRACT_LINES, LOAD_ORDER, LOAD_ORDER_FIELDS, SNAPSHOTS, STORED_TABLES
 from mixledger.sources.warehouse import Warehouse
 from mixledger.streaming.job import StreamJob
 
 
 def load_in_any_order(batch: Batch, warehouse: Warehouse) -> None:
     """Quarantine the batch's rejects and keep, per key of each table, the last row in load order."""
-    tasks = {
-        name: partial(warehouse.table(name, LOAD_ORDER_FIELDS).keep_latest, rows, LOAD_ORDER)
-        for name, rows in batch.accepted.items()
-    }
+
+    def merge(name: str) -> None:
+        stored = warehouse.table(name, LOAD_ORDER_FIELDS)
+        key = stored.table.key
+        winners = last_per_key(batch.accepted[name], key, LOAD_ORDER)
+        stored.upsert(checkpointed(not_superseded(winners, stored.read(), key, LOAD_ORDER)))
+
+    tasks = {name: partial(merge, name) for name in batch.accepted}
     tasks["rejected"] = partial(warehouse.quarantine.add, batch.rejected)
     side_by_side(warehouse.spark, tasks)
 
@@ -34,6 +38,7 @@ class SnapshotIngest(StreamJob):
     """Merges each arriving snapshot into all eight stored tables."""
 
     name = "snapshot_ingest"
+    source = SNAPSHOTS
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream
@@ -46,14 +51,14 @@ class ExtractLoad(StreamJob):
     """Checks arriving CSV records and merges those for ``tables`` into them."""
 
     name = "extract_load"
+    source = EXTRACT_LINES
 
     def __init__(self, warehouse: Warehouse, tables: Collection[str] = tuple(STORED_TABLES)):
         super().__init__(warehouse)
         self._tables = tables
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        others = [name for name in STORED_TABLES if name not in self._tables]
-        return check_records(stream.where(~F.col("table_name").isin(others)))
+        return check_records(stream, self._tables)
 
     def apply(self, changes: DataFrame) -> None:
         load_in_any_order(batch_of_records(changes, self._tables), self.warehouse)

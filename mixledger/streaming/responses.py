@@ -44,6 +44,7 @@ class ResponseHealth(StreamJob):
     """
 
     name = "response_health"
+    source = API_RESPONSES
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -76,6 +77,7 @@ class PageAssembly(StreamJob):
     """
 
     name = "page_assembly"
+    source = API_RESPONSES
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
