@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mixledger.functions.lists import distinct_present
 from mixledger.operators.communities import modularity_communities
 from mixledger.operators.components import connected_components
-from mixledger.operators.groups import Neighbourhoods, distinct_groups, member_pairs
+from mixledger.operators.groups import distinct_groups, member_pairs, neighbour_counts
 from mixledger.operators.label_spreading import spread_labels
 from mixledger.operators.page_rank import page_rank
 from mixledger.operators.set_similarity import similar_pairs
@@ -98,10 +98,7 @@ def influence(track_artists: DataFrame) -> DataFrame:
     line_ups = materialized(distinct_groups(_artists_by_track(track_artists)))
     parts = side_by_side(
         track_artists.sparkSession,
-        {
-            "sizes": lambda: materialized(Neighbourhoods.of(line_ups).sizes()),
-            "ranks": lambda: page_rank(line_ups),
-        },
+        {"sizes": lambda: neighbour_counts(line_ups), "ranks": lambda: page_rank(line_ups)},
     )
     both = parts["sizes"].join(parts["ranks"], "member")
     return both.toDF("artist_id", "collaborators", "influence")
@@ -116,7 +113,7 @@ def inferred_genres(track_artists: DataFrame, artist_genres: DataFrame) -> DataF
         first_genre.alias("label")
     )
     blank = memberships.select("member").distinct().join(seeds, "member", "left_anti")
-    line_ups, seeds, blank = all_materialized(distinct_groups(memberships), seeds, blank)
+    line_ups, blank = all_materialized(distinct_groups(memberships), blank)
     reached = blank.join(spread_labels(line_ups, seeds, blank), "member", "left")
     return reached.toDF("artist_id", "inferred_genre", "hops")
 

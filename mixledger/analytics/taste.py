@@ -48,7 +48,7 @@ def mix_by_year_added(genre_rows: DataFrame, tracks: DataFrame) -> DataFrame:
     track = Window.partitionBy("track_id")
     parts = (
         genre_rows.groupBy("track_id", "genre_category")
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .withColumns(
             {
                 "weight": F.col("count") / F.sum("count").over(track),
@@ -165,9 +165,9 @@ def owner_subtotals(genre_rows: DataFrame, playlists: DataFrame) -> DataFrame:
     dimensions = ["playlist_owner_id", "genre_category"]
     ids = (
         genre_rows.join(playlists.select("playlist_id", "playlist_owner_id"), "playlist_id", "left")
-        .unpivot(dimensions, list(counted.values()), "kind", "id")
-        .groupBy(*dimensions, "kind", "id")
-        .count()
+        .unpivot([*dimensions, "copies"], list(counted.values()), "kind", "id")
+        .groupBy("id", "kind", *dimensions)
+        .agg(F.sum("copies").alias("count"))
     )
     levels = F.array(*map(F.lit, ["owner_category", "owner", "category", "all"]))
     per_level = ids.groupingSets(

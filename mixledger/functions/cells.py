@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mixledger.functions.lists import bound
+
 # One cell and its closing comma. The quantifiers are possessive, so long cells need no stack.
 _CELL = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
 
@@ -21,17 +23,19 @@ CELL_FORMS = {
 }
 
 
-def raw_cells(record: Column) -> Column:
-    """A record's cells as written, up to the first one whose quoting is broken."""
-    plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
-    one_by_one = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(plain, F.split(record, ",")).otherwise(one_by_one)
+def split_record(record: Column) -> Column:
+    """A record's cells without their quoting; null if the quoting is broken anywhere."""
+
+    def unquoted(raw: Column) -> Column:
+        inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.startswith('"'), inner).otherwise(raw)
 
+    def if_whole(raw_cells: Column) -> Column:
+        return F.when(F.array_join(raw_cells, ",") == record, F.transform(raw_cells, unquoted))
 
-def cell_text(raw: Column) -> Column:
-    """A cell without its quoting; null if it is empty."""
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    return F.when(raw.isin("", '""'), None).when(raw.startswith('"'), inner).otherwise(raw)
+    needs_care = record.contains('"') | record.contains("\r") | record.contains("\n")
+    up_to_a_fault = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
+    return F.when(needs_care, bound(up_to_a_fault, if_whole)).otherwise(F.split(record, ","))
 
 
 def parse_cell(text: Column, kind: str) -> Column:

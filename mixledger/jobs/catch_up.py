@@ -1,7 +1,7 @@
 """Working off a backlog of daily extracts in a way that can be stopped at any moment.
 
 The days that a table holds are noted with the write that brings them, so rows and progress become
-durable together. A restart reads those notes and does only what is left.
+durable together. A restart reads each table's note and does only what is left.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from mixledger.sources.warehouse import Warehouse
 
 def days_held(warehouse: Warehouse, name: str) -> set[date]:
     """The extract days that ``catch_up`` has loaded into a table."""
-    notes = warehouse.table(name).notes()
-    return {date.fromisoformat(day) for note in notes for day in note.split()}
+    return set(map(date.fromisoformat, warehouse.table(name).note().split()))
 
 
 def _steps(days: Sequence[date], days_per_step: int | None) -> list[Sequence[date]]:
@@ -66,7 +65,8 @@ def catch_up(
 
     def merge(name: str, days: list[date]) -> None:
         rows = batch.accepted[name].where(F.col("ds").isin(days))
-        merge_table(rows, warehouse, name, note=" ".join(map(str, days)))
+        held[name].update(days)
+        merge_table(rows, warehouse, name, note=" ".join(map(str, sorted(held[name]))))
 
     for step in sorted({number for number, _, _ in planned}):
         tasks = {name: partial(merge, name, days) for at, name, days in planned if at == step}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mixledger.jobs.load import Merge
 from mixledger.operators.frames import stack
-from mixledger.plans.genres import with_categories, with_genres
+from mixledger.plans.genres import with_counted_categories, with_genres
 from mixledger.runtime import checkpointed
 from mixledger.schemas import Table
 from mixledger.sources.versioned import VersionedTable
@@ -31,13 +31,13 @@ COUNTED_COLUMNS = {
 def _weighted_genre_rows(tables: Mapping[str, DataFrame], weight: int) -> DataFrame:
     tracks, links, genres = (tables[name].select(cols) for name, cols in COUNTED_COLUMNS.items())
     rows = with_genres(tracks.join(links, "track_id", "left"), genres, "track_artist_id")
-    return rows.select("playlist_id", "track_genre", F.lit(weight).alias("genre_rows"))
+    return rows.select("playlist_id", "track_genre", F.lit(weight).alias("weight"))
 
 
 def _totals(weighted: DataFrame, lookup: DataFrame) -> DataFrame:
-    total = F.sum("genre_rows").alias("genre_rows")
-    by_genre = weighted.groupBy("playlist_id", "track_genre").agg(total)
-    return with_categories(by_genre, lookup).groupBy(*CATEGORY_COUNTS.key).agg(total)
+    by_genre = weighted.groupBy("playlist_id", "track_genre").agg(F.sum("weight").alias("weight"))
+    total = F.sum(F.col("weight") * F.col("copies")).alias("genre_rows")
+    return with_counted_categories(by_genre, lookup).groupBy(*CATEGORY_COUNTS.key).agg(total)
 
 
 def _affected_tracks(merges: Mapping[str, Merge]) -> DataFrame:

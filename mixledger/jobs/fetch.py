@@ -14,7 +14,6 @@ from mixledger.plans.responses import (
     usable_responses,
 )
 from mixledger.runtime import materialized, side_by_side
-from mixledger.schemas import API_RESPONSES
 from mixledger.sources.warehouse import Warehouse
 
 
@@ -23,7 +22,7 @@ def land_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Unusable responses never fail the job; they are listed in ``audit/unusable_responses``.
     """
-    parsed = materialized(parse_responses(on_all_cores(responses, *API_RESPONSES.key)))
+    parsed = materialized(parse_responses(on_all_cores(responses)))
     unusable = parsed.where(F.col("problem").isNotNull()).drop("body").distinct()
 
     def land() -> DataFrame:

@@ -84,7 +84,7 @@ def load_batch(batch: Batch, warehouse: Warehouse, strict: bool = False) -> dict
 def checked_once(lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLES)) -> DataFrame:
     """Check raw records into a scratch table, sorted so that each load can skip others' rows."""
     text_of_rejects = F.when(F.col("reason").isNotNull(), F.col("line"))
-    in_order = on_all_cores(lines, *EXTRACT_LINES.key).sortWithinPartitions("table_name", "ds")
+    in_order = on_all_cores(lines).sortWithinPartitions("table_name", "ds")
     return materialized(check_records(in_order, tables).withColumn("line", text_of_rejects))
 
 

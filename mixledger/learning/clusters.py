@@ -22,7 +22,7 @@ _EXACT = "decimal(28,24)"
 
 
 def taste_clusters(joined: DataFrame, lookup: DataFrame, clusters: int = 12) -> DataFrame:
-    """Each playlist's ``cluster_id`` and its Euclidean ``distance`` from that cluster's mean mix."""
+    """Each playlist's ``cluster_id`` and its Euclidean ``distance`` from that cluster's mean."""
     mixes, totals = measured(_category_mixes(joined, lookup), playlists=F.count("*"))
     if totals["playlists"]:
         assigned = materialized(_assign(mixes, totals["playlists"], clusters))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from mixledger.functions.numbers import difference
 
-# How much evidence it takes to move a track's rhythm away from the common one, and its trend from 0.
+# The evidence it takes to move a track's rhythm away from the common one, and its trend from 0.
 RHYTHM_PRIOR = 2.0
 TREND_PRIOR_DAYS = 5.0
 # A step between readings beyond this is a one-off jump, and counts as this much towards the trend.
-LARGEST_ORDINARY_STEP = 4.0
+LARGEST_STEP = 4.0
 # What a reading counts for each day of its age.
 LEVEL_MEMORY = 0.5
 TREND_MEMORY = 0.98
@@ -42,7 +42,7 @@ def backtest(track_facts: DataFrame, days: int = 7) -> DataFrame:
 
 
 def forecast(track_facts: DataFrame, cutoff: Column, days: int = 7) -> DataFrame:
-    """Each track's ``predicted_popularity`` for the ``days`` after ``cutoff``, from readings to it."""
+    """Each track's ``predicted_popularity`` for ``days`` after ``cutoff``, from readings to it."""
     series = Window.partitionBy("track_id").orderBy("day")
     track = Window.partitionBy("track_id")
     week_around = series.rangeBetween(-3, 3)
@@ -60,7 +60,7 @@ def forecast(track_facts: DataFrame, cutoff: Column, days: int = 7) -> DataFrame
     agreement = F.coalesce(F.sum(F.col("swing") / 7 * usual).over(track), F.lit(0.0))
     evidence = F.sum(F.when(F.col("swing").isNotNull(), usual * usual).otherwise(0.0)).over(track)
     plain, age = F.col("plain"), F.col("age")
-    step = _clamped(plain - F.lag(plain).over(series), -LARGEST_ORDINARY_STEP, LARGEST_ORDINARY_STEP)
+    step = _clamped(plain - F.lag(plain).over(series), -LARGEST_STEP, LARGEST_STEP)
     for_trend, for_level = F.pow(F.lit(TREND_MEMORY), age), F.pow(F.lit(LEVEL_MEMORY), age)
     trend = F.sum(for_trend * F.col("step")) / (F.sum(for_trend * F.col("gap")) + TREND_PRIOR_DAYS)
     fitted = (

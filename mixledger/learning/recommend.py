@@ -1,9 +1,9 @@
 """Track recommendations from cohorts of playlists that hold the same tracks.
 
-This is MinHash clustering as in Das et al., "Google News Personalization" (2007). In each of several
-draws a playlist joins the cohort of its track with the smallest hash, so two playlists meet about
-as often as they are similar. A cohort's chart is worked out once and handed to its members, which
-keeps the work linear in the playlist entries however popular a track is.
+This is MinHash clustering as in Das et al. (2007). In each of several draws a playlist joins the
+cohort of its track with the smallest hash, so the more alike two playlists are, the more often they
+meet. What is typical of a cohort is worked out once and handed to its members, so playlists are
+never paired up however popular a track is.
 """
 
 from __future__ import annotations

@@ -14,7 +14,7 @@ from mixledger.runtime import materialized, measured
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """Every ``member`` with its ``component``, named by its smallest member, and that one's size."""
+    """Every ``member`` with its ``component``, named by its smallest member, and its ``size``."""
     smallest = memberships.groupBy("group").agg(F.min("member").alias("parent"))
     edges = materialized(
         memberships.join(splittable(smallest), "group")

@@ -22,7 +22,8 @@ def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
     """Spread rows that come from fewer files than there are cores, ahead of heavy work per row.
 
     One well-compressed file can hold far more work than its size suggests. A table of many files is
-    left as it is, and so is never shuffled for this.
+    left as it is, and so is never shuffled for this. Rows are dealt out in turn unless a unique key
+    is given to spread them by.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *spread_by) if 0 < len(rows.inputFiles()) < cores else rows

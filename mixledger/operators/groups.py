@@ -7,12 +7,11 @@ reports whose very result is the pairs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.operators.skew import fan_out_join, splittable
+from mixledger.runtime import checkpointed
 
 
 def distinct_groups(memberships: DataFrame) -> DataFrame:
@@ -41,49 +40,42 @@ def member_pairs(memberships: DataFrame) -> DataFrame:
     return fan_out_join(memberships, others, "group").where(F.col("member") < F.col("other"))
 
 
-@dataclass(frozen=True)
-class Neighbourhoods:
-    """A way to hear from each distinct neighbour exactly once without listing all pairs.
+def neighbour_channels(groups: DataFrame, listeners: DataFrame | None = None) -> DataFrame:
+    """A way for members to hear from each distinct neighbour once, without listing all pairs.
+
+    A row says that a ``member`` either ``listens`` or speaks on a ``channel``. A member listens on
+    two: its largest group, where that group's members speak, and one of its own for its remaining
+    neighbours. What is said on a channel can then be added up once for all its listeners.
 
-    A member listens on two channels: its largest group, where that group's members speak, and one
-    of its own for its remaining neighbours. What is said on a channel is added up once for all its
-    listeners. Both frames have the columns ``member`` and ``channel``.
+    ``groups`` comes from ``distinct_groups``. Everyone listens unless ``listeners`` names some.
     """
+    own = groups
+    if listeners is not None:
+        own = splittable(groups.join(listeners, "member", "left_semi"))
+    homes = own.groupBy("member").agg(F.max_by("group", F.struct("size", "group")).alias("home"))
+    visits = own.join(splittable(homes), "member").where(F.col("group") != F.col("home"))
+    hosts = groups.select("group", F.col("member").alias("other"))
+    remaining = (
+        fan_out_join(visits.select("group", "member", "home"), hosts, "group")
+        .select("member", "other", F.col("home").alias("group"))
+        .distinct()
+        .join(hosts, ["group", "other"], "left_anti")
+    )
+
+    def channel(kind: str, column: str) -> Column:
+        return F.concat(F.lit(f"{kind} "), F.col(column).cast("string")).alias("channel")
+
+    speaking = groups.select("member", channel("group", "group")).unionByName(
+        remaining.select(F.col("other").alias("member"), channel("member", "member"))
+    )
+    both = F.explode(F.array(channel("group", "home"), channel("member", "member")))
+    listening = homes.select("member", both.alias("channel"), F.lit(True).alias("listens"))
+    return speaking.withColumn("listens", F.lit(False)).unionByName(listening)
+
 
-    speakers: DataFrame
-    listeners: DataFrame
-
-    @classmethod
-    def of(cls, groups: DataFrame, members: DataFrame | None = None) -> Neighbourhoods:
-        """From the result of ``distinct_groups``, for all members or for those in ``members``."""
-        own = groups if members is None else groups.join(members, "member", "left_semi")
-        largest = F.max_by("group", F.struct("size", "group")).alias("home")
-        homes = own.groupBy("member").agg(largest)
-        visits = own.join(splittable(homes), "member").where(F.col("group") != F.col("home"))
-        hosts = groups.select("group", F.col("member").alias("other"))
-        remaining = (
-            fan_out_join(visits.select("group", "member", "home"), hosts, "group")
-            .select("member", "other", F.col("home").alias("group"))
-            .distinct()
-            .join(hosts, ["group", "other"], "left_anti")
-        )
-
-        def channel(kind: str, column: str) -> Column:
-            return F.concat(F.lit(kind), F.col(column).cast("string")).alias("channel")
-
-        speakers = groups.select("member", channel("g", "group")).unionByName(
-            remaining.select(F.col("other").alias("member"), channel("m", "member"))
-        )
-        channels = F.explode(F.array(channel("g", "home"), channel("m", "member")))
-        return cls(speakers, homes.select("member", channels.alias("channel")))
-
-    def sizes(self) -> DataFrame:
-        """Each member's number of distinct ``neighbours``: all that it hears but itself."""
-        heard = self.listeners.join(splittable(self.speakers.groupBy("channel").count()), "channel")
-        return heard.groupBy("member").agg((F.sum("count") - 1).alias("neighbours"))
-
-    def label_votes(self, labelled: DataFrame) -> DataFrame:
-        """For members outside ``labelled``, how many of their neighbours hold each ``label``."""
-        said = self.speakers.join(labelled, "member").groupBy("channel", "label").count()
-        heard = self.listeners.join(said, "channel")
-        return heard.groupBy("member", "label").agg(F.sum("count").alias("votes"))
+def neighbour_counts(groups: DataFrame) -> DataFrame:
+    """Each member's number of distinct ``neighbours``: all that it hears but itself."""
+    channels = checkpointed(neighbour_channels(groups))
+    speakers = channels.where(~F.col("listens")).groupBy("channel").count()
+    heard = channels.where("listens").join(splittable(speakers), "channel")
+    return heard.groupBy("member").agg((F.sum("count") - 1).alias("neighbours"))

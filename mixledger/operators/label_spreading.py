@@ -1,36 +1,99 @@
-"""Breadth-first spreading of labels over shared groups."""
+"""Breadth-first spreading of labels over shared groups.
+
+Wave by wave, a member takes the label that most of its labelled neighbours hold, ties going to the
+smallest. Those neighbours were all labelled by the wave before, so only that wave speaks and the
+table of who speaks and listens on which channel shrinks as the waves go on.
+"""
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.functions.numbers import leader
 from mixledger.operators.frames import stack
-from mixledger.operators.groups import Neighbourhoods
-from mixledger.runtime import all_materialized, measured
+from mixledger.operators.groups import neighbour_channels
+from mixledger.runtime import materialized, measured, ship_with_tasks
+
+ship_with_tasks(__name__)
 
+TAIL_ROWS = 100_000
 
-def spread_labels(groups: DataFrame, seeds: DataFrame, unlabelled: DataFrame) -> DataFrame:
-    """The ``label`` and distance in ``hops`` of each unlabelled member that the seeds reach.
 
-    Wave by wave, a member takes the label that most of its labelled neighbours hold, ties going to
-    the smallest. Those neighbours were all labelled by the wave before, so only that wave votes,
-    and only the last two waves can be among those it votes for.
+def spread_labels(
+    groups: DataFrame, seeds: DataFrame, unlabelled: DataFrame, tail_rows: int = TAIL_ROWS
+) -> DataFrame:
+    """The ``label`` and distance in ``hops`` of each unlabelled ``member`` that the seeds reach.
+
+    The first waves label nearly everyone, and a few long chains would then cost a Spark job per
+    link. So once a wave leaves at most ``tail_rows`` rows, one task follows those to their ends.
     """
-    lazy = Neighbourhoods.of(groups, unlabelled)
-    neighbourhoods = Neighbourhoods(*all_materialized(lazy.speakers, lazy.listeners))
-    waves = [seeds]
+    pending = materialized(neighbour_channels(groups, unlabelled).join(seeds, "member", "left"))
+    waves = []
     for hops in count(1):
-        votes = neighbourhoods.label_votes(waves[-1])
-        reached = (
-            votes.groupBy("member")
-            .agg(leader("label", "votes").alias("label"), F.lit(hops).alias("hops"))
-            .join(stack(waves[-2:]), "member", "left_anti")
-        )
-        wave, totals = measured(reached, members=F.count("*"))
-        waves.append(wave)
-        if not totals["members"]:
-            return stack(waves[1:])
+        wave, reached = measured(_next_wave(pending), members=F.count("*"))
+        waves.append(wave.withColumn("hops", F.lit(hops)))
+        if not reached["members"]:
+            break
+        pending, left = measured(_after(pending, wave), rows=F.count("*"))
+        if left["rows"] <= tail_rows:
+            waves.append(_remaining_waves(pending, hops))
+            break
+    return stack(waves)
+
+
+def _next_wave(pending: DataFrame) -> DataFrame:
+    said = pending.dropna(subset="label").groupBy("channel", "label").count()
+    return (
+        pending.where("listens")
+        .select("member", "channel")
+        .join(said, "channel")
+        .groupBy("member", "label")
+        .agg(F.sum("count").alias("votes"))
+        .groupBy("member")
+        .agg(leader("label", "votes").alias("label"))
+    )
+
+
+def _after(pending: DataFrame, wave: DataFrame) -> DataFrame:
+    """Those who spoke fall silent, and the wave's members stop listening and speak their labels."""
+    silent = pending.where(F.col("label").isNull()).drop("label")
+    return silent.join(wave, "member", "left").where(F.col("label").isNull() | ~F.col("listens"))
+
+
+def _remaining_waves(pending: DataFrame, hops: int) -> DataFrame:
+    def follow(rows: pa.Table) -> pa.Table:
+        return _follow_chains(rows, hops)
+
+    return pending.groupBy().applyInArrow(follow, "member string, label string, hops int")
+
+
+def _follow_chains(pending: pa.Table, hops: int) -> pa.Table:
+    listeners, speaks_on, wave = defaultdict(list), defaultdict(list), {}
+    for row in pending.to_pylist():
+        if row["listens"]:
+            listeners[row["channel"]].append(row["member"])
+        else:
+            speaks_on[row["member"]].append(row["channel"])
+        if row["label"] is not None:
+            wave[row["member"]] = row["label"]
+
+    found = {}
+    while wave:
+        hops += 1
+        said, votes = defaultdict(Counter), defaultdict(Counter)
+        for member, label in wave.items():
+            for channel in speaks_on[member]:
+                said[channel][label] += 1
+        for channel, labels in said.items():
+            for member in listeners[channel]:
+                if member not in found:
+                    votes[member] += labels
+        wave = {member: max(sorted(labels), key=labels.get) for member, labels in votes.items()}
+        found |= {name: {"member": name, "label": wave[name], "hops": hops} for name in wave}
+    schema = pa.schema({"member": pa.string(), "label": pa.string(), "hops": pa.int32()})
+    return pa.Table.from_pylist(list(found.values()), schema)

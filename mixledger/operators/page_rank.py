@@ -45,7 +45,7 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
 
 def _step_sizes(damping: float) -> list[float]:
-    """Chebyshev step sizes. On an undirected graph they need a third of the plain method's steps."""
+    """Chebyshev step sizes. On an undirected graph they converge three times as fast as 1."""
     angles = (math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE))
     return [1 / (1 + damping * math.cos(angle)) for angle in angles]
 

@@ -29,14 +29,14 @@ def salted_join(
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def splittable(summary: DataFrame) -> DataFrame:
-    """Prepare a per-key aggregate for a join on that key to rows among which a key may be hot.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregation or join on a key for a join on that same, hot key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate is already partitioned by its key. A coalesce that merges nothing makes the planner
-    forget that, so the small side is shuffled again and the large one can be split.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
+    such a result is already partitioned by the key. A coalesce that merges nothing makes the
+    planner forget that, so this side is shuffled again and the join can be split.
     """
-    return summary.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
 
 
 def fan_out_join(
@@ -44,7 +44,7 @@ def fan_out_join(
 ) -> DataFrame:
     """Inner join for keys whose output is far larger than their input.
 
-    Adaptive execution judges skew by input size and would leave such a key to one task. Here a
+    Adaptive execution measures skew by input size and would leave such a key to one task. Here a
     key's right rows are cut into slices of about ``slice_rows``, and each slice meets the key's
     left rows in a task of its own. Ordinary keys have one slice and are not copied.
     """

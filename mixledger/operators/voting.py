@@ -32,7 +32,7 @@ def vote_through_contexts(contexts: DataFrame, labels: DataFrame, targets: DataF
     )
     verdicts = (
         contexts.join(targets, "entity", "left_semi")
-        .join(opinions, "context")
+        .join(splittable(opinions), "context")
         .groupBy("entity", "label")
         .agg(stable_sum(F.col("weight") * F.col("support")).alias("score"))
         .groupBy("entity")

@@ -43,6 +43,13 @@ def with_categories(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return filed.fillna({"genre_category": NO_CATEGORY})
 
 
+def with_counted_categories(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The same, but giving the number of ``copies`` of a lookup row in place of the repeats."""
+    named = lookup.fillna({"genre_category": NO_CATEGORY})
+    counted = named.groupBy(*lookup.columns).agg(F.count("*").alias("copies"))
+    return with_categories(rows, counted).fillna({"copies": 1})
+
+
 def track_genres_joined(
     tracks: DataFrame, track_artists: DataFrame, artist_genres: DataFrame
 ) -> DataFrame:
@@ -74,8 +81,8 @@ def track_genres(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def genre_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``track_genres_categorized`` over the stored tables and the lookup."""
-    return track_genres_categorized(track_genres(tables), tables["genre_categories"])
+    """The stored tables' genre rows, each standing for ``copies`` equal ones."""
+    return with_counted_categories(track_genres(tables), tables["genre_categories"])
 
 
 def count_genres(rows: DataFrame, lookup: DataFrame, *also_by: str) -> DataFrame:
@@ -85,8 +92,9 @@ def count_genres(rows: DataFrame, lookup: DataFrame, *also_by: str) -> DataFrame
     one row per genre.
     """
     group = ["playlist_id", *also_by, "track_genre"]
-    filed = with_categories(rows.groupBy(*group).count(), lookup)
-    return filed.groupBy(*group, "genre_category").agg(F.sum("count").alias("genre_count"))
+    filed = with_counted_categories(rows.groupBy(*group).count(), lookup)
+    genre_count = (F.col("count") * F.col("copies")).alias("genre_count")
+    return filed.select(*group, "genre_category", genre_count)
 
 
 def category_shares(rows: DataFrame, lookup: DataFrame, *also_by: str) -> DataFrame:

@@ -35,7 +35,7 @@ class Model:
 
 @dataclass(frozen=True)
 class Report:
-    """A view of a presentation table without its ids, most popular first if ``ranked_by`` is set."""
+    """A view of a presentation table without its ids, in descending order of any ``ranked_by``."""
 
     name: str
     model: str

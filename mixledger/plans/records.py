@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.functions.cells import cell_text, parse_cell, raw_cells
-from mixledger.functions.lists import evaluated_once
+from mixledger.functions.lists import evaluated_once, length_or_zero
 from mixledger.operators.frames import on_all_cores, stack
 from mixledger.plans.flatten import flatten
 from mixledger.schemas import EXTRACT_LINES, STORED_TABLES, Table
@@ -29,46 +30,82 @@ class Batch:
 
 
 def check_records(lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLES)) -> DataFrame:
-    """Split raw CSV records into ``cells`` and judge them, in one pass.
+    """Split raw CSV records into ``cells`` and validate them, in one pass.
 
     ``reason`` is null for a good record, or else the first of ``unknown_table``, ``cell_count``
     (which includes broken quoting), ``null_key`` and ``bad_value``. For the last two,
     ``column_name`` is the leftmost column at fault. Records for stored tables other than ``tables``
     are left out.
     """
-    name = F.col("table_name")
-    fault = F.when(~name.isin(*STORED_TABLES), _fault("unknown_table"))
-    for table in tables:
-        fault = fault.when(name == table, _first_fault(STORED_TABLES[table]))
+    name, layouts = F.col("table_name"), [STORED_TABLES[table] for table in tables]
+    others = [table for table in STORED_TABLES if table not in tables]
+    split = lines.where(~name.isin(others)).select(
+        *EXTRACT_LINES.columns, evaluated_once(split_record(F.col("line"))).alias("cells")
+    )
+    columns = F.coalesce(*[F.when(name == table.name, F.lit(table.columns)) for table in layouts])
+    no_key, bad_value = F.col("no_key"), F.col("bad_value")
+    fault = (
+        F.when(F.col("columns").isNull(), _fault("unknown_table"))
+        .when(length_or_zero(F.col("cells")) != F.size("columns"), _fault("cell_count"))
+        .when(no_key.isNotNull(), _fault("null_key", F.get("columns", no_key)))
+        .when(bad_value.isNotNull(), _fault("bad_value", F.get("columns", bad_value)))
+    )
+    findings = {
+        "columns": columns,
+        "no_key": _first_null_key(layouts),
+        "bad_value": _first_bad_value(layouts),
+    }
     return (
-        lines.where(~name.isin([table for table in STORED_TABLES if table not in tables]))
-        .select(*EXTRACT_LINES.columns, evaluated_once(raw_cells(F.col("line"))).alias("cells"))
-        .select("*", evaluated_once(fault).alias("fault"))
-        .select(*EXTRACT_LINES.columns, "cells", "fault.*")
+        split.withColumns(findings)
+        .select(*split.columns, evaluated_once(fault).alias("fault"))
+        .select(*split.columns, "fault.*")
     )
 
 
 def _cell(index: int) -> Column:
-    return cell_text(F.get("cells", index))
+    text = F.get("cells", index)
+    return F.when(text != "", text)
 
 
-def _fault(reason: str, column: str | None = None) -> Column:
+def _fault(reason: str, column: Column | None = None) -> Column:
     column_name = F.lit(column).cast("string")
     return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
 
 
-def _first_fault(table: Table) -> Column:
-    cut_short = F.array_join("cells", ",") != F.col("line")
-    fault = F.when(cut_short | (F.size("cells") != len(table.types)), _fault("cell_count"))
-    for index, column in enumerate(table.columns):
-        if column in table.key:
-            fault = fault.when(_cell(index).isNull(), _fault("null_key", column))
-    for index, (column, kind) in enumerate(table.types.items()):
-        if kind != "string":
-            cell = _cell(index)
-            malformed = cell.isNotNull() & parse_cell(cell, kind).isNull()
-            fault = fault.when(malformed, _fault("bad_value", column))
-    return fault
+def _first_null_key(layouts: Iterable[Table]) -> Column:
+    """The index of a record's leftmost empty key cell."""
+    users = defaultdict(list)
+    for table in layouts:
+        for column in table.key:
+            users[table.columns.index(column)].append(table.name)
+    return F.coalesce(
+        *[
+            F.when(F.col("table_name").isin(names) & _cell(index).isNull(), index)
+            for index, names in sorted(users.items())
+        ]
+    )
+
+
+def _first_bad_value(layouts: Iterable[Table]) -> Column:
+    """The index of a record's leftmost malformed cell.
+
+    Tables with the same type in the same place share a test, which keeps the generated code small.
+    """
+    users = defaultdict(list)
+    for table in layouts:
+        for place in enumerate(table.types.values()):
+            users[place].append(table.name)
+
+    def is_malformed(cell: Column, kind: str) -> Column:
+        return cell.isNotNull() & parse_cell(cell, kind).isNull()
+
+    return F.coalesce(
+        *[
+            F.when(F.col("table_name").isin(names) & is_malformed(_cell(index), kind), index)
+            for (index, kind), names in sorted(users.items())
+            if kind != "string"
+        ]
+    )
 
 
 def typed_records(checked: DataFrame, table_name: str) -> DataFrame:
@@ -100,7 +137,7 @@ def batch_of_records(checked: DataFrame, tables: Iterable[str] = STORED_TABLES)
 
 def batch_for_table(lines: DataFrame, table_name: str) -> Batch:
     """The batch of the raw CSV records that are meant for one table."""
-    own = on_all_cores(lines.where(F.col("table_name") == table_name), *EXTRACT_LINES.key)
+    own = on_all_cores(lines.where(F.col("table_name") == table_name))
     return batch_of_records(check_records(own, [table_name]), [table_name])
 
 

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from mixledger.functions.documents import parse_json_strictly
 from mixledger.functions.lists import distinct_present, evaluated_once, length_or_zero, or_empty
 from mixledger.operators.merge import last_per_key
-from mixledger.plans.snapshots import ARTISTS_PER_REQUEST, credited_artist_ids
+from mixledger.plans.snapshots import (
+    ARTISTS_PER_REQUEST,
+    artist_request_batches,
+    credited_artist_ids,
+)
 from mixledger.schemas import API_RESPONSES, ARTISTS, ITEMS, PLAYLIST_FIELDS, REQUEST, RUN, Table
 
 HTTP_OK = 200
@@ -116,27 +120,40 @@ def _page_needs(answers: DataFrame) -> DataFrame:
     )
 
 
+def _still_open(needed: DataFrame, responses: DataFrame) -> DataFrame:
+    """The needed requests without a usable response, with ``attempts`` and ``last_status``."""
+    request = [*RUN, "seq"]
+    tried = (
+        parse_responses(responses)
+        .groupBy(*request)
+        .agg(
+            F.count_distinct("fetched_at").alias("attempts"),
+            F.max_by("status", "fetched_at").alias("last_status"),
+            F.bool_or(F.col("problem").isNull()).alias("answered"),
+        )
+    )
+    known = needed.join(tried, request, "left").fillna({"attempts": 0, "answered": False})
+    return known.where(~F.col("answered")).drop("answered")
+
+
 def missing_pages(responses: DataFrame) -> DataFrame:
     """The pages that runs still need, with how often each was tried and how it last ended."""
-    requests = parse_responses(responses.where(_is_further_page())).groupBy(*RUN, "seq")
-    tried = requests.agg(
-        F.count_distinct("fetched_at").alias("attempts"),
-        F.max_by("status", "fetched_at").alias("last_status"),
-        F.bool_or(F.col("problem").isNull()).alias("answered"),
-    )
+    paging = F.struct(F.struct("body.tracks.total", "body.tracks.limit").alias("tracks"))
+    usable = usable_responses(parse_responses(responses)).withColumn("body", paging)
     further = F.when(F.col("pages_needed") > 1, F.sequence(F.lit(1), F.col("pages_needed") - 1))
-    needed = _page_needs(answers_in(responses)).withColumn("seq", F.explode(further))
-    return (
-        needed.join(tried, [*RUN, "seq"], "left")
-        .where(~F.coalesce("answered", F.lit(False)))
-        .select(
-            *RUN,
-            "seq",
-            (F.col("seq") * F.col("page_size")).alias("page_offset"),
-            F.coalesce("attempts", F.lit(0)).alias("attempts"),
-            "last_status",
-        )
+    needed = (
+        _page_needs(latest_answers(usable))
+        .withColumn("seq", F.explode(further))
+        .select(*RUN, "seq", (F.col("seq") * F.col("page_size")).alias("page_offset"))
     )
+    return _still_open(needed, responses.where(_is_further_page()))
+
+
+def missing_artist_requests(responses: DataFrame) -> DataFrame:
+    """The artist requests that runs with all their pages still need, with the ids to ask for."""
+    complete = assemble_playlists(answers_in(responses)).where(F.col("missing_pages") == 0)
+    needed = artist_request_batches(complete).withColumnRenamed("batch_no", "seq")
+    return _still_open(needed, responses.where(F.col("kind") == "artists"))
 
 
 def assemble_playlists(answers: DataFrame) -> DataFrame:
@@ -220,15 +237,15 @@ def landing_summary(responses: DataFrame, assembled: DataFrame) -> DataFrame:
 
 def artist_entries(answers: DataFrame) -> DataFrame:
     """One row per entry of each run's artist responses, numbered across the whole run."""
-    run = Window.partitionBy(*RUN)
-    length = F.array_size("artists")
-    batches = answers.where(F.col("kind") == "artists").select(*RUN, "seq", "body.artists")
-    placed = batches.withColumns(
-        {
-            "earlier": F.sum(length).over(run.orderBy("seq")) - length,
-            "requests": F.count("*").over(run).cast("int"),
-        }
+    batches = answers.where(F.col("kind") == "artists").select(*REQUEST, "body.artists")
+    # Only the lengths of a run's lists meet in one task. The lists stay where they are.
+    run, length = Window.partitionBy(*RUN), F.col("length")
+    offsets = batches.select(*REQUEST, F.array_size("artists").alias("length")).select(
+        *REQUEST,
+        (F.sum(length).over(run.orderBy("seq")) - length).alias("earlier"),
+        F.count("*").over(run).cast("int").alias("requests"),
     )
+    placed = batches.join(offsets, list(REQUEST))
     return placed.select("*", F.posexplode("artists").alias("index", "artist")).select(
         *RUN,
         (F.col("earlier") + F.col("index") + 1).cast("int").alias("artist_position"),

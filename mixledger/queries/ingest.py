@@ -42,6 +42,11 @@ def missing_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.missing_pages(Dataset(spark, data_dir)["api_responses"])
 
 
+def missing_artist_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist requests that still have to be made, each with the ids to ask for."""
+    return responses.missing_artist_requests(Dataset(spark, data_dir)["api_responses"])
+
+
 def assemble_playlist_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's pages put back together, with its track ids in their original order."""
     answers = responses.answers_in(Dataset(spark, data_dir)["api_responses"])

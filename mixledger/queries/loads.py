@@ -13,7 +13,7 @@ from mixledger.operators.merge import last_per_key
 from mixledger.plans.records import batch_for_table, check_records, rejected_records, typed_records
 from mixledger.queries.workspace import open_workspace
 from mixledger.runtime import checkpointed
-from mixledger.schemas import DIM_ARTISTS, DIM_TRACKS, EXTRACT_LINES, FACT_TABLES, LOAD_ORDER
+from mixledger.schemas import DIM_ARTISTS, DIM_TRACKS, FACT_TABLES, LOAD_ORDER
 from mixledger.sources.dataset import Dataset
 from mixledger.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def conform_track_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_extract_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Quarantine the records that cannot be loaded and say why; ``strict`` fails on any."""
     data, warehouse = open_workspace(spark, data_dir)
-    checked = check_records(on_all_cores(data["extract_lines"], *EXTRACT_LINES.key))
+    checked = check_records(on_all_cores(data["extract_lines"]))
     set_aside(rejected_records(checked), warehouse.quarantine, strict)
     return warehouse.quarantine.read()
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,11 @@ from mixledger.schemas import STORED_TABLES
 from mixledger.sources.dataset import Dataset
 
 
+def _for_sets(data: Dataset) -> Mapping[str, DataFrame]:
+    """The tables without repeated lookup rows, which multiply genre rows but change no set."""
+    return ChainMap({"genre_categories": data["genre_categories"].distinct()}, data)
+
+
 def playlist_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist name's genre categories, with counts and shares over all playlists."""
     return GENRE_REPORT.publish(derive(GENRE_REPORT.model, Dataset(spark, data_dir)))
@@ -31,7 +39,7 @@ def playlist_genre_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracks_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's categories and genres with its rank; the published view is in rank order."""
     data = Dataset(spark, data_dir)
-    summary = derive(TRACK_REPORT.model, data)
+    summary = derive(TRACK_REPORT.model, _for_sets(data))
     TRACK_REPORT.publish(summary)
     ranked = with_descending_rank(
         summary, "track_popularity", "popularity_rank", ["track_id"], data["dim_tracks"]
@@ -41,7 +49,7 @@ def tracks_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artists_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist artist's categories and genres with its rank; the view is in rank order."""
-    summary = checkpointed(derive(ARTIST_REPORT.model, Dataset(spark, data_dir)))
+    summary = checkpointed(derive(ARTIST_REPORT.model, _for_sets(Dataset(spark, data_dir))))
     ARTIST_REPORT.publish(summary)
     return with_descending_rank(
         summary, "artist_popularity", "popularity_rank", ["playlist_id", "artist_id"]
@@ -103,9 +111,9 @@ def playlist_category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's distinct categories and genres."""
-    return derive("track_genre_sets", Dataset(spark, data_dir))
+    return derive("track_genre_sets", _for_sets(Dataset(spark, data_dir)))
 
 
 def artist_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each playlist artist's distinct categories and genres."""
-    return derive("artist_genre_sets", Dataset(spark, data_dir))
+    return derive("artist_genre_sets", _for_sets(Dataset(spark, data_dir)))

@@ -10,7 +10,7 @@ layouts AS (
                FOR raw IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",\r\n]*),', 1)
            ] ELSE [] END AS cells
     FROM (SELECT DISTINCT * FROM extract_lines)
-), judged_cells AS (
+), checked_cells AS (
     SELECT s.*, l.place, l.column_name, s.cells[l.place] AS cell, l.is_key AND cell IS NULL AS no_key,
            cell IS NOT NULL AND NOT CASE l.data_type
                WHEN 'VARCHAR' THEN true
@@ -22,14 +22,14 @@ layouts AS (
 -- include: is_timestamp cell
            END AS bad
     FROM split s LEFT JOIN layouts l USING (table_name)
-), judged AS (
+), checked AS (
     SELECT table_name, playlist_id, ds, ts, line_no, line, cells, count(place) AS width,
            arg_min(column_name, place) FILTER (no_key) AS null_column,
            arg_min(column_name, place) FILTER (bad) AS bad_column
-    FROM judged_cells GROUP BY ALL
+    FROM checked_cells GROUP BY ALL
 ), records AS MATERIALIZED (
     SELECT *, CASE WHEN width = 0 THEN 'unknown_table' WHEN width <> len(cells) THEN 'cell_count'
                    WHEN null_column IS NOT NULL THEN 'null_key'
                    WHEN bad_column IS NOT NULL THEN 'bad_value' END AS reason
-    FROM judged
+    FROM checked
 )

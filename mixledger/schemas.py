@@ -49,7 +49,6 @@ PLAYLIST_FIELDS = {
         f"total_number_of_requests: int, items: {ITEMS}>"
     ),
 }
-ARTIST_FIELDS = {"artists": ARTISTS, "artist_requests": "int"}
 
 # A run fetches one playlist on one day (``ds``) at one time (``ts``), in several requests.
 RUN = ("playlist_id", "ds")
@@ -81,7 +80,11 @@ API_RESPONSES = Table(
     key=(*REQUEST, "fetched_at"),
 )
 
-SNAPSHOTS = Table("snapshots", {**RUN_FIELDS, **PLAYLIST_FIELDS, **ARTIST_FIELDS}, key=(*RUN, "ts"))
+SNAPSHOTS = Table(
+    "snapshots",
+    {**RUN_FIELDS, **PLAYLIST_FIELDS, "artists": ARTISTS, "artist_requests": "int"},
+    key=(*RUN, "ts"),
+)
 
 EXTRACT_LINES = Table(
     "extract_lines",

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from mixledger.runtime import side_by_side
-from mixledger.schemas import ARTIST_FIELDS, PLAYLIST_FIELDS, RUN, RUN_FIELDS, Table
+from mixledger.schemas import ARTISTS, PLAYLIST_FIELDS, RUN, RUN_FIELDS, Table
 from mixledger.sources.versioned import FileFormat, VersionedTable
 
 _JSON_OPTIONS = {"lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -20,7 +20,12 @@ JSON_LINES = FileFormat(
 )
 
 PLAYLIST_DOCUMENTS = Table("playlist", {**RUN_FIELDS, **PLAYLIST_FIELDS}, RUN, day_column="ds")
-ARTIST_DOCUMENTS = Table("artists", {**RUN_FIELDS, **ARTIST_FIELDS}, RUN, day_column="ds")
+ARTIST_DOCUMENTS = Table(
+    "artists",
+    {**RUN_FIELDS, "artists": ARTISTS, "total_number_of_requests": "int"},
+    RUN,
+    day_column="ds",
+)
 
 
 class DocumentArchive:
@@ -33,14 +38,16 @@ class DocumentArchive:
 
     def land(self, snapshots: DataFrame) -> None:
         """Add snapshots. The latest run of a playlist's day replaces it; all others stay."""
+        runs = snapshots.withColumnRenamed("artist_requests", "total_number_of_requests")
         side_by_side(
             self._spark,
             {
-                documents.table.name: partial(documents.keep_latest, snapshots, ["ts"])
+                documents.table.name: partial(documents.keep_latest, runs, ["ts"])
                 for documents in (self.playlists, self.artists)
             },
         )
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """Both documents side by side as snapshots. Only the files of ``days`` are opened."""
-        return self.playlists.read(days).join(self.artists.read(days), [*RUN, "ts"], "left")
+        both = self.playlists.read(days).join(self.artists.read(days), [*RUN, "ts"], "left")
+        return both.withColumnRenamed("total_number_of_requests", "artist_requests")

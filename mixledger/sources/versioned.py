@@ -12,9 +12,10 @@ version that has it. One writer per table is assumed.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,22 +59,17 @@ class VersionedTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, or those of some days. Later writes do not change the result."""
-        versions = self._versions()
-        if not versions and self._opening is not None:
+        if self._opening is not None and not self._newest_version():
             rows = self._opening.select(*self.table.columns)
             return rows if days is None else rows.where(rows[self.table.day_column].isin(*days))
-        if self.table.day_column:
-            current = self._day_folders(versions).items()
-            folders = [folder for day, folder in current if days is None or day in days]
-        else:
-            folders = versions[-1:]
-        if not folders:
+        paths = self.current_paths(days)
+        if not paths:
             return constant_rows(self._spark, [], self.table.ddl)
         return (
             self._spark.read.format(self._format.name)
             .schema(self.table.ddl)
             .options(basePath=self._folder.path, **self._format.read_options)
-            .load([f"{self._folder.path}/{folder}" for folder in folders])
+            .load(paths)
             .select(*self.table.columns)
         )
 
@@ -82,8 +78,9 @@ class VersionedTable:
     ) -> None:
         """Replace the table or, if it is stored by day, the days among ``rows`` and ``days``.
 
-        ``note`` becomes durable together with the rows. ``rebalance`` gathers each day into few
-        files and splits a large day over tasks; turn it off for rows that were read by day.
+        ``note`` becomes durable together with the rows, and stays until a write brings another.
+        ``rebalance`` gathers each day into few files and splits a large day over tasks; turn it off
+        for rows that were read by day.
         """
         taken = self._folder.partition_values("version")
         version = f"version={max(map(int, taken), default=0) + 1:06d}"
@@ -96,7 +93,7 @@ class VersionedTable:
         if days:
             for emptied in set(days) - set(self._day_folders([version])):
                 self._folder.make(f"{version}/{self.table.day_column}={emptied}")
-        if note:
+        if note := note or self.note():
             self._folder.write_text(f"{version}/{_NOTE}", note)
         self._folder.write_text(f"{version}/{_MARKER}", "")
 
@@ -120,32 +117,39 @@ class VersionedTable:
         """The days that have been written, ascending."""
         return sorted(self._day_folders(self._versions()))
 
-    def notes(self) -> list[str]:
-        """The notes of all finished writes, oldest first."""
-        files = [f"{version}/{_NOTE}" for version in self._versions()]
-        return [self._folder.read_text(name) for name in files if self._folder.has(name)]
+    def note(self) -> str:
+        """The last note that a finished write left."""
+        newest = self._newest_version()
+        name = f"{newest}/{_NOTE}"
+        return self._folder.read_text(name) if newest and self._folder.has(name) else ""
 
-    def current_paths(self) -> list[str]:
-        """The folders that make up the table now, for other engines and for retention rules."""
-        versions = self._versions()
-        current = self._day_folders(versions).values() if self.table.day_column else versions[-1:]
-        return [f"{self._folder.path}/{folder}" for folder in current]
+    def current_paths(self, days: Collection[date] | None = None) -> list[str]:
+        """The folders that hold the current rows, for other engines and for retention rules."""
+        if self.table.day_column:
+            current = self._day_folders(self._versions()).items()
+            folders = [folder for day, folder in current if days is None or day in days]
+        else:
+            folders = islice(self._versions(), 1)
+        return [f"{self._folder.path}/{folder}" for folder in folders]
 
-    def _versions(self) -> list[str]:
-        numbers = sorted(self._folder.partition_values("version"), key=int)
+    def _versions(self) -> Iterator[str]:
+        """The folders of finished writes, newest first."""
+        numbers = sorted(self._folder.partition_values("version"), key=int, reverse=True)
         folders = (f"version={number}" for number in numbers)
-        return [folder for folder in folders if self._folder.has(f"{folder}/{_MARKER}")]
+        return (folder for folder in folders if self._folder.has(f"{folder}/{_MARKER}"))
+
+    def _newest_version(self) -> str | None:
+        return next(self._versions(), None)
 
-    def _day_folders(self, versions: Sequence[str]) -> dict[date, str]:
-        column = self.table.day_column
-        return {
-            date.fromisoformat(day): f"{version}/{column}={day}"
-            for version in versions
-            for day in self._folder.partition_values(column, version)
-        }
+    def _day_folders(self, newest_first: Iterable[str]) -> dict[date, str]:
+        column, folders = self.table.day_column, {}
+        for version in newest_first:
+            for day in self._folder.partition_values(column, version):
+                folders.setdefault(date.fromisoformat(day), f"{version}/{column}={day}")
+        return folders
 
     def _days_to_rewrite(self, batch: DataFrame) -> list[date] | None:
         """The batch's days, or ``None`` if the next write has to hold the whole table."""
-        if self.table.day_column and self._versions():
+        if self.table.day_column and self._newest_version():
             return distinct_days(batch, self.table.day_column)
         return None

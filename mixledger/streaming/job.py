@@ -29,7 +29,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, changes: DataFrame) -> None:
-        """Write one batch of changes. After a failure, Spark calls this again with the same rows."""
+        """Write one batch of changes. After a failure, Spark calls this again with them."""
 
     def watch(self, folder: str, file_format: FileFormat = PARQUET) -> DataFrame:
         """The files that land in ``folder`` as a stream with the declared schema of ``source``."""

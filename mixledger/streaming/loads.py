@@ -21,7 +21,7 @@ from mixledger.streaming.job import StreamJob
 
 
 def load_in_any_order(batch: Batch, warehouse: Warehouse) -> None:
-    """Quarantine the batch's rejects and keep, per key of each table, the last row in load order."""
+    """Quarantine the batch's rejects and keep each key's last row in load order."""
 
     def merge(name: str) -> None:
         stored = warehouse.table(name, LOAD_ORDER_FIELDS)

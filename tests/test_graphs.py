@@ -7,12 +7,11 @@ from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from mixledger.operators.communities import modularity_communities
 from mixledger.operators.components import connected_components
 from mixledger.operators.frames import constant_rows
-from mixledger.operators.groups import Neighbourhoods, distinct_groups
+from mixledger.operators.groups import distinct_groups, neighbour_channels, neighbour_counts
 from mixledger.operators.label_spreading import spread_labels
 from mixledger.operators.set_similarity import similar_pairs
 from mixledger.queries import network
@@ -67,19 +66,19 @@ def test_components_follow_a_long_chain_in_shuffled_order(spark):
 def test_a_huge_group_and_its_copies_are_never_expanded_into_pairs(spark):
     choir = [f"singer{number}" for number in range(3_000)]
     groups = distinct_groups(memberships(spark, [choir, choir, ["singer1", "singer2", "guest"]]))
-    neighbourhoods = Neighbourhoods.of(groups)
-    assert neighbourhoods.speakers.count() < 3_010
-    sizes = dict(rows_of(neighbourhoods.sizes()))
+    assert neighbour_channels(groups).count() < 4 * len(choir)
+    sizes = dict(rows_of(neighbour_counts(groups)))
     assert (sizes["singer0"], sizes["singer1"], sizes["guest"]) == (2_999, 3_000, 2)
 
 
-def test_labels_spread_by_majority_with_each_neighbour_counting_once(spark):
+@pytest.mark.parametrize("tail_rows", [0, 1_000])
+def test_labels_spread_by_majority_with_each_neighbour_counting_once(spark, tail_rows):
     groups = memberships(spark, ["ax", "axq", "axr", "bx", "cx", "xy", "yz", "at", "bt", "uv"])
     seeds = constant_rows(
         spark, [("a", "folk"), ("b", "rock"), ("c", "rock")], "member string, label string"
     )
     blank = constant_rows(spark, "qrtuvxyz", "member string")
-    assert rows_of(spread_labels(distinct_groups(groups), seeds, blank)) == [
+    assert rows_of(spread_labels(distinct_groups(groups), seeds, blank, tail_rows)) == [
         ("q", "folk", 1),
         ("r", "folk", 1),
         ("t", "folk", 1),
@@ -130,15 +129,14 @@ def test_communities_reach_a_local_optimum_when_the_graph_needs_many_blocks(spar
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(1, 2), Fraction(1)])
 def test_similar_pairs_equal_comparing_all_pairs(spark, threshold):
     draw = random.Random(2)
-    sets = {f"s{n:02}": {"hit", *draw.sample("abcdefghijklmn", draw.randint(0, 8))} for n in range(70)}
+    sets = {f"s{n:02}": {"hit", *draw.sample("abcdefghijklmn", n % 9)} for n in range(70)}
     sets |= {f"copy{n}": sets["s05"] for n in range(3)}
     expected = [
         (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b]))
         for a, b in combinations(sorted(sets), 2)
         if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= threshold
     ]
-    rows = constant_rows(
-        spark, [(name, list(held)) for name, held in sets.items()], "id string, members array<string>"
-    )
-    found = similar_pairs(rows.withColumn("members", F.shuffle("members")), threshold)
+    shuffled = [(name, draw.sample(sorted(held), len(held))) for name, held in sets.items()]
+    rows = constant_rows(spark, shuffled, "id string, members array<string>")
+    found = similar_pairs(rows, threshold)
     assert rows_of(found.drop("jaccard")) == sorted(expected, key=repr)

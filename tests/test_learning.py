@@ -36,7 +36,8 @@ def genres_by_artist(data_dir):
 def test_suggested_categories_beat_guessing_the_commonest(spark, large_dir):
     found = learning.suggest_genre_categories(spark, large_dir).collect()
     held_out = [row for row in found if row.held_out]
-    training = Counter(row.known_category for row in found if row.known_category and not row.held_out)
+    known = [row for row in found if row.known_category is not None]
+    training = Counter(row.known_category for row in known if not row.held_out)
     ((commonest, _),) = training.most_common(1)
     accuracy = fmean(row.suggested_category == row.known_category for row in held_out)
     assert accuracy >= fmean(row.known_category == commonest for row in held_out) + 0.5

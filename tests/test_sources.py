@@ -87,9 +87,9 @@ def test_an_interrupted_write_changes_nothing(spark, warehouse):
         facts.write(doomed, days=[day(1)], note="second", rebalance=False)
     assert rows_of(facts.read()) == rows_of(stored)
 
-    facts.upsert(readings(spark, ("b", 1, 20)), note="third")
+    facts.upsert(readings(spark, ("b", 1, 20)))
     assert facts.read().count() == 2
-    assert facts.notes() == ["first", "third"]
+    assert facts.note() == "first"
 
 
 def test_a_day_can_be_emptied(spark, warehouse):

@@ -108,7 +108,7 @@ def test_a_late_snapshot_corrects_a_new_tracks_first_sighting(spark, warehouse,
 
 def test_a_late_reading_withdraws_one_alert_and_leaves_earlier_ones(deliver):
     def alerts_after(scores):
-        runs = [snapshot("mix", at, [item("one", popularity=score)]) for at, score in scores.items()]
+        runs = [snapshot("mix", at, [item("one", popularity=scores[at])]) for at in scores]
         alerts = deliver(PopularityJumps, runs).alerts.read()
         return rows_of(alerts, "ds", "previous_ds", "popularity_change")
 
@@ -126,9 +126,7 @@ def test_a_newer_snapshot_replaces_all_of_a_playlists_shares(spark, warehouse, d
         shares = deliver(CurrentGenreShare, runs).shares.read()
         return rows_of(shares, "playlist_id", "genre_category", "ds")
 
-    assert shares_after(snapshot("mix", 2, [item("a", "ash")]), snapshot("gym", 2, [item("a")])) == [
-        ("gym", "(uncategorized)", day(2)),
-        ("mix", "loud", day(2)),
-    ]
+    mix, gym = snapshot("mix", 2, [item("a", "ash")]), snapshot("gym", 2, [item("a")])
+    assert shares_after(mix, gym) == [("gym", "(uncategorized)", day(2)), ("mix", "loud", day(2))]
     late, emptied = snapshot("mix", 1, [item("b")]), snapshot("gym", 3, [])
     assert shares_after(late, emptied) == [("mix", "loud", day(2))]
