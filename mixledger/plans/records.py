@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.functions.cells import cell_text, parse_cell, raw_cells
+from mixledger.functions.cells import parse_cell, split_record
 from mixledger.functions.lists import evaluated_once, length_or_zero
 from mixledger.operators.frames import on_all_cores, stack
 from mixledger.plans.flatten import flatten
