@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.functions.cells import parse_cell, split_record
+from mixledger.functions.cells import CELL_FORMS, parse_cell, split_record
 from mixledger.functions.lists import evaluated_once, length_or_zero
 from mixledger.operators.frames import on_all_cores, stack
 from mixledger.plans.flatten import flatten
@@ -37,75 +38,71 @@ def check_records(lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLE
     ``column_name`` is the leftmost column at fault. Records for stored tables other than ``tables``
     are left out.
     """
-    name, layouts = F.col("table_name"), [STORED_TABLES[table] for table in tables]
-    others = [table for table in STORED_TABLES if table not in tables]
-    split = lines.where(~name.isin(others)).select(
-        *EXTRACT_LINES.columns, evaluated_once(split_record(F.col("line"))).alias("cells")
-    )
-    columns = F.coalesce(*[F.when(name == table.name, F.lit(table.columns)) for table in layouts])
-    no_key, bad_value = F.col("no_key"), F.col("bad_value")
+    no_key = _leftmost({"key": lambda cell: cell.isNull()})
+    bad_value = _leftmost({kind: partial(_is_malformed, kind=kind) for kind in CELL_FORMS})
     fault = (
-        F.when(F.col("columns").isNull(), _fault("unknown_table"))
-        .when(length_or_zero(F.col("cells")) != F.size("columns"), _fault("cell_count"))
-        .when(no_key.isNotNull(), _fault("null_key", F.get("columns", no_key)))
-        .when(bad_value.isNotNull(), _fault("bad_value", F.get("columns", bad_value)))
+        F.when(F.col("layout").isNull(), _fault("unknown_table"))
+        .when(length_or_zero(F.col("cells")) != F.size("layout.columns"), _fault("cell_count"))
+        .when(F.col("no_key").isNotNull(), _fault("null_key", "no_key"))
+        .when(F.col("bad_value").isNotNull(), _fault("bad_value", "bad_value"))
     )
-    findings = {
-        "columns": columns,
-        "no_key": _first_null_key(layouts),
-        "bad_value": _first_bad_value(layouts),
-    }
+    others = [table for table in STORED_TABLES if table not in tables]
     return (
-        split.withColumns(findings)
-        .select(*split.columns, evaluated_once(fault).alias("fault"))
-        .select(*split.columns, "fault.*")
+        lines.where(~F.col("table_name").isin(others))
+        .select(*EXTRACT_LINES.columns, evaluated_once(split_record(F.col("line"))).alias("cells"))
+        .withColumn("layout", _layout_of(F.col("table_name")))
+        .withColumns({"no_key": no_key, "bad_value": bad_value})
+        .select(*EXTRACT_LINES.columns, "cells", evaluated_once(fault).alias("fault"))
+        .select(*EXTRACT_LINES.columns, "cells", "fault.*")
     )
 
 
-def _cell(index: int) -> Column:
-    text = F.get("cells", index)
-    return F.when(text != "", text)
+def _places(table: Table, role: str) -> list[int]:
+    """The indexes of a table's ``key`` columns, or of its columns of one type."""
+    return [
+        index
+        for index, (name, kind) in enumerate(table.types.items())
+        if kind == role or (role == "key" and name in table.key)
+    ]
 
 
-def _fault(reason: str, column: Column | None = None) -> Column:
-    column_name = F.lit(column).cast("string")
-    return F.struct(F.lit(reason).alias("reason"), column_name.alias("column_name"))
+def _layout_of(table_name: Column) -> Column:
+    """The ``columns`` of the stored table that a record is for, and their places by role.
 
+    With the layout as data, one short expression checks the records of all tables.
+    """
+    roles = ["key", *CELL_FORMS]
+    layouts = {
+        name: {"columns": table.columns} | {role: _places(table, role) for role in roles}
+        for name, table in STORED_TABLES.items()
+    }
+    fields = ", ".join(f"`{role}`: array<int>" for role in roles)
+    schema = f"map<string, struct<columns: array<string>, {fields}>>"
+    return F.try_element_at(F.from_json(F.lit(json.dumps(layouts)), schema), table_name)
 
-def _first_null_key(layouts: Iterable[Table]) -> Column:
-    """The index of a record's leftmost empty key cell."""
-    users = defaultdict(list)
-    for table in layouts:
-        for column in table.key:
-            users[table.columns.index(column)].append(table.name)
-    return F.coalesce(
-        *[
-            F.when(F.col("table_name").isin(names) & _cell(index).isNull(), index)
-            for index, names in sorted(users.items())
-        ]
-    )
 
+def _leftmost(tests: Mapping[str, Callable[[Column], Column]]) -> Column:
+    """The index of the first cell that is at fault by the test for its role."""
+    faults = []
+    for role, at_fault in tests.items():
+        for nth in range(max(len(_places(table, role)) for table in STORED_TABLES.values())):
+            index = F.get(F.col("layout")[role], nth)
+            faults.append(F.when(at_fault(_cell(index)), index))
+    return F.least(*faults)
 
-def _first_bad_value(layouts: Iterable[Table]) -> Column:
-    """The index of a record's leftmost malformed cell.
 
-    Tables with the same type in the same place share a test, which keeps the generated code small.
-    """
-    users = defaultdict(list)
-    for table in layouts:
-        for place in enumerate(table.types.values()):
-            users[place].append(table.name)
+def _cell(index: Column | int) -> Column:
+    text = F.get("cells", index)
+    return F.when(text != "", text)
 
-    def is_malformed(cell: Column, kind: str) -> Column:
-        return cell.isNotNull() & parse_cell(cell, kind).isNull()
 
-    return F.coalesce(
-        *[
-            F.when(F.col("table_name").isin(names) & is_malformed(_cell(index), kind), index)
-            for (index, kind), names in sorted(users.items())
-            if kind != "string"
-        ]
-    )
+def _is_malformed(cell: Column, kind: str) -> Column:
+    return cell.isNotNull() & parse_cell(cell, kind).isNull()
+
+
+def _fault(reason: str, index: str | None = None) -> Column:
+    column = F.get("layout.columns", index) if index else F.lit(None).cast("string")
+    return F.struct(F.lit(reason).alias("reason"), column.alias("column_name"))
 
 
 def typed_records(checked: DataFrame, table_name: str) -> DataFrame:
