@@ -5,6 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from mixledger.session import build_session
 from mixledger.sources.archive import JSON_LINES
 from mixledger.sources.csv_files import read_lookup_csv
 from mixledger.sources.dataset import Dataset
-from mixledger.sources.versioned import PARQUET
+from mixledger.sources.versioned import PARQUET, superseded_paths
 from mixledger.sources.warehouse import Warehouse
 from mixledger.streaming.catalog import CurrentGenreShare, NewTracks, PopularityJumps
 from mixledger.streaming.loads import ExtractLoad, SnapshotIngest
@@ -48,9 +49,12 @@ class Commands:
     def __init__(self, spark: SparkSession, options: Namespace):
         self._spark = spark
         self._options = options
-        self._data = Dataset(spark, options.data)
 
-    @property
+    @cached_property
+    def _data(self) -> Dataset:
+        return Dataset(self._spark, self._options.data)
+
+    @cached_property
     def _warehouse(self) -> Warehouse:
         return Warehouse(self._spark, self._options.warehouse, opening=self._data)
 
@@ -101,6 +105,11 @@ class Commands:
         stream = job.watch(self._options.landing, LANDING_FORMATS[self._options.format])
         job.start(stream, self._options.every).awaitTermination()
 
+    def superseded(self) -> None:
+        """Print the folders that newer versions have replaced."""
+        for path in superseded_paths(self._spark, self._options.warehouse):
+            print(path)
+
     def query(self) -> DataFrame | None:
         """Show a ready-made query's first rows, or save all of them as Parquet."""
         rows = all_queries()[self._options.name](self._spark, self._options.data)
@@ -126,7 +135,8 @@ def _parser() -> ArgumentParser:
     def command(run: Callable[[Commands], DataFrame | None]) -> ArgumentParser:
         sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
         sub.set_defaults(run=run)
-        sub.add_argument("--data", required=True, help="the folder of input tables")
+        if run is not Commands.superseded:
+            sub.add_argument("--data", required=True, help="the folder of input tables")
         if run is not Commands.query:
             sub.add_argument("--warehouse", required=True, help="the folder that jobs write to")
         if run in (Commands.process, Commands.load, Commands.replay):
@@ -146,6 +156,7 @@ def _parser() -> ArgumentParser:
     command(Commands.refresh)
     command(Commands.replay)
     command(Commands.load_records)
+    command(Commands.superseded)
 
     backlog = command(Commands.catch_up)
     backlog.add_argument("--days-per-step", type=int)

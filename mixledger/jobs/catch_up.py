@@ -2,6 +2,7 @@
 
 The days that a table holds are noted with the write that brings them, so rows and progress become
 durable together. A restart reads each table's note and does only what is left.
+A day is loaded once; a rerun of a day that is already held goes through ``load_records``.
 """
 
 from __future__ import annotations

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mixledger.operators.frames import constant_rows, on_all_cores, stack
 from mixledger.operators.merge import last_per_key, with_action
 from mixledger.plans.records import Batch, batch_of_records, check_records
-from mixledger.runtime import checkpointed, materialized, side_by_side
+from mixledger.runtime import materialized, side_by_side
 from mixledger.schemas import EXTRACT_LINES, LOAD_ORDER, STORED_TABLES, Table
 from mixledger.sources.quarantine import Quarantine
 from mixledger.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def merge_table(accepted: DataFrame, warehouse: Warehouse, name: str, note: str
     """Upsert accepted rows into one stored table. A fact rewrites only the days among them."""
     stored = warehouse.table(name)
     before = stored.read()
-    winners = checkpointed(winning_rows(accepted, stored.table))
+    winners = materialized(winning_rows(accepted, stored.table))
     stored.upsert(winners, note)
     return Merge(stored.table, before, winners, stored.read())
 

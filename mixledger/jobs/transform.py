@@ -81,7 +81,7 @@ def build_and_test(
 
 
 def register_reports(warehouse: Warehouse, database: str) -> None:
-    """Create the reports as lasting views in a catalog database, for other sessions and tools."""
+    """Point views in a catalog database at the latest build, for other sessions and tools."""
     for report in REPORTS:
         path = warehouse.published_path(PRESENTATION, report.model).replace("`", "``")
         columns = report.view(warehouse.published(PRESENTATION, report.model)).columns

@@ -16,6 +16,7 @@ from mixledger.runtime import materialized, measured
 # K-means sees this many of the commonest categories. Reported distances use all of them.
 FITTED_CATEGORIES = 1_024
 PLAYLISTS_PER_TASK = 20_000
+MIN_TASKS = 4
 SEED = 7
 
 _EXACT = "decimal(28,24)"
@@ -63,13 +64,13 @@ def _assign(mixes: DataFrame, playlists: int, clusters: int) -> DataFrame:
         lambda category: F.coalesce(F.try_element_at("mix", category), F.lit(0.0)),
     )
     points = mixes.withColumn("features", array_to_vector(coordinates))
-    arranged = points.repartition(ceil(playlists / PLAYLISTS_PER_TASK), "playlist_id")
+    tasks = max(ceil(playlists / PLAYLISTS_PER_TASK), MIN_TASKS)
     # The block solver fails when there are fewer distinct points than clusters.
     k_means = KMeans(
         k=clusters, seed=SEED, maxIter=100, tol=2e-3, solver="row", predictionCol="cluster_id"
     )
-    model = k_means.fit(arranged.sortWithinPartitions("playlist_id"))
-    return model.transform(points).drop("features")
+    arranged = points.repartition(tasks, "playlist_id").sortWithinPartitions("playlist_id")
+    return k_means.fit(arranged).transform(points).drop("features")
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The shape of the week is learned from all tracks together. Each track then learns how strongly it
 follows that shape, where it is heading and where it stands; with few readings these stay close to
-"like the others, and flat". All per-track work shares one shuffle.
+"like the others, and flat". The per-track fit needs one shuffle.
 """
 
 from __future__ import annotations
@@ -10,27 +10,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixledger.functions.numbers import difference
-
 # The evidence it takes to move a track's rhythm away from the common one, and its trend from 0.
 RHYTHM_PRIOR = 2.0
 TREND_PRIOR_DAYS = 5.0
-# A step between readings beyond this is a one-off jump, and counts as this much towards the trend.
+# A larger step between readings is a one-off jump, and counts only this much towards the trend.
 LARGEST_STEP = 4.0
-# What a reading counts for each day of its age.
+# What a reading counts for with each day of its age.
 LEVEL_MEMORY = 0.5
 TREND_MEMORY = 0.98
 SCORE_RANGE = (0.0, 100.0)
 
 
-def _clamped(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def backtest(track_facts: DataFrame, days: int = 7) -> DataFrame:
     """Forecast the last ``days`` stored days from those before, next to what really happened."""
-    (cutoff,) = track_facts.agg(F.date_sub(F.max("date"), days)).first()
-    cutoff = F.lit(cutoff).cast("date")
+    (last_training_day,) = track_facts.agg(F.date_sub(F.max("date"), days)).first()
+    cutoff = F.lit(last_training_day).cast("date")
     actual = track_facts.where(F.col("date") > cutoff).select(
         "track_id", "date", F.col("track_popularity").alias("actual_popularity")
     )
@@ -43,51 +37,74 @@ def backtest(track_facts: DataFrame, days: int = 7) -> DataFrame:
 
 def forecast(track_facts: DataFrame, cutoff: Column, days: int = 7) -> DataFrame:
     """Each track's ``predicted_popularity`` for ``days`` after ``cutoff``, from readings to it."""
-    series = Window.partitionBy("track_id").orderBy("day")
-    track = Window.partitionBy("track_id")
-    week_around = series.rangeBetween(-3, 3)
+    readings = _with_swings(track_facts.where(F.col("date") <= cutoff))
+    usual_swing = _usual_swing(readings)
+    tracks = _fit_tracks(_without_rhythm(readings, usual_swing))
+
+    # The trend fades as fast as it is forgotten, so a series that ended long ago does not run away.
+    ahead = F.unix_date("date") - F.col("level_day")
+    drift = F.col("trend") * (1 - F.pow(F.lit(TREND_MEMORY), ahead)) / (1 - TREND_MEMORY)
+    expected = _clamped(F.col("level") + drift + F.col("rhythm") * usual_swing, *SCORE_RANGE)
+    future = F.explode(F.sequence(F.date_add(cutoff, 1), F.date_add(cutoff, days)))
+    return tracks.withColumn("date", future).select(
+        "track_id", "date", "last_known", F.round(expected, 6).alias("predicted_popularity")
+    )
+
+
+def _clamped(value: Column, low: float, high: float) -> Column:
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
+def _with_swings(track_facts: DataFrame) -> DataFrame:
+    """Readings with their ``swing``: the distance from the mean of a full week around them.
+
+    It is counted in sevenths, as a whole number, so that sums do not depend on their order.
+    """
     score = F.col("track_popularity")
-    # Seven times a reading's distance from the mean of the week around it, which is a whole number.
-    swing = 7 * score.cast("bigint") - F.sum(score).over(week_around)
-    readings = (
-        track_facts.where((F.col("date") <= cutoff) & score.isNotNull())
+    week = Window.partitionBy("track_id").orderBy("day").rangeBetween(-3, 3)
+    swing = 7 * score.cast("bigint") - F.sum(score).over(week)
+    return (
+        track_facts.where(score.isNotNull())
         .select("track_id", "date", score, F.unix_date("date").alias("day"))
-        .withColumn("swing", F.when(F.count("*").over(week_around) == 7, swing))
+        .withColumn("swing", F.when(F.count("*").over(week) == 7, swing))
     )
+
+
+def _usual_swing(readings: DataFrame) -> Column:
+    """The mean swing of all tracks, in points, on the weekday of a row's ``date``."""
     by_weekday = dict(readings.groupBy(F.weekday("date")).agg(F.avg("swing") / 7).collect())
-    usual = F.lit([by_weekday.get(weekday) or 0.0 for weekday in range(7)])[F.weekday("date")]
+    return F.lit([by_weekday.get(weekday) or 0.0 for weekday in range(7)])[F.weekday("date")]
 
-    agreement = F.coalesce(F.sum(F.col("swing") / 7 * usual).over(track), F.lit(0.0))
-    evidence = F.sum(F.when(F.col("swing").isNotNull(), usual * usual).otherwise(0.0)).over(track)
-    plain, age = F.col("plain"), F.col("age")
-    step = _clamped(plain - F.lag(plain).over(series), -LARGEST_STEP, LARGEST_STEP)
-    for_trend, for_level = F.pow(F.lit(TREND_MEMORY), age), F.pow(F.lit(LEVEL_MEMORY), age)
-    trend = F.sum(for_trend * F.col("step")) / (F.sum(for_trend * F.col("gap")) + TREND_PRIOR_DAYS)
-    fitted = (
-        readings.withColumn("rhythm", (agreement + RHYTHM_PRIOR) / (evidence + RHYTHM_PRIOR))
-        .withColumn("plain", score - F.col("rhythm") * usual)
-        .withColumns(
-            {
-                "step": step,
-                "gap": difference(F.col("day"), F.lag("day").over(series)),
-                "age": F.max("day").over(track) - F.col("day"),
-            }
-        )
-        .groupBy("track_id")
-        .agg(
-            F.max_by(score, "day").alias("last_known"),
-            F.max("rhythm").alias("rhythm"),
-            F.coalesce(trend, F.lit(0.0)).alias("trend"),
-            (F.sum(for_level * plain) / F.sum(for_level)).alias("level"),
-            (F.sum(for_level * F.col("day")) / F.sum(for_level)).alias("level_day"),
-        )
-    )
 
-    # The trend fades as fast as it is forgotten, so an old series does not run away.
-    ahead = F.unix_date("date") - F.col("level_day")
-    drift = F.col("trend") * (1 - F.pow(F.lit(TREND_MEMORY), ahead)) / (1 - TREND_MEMORY)
-    expected = _clamped(F.col("level") + drift + F.col("rhythm") * usual, *SCORE_RANGE)
-    future = F.explode(F.sequence(F.date_add(cutoff, 1), F.date_add(cutoff, days)))
-    return fitted.withColumn("date", future).select(
-        "track_id", "date", "last_known", F.round(expected, 6).alias("predicted_popularity")
+def _without_rhythm(readings: DataFrame, usual_swing: Column) -> DataFrame:
+    """Add each track's ``rhythm``, its multiple of the usual swing, and the ``plain`` score."""
+    track = Window.partitionBy("track_id")
+    known = F.col("swing").isNotNull()
+    agreement = F.sum(F.when(known, usual_swing * F.col("swing") / 7).otherwise(0.0)).over(track)
+    evidence = F.sum(F.when(known, usual_swing * usual_swing).otherwise(0.0)).over(track)
+    rhythm = (agreement + RHYTHM_PRIOR) / (evidence + RHYTHM_PRIOR)
+    plain = F.col("track_popularity") - F.col("rhythm") * usual_swing
+    return readings.withColumn("rhythm", rhythm).withColumn("plain", plain)
+
+
+def _fit_tracks(readings: DataFrame) -> DataFrame:
+    """Each track's ``trend`` per day, and the ``level`` that it had on ``level_day``."""
+    track = Window.partitionBy("track_id")
+    series = track.orderBy("day")
+    step = F.col("plain") - F.lag("plain").over(series)
+    steps = readings.withColumns(
+        {
+            "step": _clamped(step, -LARGEST_STEP, LARGEST_STEP),
+            "gap": F.col("day") - F.lag("day").over(series),
+            "age": F.max("day").over(track) - F.col("day"),
+        }
+    )
+    for_trend, for_level = F.pow(F.lit(TREND_MEMORY), "age"), F.pow(F.lit(LEVEL_MEMORY), "age")
+    trend = F.sum(for_trend * F.col("step")) / (F.sum(for_trend * F.col("gap")) + TREND_PRIOR_DAYS)
+    return steps.groupBy("track_id").agg(
+        F.max_by("track_popularity", "day").alias("last_known"),
+        F.max("rhythm").alias("rhythm"),
+        F.coalesce(trend, F.lit(0.0)).alias("trend"),
+        (F.sum(for_level * F.col("plain")) / F.sum(for_level)).alias("level"),
+        (F.sum(for_level * F.col("day")) / F.sum(for_level)).alias("level_day"),
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -15,7 +14,12 @@ from pyspark.sql.types import StructType
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    frames = list(frames)
+    half = len(frames) // 2
+    if not half:
+        return frames[0]
+    # Every union analyses all that is below it, so halves are much cheaper than a chain.
+    return stack(frames[:half]).unionByName(stack(frames[half:]), allowMissingColumns=True)
 
 
 def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:

@@ -57,19 +57,6 @@ def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
     return replace_groups(stored, batch, batch, key)
 
 
-def keep_latest(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Per key the last row by ``order`` on either side, the batch winning ties.
-
-    Unlike an upsert, this ends with the same table in whatever order batches arrive.
-    """
-    both = stored.withColumn("_arriving", F.lit(False)).unionByName(
-        batch.select(*stored.columns, F.lit(True).alias("_arriving"))
-    )
-    return last_per_key(both, key, [*order, "_arriving"]).drop("_arriving")
-
-
 def not_superseded(
     batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

@@ -16,8 +16,8 @@ from mixledger.operators.frames import stack
 from mixledger.operators.skew import splittable
 from mixledger.runtime import all_materialized, materialized, measured
 
-_STEPS_PER_CYCLE = 8
-_STEPS_PER_PLAN = 3
+_STEPS_PER_CYCLE = 6
+_STEPS_PER_PLAN = 4
 
 
 def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -30,7 +30,9 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
     """
     members, numbered_groups = all_materialized(*_numbered(groups))
     terms = materialized(_terms(groups, members, numbered_groups, damping))
-    flows = members.select("node", (1 / F.col("strength")).alias("flow"))
+    # The first guess is what one step would give if rank were proportional to strength.
+    guess = (1 - damping) / F.col("strength") + damping / members.agg(F.avg("strength")).scalar()
+    flows = members.select("node", guess.alias("flow"))
     allowed = 0.45 * tolerance
     excess = F.abs("residual") / (1 - damping) - allowed / F.col("strength")
     while True:
@@ -45,7 +47,7 @@ def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
 
 
 def _step_sizes(damping: float) -> list[float]:
-    """Chebyshev step sizes. On an undirected graph they converge three times as fast as 1."""
+    """Chebyshev step sizes, which suit an undirected graph and save two steps in three."""
     angles = (math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE))
     return [1 / (1 + damping * math.cos(angle)) for angle in angles]
 

@@ -21,14 +21,15 @@ CHECKS = (
 def failing_key_values(models: Mapping[str, DataFrame]) -> DataFrame:
     """The repeated and null key values of some models, with the number of rows that have each."""
     keys = stack(
-        rows.select(F.lit(name).alias("model"), F.col(MODELS[name].key).alias("key_value"))
-        for name, rows in models.items()
+        rows.select(F.lit(number).alias("number"), F.col(MODELS[name].key).alias("key_value"))
+        for number, (name, rows) in enumerate(models.items())
     )
     is_null = F.col("key_value").isNull()
     check = F.when(is_null, "not_null").otherwise("unique").alias("check_name")
-    counted = keys.groupBy("model", "key_value").agg(F.count("*").alias("occurrences"))
+    counted = keys.groupBy("key_value", "number").agg(F.count("*").alias("occurrences"))
     failing = counted.where(is_null | (F.col("occurrences") > 1))
-    return failing.select("model", "key_value", check, "occurrences")
+    model = F.get(F.lit(list(models)), "number").alias("model")
+    return failing.select(model, "key_value", check, "occurrences")
 
 
 def run_checks(tables: Mapping[str, DataFrame], models: Mapping[str, DataFrame]) -> DataFrame:

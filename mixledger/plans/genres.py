@@ -20,6 +20,7 @@ from mixledger.functions.numbers import share
 from mixledger.operators.frames import on_all_cores
 from mixledger.operators.skew import salted_join
 
+# The labels that reports show for an artist without genres and for a genre without a category.
 NO_GENRE = "(blank)"
 NO_CATEGORY = "(uncategorized)"
 

@@ -9,6 +9,7 @@ from mixledger.functions.lists import distinct_present, sorted_distinct
 from mixledger.operators.merge import last_per_key
 from mixledger.schemas import RUN
 
+# The most ids that the API accepts in one request for artists.
 ARTISTS_PER_REQUEST = 50
 
 

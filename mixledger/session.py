@@ -17,6 +17,7 @@ RECOMMENDED_SETTINGS = {
     # Keep a set or sketch per genre in memory rather than sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A run plans some hundred small queries, many of them alike.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

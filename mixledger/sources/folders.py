@@ -21,13 +21,15 @@ class Folder:
     def has(self, relative: str) -> bool:
         return self._files.exists(self._at(relative))
 
+    def subfolders(self, within: str = "") -> list[str]:
+        """The names of the folders in this one, or in its folder ``within``, in text order."""
+        entries = self._files.listStatus(self._at(within)) if self.has(within) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def partition_values(self, column: str, within: str = "") -> list[str]:
-        """The values of the ``column=value`` subfolders, in text order."""
-        if not self.has(within):
-            return []
-        prefix = f"{column}="
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._at(within)))
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        """The values of the ``column=value`` subfolders."""
+        parts = (name.partition("=") for name in self.subfolders(within))
+        return [value for name, _, value in parts if name == column]
 
     def make(self, relative: str) -> None:
         self._files.mkdirs(self._at(relative))

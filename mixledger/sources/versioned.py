@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixledger.operators import merge
 from mixledger.operators.frames import constant_rows, distinct_days
+from mixledger.runtime import checkpointed
 from mixledger.schemas import Table
 from mixledger.sources.folders import Folder
 
@@ -109,13 +110,22 @@ class VersionedTable:
         self.write(merge.replace_groups(self.read(days), groups, rows, key), days or (), note)
 
     def keep_latest(self, batch: DataFrame, order: Sequence[str]) -> None:
-        """Keep per key the last row by ``order``, whether it is stored or in the batch."""
-        stored = self.read(self._days_to_rewrite(batch))
-        self.write(merge.keep_latest(stored, batch, self.table.key, order))
+        """Keep per key the last row by ``order``, stored or arriving; the batch wins ties.
+
+        Unlike an upsert, this ends with the same table in whatever order batches arrive.
+        """
+        key = self.table.key
+        days = self._days_to_rewrite(batch)
+        rows = merge.last_per_key(batch.select(*self.table.columns), key, order)
+        if self._opening is not None or self.current_paths(days):
+            stored = self.read(days)
+            newer = checkpointed(merge.not_superseded(rows, stored, key, order))
+            rows = merge.upsert(stored, newer, key)
+        self.write(rows)
 
     def days(self) -> list[date]:
         """The days that have been written, ascending."""
-        return sorted(self._day_folders(self._versions()))
+        return sorted(self._day_folders(_finished_versions(self._folder)))
 
     def note(self) -> str:
         """The last note that a finished write left."""
@@ -124,22 +134,16 @@ class VersionedTable:
         return self._folder.read_text(name) if newest and self._folder.has(name) else ""
 
     def current_paths(self, days: Collection[date] | None = None) -> list[str]:
-        """The folders that hold the current rows, for other engines and for retention rules."""
+        """The folders that hold the current rows, for readers outside this library."""
         if self.table.day_column:
-            current = self._day_folders(self._versions()).items()
+            current = self._day_folders(_finished_versions(self._folder)).items()
             folders = [folder for day, folder in current if days is None or day in days]
         else:
-            folders = islice(self._versions(), 1)
+            folders = islice(_finished_versions(self._folder), 1)
         return [f"{self._folder.path}/{folder}" for folder in folders]
 
-    def _versions(self) -> Iterator[str]:
-        """The folders of finished writes, newest first."""
-        numbers = sorted(self._folder.partition_values("version"), key=int, reverse=True)
-        folders = (f"version={number}" for number in numbers)
-        return (folder for folder in folders if self._folder.has(f"{folder}/{_MARKER}"))
-
     def _newest_version(self) -> str | None:
-        return next(self._versions(), None)
+        return next(_finished_versions(self._folder), None)
 
     def _day_folders(self, newest_first: Iterable[str]) -> dict[date, str]:
         column, folders = self.table.day_column, {}
@@ -153,3 +157,32 @@ class VersionedTable:
         if self.table.day_column and self._newest_version():
             return distinct_days(batch, self.table.day_column)
         return None
+
+
+def _finished_versions(table: Folder) -> Iterator[str]:
+    """The folders of a table's finished writes, newest first."""
+    numbers = sorted(table.partition_values("version"), key=int, reverse=True)
+    return (f"version={number}" for number in numbers if table.has(f"version={number}/{_MARKER}"))
+
+
+def superseded_paths(spark: SparkSession, root: str) -> Iterator[str]:
+    """The folders below ``root`` that later versions have replaced, for a retention job to remove.
+
+    Unfinished versions are not listed, since a job may still be writing them.
+    """
+    folder = Folder(spark, root)
+    versions = {
+        version: {name for name in folder.subfolders(version) if "=" in name}
+        for version in _finished_versions(folder)
+    }
+    if not versions:
+        for name in folder.subfolders():
+            if "=" not in name:
+                yield from superseded_paths(spark, f"{root}/{name}")
+    rewritten: set[str] = set()
+    for age, (version, days) in enumerate(versions.items()):
+        if age and days <= rewritten:
+            yield f"{root}/{version}"
+        else:
+            yield from (f"{root}/{version}/{day}" for day in sorted(days & rewritten))
+        rewritten |= days

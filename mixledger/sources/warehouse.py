@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixledger.schemas import GENRE_CATEGORIES, STORED_TABLES
+from mixledger.schemas import GENRE_CATEGORIES, STORED_TABLES, Table
 from mixledger.sources.archive import DocumentArchive
 from mixledger.sources.csv_files import extract_files
 from mixledger.sources.quarantine import Quarantine
@@ -63,14 +63,18 @@ class Warehouse(Mapping[str, DataFrame]):
         return Quarantine(self.spark, f"{self.root}/quarantine")
 
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Rebuild the derived table ``<layer>/<name>`` as plain Parquet and return its rows."""
-        path = self.published_path(layer, name)
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        """Replace the derived table ``<layer>/<name>`` in one step and return its written rows."""
+        derived = VersionedTable(self.spark, f"{self.root}/{layer}", Table(name, dict(rows.dtypes)))
+        derived.write(rows)
+        return derived.read()
+
+    def published_path(self, layer: str, name: str) -> str:
+        """The Parquet folder that holds a derived table now."""
+        paths = VersionedTable(self.spark, f"{self.root}/{layer}", Table(name, {})).current_paths()
+        if not paths:
+            raise KeyError(f"{layer}/{name} has not been published in {self.root}.")
+        return paths[0]
 
     def published(self, layer: str, name: str) -> DataFrame:
         """A derived table as the last job left it."""
         return self.spark.read.parquet(self.published_path(layer, name))
-
-    def published_path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"

@@ -197,6 +197,7 @@ def test_further_pages_are_needed_only_beyond_the_limit(spark, total, missing):
     assert rows_of(plan.drop("playlist_id", "ds")) == missing
 
 
+# One made-up run, with a retry, a deliberately cut body and a page that nobody needs.
 RUN_LOG = [
     response("page", 2, {"items": [item("three", "ash")]}),
     response("page", 1, {"items": [item("stale")]}, minute=1),

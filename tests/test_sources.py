@@ -16,7 +16,7 @@ from mixledger.sources.archive import JSON_LINES
 from mixledger.sources.csv_files import CSV, read_lookup_csv
 from mixledger.sources.database import DatabaseTable
 from mixledger.sources.dataset import Dataset
-from mixledger.sources.versioned import VersionedTable
+from mixledger.sources.versioned import VersionedTable, superseded_paths
 from tests.builders import day, files_under, frame, item, rows_of, snapshot
 
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
@@ -100,6 +100,21 @@ def test_a_day_can_be_emptied(spark, warehouse):
     assert facts.read([day(2)]).isEmpty()
 
 
+def test_only_replaced_versions_and_days_are_offered_for_removal(spark, warehouse):
+    facts = warehouse.table(FACT_TRACK_POPULARITY.name)
+    for days in ([1, 2], [3], [2, 3], []):
+        facts.upsert(readings(spark, *[("a", number, 0) for number in days]))
+    for size in (1, 2):
+        warehouse.publish("audit", "numbers", spark.range(size))
+    assert warehouse.published("audit", "numbers").count() == 2
+    offered = superseded_paths(spark, warehouse.root)
+    assert sorted(path.removeprefix(warehouse.root) for path in offered) == [
+        "/audit/numbers/version=000001",
+        "/tables/fact_track_popularity/version=000001/date=2025-09-02",
+        "/tables/fact_track_popularity/version=000002",
+    ]
+
+
 def test_a_rerun_replaces_only_its_own_playlists_day_in_the_archive(spark, warehouse):
     archive = warehouse.documents
     runs = [snapshot(name, number, [item("old")]) for name in ("mix", "gym") for number in (1, 2)]

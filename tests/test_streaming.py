@@ -19,6 +19,7 @@ from tests.builders import (
     record,
     response,
     rows_of,
+    settings,
     snapshot,
 )
 
@@ -130,3 +131,19 @@ def test_a_newer_snapshot_replaces_all_of_a_playlists_shares(spark, warehouse, d
     assert shares_after(mix, gym) == [("gym", "(uncategorized)", day(2)), ("mix", "loud", day(2))]
     late, emptied = snapshot("mix", 1, [item("b")]), snapshot("gym", 3, [])
     assert shares_after(late, emptied) == [("mix", "loud", day(2))]
+
+
+def test_a_stream_can_keep_running_with_its_state_on_disk(spark, warehouse, tmp_path):
+    job, landing = ResponseHealth(warehouse), tmp_path / "landing"
+    landing.mkdir()
+    on_disk = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_disk}):
+        query = job.start(job.watch(str(landing)), every="100 milliseconds")
+    try:
+        for seq in (1, 2):
+            arriving = frame(spark, job.source, [response("page", seq, "")])
+            arriving.write.parquet(str(landing), mode="append")
+            query.processAllAvailable()
+            assert rows_of(job.windows.read(), "responses") == [(seq,)]
+    finally:
+        query.stop()
