@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixledger.operators.frames import stack
 from mixledger.operators.skew import fan_out_join, splittable
 from mixledger.runtime import checkpointed
 
@@ -44,8 +45,8 @@ def neighbour_channels(groups: DataFrame, listeners: DataFrame | None = None) ->
     """A way for members to hear from each distinct neighbour once, without listing all pairs.
 
     A row says that a ``member`` either ``listens`` or speaks on a ``channel``. A member listens on
-    two: its largest group, where that group's members speak, and one of its own for its remaining
-    neighbours. What is said on a channel can then be added up once for all its listeners.
+    two: its ``home``, where the members of its largest group speak, and one of its own for its
+    other neighbours. What is said on a channel can then be added up once for all its listeners.
 
     ``groups`` comes from ``distinct_groups``. Everyone listens unless ``listeners`` names some.
     """
@@ -68,9 +69,10 @@ def neighbour_channels(groups: DataFrame, listeners: DataFrame | None = None) ->
     speaking = groups.select("member", channel("group", "group")).unionByName(
         remaining.select(F.col("other").alias("member"), channel("member", "member"))
     )
-    both = F.explode(F.array(channel("group", "home"), channel("member", "member")))
-    listening = homes.select("member", both.alias("channel"), F.lit(True).alias("listens"))
-    return speaking.withColumn("listens", F.lit(False)).unionByName(listening)
+    home = channel("group", "home")
+    both = F.explode(F.array(home, channel("member", "member")))
+    listening = homes.select("member", both.alias("channel"), home.alias("home"))
+    return stack([speaking, listening]).withColumn("listens", F.col("home").isNotNull())
 
 
 def neighbour_counts(groups: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from mixledger.functions.numbers import leader
 from mixledger.operators.frames import stack
 from mixledger.operators.groups import neighbour_channels
+from mixledger.operators.skew import splittable
 from mixledger.runtime import materialized, measured, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -47,16 +48,21 @@ def spread_labels(
 
 
 def _next_wave(pending: DataFrame) -> DataFrame:
+    """The winning label is the one that leads at home, or one that has votes from elsewhere too."""
     said = pending.dropna(subset="label").groupBy("channel", "label").count()
-    return (
-        pending.where("listens")
-        .select("member", "channel")
+    leading = said.groupBy("channel").agg(
+        leader("label", "count").alias("label"), F.max("count").alias("votes")
+    )
+    listeners = pending.where("listens").select("member", "channel", "home")
+    is_home = F.col("channel") == F.col("home")
+    challengers = (
+        listeners.where(~is_home)
         .join(said, "channel")
-        .groupBy("member", "label")
-        .agg(F.sum("count").alias("votes"))
-        .groupBy("member")
-        .agg(leader("label", "votes").alias("label"))
+        .join(splittable(said.toDF("home", "label", "at_home")), ["home", "label"], "left")
+        .withColumn("votes", F.col("count") + F.coalesce("at_home", F.lit(0)))
     )
+    options = stack([listeners.where(is_home).join(splittable(leading), "channel"), challengers])
+    return options.groupBy("member").agg(leader("label", "votes").alias("label"))
 
 
 def _after(pending: DataFrame, wave: DataFrame) -> DataFrame:
