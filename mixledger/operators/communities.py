@@ -22,75 +22,79 @@ from mixledger.runtime import materialized, measured, ship_with_tasks
 ship_with_tasks(__name__)
 
 LINKS_PER_BLOCK = 500_000
+MIN_BLOCKS = 4
 
 Graph = dict[str, Counter[str]]
 
 
-def modularity_communities(
-    links: DataFrame, min_gain: float = 1e-5, links_per_block: int = LINKS_PER_BLOCK
-) -> DataFrame:
+def modularity_communities(links: DataFrame, min_gain: float = 5e-5) -> DataFrame:
     """Each linked ``node`` with its ``strength`` and its ``community``'s smallest node.
 
     ``links`` has ``node``, ``other`` and a whole ``weight``, with every link in both directions.
     Each community is connected, and no move or merge raises modularity by more than ``min_gain``.
     """
     links, totals = measured(links, rows=F.count("*"), weight=F.sum("weight"))
-    nodes = links.groupBy("node").agg(
-        F.sum("weight").alias("strength"), F.col("node").alias("community")
-    )
-    blocks = ceil(totals["rows"] / links_per_block)
-    if blocks <= 1:
-        return _improved(links, nodes.withColumn("block", F.lit(0)), totals["weight"])
+    total, blocks = totals["weight"], max(ceil(totals["rows"] / LINKS_PER_BLOCK), MIN_BLOCKS)
+    alone = F.col("node").alias("community")
+    nodes = links.groupBy("node").agg(F.sum("weight").alias("strength"), alone)
     for attempt in count():
-        wishes = _best_partners(links, nodes, totals["weight"], min_gain)
-        partners, found = measured(wishes, communities=F.count("*"))
+        nodes = materialized(nodes)
+        promising = _gains(links, nodes, total).where(F.col("gain") > min_gain)
+        partners, found = measured(_best_partners(promising), communities=F.count("*"))
         if not found["communities"]:
             return nodes
-        # Two communities that are each other's best partner agree on a meeting place, so the best
-        # change of all is always made. Their admirers come to the same place.
-        onward = partners.toDF("partner", "partners_partner")
-        meeting_place = F.xxhash64(F.least("partner", "partners_partner"), F.lit(attempt))
-        places = partners.join(onward, "partner").select(
-            "community", F.pmod(meeting_place, F.lit(blocks)).alias("block")
-        )
-        placed = nodes.join(places, "community", "left")
-        nodes = materialized(_improved(links, placed, totals["weight"]))
-
-
-def _best_partners(links: DataFrame, nodes: DataFrame, total: int, min_gain: float) -> DataFrame:
-    """For each community that can gain, the ``partner`` with which a move or merge gains most."""
-    volumes = nodes.groupBy("community").agg((F.sum("strength") / total).alias("volume"))
-    sized = nodes.join(splittable(volumes), "community")
-    far_ends = sized.select(
-        F.col("node").alias("other"),
-        F.col("community").alias("partner"),
-        F.col("volume").alias("partner_volume"),
-    )
-    pull, share = F.col("pull"), F.col("strength") / total
-    volume, partner_volume = F.col("volume"), F.col("partner_volume")
-    at_home = F.col("partner") == F.col("community")
+        placed = nodes.join(_meeting_places(partners, blocks, attempt), "community", "left")
+        nodes = _improved(links, materialized(placed), total)
+
+
+def _gains(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
+    """The most modularity that a ``community`` can ``gain`` with each linked ``partner``.
+
+    That is the better of giving it one node and merging with it. Weights are summed as whole
+    numbers, so equal input gives equal gains.
+    """
+    total_share = (F.sum("strength") / total).alias("volume")
+    volumes = splittable(nodes.groupBy("community").agg(total_share))
+    far_ends = nodes.select("node", "community").toDF("other", "partner")
+    pull, at_home = F.col("pull"), F.col("partner") == F.col("community")
     hold = F.sum(F.when(at_home, pull).otherwise(0)).over(Window.partitionBy("node"))
-    ends = F.array("community", "partner")
+    share, volume, other_volume = F.col("strength") / total, F.col("volume"), F.col("other_volume")
+    move = F.col("net_pull") / total - share * (other_volume - volume + share)
+    merge = F.sum(pull) / total - volume * other_volume
     return (
         links.join(far_ends, "other")
-        .groupBy("node", "partner", "partner_volume")
-        .agg((F.sum("weight") / total).alias("pull"))
-        .join(sized, "node")
-        .withColumn("move", pull - hold - share * (partner_volume - volume + share))
+        .join(nodes, "node")
+        .groupBy(*nodes.columns, "partner")
+        .agg(F.sum("weight").alias("pull"))
+        .withColumn("net_pull", pull - hold)
         .where(~at_home)
-        .groupBy("community", "partner", "volume", "partner_volume")
-        .agg((2 * F.greatest(F.max("move"), F.sum(pull) - volume * partner_volume)).alias("gain"))
-        .where(F.col("gain") > min_gain)
-        .select(F.explode(F.array(ends, F.reverse(ends))).alias("ends"), "gain")
-        .groupBy(F.col("ends")[0].alias("community"))
-        .agg(
-            F.max_by(
-                F.col("ends")[1], F.struct(F.col("gain").cast("float"), F.sort_array("ends"))
-            ).alias("partner")
-        )
+        .join(volumes, "community")
+        .join(volumes.toDF("partner", "other_volume"), "partner")
+        .groupBy("community", "partner", volume, other_volume)
+        .agg((2 * F.greatest(F.max(move), merge)).alias("gain"))
     )
 
 
+def _best_partners(gains: DataFrame) -> DataFrame:
+    """Each community's most rewarding ``partner``. Both sides of a pair rank it the same way."""
+    pair = F.sort_array(F.array("community", "partner"))
+    sides = gains.select("gain", pair.alias("pair"), F.posexplode(pair).alias("side", "own"))
+    best = F.max_by(F.get("pair", 1 - F.col("side")), F.struct("gain", "pair"))
+    return sides.groupBy(F.col("own").alias("community")).agg(best.alias("partner"))
+
+
+def _meeting_places(partners: DataFrame, blocks: int, attempt: int) -> DataFrame:
+    """A ``block`` for each community that has a partner.
+
+    Two communities that choose each other get the same block, so the best change of all is always
+    within reach. Others that chose either of them come to that block too.
+    """
+    onward = partners.toDF("partner", "partners_partner")
+    place = F.xxhash64(F.least("partner", "partners_partner"), F.lit(attempt))
+    block = F.pmod(place, F.lit(blocks)).alias("block")
+    return partners.join(onward, "partner").select("community", block)
+
+
 def _improved(links: DataFrame, placed: DataFrame, total: int) -> DataFrame:
     """The nodes after a local search within every ``block``. Those without one stay as they are."""
     inside = links.join(placed, "node").join(

@@ -115,13 +115,13 @@ def test_genre_communities_cannot_be_improved(spark, data_dir):
     assert_no_change_helps(weights, {row.genre: row.community for row in found})
 
 
-def test_communities_reach_a_local_optimum_when_the_graph_needs_many_blocks(spark):
+def test_cliques_joined_by_single_links_become_communities(spark):
     cliques = ["abcd", "efgh", "ijkl", "de", "hi"]
     weights = Counter(pair for clique in cliques for pair in permutations(clique, 2))
     links = constant_rows(
         spark, [(*pair, n) for pair, n in weights.items()], "node string, other string, weight long"
     )
-    found = dict(rows_of(modularity_communities(links, links_per_block=8), "node", "community"))
+    found = dict(rows_of(modularity_communities(links), "node", "community"))
     assert_no_change_helps(weights, found)
     assert set(found.values()) == {"a", "e", "i"}
 
