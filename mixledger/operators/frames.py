@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALL_INPUT_BYTES_PER_CORE = 16 * 2**20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -23,14 +25,18 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
-    """Spread rows that come from fewer files than there are cores, ahead of heavy work per row.
+    """Spread the rows of a few small files over all cores, ahead of heavy work per row.
 
-    One well-compressed file can hold far more work than its size suggests. A table of many files is
-    left as it is, and so is never shuffled for this. Rows are dealt out in turn unless a unique key
-    is given to spread them by.
+    One well-compressed file can hold far more work than its size suggests. A table that is large or
+    has many files is split well enough by its scan, and is never shuffled for this. Rows are dealt
+    out in turn unless a unique key is given to spread them by.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *spread_by) if 0 < len(rows.inputFiles()) < cores else rows
+    if not 0 < len(rows.inputFiles()) < cores:
+        return rows
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    is_small = estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE
+    return rows.repartition(cores, *spread_by) if is_small else rows
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixledger.operators.skew import salted_join
+from mixledger.operators.skew import join_summary
 
 _ABOVE_EVERY_INT = 2**31
 _BAND_BITS = 20
@@ -61,4 +61,4 @@ def with_descending_rank(
     ranks = histogram.withColumn("bands", all_bands).select(
         "_level", (in_higher_bands + higher_in_band + 1).alias(rank)
     )
-    return salted_join(rows.select("*", level), ranks, "_level", spread_by).drop("_level")
+    return join_summary(rows.select("*", level), ranks, "_level", spread_by).drop("_level")

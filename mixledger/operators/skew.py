@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a hot key of an ordinary shuffle join by itself. These helpers cover the
-three cases in which it does not.
+cases in which it does not.
 """
 
 from __future__ import annotations
@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixledger.runtime import measured
+
 SALTS = 32
+BROADCAST_ROWS = 100_000
 SLICE_ROWS = 1_000
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
@@ -29,6 +32,24 @@ def salted_join(
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def join_summary(
+    rows: DataFrame,
+    summary: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    broadcast_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """The same for a narrow ``summary`` that is usually tiny, sparing ``rows`` a shuffle if it is.
+
+    The summary is computed and counted first. It is broadcast if it has at most ``broadcast_rows``
+    rows, and joined with a salt otherwise.
+    """
+    summary, size = measured(summary, rows=F.count("*"))
+    if size["rows"] <= broadcast_rows:
+        return rows.join(F.broadcast(summary), key, "left")
+    return salted_join(rows, summary, key, spread_by)
+
+
 def splittable(rows: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation or join on a key for a join on that same, hot key.
 

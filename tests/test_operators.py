@@ -1,5 +1,6 @@
 """Merges, ranks and skew-proof joins against plain Python."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from mixledger.operators.frames import constant_rows
 from mixledger.operators.merge import last_per_key, not_superseded, upsert
 from mixledger.operators.ranking import with_descending_rank
-from mixledger.operators.skew import fan_out_join
+from mixledger.operators.skew import fan_out_join, join_summary
 from tests.builders import rows_of
 
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
@@ -43,6 +44,14 @@ def test_rank_counts_the_rows_strictly_ahead(spark, values):
     assert dict(rows_of(ranked, "id", "rank")) == expected
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_summary_joins_the_same_whether_or_not_it_is_broadcast(spark, broadcast_rows):
+    rows = spark.range(90).withColumn("key", F.col("id") % 3)
+    summary = rows.where("key > 0").groupBy("key").count()
+    joined = join_summary(rows, summary, "key", ["id"], broadcast_rows)
+    assert rows_of(joined) == rows_of(rows.join(summary, "key", "left"))
+
+
 def test_fan_out_join_spreads_one_key_over_tasks_and_loses_nothing(spark):
     left = spark.range(120).select((F.col("id") >= 100).alias("key"), F.col("id").alias("a"))
     right = left.withColumnRenamed("a", "b")

@@ -44,7 +44,7 @@ def catalog_with_a_hot_artist(spark):
     "query",
     [
         reports.playlist_genre_report,
-        reports.tracks_by_popularity,
+        reports.track_genre_sets,
         reports.genre_share_per_playlist,
         taste.owner_category_subtotals,
     ],
@@ -55,6 +55,13 @@ def test_reports_need_no_broadcast_cross_join_or_python(spark, sample_dir, query
     assert not re.search("Broadcast|Cartesian|Python|Arrow", plan)
 
 
+def test_the_track_report_broadcasts_only_its_counted_ranks(spark, sample_dir):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = final_plan(reports.tracks_by_popularity(spark, sample_dir))
+    assert re.findall(r"Broadcast\w*Join \[(\w+)", plan) == ["_level"]
+    assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|Arrow", plan)
+
+
 def test_the_genre_report_reuses_its_counts_for_the_totals(spark, sample_dir):
     plan = final_plan(reports.playlist_genre_report(spark, sample_dir))
     assert re.search(r"ReusedExchange \[playlist_id#\d+, playlist_name#\d+, track_genre", plan)
