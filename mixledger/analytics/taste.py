@@ -27,7 +27,7 @@ def shares_by_day(snapshots: DataFrame, lookup: DataFrame) -> DataFrame:
     genres = (
         runs.select("playlist_id", "ds", F.inline("artists"))
         .select("playlist_id", "ds", "artist_id", F.explode("genres").alias("track_genre"))
-        .dropna()
+        .dropna(subset="track_genre")
         .distinct()
     )
     rows = credits.join(genres, key, "left").fillna({"track_genre": NO_GENRE})

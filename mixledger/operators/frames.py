@@ -39,6 +39,17 @@ def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
     return rows.repartition(cores, *spread_by) if is_small else rows
 
 
+def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Tell the optimizer that ``key`` is never null.
+
+    A join infers this for some of its inputs only. Two uses of the same rows then differ by that
+    filter, and each gets a scan and a shuffle of its own.
+    """
+    for column in key:
+        rows = rows.where(rows[column].isNotNull())
+    return rows
+
+
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A few known rows as part of the query plan, so that reading them starts no Python worker."""
     schema = StructType.fromDDL(ddl)

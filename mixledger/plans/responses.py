@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mixledger.functions.documents import parse_json_strictly
 from mixledger.functions.lists import distinct_present, evaluated_once, length_or_zero, or_empty
+from mixledger.operators.frames import keyed
 from mixledger.operators.merge import last_per_key
 from mixledger.plans.snapshots import (
     ARTISTS_PER_REQUEST,
@@ -83,7 +84,7 @@ def usable_responses(parsed: DataFrame) -> DataFrame:
 def latest_answers(usable: DataFrame) -> DataFrame:
     """One answer per request, the latest. Earlier results may be fed back in with new responses."""
     first = F.min("first_answered_at").alias("earliest")
-    latest = last_per_key(usable, REQUEST, ["fetched_at"], first)
+    latest = last_per_key(keyed(usable, REQUEST), REQUEST, ["fetched_at"], first)
     return latest.withColumn("first_answered_at", F.col("earliest")).drop("earliest")
 
 
@@ -115,9 +116,10 @@ def _page_needs(answers: DataFrame) -> DataFrame:
     """Per run with a first page: its page size, and how many pages it has in all."""
     total, limit = F.col("body.tracks.total"), F.col("body.tracks.limit")
     pages = F.when((total > 0) & (limit > 0), F.ceil(total / limit)).otherwise(1).cast("int")
-    return answers.where(_is_first_page()).select(
-        *RUN, limit.alias("page_size"), pages.alias("pages_needed")
-    )
+    # A filter on the result stays above the shuffle of ``answers``, which other readers can then
+    # share. A filter on the request would be pushed into a second parse of the bodies.
+    needed = F.when(_is_first_page(), pages).alias("pages_needed")
+    return answers.select(*RUN, limit.alias("page_size"), needed).dropna(subset="pages_needed")
 
 
 def _still_open(needed: DataFrame, responses: DataFrame) -> DataFrame:
@@ -139,10 +141,10 @@ def _still_open(needed: DataFrame, responses: DataFrame) -> DataFrame:
 def missing_pages(responses: DataFrame) -> DataFrame:
     """The pages that runs still need, with how often each was tried and how it last ended."""
     paging = F.struct(F.struct("body.tracks.total", "body.tracks.limit").alias("tracks"))
-    usable = usable_responses(parse_responses(responses)).withColumn("body", paging)
+    first_pages = usable_responses(parse_responses(responses.where(_is_first_page())))
     further = F.when(F.col("pages_needed") > 1, F.sequence(F.lit(1), F.col("pages_needed") - 1))
     needed = (
-        _page_needs(latest_answers(usable))
+        _page_needs(latest_answers(first_pages.withColumn("body", paging)))
         .withColumn("seq", F.explode(further))
         .select(*RUN, "seq", (F.col("seq") * F.col("page_size")).alias("page_offset"))
     )
@@ -163,11 +165,9 @@ def assemble_playlists(answers: DataFrame) -> DataFrame:
     one document. ``missing_pages`` counts the gaps, and ``completed_at`` is when the last of the
     pages used was first answered.
     """
-    pages = (
-        answers.where(is_playlist_page())
-        .join(_page_needs(answers), list(RUN))
-        .where(F.col("seq") < F.col("pages_needed"))
-    )
+    answered = answers.where(is_playlist_page())
+    is_needed = F.col("seq") < F.col("pages_needed")
+    pages = answered.join(_page_needs(answered), list(RUN)).where(is_needed)
     items = F.when(_is_first_page(), F.col("body.tracks.items")).otherwise(F.col("body.items"))
     heading = F.col("body").dropFields("items", "artists", "tracks.items")
     runs = pages.groupBy(*RUN, "pages_needed").agg(

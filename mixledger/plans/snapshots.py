@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.functions.lists import distinct_present, sorted_distinct
+from mixledger.operators.frames import keyed
 from mixledger.operators.merge import last_per_key
 from mixledger.schemas import RUN
 
@@ -42,7 +43,7 @@ def track_credits() -> Column:
 def latest_runs(snapshots: DataFrame, *columns: Column | str) -> DataFrame:
     """The last run of each playlist and day, narrowed to ``columns`` before the shuffle."""
     narrowed = snapshots.select(*RUN, "ts", *columns) if columns else snapshots
-    return last_per_key(narrowed, RUN, ["ts"])
+    return last_per_key(keyed(narrowed, RUN), RUN, ["ts"])
 
 
 def current_runs(snapshots: DataFrame, *columns: Column | str) -> DataFrame:

@@ -1,3 +1,4 @@
+-- The good records of the tables like <1>, with their stamp and their turn in load order.
 -- include: records
 , accepted AS MATERIALIZED (
     SELECT *, regexp_replace(cells[-1], '(Z|[+-]\d\d:\d\d)$', '')::TIMESTAMP AS stamp,

@@ -1,3 +1,4 @@
+-- The response that counts for each request, and each run's needed pages end to end.
 bodies AS MATERIALIZED (
     SELECT * REPLACE (CASE WHEN status = 200 AND json_valid(body) THEN body END AS body),
            CASE kind WHEN 'playlist' THEN '$.tracks.items' WHEN 'page' THEN '$.items'

@@ -1,3 +1,4 @@
+-- Each run with its artists and the number of requests that it lacks.
 -- include: answers
 , artist_needs AS (
     SELECT *, ceil(list_unique(to_json(entries) ->> '$[*].track.album.artists[*].id') / 50)::INTEGER

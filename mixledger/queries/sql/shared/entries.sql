@@ -1,3 +1,4 @@
+-- The items, album artists, artists and genres in the snapshots <1>, with their positions.
 items AS (
     SELECT playlist_id, ds, ts, name AS playlist_name, unnest(tracks.items) AS item,
            generate_subscripts(tracks.items, 1)::INTEGER AS place

@@ -1,3 +1,4 @@
+-- Items as rows of the track dimension.
 flat_tracks AS (
     SELECT ds, place, item.track.id AS track_id, item.track.name AS track_name,
            item.track.album.id AS track_album_id, item.track.album.name AS track_album_name,

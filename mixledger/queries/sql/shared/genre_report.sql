@@ -1,3 +1,4 @@
+-- The genre report over the tables whose names start with <1>.
 -- include: genre_rows <1>
 , totals AS (
     SELECT genre_category, count(*) AS genre_category_count,

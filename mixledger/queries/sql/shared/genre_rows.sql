@@ -1,3 +1,4 @@
+-- Genre rows with their categories, over the tables whose names start with <1>.
 -- include: track_genres <1>
 , genre_rows AS (
     SELECT j.*, coalesce(c.genre_category, '(uncategorized)') AS genre_category

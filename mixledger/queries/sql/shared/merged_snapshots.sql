@@ -1,3 +1,4 @@
+-- Tracks and both bridges after loading the snapshots <1>.
 -- include: entries <1>
 ,
 -- include: flat_tracks

@@ -1,3 +1,4 @@
+-- The key of every row of three genre models.
 -- include: genre_rows dim
 , model_keys AS (
     SELECT 'track_genres_categorized' AS model,

@@ -1,3 +1,4 @@
+-- Playlists with five or more values of <2> in <1>, in pairs that share any.
 sized AS (
     SELECT *, count(*) OVER (PARTITION BY playlist_id)::INTEGER AS size
     FROM (SELECT DISTINCT playlist_id, <2> AS member FROM <1> WHERE <2> IS NOT NULL)

@@ -1,3 +1,4 @@
+-- Every distinct CSV record with its cells and the reason to reject it, if any.
 layouts AS (
     SELECT table_name, column_name, ordinal_position AS place, data_type,
            column_name IN ('date', 'artist_genre') OR ordinal_position = 1

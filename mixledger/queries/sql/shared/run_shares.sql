@@ -1,3 +1,4 @@
+-- Category counts and shares of each run, given its items, credits and genres.
 pairs AS (
     SELECT *
     FROM (

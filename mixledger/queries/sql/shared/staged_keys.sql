@@ -1,3 +1,4 @@
+-- The natural and surrogate key of every stored row.
 natural_keys AS (
     SELECT 'dim_playlists' AS name, playlist_id AS key_1, NULL::VARCHAR AS key_2, last_updated_at
     FROM dim_playlists

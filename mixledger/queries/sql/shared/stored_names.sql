@@ -1,3 +1,4 @@
+-- The names of the eight stored tables.
 stored_names AS (
     SELECT unnest([
         'dim_playlists', 'dim_tracks', 'dim_track_artists', 'dim_artists', 'dim_artist_genres',

@@ -1,3 +1,4 @@
+-- Genre rows before the lookup, over the tables whose names start with <1>.
 joined AS (
     SELECT t.playlist_id, t.playlist_name, t.track_id, l.track_artist_id,
            coalesce(g.artist_genre, '(blank)') AS track_genre

@@ -1,3 +1,4 @@
+-- Each track with its genre sets, over the tables whose names start with <1>.
 -- include: genre_rows <1>
 , track_sets AS (
     SELECT track_id,

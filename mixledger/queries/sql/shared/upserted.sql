@@ -1,3 +1,4 @@
+-- The table <1> after an upsert of batch on the key <2>.
 upserted AS (
     SELECT * EXCLUDE (turn), CASE
                WHEN turn = 0 THEN 'kept'

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mixledger.runtime import checkpointed
 from mixledger.schemas import Table
+from mixledger.session import settings
 from mixledger.sources.versioned import PARQUET, FileFormat, VersionedTable
 from mixledger.sources.warehouse import Warehouse
 
@@ -36,25 +37,33 @@ class StreamJob(ABC):
         reader = self.warehouse.spark.readStream.schema(self.source.ddl)
         return reader.load(folder, file_format.name, **file_format.read_options)
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Resume from saved progress. Without an interval ``every``, stop once caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Resume from saved progress. Without an interval ``every``, stop once caught up.
+
+        A stream keeps the number of ``state_partitions`` that it first started with. The default is
+        the session's number of shuffle partitions.
+        """
 
         def handle(batch: DataFrame, _number: int) -> None:
             self.apply(checkpointed(batch))
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self._root}/progress")
             .trigger(**trigger)
             .foreachBatch(handle)
-            .start()
         )
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with settings(stream.sparkSession, sizing):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Work off everything that has landed, then return."""
-        self.start(stream).awaitTermination()
+        self.start(stream, state_partitions=state_partitions).awaitTermination()
 
     def _own_table(self, table: Table, file_format: FileFormat = PARQUET) -> VersionedTable:
         return VersionedTable(self.warehouse.spark, self._root, table, file_format)

@@ -15,8 +15,9 @@ from mixledger.operators.frames import constant_rows
 from mixledger.operators.nearest import nearest_neighbours
 from mixledger.queries import learning
 from mixledger.queries.statements import statements
+from mixledger.session import settings
 from mixledger.sources.dataset import Dataset
-from tests.builders import rows_of, settings
+from tests.builders import rows_of
 from tests.comparison import duck
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mixledger.analytics.audits import rereleases
 from mixledger.plans.genres import track_genres_joined
 from mixledger.queries import ingest, reports, taste, trends
-from tests.builders import settings
+from mixledger.session import settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -23,8 +23,16 @@ TINY_PARTITIONS = {
 
 
 def final_plan(rows):
+    """The plan that ran, without the initial plans that its subqueries print."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    plan = rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    lines, skip_deeper_than = [], None
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skip_deeper_than is None or depth < skip_deeper_than:
+            skip_deeper_than = depth if "== Initial Plan ==" in line else None
+            lines.append(line)
+    return "\n".join(lines)
 
 
 @pytest.fixture
@@ -62,9 +70,19 @@ def test_the_track_report_broadcasts_only_its_counted_ranks(spark, sample_dir):
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python|Arrow", plan)
 
 
-def test_the_genre_report_reuses_its_counts_for_the_totals(spark, sample_dir):
-    plan = final_plan(reports.playlist_genre_report(spark, sample_dir))
-    assert re.search(r"ReusedExchange \[playlist_id#\d+, playlist_name#\d+, track_genre", plan)
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (reports.playlist_genre_report, 4),
+        (ingest.assemble_playlist_pages, 1),
+        (ingest.assemble_artist_batches, 1),
+        (ingest.extract_daily_facts, 1),
+        (taste.genre_share_by_day, 2),
+    ],
+)
+def test_a_table_is_scanned_once_though_the_plan_uses_it_twice(spark, sample_dir, query, tables):
+    with settings(spark, NOTHING_IS_SMALL):
+        assert final_plan(query(spark, sample_dir)).count("FileScan") == tables
 
 
 def test_a_hot_artist_is_split_in_the_genre_join(spark, catalog_with_a_hot_artist):

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from mixledger.schemas import DIM_ARTIST_GENRES, DIM_TRACKS, GENRE_CATEGORIES
+from mixledger.session import settings
 from mixledger.sources.archive import JSON_LINES
 from mixledger.streaming.catalog import CurrentGenreShare, NewTracks, PopularityJumps
 from mixledger.streaming.loads import ExtractLoad, SnapshotIngest
@@ -19,7 +20,6 @@ from tests.builders import (
     record,
     response,
     rows_of,
-    settings,
     snapshot,
 )
 
@@ -138,7 +138,7 @@ def test_a_stream_can_keep_running_with_its_state_on_disk(spark, warehouse, tmp_
     landing.mkdir()
     on_disk = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     with settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_disk}):
-        query = job.start(job.watch(str(landing)), every="100 milliseconds")
+        query = job.start(job.watch(str(landing)), every="100 milliseconds", state_partitions=2)
     try:
         for seq in (1, 2):
             arriving = frame(spark, job.source, [response("page", seq, "")])
@@ -147,3 +147,4 @@ def test_a_stream_can_keep_running_with_its_state_on_disk(spark, warehouse, tmp_
             assert rows_of(job.windows.read(), "responses") == [(seq,)]
     finally:
         query.stop()
+    assert len(list(Path(warehouse.root).glob("streams/*/progress/state/0/[0-9]"))) == 2
