@@ -6,15 +6,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixledger.llm import mixing, quality_rules, sharding, simhash
+from mixledger.llm.pieces import PieceModel
+from mixledger.llm.quality_classifier import QualityModel, fit_quality_model
+from mixledger.llm.text import readable
+from mixledger.llm.toxicity import fit_toxicity_model
 from mixledger.operators.frames import on_all_cores
 
 NEAR_DUPLICATES = simhash.SimHash(shingle_words=3, max_distance=2, seed=42)
 SOURCE_MIX = mixing.Mix(mixing.repeating_weights([3, 1, 2]), budget_share=1.5, max_passes=2)
 SHARD_RING = sharding.Ring(shards=8, balance="rows")
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
+LABEL_FOLDS = 5
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +33,57 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"), "doc_id")
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one fold of ``folds`` that no model learns from."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 0).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~held_out(LABEL_FOLDS))
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    labels = training_labels(spark, data_dir, "quality")
+    return fit_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out(LABEL_FOLDS), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, and whether that passes the threshold."""
+    score = quality_model(spark, data_dir).score(F.col("text"))
+    return _predictions(read_documents(spark, data_dir), score, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that passes the threshold."""
+    labels = training_labels(spark, data_dir, "toxic")
+    model = fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+    docs = read_documents(spark, data_dir)
+    return _predictions(docs, model.score(F.col("text")), TOXICITY_THRESHOLD)
+
+
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """Each row's piece ids and their number, and whether decoding them restores its text."""
+    model = PieceModel.load(PIECE_MODEL_FILE)
+    encoded = docs.select("doc_id", "text", model.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (model.decode(F.col("ids")) == readable(F.col("text"))).alias("round_trip"),
+    )
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, checked by decoding them again."""
+    return encoded_documents(read_documents(spark, data_dir))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir), NEAR_DUPLICATES)
