@@ -12,16 +12,22 @@ import uuid
 from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial
-from typing import Any, TypeVar
+from contextvars import ContextVar, copy_context
+from functools import partial, wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from mixledger.session import settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 Name = TypeVar("Name", bound=Hashable)
 Result = TypeVar("Result")
+Arguments = ParamSpec("Arguments")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,11 +61,41 @@ def materialized(rows: DataFrame) -> DataFrame:
     column, which is what loops and join inputs need.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
+    within = _step_folder.get()
+    path = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables written during a block when it ends, and free shuffle files early.
+
+    They go to a new folder of the block's own, and only that folder is removed.
+    """
+    folder = scratch_folder(spark, "steps")
+    outer = _step_folder.set(folder)
+    try:
+        with settings(spark, _EARLY_SHUFFLE_CLEANUP):
+            yield
+    finally:
+        _step_folder.reset(outer)
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def keeps_only_result(steps: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function materialize its result and give back the scratch space of its steps."""
+
+    @wraps(steps)
+    def tidy(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        caller = copy_context()
+        with passing_steps(SparkSession.active()):
+            return caller.run(materialized, steps(*args, **kwargs))
+
+    return tidy
+
+
 def all_materialized(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent frames side by side."""
     tasks = {place: partial(materialized, rows) for place, rows in enumerate(frames)}
@@ -87,7 +123,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def job_pool(spark: SparkSession, jobs: int) -> Iterator[Callable[..., Future]]:
     """A function that starts a task which runs Spark jobs. The block ends when all have ended."""
     with ThreadPoolExecutor(max(jobs, 1)) as pool:
-        yield lambda task, *args: pool.submit(inheritable_thread_target(spark)(task), *args)
+        yield lambda task, *args: pool.submit(
+            copy_context().run, inheritable_thread_target(spark)(task), *args
+        )
 
 
 def side_by_side(
