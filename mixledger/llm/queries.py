@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixledger.llm import mixing, quality_rules, sharding, simhash
+from mixledger.llm.language_model import fit_and_score
+from mixledger.llm.neighbours import Search, nearest_neighbours
 from mixledger.llm.pieces import PieceModel
 from mixledger.llm.quality_classifier import QualityModel, fit_quality_model
 from mixledger.llm.text import readable
@@ -22,6 +24,8 @@ SHARD_RING = sharding.Ring(shards=8, balance="rows")
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 LABEL_FOLDS = 5
+TEXT_FOLDS = 10
+QUERY_EVERY = 20
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -115,3 +119,16 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     law = F.lit(SHARD_RING.balance).alias("law")
     grown_shard = F.lit(None).cast("int").alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
+    docs = read_documents(spark, data_dir).select("doc_id", held_out(TEXT_FOLDS), "text")
+    return fit_and_score(docs, ~F.col("held_out"), keep=("doc_id", "held_out"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty vectors with the largest inner product for every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(queries, vectors, Search(neighbours=20))
