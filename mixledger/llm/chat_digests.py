@@ -26,8 +26,8 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
     """One row per conversation of ``format_conversations``, from its texts and loss spans alone.
 
     ``turns_sha256`` covers the role and the content of every turn, each followed by a line break.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest has to
-    be taken in order, so a conversation's segments stream through one task, a batch at a time.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest is
+    taken in order, so a conversation's segments stream through one task, a batch at a time.
     """
     schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)

@@ -76,6 +76,13 @@ def ngrams(owners: np.ndarray, tokens: np.ndarray, length: int) -> tuple[np.ndar
     return owners[:count][inside], hashes[inside] * _GOLDEN_RATIO
 
 
+def repeats(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and a new hash of every feature that occurs more than once in its text."""
+    cells = np.sort(owners << 40 | (hashes >> 24).view(np.int64))
+    again = cells[~run_starts(cells)]
+    return again >> 40, (again & 2**40 - 1).view(np.uint64) * _GOLDEN_RATIO
+
+
 def indicators(texts: int, found: Iterable[tuple[np.ndarray, np.ndarray]], bits: int) -> Indicators:
     """Which of ``2 ** bits`` hash buckets the n-grams of each text fall into."""
     cells = np.concatenate(

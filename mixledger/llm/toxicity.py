@@ -20,7 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.llm.features import Indicators, hashed, indicators, labelled_sample, ngrams, sigmoid
+from mixledger.llm.features import (
+    Indicators,
+    hashed,
+    indicators,
+    labelled_sample,
+    ngrams,
+    repeats,
+    sigmoid,
+)
 from mixledger.llm.text import as_numpy, over_texts, split_words
 
 # Identity terms; those on one line can stand in for each other in a sentence.
@@ -153,19 +161,22 @@ def counterfactuals(text: Column, training: ToxicityTraining = ToxicityTraining(
 
 
 def _features(texts: pa.Array) -> Indicators:
-    letters = pc.replace_substring_regex(texts, r"[^\pL\pM\pN\s]+", " ")
+    """Words, word pairs, stems, and the stems that several different words of the text share."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN\s]+", " ")
     ids, owners, vocabulary = split_words(letters)
-    vocabulary = pc.utf8_lower(vocabulary)
     words = hashed(vocabulary)[ids]
     found = [ngrams(owners, words, length) for length in (1, 2)]
+
+    owners, ids = np.divmod(as_numpy(pc.unique(owners << 32 | ids)), 2**32)
     lengths = as_numpy(pc.utf8_length(vocabulary))
     for stem_letters in _STEM_LETTERS:
-        has_stem = lengths >= stem_letters
+        has_stem = lengths > stem_letters
         stems = np.zeros(len(vocabulary), dtype=np.uint64)
         beginnings = pc.utf8_slice_codeunits(vocabulary.filter(has_stem), 0, stem_letters)
         stems[has_stem] = hashed(beginnings, seed=stem_letters)
         places = np.flatnonzero(has_stem[ids])
-        found.append((owners[places], stems[ids[places]]))
+        once = owners[places], stems[ids[places]]
+        found += [once, repeats(*once)]
     return indicators(len(texts), found, _FEATURE_BITS)
 
 
