@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from mixledger.functions.lists import distinct_present, or_empty
 from mixledger.operators.merge import last_per_key
+from mixledger.operators.skew import splittable
 from mixledger.plans.flatten import SIGHTING_ORDER, list_entries
 from mixledger.plans.snapshots import latest_runs, track_ids
+from mixledger.runtime import materialized
 
 
 def synced_artist_genres(stored: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -102,3 +104,28 @@ def track_changes(snapshots: DataFrame) -> DataFrame:
         only_in("members", "previous", "added"), only_in("previous", "members", "removed")
     )
     return compared.select("playlist_id", "ds", F.inline(changes), "previous_ds")
+
+
+def track_spans(snapshots: DataFrame) -> DataFrame:
+    """Each playlist's tracks, past and present, with the first and last day and the days seen.
+
+    ``removed_on`` is the first later day on which the playlist was fetched whole, since a broken
+    fetch shows that a track is there but not that it is gone. Each day's last run counts.
+    """
+    is_whole = F.array_size(track_ids()) >= F.zeroifnull("tracks.total")
+    held = distinct_present(track_ids()).alias("ids")
+    runs = materialized(latest_runs(snapshots, held, is_whole.alias("whole")))
+    whole_days = runs.where("whole").groupBy("playlist_id").agg(F.collect_list("ds").alias("days"))
+    removed_on = F.array_min(F.filter("days", lambda day: day > F.col("last_seen")))
+    return (
+        runs.select("playlist_id", "ds", F.explode("ids").alias("track_id"))
+        .groupBy("playlist_id", "track_id")
+        .agg(
+            F.min("ds").alias("first_seen"),
+            F.max("ds").alias("last_seen"),
+            F.count("*").alias("days_seen"),
+        )
+        .join(splittable(whole_days), "playlist_id", "left")
+        .withColumn("removed_on", removed_on)
+        .drop("days")
+    )

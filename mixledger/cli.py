@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from mixledger.jobs.catch_up import catch_up
 from mixledger.jobs.fetch import land_responses
 from mixledger.jobs.load import load_records
+from mixledger.jobs.plain_files import load_csv_folder, load_json_folder
 from mixledger.jobs.process import measure_extracts, write_extracts
 from mixledger.jobs.refresh import STAGES, load_extracts, refresh, replay_day, run_chain
+from mixledger.jobs.retention import archive_contents, archive_stale
 from mixledger.jobs.transform import Build, build_and_test, register_reports
 from mixledger.queries.listing import all_queries
+from mixledger.schemas import STORED_TABLES
 from mixledger.session import build_session
 from mixledger.sources.archive import JSON_LINES
 from mixledger.sources.csv_files import read_lookup_csv
@@ -93,10 +96,29 @@ class Commands:
         """Check and merge raw CSV records and show control totals."""
         return load_records(self._data["extract_lines"], self._warehouse, self._options.strict)
 
+    def load_csv(self) -> DataFrame:
+        """Check and merge a folder of <table>_<day>.csv files and show control totals."""
+        options = self._options
+        return load_csv_folder(options.files, self._warehouse, options.days, options.strict)
+
+    def load_json(self) -> None:
+        """Flatten and merge a folder of dated raw playlist and artist documents."""
+        options = self._options
+        load_json_folder(options.files, self._warehouse, options.days, options.strict)
+
+    def archive(self) -> DataFrame:
+        """Move long unseen playlists, tracks and artists to the archive."""
+        archive_stale(self._warehouse, self._options.unseen_days)
+        return archive_contents(self._warehouse).groupBy("table_name").sum("rows_archived")
+
+    def compact(self) -> None:
+        """Absorb the rows that streams and catch-up have appended to the stored tables."""
+        for name in STORED_TABLES:
+            self._warehouse.table(name).compact()
+
     def catch_up(self) -> None:
         """Load the days of raw CSV records that each table lacks."""
-        lines, options = self._data["extract_lines"], self._options
-        left = catch_up(lines, self._warehouse, options.days_per_step, options.max_merges)
+        left = catch_up(self._data["extract_lines"], self._warehouse, self._options.max_merges)
         print(f"{left} merges left to do")
 
     def watch(self) -> None:
@@ -141,7 +163,10 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--warehouse", required=True, help="the folder that jobs write to")
         if run in (Commands.process, Commands.load, Commands.replay):
             sub.add_argument("--days", required=True, nargs="+", type=date.fromisoformat)
-        if run in (Commands.load, Commands.load_records):
+        if run in (Commands.load_csv, Commands.load_json):
+            sub.add_argument("--files", required=True, help="the folder of dated files")
+            sub.add_argument("--days", nargs="+", type=date.fromisoformat, help="default: all")
+        if run in (Commands.load, Commands.load_records, Commands.load_csv, Commands.load_json):
             sub.add_argument("--strict", action="store_true", help="fail on any rejected record")
         if run in (Commands.transform, Commands.chain, Commands.refresh):
             sub.add_argument("--lookup-csv", help="read the genre lookup from this CRLF CSV file")
@@ -156,12 +181,13 @@ def _parser() -> ArgumentParser:
     command(Commands.refresh)
     command(Commands.replay)
     command(Commands.load_records)
+    command(Commands.load_csv)
+    command(Commands.load_json)
+    command(Commands.catch_up).add_argument("--max-merges", type=int)
+    command(Commands.archive).add_argument("--unseen-days", type=int, default=180)
+    command(Commands.compact)
     command(Commands.superseded)
 
-    backlog = command(Commands.catch_up)
-    backlog.add_argument("--days-per-step", type=int)
-    backlog.add_argument("--max-merges", type=int)
-
     watch = command(Commands.watch)
     watch.add_argument("job", choices=STREAMS)
     watch.add_argument("--landing", required=True, help="the folder in which files arrive")

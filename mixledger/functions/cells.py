@@ -9,6 +9,7 @@ from mixledger.functions.lists import bound
 
 # One cell and its closing comma. The quantifiers are possessive, so long cells need no stack.
 _CELL = r'\G("(?:[^"]++|"")*+"|[^",\r\n]*+),'
+_OPEN_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
 
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
@@ -23,19 +24,34 @@ CELL_FORMS = {
 }
 
 
-def split_record(record: Column) -> Column:
-    """A record's cells without their quoting; null if the quoting is broken anywhere."""
+def ends_inside_quotes(line: Column, begins_inside: bool) -> Column:
+    """Whether a line of a CSV file leaves a quoted cell open, so that its record goes on."""
+    text = F.concat(F.lit('"'), line) if begins_inside else line
+    is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    return is_odd & text.rlike(_OPEN_RECORD)
+
+
+def split_record(record: Column, keep_empty_text: bool = False) -> Column:
+    """A record's cells without their quoting; null if the quoting is broken anywhere.
+
+    An empty cell is null. With ``keep_empty_text``, a quoted one is the empty string.
+    """
+
+    def filled(text: Column) -> Column:
+        return F.when(text != "", text)
 
     def unquoted(raw: Column) -> Column:
         inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-        return F.when(raw.startswith('"'), inner).otherwise(raw)
+        text = inner if keep_empty_text else F.when(raw != '""', inner)
+        return F.when(raw.startswith('"'), text).otherwise(filled(raw))
 
     def if_whole(raw_cells: Column) -> Column:
         return F.when(F.array_join(raw_cells, ",") == record, F.transform(raw_cells, unquoted))
 
     needs_care = record.contains('"') | record.contains("\r") | record.contains("\n")
     up_to_a_fault = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
-    return F.when(needs_care, bound(up_to_a_fault, if_whole)).otherwise(F.split(record, ","))
+    plain = F.transform(F.split(record, ","), filled)
+    return F.when(needs_care, bound(up_to_a_fault, if_whole)).otherwise(plain)
 
 
 def parse_cell(text: Column, kind: str) -> Column:

@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mixledger.functions.lists import bound
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LAST_KEY = uuid.uuid4().hex
 
 
 def parse_json_strictly(text: Column, kind: str) -> Column:
     """``text`` as a value of type ``kind``; null unless it is exactly one well-formed JSON value.
 
     ``from_json`` alone stops after the first value and ignores whatever trails it. Inside an
-    envelope, trailing text breaks the parse as it should.
+    envelope, trailing text breaks the parse as it should. The envelope is read as a map, so any key
+    that a text smuggles in shows, and a text cannot close it early without guessing its last key.
     """
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    envelope = F.from_json(wrapped, f"values array<{kind}>, closed boolean", _STANDARD_JSON)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_LAST_KEY}":[]}}'))
+    envelope = F.from_json(wrapped, f"map<string, array<{kind}>>", _STANDARD_JSON)
 
     def only_value(parsed: Column) -> Column:
-        intact = parsed["closed"] & (F.array_size(parsed["values"]) == 1)
-        return F.when(intact, F.get(parsed["values"], 0))
+        is_closed = F.map_keys(parsed) == F.lit(["values", _LAST_KEY])
+        return F.when(is_closed & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
     return bound(envelope, only_value)
 
 
+def parse_json_objects(entries: Column, list_kind: str) -> Column:
+    """A list of variants as a list of structs. An entry that is no object becomes null."""
+
+    def parsed(entry: Column) -> Column:
+        listed = F.concat(F.lit("["), F.to_json(entry), F.lit("]"))
+        return F.when(listed.startswith("[{"), F.get(F.from_json(listed, list_kind), 0))
+
+    return F.transform(entries, parsed)
+
+
 def position_keyed_json(values: Column, first: int = 1) -> Column:
     """The entries from position ``first`` on as a JSON object keyed by position; ``{}`` if none."""
     tail = F.slice(values, first, F.array_size(values))

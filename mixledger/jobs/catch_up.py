@@ -1,75 +1,84 @@
 """Working off a backlog of daily extracts in a way that can be stopped at any moment.
 
-The days that a table holds are noted with the write that brings them, so rows and progress become
-durable together. A restart reads each table's note and does only what is left.
-A day is loaded once; a rerun of a day that is already held goes through ``load_records``.
+Each table takes one day at a time and then notes the day with a digest of its records. A restart
+does only what has no such note, and so also loads a day again when late records have joined it.
+Rows are appended with their place in load order: repeating a step is harmless, a late record never
+undoes a later one, and no step rewrites a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.jobs.load import checked_once, merge_table
-from mixledger.operators.frames import distinct_days
+from mixledger.jobs.load import checked_once
 from mixledger.plans.records import batch_of_records
-from mixledger.runtime import side_by_side
-from mixledger.schemas import STORED_TABLES
+from mixledger.runtime import passing_steps, side_by_side
+from mixledger.schemas import EXTRACT_LINES, STORED_TABLES
+from mixledger.sources.folders import Folder
+from mixledger.sources.quarantine import UNKNOWN_TARGET, target_of
 from mixledger.sources.warehouse import Warehouse
 
+_NO_RECORDS = "none"
+
 
 def days_held(warehouse: Warehouse, name: str) -> set[date]:
     """The extract days that ``catch_up`` has loaded into a table."""
-    return set(map(date.fromisoformat, warehouse.table(name).note().split()))
-
-
-def _steps(days: Sequence[date], days_per_step: int | None) -> list[Sequence[date]]:
-    """The backlog in groups, oldest first, and then the newest day on its own."""
-    backlog = days[:-1]
-    size = days_per_step or max(len(backlog), 1)
-    return [*(backlog[start : start + size] for start in range(0, len(backlog), size)), days[-1:]]
+    notes = _progress(warehouse).partition_values("loaded", name)
+    return {date.fromisoformat(note.partition("_")[0]) for note in notes}
 
 
-def catch_up(
-    lines: DataFrame,
-    warehouse: Warehouse,
-    days_per_step: int | None = None,
-    max_merges: int | None = None,
-) -> int:
+def catch_up(lines: DataFrame, warehouse: Warehouse, max_merges: int | None = None) -> int:
     """Load the days that each table lacks, oldest first. Return how many merges are left to do.
 
-    Load order starts with the day, so merging several days at once gives the same tables as one
-    day after another while rewriting each dimension once. By default the whole backlog is one
-    step; a smaller ``days_per_step`` loses less work to a failure. ``max_merges`` stops the job
-    early, for instance to fit a maintenance window; a negative value leaves that many undone.
+    ``max_merges`` stops the job early, for instance to fit a maintenance window; a negative value
+    leaves that many undone.
     """
-    held = {name: days_held(warehouse, name) for name in STORED_TABLES}
-    pending = [
-        (number, name, lacking)
-        for number, step in enumerate(_steps(distinct_days(lines), days_per_step))
-        for name in STORED_TABLES
-        if (lacking := sorted(set(step) - held[name]))
-    ]
-    planned = pending[:max_merges]
-    if not planned:
-        return len(pending)
-
-    wanted = sorted({day for _, _, days in planned for day in days})
-    tables = sorted({name for _, name, _ in planned})
-    batch = batch_of_records(checked_once(lines.where(F.col("ds").isin(wanted)), tables), tables)
-    # Rejects go first: once a day is noted as held, no restart looks at its records again.
-    warehouse.quarantine.add(batch.rejected)
-
-    def merge(name: str, days: list[date]) -> None:
-        rows = batch.accepted[name].where(F.col("ds").isin(days))
-        held[name].update(days)
-        merge_table(rows, warehouse, name, note=" ".join(map(str, sorted(held[name]))))
-
-    for step in sorted({number for number, _, _ in planned}):
-        tasks = {name: partial(merge, name, days) for at, name, days in planned if at == step}
-        side_by_side(warehouse.spark, tasks)
-    return len(pending) - len(planned)
+    progress, digests = _progress(warehouse), _digests(lines)
+    days = sorted({day for day, _ in digests})
+    noted = {
+        name: set(progress.partition_values("loaded", name))
+        for name in (*STORED_TABLES, UNKNOWN_TARGET)
+    }
+
+    def note(day: date, name: str) -> str:
+        return f"{day}_{digests.get((day, name), _NO_RECORDS)}"
+
+    lacking = [(day, name) for day in days for name in noted if note(day, name) not in noted[name]]
+    merges = [step for step in lacking if step[1] != UNKNOWN_TARGET]
+    postponed = set(merges) - set(merges[:max_merges])
+    steps = [step for step in lacking if step not in postponed]
+    if not steps:
+        return len(postponed)
+
+    with passing_steps(warehouse.spark):
+        tables = [name for name in STORED_TABLES if name in map(itemgetter(1), steps)]
+        waiting = lines.where(F.col("ds").isin({day for day, _ in steps}))
+        batch = batch_of_records(checked_once(waiting, tables), tables)
+        # Rejects go first: once a day is noted, no restart looks at its records again.
+        warehouse.quarantine.add(batch.rejected)
+
+        def load(day: date, name: str) -> None:
+            if name in tables and (day, name) in digests:
+                warehouse.table(name).append(batch.accepted[name].where(F.col("ds") == day))
+            progress.make(f"{name}/loaded={note(day, name)}")
+
+        for _, of_day in groupby(steps, itemgetter(0)):
+            side_by_side(warehouse.spark, {step: partial(load, *step) for step in of_day})
+    return len(postponed)
+
+
+def _progress(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/progress")
+
+
+def _digests(lines: DataFrame) -> dict[tuple[date, str], str]:
+    """A digest of the records of each day and table. The calendar bounds their number."""
+    checksum = F.sum(F.xxhash64(*EXTRACT_LINES.columns).cast("decimal(38,0)"))
+    totals = lines.groupBy("ds", target_of(F.col("table_name"))).agg(F.count("*"), checksum)
+    return {(day, name): f"{rows}_{total}" for day, name, rows, total in totals.collect()}

@@ -6,8 +6,8 @@ compared and nothing is deleted, so loading a batch twice gives the tables of lo
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from mixledger.operators.frames import constant_rows, on_all_cores, stack
 from mixledger.operators.merge import last_per_key, with_action
-from mixledger.plans.records import Batch, batch_of_records, check_records
-from mixledger.runtime import materialized, side_by_side
+from mixledger.plans.flatten import flatten
+from mixledger.plans.records import Batch, batch_of_records, batch_of_rows, check_records
+from mixledger.runtime import all_materialized, materialized, side_by_side
 from mixledger.schemas import EXTRACT_LINES, LOAD_ORDER, STORED_TABLES, Table
 from mixledger.sources.quarantine import Quarantine
 from mixledger.sources.warehouse import Warehouse
@@ -45,13 +46,35 @@ def winning_rows(accepted: DataFrame, table: Table) -> DataFrame:
     return last_per_key(accepted, table.key, LOAD_ORDER).select(*table.columns)
 
 
-def merge_table(accepted: DataFrame, warehouse: Warehouse, name: str, note: str = "") -> Merge:
-    """Upsert accepted rows into one stored table. A fact rewrites only the days among them."""
+def reduced_batch(flattened: Mapping[str, DataFrame]) -> Batch:
+    """The batch that tables' flattened rows make, with each table flattened only once.
+
+    One aggregation finds the winners and lets the rows with a null key through, one by one.
+    """
+
+    def reduced(name: str, rows: DataFrame) -> DataFrame:
+        key = STORED_TABLES[name].key
+        lacks_key = F.array_contains(F.array(*map(F.isnull, key)), True)
+        apart = rows.withColumn("_apart", F.when(lacks_key, F.struct(*LOAD_ORDER)))
+        return last_per_key(apart, [*key, "_apart"], LOAD_ORDER).drop("_apart")
+
+    tables = all_materialized(*(reduced(name, rows) for name, rows in flattened.items()))
+    return replace(batch_of_rows(dict(zip(flattened, tables, strict=True))), is_reduced=True)
+
+
+def batch_of_snapshots(snapshots: DataFrame, tables: Iterable[str] = STORED_TABLES) -> Batch:
+    """The batch that flattening every snapshot, reruns included, makes for ``tables``."""
+    return reduced_batch({name: flatten(snapshots, name) for name in tables})
+
+
+def merge_table(batch: Batch, warehouse: Warehouse, name: str) -> Merge:
+    """Upsert a batch's rows into one stored table. A fact rewrites only the days among them."""
     stored = warehouse.table(name)
-    before = stored.read()
-    winners = materialized(winning_rows(accepted, stored.table))
-    stored.upsert(winners, note)
-    return Merge(stored.table, before, winners, stored.read())
+    before, winners = stored.read(), batch.accepted[name]
+    if not batch.is_reduced:
+        winners = materialized(last_per_key(winners, stored.table.key, LOAD_ORDER))
+    stored.upsert(winners)
+    return Merge(stored.table, before, winners.select(*stored.table.columns), stored.read())
 
 
 def set_aside(rejected: DataFrame, quarantine: Quarantine, strict: bool = False) -> None:
@@ -70,9 +93,7 @@ def load_batch(batch: Batch, warehouse: Warehouse, strict: bool = False) -> dict
 
     With ``strict``, any rejected record fails the load before a table is touched.
     """
-    tasks = {
-        name: partial(merge_table, rows, warehouse, name) for name, rows in batch.accepted.items()
-    }
+    tasks = {name: partial(merge_table, batch, warehouse, name) for name in batch.accepted}
     if strict:
         set_aside(batch.rejected, warehouse.quarantine, strict=True)
     else:
@@ -81,11 +102,14 @@ def load_batch(batch: Batch, warehouse: Warehouse, strict: bool = False) -> dict
     return {name: done[name] for name in batch.accepted}
 
 
-def checked_once(lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLES)) -> DataFrame:
+def checked_once(
+    lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLES), keep_empty_text: bool = False
+) -> DataFrame:
     """Check raw records into a scratch table, sorted so that each load can skip others' rows."""
     text_of_rejects = F.when(F.col("reason").isNotNull(), F.col("line"))
     in_order = on_all_cores(lines).sortWithinPartitions("table_name", "ds")
-    return materialized(check_records(in_order, tables).withColumn("line", text_of_rejects))
+    checked = check_records(in_order, tables, keep_empty_text)
+    return materialized(checked.withColumn("line", text_of_rejects))
 
 
 def load_records(lines: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:

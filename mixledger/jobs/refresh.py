@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.jobs.fetch import land_responses
-from mixledger.jobs.load import Merge, load_batch
+from mixledger.jobs.load import Merge, batch_of_snapshots, checked_once, load_batch
 from mixledger.jobs.process import write_extracts
 from mixledger.jobs.transform import Build, build_and_test
 from mixledger.operators.frames import distinct_days
-from mixledger.plans.records import batch_of_rows, batch_of_snapshots
+from mixledger.plans.records import batch_of_records
 from mixledger.schemas import STORED_TABLES
+from mixledger.sources.csv_files import read_extract_records
 from mixledger.sources.warehouse import Warehouse
 
 STAGES = ("fetch", "process", "load", "transform")
@@ -30,8 +31,10 @@ def load_snapshots(
 def load_extracts(
     warehouse: Warehouse, days: Collection[date], strict: bool = False
 ) -> dict[str, Merge]:
-    """Merge the warehouse's own CSV extracts of ``days`` into the eight tables."""
-    batch = batch_of_rows({name: warehouse.extract(name).read(days) for name in STORED_TABLES})
+    """Validate the warehouse's own CSV extracts of ``days`` and merge them into the tables."""
+    extracts = [warehouse.extract(name) for name in STORED_TABLES]
+    records = read_extract_records(warehouse.spark, extracts, days)
+    batch = batch_of_records(checked_once(records, keep_empty_text=True))
     return load_batch(batch, warehouse, strict=strict)
 
 

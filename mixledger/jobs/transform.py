@@ -61,7 +61,7 @@ def publish_models(
         rows = model.define(*inputs)
         if model.stamped:
             rows = rows.withColumn("table_created_at", stamp)
-        return warehouse.publish(model.layer, model.name, rows)
+        return warehouse.publish(model.layer, model.name, rows, model.day_column)
 
     with job_pool(warehouse.spark, len(models)) as start:
         for model in models:

@@ -34,11 +34,15 @@ def on_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if not 0 < len(rows.inputFiles()) < cores:
         return rows
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    is_small = estimated_bytes < cores * _SMALL_INPUT_BYTES_PER_CORE
+    is_small = estimated_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE
     return rows.repartition(cores, *spread_by) if is_small else rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a scan follows from the sizes of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Tell the optimizer that ``key`` is never null.
 

@@ -38,37 +38,34 @@ def _one_per_key(
     return reduced.select(*columns, *reduced.columns[len(key) + 1 :])
 
 
-def replace_groups(
-    stored: DataFrame, groups: DataFrame, rows: DataFrame, key: Sequence[str]
-) -> DataFrame:
-    """``stored`` without the keys that ``groups`` lists, plus ``rows`` in their place.
-
-    When the keys are few enough for Spark to broadcast, the stored table is not shuffled.
-    """
-    kept = stored.join(groups.select(*key), list(key), "left_anti")
-    return kept.select(*stored.columns).unionByName(rows.select(*stored.columns))
-
-
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert the batch's new keys and replace its stored ones whole. Nothing is deleted.
 
-    ``batch`` holds one row per key. It always wins, even with nulls or an older stamp.
+    ``batch`` holds one row per key. It always wins, even with nulls or an older stamp. When its
+    keys are few enough for Spark to broadcast, the stored table is not shuffled.
     """
-    return replace_groups(stored, batch, batch, key)
+    kept = stored.join(batch.select(*key), list(key), "left_anti")
+    return kept.select(*stored.columns).unionByName(batch.select(*stored.columns))
 
 
-def not_superseded(
-    batch: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+def by_order(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    one_per_key: Callable[..., DataFrame] = last_per_key,
 ) -> DataFrame:
-    """The batch's rows, less those whose key is stored with a later place in ``order``.
+    """Each key's last row by ``order``, stored or arriving; the batch wins ties.
 
-    Only keys and places are read from ``stored``, and only of rows that have a place.
+    Unlike an upsert, this ends with the same table in whatever order batches arrive. Only the
+    stored rows that the batch contests are aggregated.
     """
-    places = stored.where(F.col(order[0]).isNotNull()).select(
-        *key, F.struct(*order).alias("_stored_place")
-    )
-    is_later = F.col("_stored_place").isNull() | (F.struct(*order) >= F.col("_stored_place"))
-    return batch.join(places, list(key), "left").where(is_later).select(*batch.columns)
+    keys = batch.select(*key).distinct()
+    kept, contested = (stored.join(keys, list(key), how) for how in ("left_anti", "left_semi"))
+    arriving = batch.select(*stored.columns, F.lit(True).alias("_arriving"))
+    both = arriving.unionByName(contested, allowMissingColumns=True)
+    winners = one_per_key(both, key, [*order, "_arriving"]).drop("_arriving")
+    return kept.select(*stored.columns).unionByName(winners)
 
 
 def with_action(

@@ -16,6 +16,7 @@ from mixledger.runtime import measured
 SALTS = 32
 BROADCAST_ROWS = 100_000
 SLICE_ROWS = 1_000
+LISTED_VALUES = 256
 _ANY_NUMBER_OF_PARTITIONS = 2**31 - 1
 
 
@@ -50,6 +51,19 @@ def join_summary(
     return salted_join(rows, summary, key, spread_by)
 
 
+def matching(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` has one of its values in ``wanted``.
+
+    Up to ``LISTED_VALUES`` become a filter, with which a scan of sorted Parquet skips the pages of
+    all others. More are joined.
+    """
+    values = wanted.select(column).distinct()
+    listed = [value for (value,) in values.take(LISTED_VALUES + 1)]
+    if len(listed) <= LISTED_VALUES:
+        return rows.where(F.col(column).isin(listed))
+    return rows.join(values, column, "left_semi")
+
+
 def splittable(rows: DataFrame) -> DataFrame:
     """Prepare the result of an aggregation or join on a key for a join on that same, hot key.
 

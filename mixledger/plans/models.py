@@ -22,7 +22,8 @@ PRESENTATION = "presentation"
 class Model:
     """A derived table: its layer, the tables it is made from and its checked ``key`` column.
 
-    A ``stamped`` model is published with the build time as ``table_created_at``.
+    A ``stamped`` model is published with the build time as ``table_created_at``, and one with a
+    ``day_column`` is stored by day.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Model:
     inputs: tuple[str, ...]
     key: str = "table_id"
     stamped: bool = True
+    day_column: str | None = None
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,8 @@ def stage(table: Table, rows: DataFrame) -> DataFrame:
 def _staging_model(table: Table) -> Model:
     key = "table_id" if len(table.key) > 1 else table.key[0]
     define = partial(stage, table)
-    return Model(f"stg_{table.name}", STAGING, define, (table.name,), key, stamped=False)
+    options = {"stamped": False, "day_column": table.day_column}
+    return Model(f"stg_{table.name}", STAGING, define, (table.name,), key, **options)
 
 
 def _model(define: Callable[..., DataFrame], layer: str, *inputs: str, **options) -> Model:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from mixledger.functions.cells import CELL_FORMS, parse_cell, split_record
 from mixledger.functions.lists import evaluated_once, length_or_zero
 from mixledger.operators.frames import on_all_cores, stack
-from mixledger.plans.flatten import flatten
-from mixledger.schemas import EXTRACT_LINES, STORED_TABLES, Table
+from mixledger.schemas import STORED_TABLES, Table
 from mixledger.sources.csv_files import RECORD_OPTIONS
 
 
@@ -23,20 +22,27 @@ class Batch:
     """Rows waiting to be loaded, whatever form they came in.
 
     ``accepted`` holds, per stored table, its typed rows followed by their ``LOAD_ORDER``; a key may
-    repeat. ``rejected`` has the columns of the quarantine.
+    repeat unless the batch ``is_reduced`` to scratch tables of winners. ``rejected`` has the
+    columns of the quarantine.
     """
 
     accepted: Mapping[str, DataFrame]
     rejected: DataFrame
+    is_reduced: bool = False
 
+    def also_rejecting(self, records: DataFrame) -> Batch:
+        return replace(self, rejected=stack([self.rejected, records]))
 
-def check_records(lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLES)) -> DataFrame:
+
+def check_records(
+    lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLES), keep_empty_text: bool = False
+) -> DataFrame:
     """Split raw CSV records into ``cells`` and validate them, in one pass.
 
     ``reason`` is null for a good record, or else the first of ``unknown_table``, ``cell_count``
     (which includes broken quoting), ``null_key`` and ``bad_value``. For the last two,
     ``column_name`` is the leftmost column at fault. Records for stored tables other than ``tables``
-    are left out.
+    are left out. With ``keep_empty_text``, a quoted empty cell is the empty string and not null.
     """
     no_key = _leftmost({"key": lambda cell: cell.isNull()})
     bad_value = _leftmost({kind: partial(_is_malformed, kind=kind) for kind in CELL_FORMS})
@@ -47,13 +53,14 @@ def check_records(lines: DataFrame, tables: Collection[str] = tuple(STORED_TABLE
         .when(F.col("bad_value").isNotNull(), _fault("bad_value", "bad_value"))
     )
     others = [table for table in STORED_TABLES if table not in tables]
+    cells = split_record(F.col("line"), keep_empty_text)
     return (
         lines.where(~F.col("table_name").isin(others))
-        .select(*EXTRACT_LINES.columns, evaluated_once(split_record(F.col("line"))).alias("cells"))
+        .select("*", evaluated_once(cells).alias("cells"))
         .withColumn("layout", _layout_of(F.col("table_name")))
         .withColumns({"no_key": no_key, "bad_value": bad_value})
-        .select(*EXTRACT_LINES.columns, "cells", evaluated_once(fault).alias("fault"))
-        .select(*EXTRACT_LINES.columns, "cells", "fault.*")
+        .select(*lines.columns, "cells", evaluated_once(fault).alias("fault"))
+        .select(*lines.columns, "cells", "fault.*")
     )
 
 
@@ -92,8 +99,7 @@ def _leftmost(tests: Mapping[str, Callable[[Column], Column]]) -> Column:
 
 
 def _cell(index: Column | int) -> Column:
-    text = F.get("cells", index)
-    return F.when(text != "", text)
+    return F.get("cells", index)
 
 
 def _is_malformed(cell: Column, kind: str) -> Column:
@@ -109,6 +115,7 @@ def typed_records(checked: DataFrame, table_name: str) -> DataFrame:
     """One table's good records in its declared types, followed by their ``LOAD_ORDER``."""
     types = STORED_TABLES[table_name].types
     good = checked.where((F.col("table_name") == table_name) & F.col("reason").isNull())
+    within_line = F.col("sublist_position") if "sublist_position" in good.columns else F.lit(1)
     return good.select(
         *[
             parse_cell(_cell(index), kind).alias(name)
@@ -118,7 +125,7 @@ def typed_records(checked: DataFrame, table_name: str) -> DataFrame:
         "ts",
         F.col("playlist_id").alias("run_playlist_id"),
         F.col("line_no").alias("list_position"),
-        F.lit(1).alias("sublist_position"),
+        within_line.alias("sublist_position"),
     )
 
 
@@ -146,11 +153,6 @@ def batch_of_rows(flattened: Mapping[str, DataFrame]) -> Batch:
     )
 
 
-def batch_of_snapshots(snapshots: DataFrame, tables: Iterable[str] = STORED_TABLES) -> Batch:
-    """The batch that flattening every snapshot, reruns included, makes for ``tables``."""
-    return batch_of_rows({name: flatten(snapshots, name) for name in tables})
-
-
 def _null_keys(rows: DataFrame, table_name: str) -> DataFrame:
     """Rows with a null key as quarantine records, each with its cells as a line of CSV."""
     table = STORED_TABLES[table_name]

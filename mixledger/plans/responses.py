@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mixledger.functions.documents import parse_json_strictly
-from mixledger.functions.lists import distinct_present, evaluated_once, length_or_zero, or_empty
+from mixledger.functions.documents import parse_json_objects, parse_json_strictly
+from mixledger.functions.lists import (
+    bound,
+    distinct_present,
+    evaluated_once,
+    length_or_zero,
+    or_empty,
+)
 from mixledger.operators.frames import keyed
 from mixledger.operators.merge import last_per_key
 from mixledger.plans.snapshots import (
@@ -57,24 +63,43 @@ def status_audit(responses: DataFrame) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Parse each body once. ``problem`` says why a response is unusable and is null otherwise."""
+    """Parse each body. ``problem`` says why a response is unusable and is null otherwise."""
     succeeded = F.col("status") == HTTP_OK
-    body = F.when(succeeded, parse_json_strictly(F.col("body"), _BODY))
+    body = F.when(succeeded, _parsed_body(F.col("body")))
     parsed = responses.select(*API_RESPONSES.key, "status", evaluated_once(body).alias("body"))
-    kind = F.col("kind")
-    has_list = (
-        ((kind == "playlist") & F.col("body.tracks.items").isNotNull())
-        | ((kind == "page") & F.col("body.items").isNotNull())
-        | ((kind == "artists") & F.col("body.artists").isNotNull())
-    )
     problem = (
         F.when(~succeeded, "http_error")
         .when(F.col("body").isNull(), "unreadable_body")
-        .when(~has_list, "missing_list")
+        .when(~_has_list(F.col("body")), "missing_list")
     )
     return parsed.withColumn("problem", problem)
 
 
+def _has_list(body: Column) -> Column:
+    kind = F.col("kind")
+    return (
+        ((kind == "playlist") & body["tracks"]["items"].isNotNull())
+        | ((kind == "page") & body["items"].isNotNull())
+        | ((kind == "artists") & body["artists"].isNotNull())
+    )
+
+
+def _parsed_body(text: Column) -> Column:
+    """One entry that is no object makes Spark lose the list, which is then read entry by entry."""
+
+    def entry_by_entry(loose: Column) -> Column:
+        return (
+            loose.withField("tracks.items", parse_json_objects(loose["tracks"]["items"], ITEMS))
+            .withField("items", parse_json_objects(loose["items"], ITEMS))
+            .withField("artists", parse_json_objects(loose["artists"], ARTISTS))
+        )
+
+    untyped_lists = _BODY.replace(ITEMS, "array<variant>").replace(ARTISTS, "array<variant>")
+    again = bound(parse_json_strictly(text, untyped_lists), entry_by_entry)
+    typed = parse_json_strictly(text, _BODY)
+    return F.coalesce(bound(typed, lambda body: F.when(_has_list(body), body)), again)
+
+
 def usable_responses(parsed: DataFrame) -> DataFrame:
     """The parsed responses that could answer their request, with the columns of ``ANSWERS``."""
     usable = parsed.where(F.col("problem").isNull())

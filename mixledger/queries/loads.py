@@ -34,7 +34,7 @@ def rejected_extract_lines(spark: SparkSession, data_dir: str, strict: bool = Fa
     data, warehouse = open_workspace(spark, data_dir)
     checked = check_records(on_all_cores(data["extract_lines"]))
     set_aside(rejected_records(checked), warehouse.quarantine, strict)
-    return warehouse.quarantine.read()
+    return warehouse.quarantine.read().drop("file_name")
 
 
 def batch_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +103,9 @@ def artist_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = open_workspace(spark, data_dir)
     versions = history.artist_versions(data["snapshots"])
     return warehouse.publish("history", "artist_versions", versions)
+
+
+def playlist_track_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bridge that the track dimension lacks: every track that each playlist has held."""
+    data, warehouse = open_workspace(spark, data_dir)
+    return warehouse.publish("history", "playlist_tracks", history.track_spans(data["snapshots"]))

@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from mixledger.analytics import audits
+from mixledger.analytics.profile import profile_columns
 from mixledger.plans import checks
 from mixledger.plans.genres import track_genres
 from mixledger.plans.models import MODELS, derive
 from mixledger.runtime import materialized, side_by_side
+from mixledger.schemas import STORED_TABLES
 from mixledger.sources.dataset import Dataset
 
 
@@ -73,3 +75,9 @@ def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_track_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-releases: one artist's title stored under several track ids."""
     return audits.rereleases(Dataset(spark, data_dir)["dim_tracks"])
+
+
+def profile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, extremes and the commonest value of every stored column."""
+    data = Dataset(spark, data_dir)
+    return profile_columns({name: data[name] for name in STORED_TABLES})

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixledger.jobs.category_counts import COUNTED_COLUMNS, CategoryCounts
-from mixledger.jobs.load import load_batch
+from mixledger.jobs.load import batch_of_snapshots, load_batch
 from mixledger.jobs.refresh import load_snapshots, refresh, replay_day, run_chain
+from mixledger.jobs.retention import archive_contents, archive_stale
 from mixledger.jobs.transform import build_and_test
 from mixledger.operators.frames import distinct_days
 from mixledger.plans.models import GENRE_REPORT, TRACK_REPORT
-from mixledger.plans.records import batch_of_snapshots
 from mixledger.queries.workspace import open_workspace
 from mixledger.runtime import side_by_side
 
@@ -65,3 +65,10 @@ def refresh_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         },
     )
     return counts.apply(done["merges"], lookup)
+
+
+def archive_stale_catalog(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Archive what has been unseen for ``days`` and count the archived rows of each id."""
+    _, warehouse = open_workspace(spark, data_dir)
+    archive_stale(warehouse, days)
+    return archive_contents(warehouse)

@@ -33,8 +33,10 @@ class DocumentArchive:
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self.playlists = VersionedTable(spark, root, PLAYLIST_DOCUMENTS, JSON_LINES)
-        self.artists = VersionedTable(spark, root, ARTIST_DOCUMENTS, JSON_LINES)
+        self.playlists, self.artists = (
+            VersionedTable(spark, root, table, JSON_LINES, order={"ts": RUN_FIELDS["ts"]})
+            for table in (PLAYLIST_DOCUMENTS, ARTIST_DOCUMENTS)
+        )
 
     def land(self, snapshots: DataFrame) -> None:
         """Add snapshots. The latest run of a playlist's day replaces it; all others stay."""
@@ -42,7 +44,7 @@ class DocumentArchive:
         side_by_side(
             self._spark,
             {
-                documents.table.name: partial(documents.keep_latest, runs, ["ts"])
+                documents.table.name: partial(documents.keep_latest, runs)
                 for documents in (self.playlists, self.artists)
             },
         )

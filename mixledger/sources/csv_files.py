@@ -7,19 +7,27 @@ an empty cell and the empty string is ``""``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection, Sequence
 from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 
+from mixledger.functions.cells import ends_inside_quotes, parse_cell, split_record
+from mixledger.functions.lists import evaluated_once
 from mixledger.schemas import GENRE_CATEGORIES, LOAD_ORDER_FIELDS, Table
 from mixledger.sources.versioned import FileFormat, VersionedTable
 
 # A file with line breaks inside cells cannot be split, so its length bounds the reading task.
 RECORDS_PER_FILE = 1_000_000
 
+_LAST_FOUR_CELLS_REVERSED = r'\A\d++,\d++,(?:"(?:[^"]++|"")*+"|[^",]*+),Z[0-9T:.-]++,'
+
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
+    "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
 }
@@ -54,6 +62,66 @@ def extract_files(spark: SparkSession, root: str, table: Table) -> VersionedTabl
     return VersionedTable(spark, root, layout, CSV)
 
 
+def file_lines(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """The ``text`` of every line with its ``path`` and ``file_name``; ``place`` orders a file's."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    return reader.text(list(paths), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        "_metadata.file_name",
+        place,
+        F.col("value").alias("text"),
+    )
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """``file_lines`` joined into raw records: ``line``, and ``line_no``, which is 0 for the header.
+
+    A line either settles whether a quoted cell is open after it, or keeps or reverses what was.
+    So the state after any line follows from the last that settled it and the reversals since. A
+    stray quote inside a cell opens nothing and spoils only its own record. Blank lines are skipped.
+    """
+    so_far = Window.partitionBy("path").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    opens, stays_open = (ends_inside_quotes(F.col("text"), inside) for inside in (False, True))
+    settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") - F.col("reversals"))
+    is_open = F.pmod(F.zeroifnull(F.last(settled, True).over(so_far)) + F.col("reversals"), 2)
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
+    return (
+        lines.withColumns({"opens": opens.cast("int"), "stays_open": stays_open.cast("int")})
+        .withColumn("reversals", F.count_if(F.col("opens") > F.col("stays_open")).over(so_far))
+        .withColumn("ends", 1 - is_open)
+        .withColumn("line_no", (F.sum("ends").over(so_far) - F.col("ends")).cast("int"))
+        .groupBy("path", "file_name", "line_no")
+        .agg(F.rtrim(whole, F.lit("\r")).alias("line"))
+        .where(F.col("line") != "")
+    )
+
+
+def read_extract_records(
+    spark: SparkSession, extracts: Collection[VersionedTable], days: Collection[date]
+) -> DataFrame:
+    """The records of ``extract_files`` as rows of ``extract_lines``, for validation like any other.
+
+    Their last four cells give the run and the list positions. Where these are unreadable the record
+    is left whole, and so has the wrong number of cells.
+    """
+    paths = [path for extract in extracts for path in extract.current_paths(days)]
+    records = csv_records(file_lines(spark.read, paths)).where(F.col("line_no") > 0)
+    folders = r"/(\w+)/version=\d+/ds=([0-9-]+)/[^/]+$"
+    tail = F.reverse(F.regexp_extract(F.reverse("line"), _LAST_FOUR_CELLS_REVERSED, 0))
+    cells = split_record(F.col("tail"), keep_empty_text=True)
+    placed = records.withColumn("tail", evaluated_once(tail)).withColumn("order", cells)
+    return placed.select(
+        F.regexp_extract("path", folders, 1).alias("table_name"),
+        F.get("order", 2).alias("playlist_id"),
+        F.regexp_extract("path", folders, 2).cast("date").alias("ds"),
+        parse_cell(F.get("order", 1), "timestamp_ntz").alias("ts"),
+        F.coalesce(F.get("order", 3).try_cast("int"), "line_no").alias("line_no"),
+        F.left("line", F.length("line") - F.length("tail")).alias("line"),
+        F.get("order", 4).try_cast("int").alias("sublist_position"),
+        "file_name",
+    )
+
+
 def read_lookup_csv(spark: SparkSession, path: str, line_end: str = "\r\n") -> DataFrame:
     """The genre lookup as a spreadsheet saves it. Nothing is trimmed, folded or dropped.
 

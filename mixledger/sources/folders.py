@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        self._joiner = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
         self._files = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, relative: str):
@@ -28,8 +31,14 @@ class Folder:
 
     def partition_values(self, column: str, within: str = "") -> list[str]:
         """The values of the ``column=value`` subfolders."""
-        parts = (name.partition("=") for name in self.subfolders(within))
-        return [value for name, _, value in parts if name == column]
+        if not self.has(within):
+            return []
+        # The paths come as one text, as fetching them one by one takes three round trips each.
+        paths = self._file_util.stat2Paths(self._files.listStatus(self._at(within)))
+        return sorted(re.findall(rf"/{column}=([^/,]+)(?:,|}}$)", self._joiner.toString(paths)))
+
+    def count_files(self, within: str) -> int:
+        return self._files.getContentSummary(self._at(within)).getFileCount()
 
     def make(self, relative: str) -> None:
         self._files.mkdirs(self._at(relative))

@@ -9,7 +9,15 @@ from mixledger.operators.frames import constant_rows
 from mixledger.schemas import EXTRACT_LINES, STORED_TABLES
 from mixledger.sources.folders import Folder
 
-REJECTED_RECORDS = EXTRACT_LINES.extended({"reason": "string", "column_name": "string"})
+REJECTED_RECORDS = EXTRACT_LINES.extended(
+    {"reason": "string", "column_name": "string", "file_name": "string"}
+)
+UNKNOWN_TARGET = "unknown"
+
+
+def target_of(table_name: Column) -> Column:
+    """The stored table that a record is for. Any other name is no safe name for a folder."""
+    return F.when(table_name.isin(*STORED_TABLES), table_name).otherwise(UNKNOWN_TARGET)
 
 
 class Quarantine:
@@ -20,9 +28,10 @@ class Quarantine:
         self._path = path
 
     def add(self, rejected: DataFrame) -> None:
-        # An unknown table name can be any text at all, so it never becomes a folder name.
-        known = F.col("table_name").isin(*STORED_TABLES)
-        target = F.when(known, F.col("table_name")).otherwise("unknown").alias("target")
+        """File records; those that came from no file need no ``file_name``."""
+        if "file_name" not in rejected.columns:
+            rejected = rejected.withColumn("file_name", F.lit(None).cast("string"))
+        target = target_of(F.col("table_name")).alias("target")
         filed = rejected.select(*REJECTED_RECORDS.columns, target).hint("rebalance", "target", "ds")
         filed.write.partitionBy("target", "ds").mode("append").parquet(self._path)
 

@@ -4,29 +4,32 @@ Spark cannot overwrite a folder that it is reading, and an overwrite that dies h
 So every write goes to a new ``version=N`` folder, which counts once its marker file exists::
 
     dim_tracks/version=000002/part-*.parquet
+    dim_tracks/appended=000002/part-*.parquet
     fact_track_popularity/version=000002/date=2025-09-30/part-*.parquet
 
-A table stored by day writes only the days that change, and each day is read from the newest
-version that has it. One writer per table is assumed.
+A table stored by day writes only the days that change, and lists where the others are. A table
+whose rows have an order can also be appended to, which costs only the new rows: readers take each
+key's last row, and the next version absorbs them. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mixledger.operators import merge
-from mixledger.operators.frames import constant_rows, distinct_days
-from mixledger.runtime import checkpointed
+from mixledger.operators.frames import constant_rows, distinct_days, estimated_bytes
 from mixledger.schemas import Table
 from mixledger.sources.folders import Folder
 
 _MARKER = "_COMPLETE"
 _NOTE = "_note.txt"
+_DAYS = "_days.txt"
+_FILES_WORTH_COMPACTING = 256
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,11 @@ PARQUET = FileFormat("parquet")
 
 
 class VersionedTable:
-    """The table ``<root>/<table.name>``. Until its first write it holds ``opening``, or nothing."""
+    """The table ``<root>/<table.name>``. Until its first write it holds ``opening``, or nothing.
+
+    ``order`` names and types the columns that decide between rows with one key; the last row wins,
+    or with ``first_wins`` the first. Those that the table itself lacks are stored but not shown.
+    """
 
     def __init__(
         self,
@@ -51,81 +58,91 @@ class VersionedTable:
         table: Table,
         file_format: FileFormat = PARQUET,
         opening: DataFrame | None = None,
+        order: Mapping[str, str] | None = None,
+        first_wins: bool = False,
     ):
         self.table = table
         self._spark = spark
         self._folder = Folder(spark, f"{root}/{table.name}")
         self._format = file_format
         self._opening = opening
+        self._order = list(order or {})
+        self._layout = table.extended(order or {})
+        self._hidden = [name for name in self._order if name not in table.types]
+        self._one_per_key = merge.first_per_key if first_wins else merge.last_per_key
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, or those of some days. Later writes do not change the result."""
-        if self._opening is not None and not self._newest_version():
-            rows = self._opening.select(*self.table.columns)
-            return rows if days is None else rows.where(rows[self.table.day_column].isin(*days))
-        paths = self.current_paths(days)
-        if not paths:
-            return constant_rows(self._spark, [], self.table.ddl)
-        return (
-            self._spark.read.format(self._format.name)
-            .schema(self.table.ddl)
-            .options(basePath=self._folder.path, **self._format.read_options)
-            .load(paths)
-            .select(*self.table.columns)
-        )
+        return self._current(days).select(*self.table.columns)
 
     def write(
         self, rows: DataFrame, days: Collection[date] = (), note: str = "", rebalance: bool = True
     ) -> None:
         """Replace the table or, if it is stored by day, the days among ``rows`` and ``days``.
 
-        ``note`` becomes durable together with the rows, and stays until a write brings another.
-        ``rebalance`` gathers each day into few files and splits a large day over tasks; turn it off
-        for rows that were read by day.
+        Rows that come without their order keep that of the stored row. ``note`` becomes durable
+        together with the rows, and stays until a write brings another. ``rebalance`` gathers each
+        day into few files and splits a large day over tasks; turn it off for rows read by day.
         """
+        key, day = list(self.table.key), self.table.day_column
+        if not set(self._hidden) <= set(rows.columns):
+            places = self._current().where(F.col(self._hidden[0]).isNotNull())
+            rows = rows.join(places.select(*key, *self._hidden), key, "left")
+        if day and (waiting := set(self._appended_days()) - set(days)):
+            unchanged = self._current(waiting - set(distinct_days(rows, day)))
+            rows = rows.select(*unchanged.columns).unionByName(unchanged)
+
         taken = self._folder.partition_values("version")
         version = f"version={max(map(int, taken), default=0) + 1:06d}"
-        by_day = [self.table.day_column] if self.table.day_column else []
-        rows = rows.select(*self.table.columns)
-        if by_day and rebalance:
-            rows = rows.hint("rebalance", *by_day)
-        writer = rows.write.format(self._format.name).options(**self._format.write_options)
-        writer.partitionBy(*by_day).save(f"{self._folder.path}/{version}")
-        if days:
-            for emptied in set(days) - set(self._day_folders([version])):
-                self._folder.make(f"{version}/{self.table.day_column}={emptied}")
+        self._save(rows, version, rebalance)
+        if day:
+            for emptied in set(days) - set(self._days_in(version)):
+                self._folder.make(f"{version}/{day}={emptied}")
+            current = self._day_folders() | self._days_in(version)
+            self._folder.write_text(f"{version}/{_DAYS}", "\n".join(current.values()))
         if note := note or self.note():
             self._folder.write_text(f"{version}/{_NOTE}", note)
         self._folder.write_text(f"{version}/{_MARKER}", "")
 
-    def upsert(self, batch: DataFrame, note: str = "") -> None:
-        """Insert or replace the batch's rows, one per key."""
-        self.replace_groups(batch, batch, self.table.key, note)
+    def upsert(self, batch: DataFrame) -> None:
+        """Insert or replace the batch's rows, one per key, whatever their order."""
+        days = self._days_to_rewrite(batch)
+        merged = merge.upsert(self._current(days), self._laid_out(batch), self.table.key)
+        self.write(merged, days or self._appended_days())
 
-    def replace_groups(
-        self, groups: DataFrame, rows: DataFrame, key: Sequence[str], note: str = ""
-    ) -> None:
-        """Put ``rows`` in place of everything stored under the keys that ``groups`` lists."""
-        days = self._days_to_rewrite(groups)
-        self.write(merge.replace_groups(self.read(days), groups, rows, key), days or (), note)
+    def remove(self, ids: DataFrame) -> None:
+        """Take out the rows that agree with a row of ``ids`` in all of its columns."""
+        days = self._days_to_rewrite(self._current().join(ids, ids.columns, "left_semi"))
+        kept = self._current(days).join(ids, ids.columns, "left_anti")
+        self.write(kept, days or self._appended_days())
 
-    def keep_latest(self, batch: DataFrame, order: Sequence[str]) -> None:
-        """Keep per key the last row by ``order``, stored or arriving; the batch wins ties.
+    def keep_latest(self, batch: DataFrame) -> None:
+        """Rewrite the table, or the batch's days, with each key's winner, stored or arriving."""
+        days = self._days_to_rewrite(batch)
+        rows = self._winners(self._laid_out(batch), self._current(days))
+        self.write(rows, days or self._appended_days())
 
-        Unlike an upsert, this ends with the same table in whatever order batches arrive.
+    def append(self, batch: DataFrame) -> None:
+        """Have the effect of ``keep_latest`` by writing the batch's winners only.
+
+        Appending rows twice changes nothing, so a failed append is simply repeated. The table is
+        compacted once the appended rows outweigh those that it would rewrite.
         """
-        key = self.table.key
-        days = self._days_to_rewrite(batch)
-        rows = merge.last_per_key(batch.select(*self.table.columns), key, order)
-        if self._opening is not None or self.current_paths(days):
-            stored = self.read(days)
-            newer = checkpointed(merge.not_superseded(rows, stored, key, order))
-            rows = merge.upsert(stored, newer, key)
-        self.write(rows)
+        winners = self._one_per_key(self._laid_out(batch), self.table.key, self._order)
+        self._save(winners, self._appended_folder())
+        if self._folder.count_files(self._appended_folder()) >= _FILES_WORTH_COMPACTING:
+            written = self._written(self._days_to_rewrite())
+            if estimated_bytes(self._load(self._appended_paths())) >= estimated_bytes(written):
+                self.compact()
+
+    def compact(self) -> None:
+        """Absorb any appended rows into a new version, so that reading is a plain scan again."""
+        if self._appended_paths():
+            self.write(self._current(self._days_to_rewrite()), self._appended_days())
 
     def days(self) -> list[date]:
         """The days that have been written, ascending."""
-        return sorted(self._day_folders(_finished_versions(self._folder)))
+        return sorted({*self._day_folders(), *self._appended_days()})
 
     def note(self) -> str:
         """The last note that a finished write left."""
@@ -134,29 +151,89 @@ class VersionedTable:
         return self._folder.read_text(name) if newest and self._folder.has(name) else ""
 
     def current_paths(self, days: Collection[date] | None = None) -> list[str]:
-        """The folders that hold the current rows, for readers outside this library."""
+        """The folders that hold the rows, for readers outside this library. ``compact`` first."""
         if self.table.day_column:
-            current = self._day_folders(_finished_versions(self._folder)).items()
-            folders = [folder for day, folder in current if days is None or day in days]
-        else:
-            folders = islice(_finished_versions(self._folder), 1)
-        return [f"{self._folder.path}/{folder}" for folder in folders]
+            return self._paths_of(self._day_folders(), days)
+        newest = self._newest_version()
+        return [f"{self._folder.path}/{newest}"] if newest else []
+
+    def _current(self, days: Collection[date] | None = None) -> DataFrame:
+        written, appended = self._written(days), self._appended_paths(days)
+        return self._winners(self._load(appended), written) if appended else written
+
+    def _winners(self, arriving: DataFrame, stored: DataFrame) -> DataFrame:
+        return merge.by_order(stored, arriving, self.table.key, self._order, self._one_per_key)
+
+    def _written(self, days: Collection[date] | None) -> DataFrame:
+        if self._opening is None or self._newest_version():
+            return self._load(self.current_paths(days))
+        rows = self._laid_out(self._opening.select(*self.table.columns))
+        return rows if days is None else rows.where(rows[self.table.day_column].isin(*days))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        unset = {name: F.lit(None).cast(self._layout.types[name]) for name in self._hidden}
+        given = set(rows.columns)
+        return rows.select(*[n if n in given else unset[n].alias(n) for n in self._layout.columns])
+
+    def _load(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return constant_rows(self._spark, [], self._layout.ddl)
+        return (
+            self._spark.read.format(self._format.name)
+            .schema(self._layout.ddl)
+            .options(basePath=self._folder.path, **self._format.read_options)
+            .load(paths)
+            .select(*self._layout.columns)
+        )
+
+    def _save(self, rows: DataFrame, folder: str, rebalance: bool = True) -> None:
+        by_day = [self.table.day_column] if self.table.day_column else []
+        rows = rows.select(*self._layout.columns)
+        if by_day and rebalance:
+            rows = rows.hint("rebalance", *by_day).sortWithinPartitions(*by_day, *self.table.key)
+        writer = rows.write.format(self._format.name).options(**self._format.write_options)
+        writer.partitionBy(*by_day).save(f"{self._folder.path}/{folder}", mode="append")
 
     def _newest_version(self) -> str | None:
         return next(_finished_versions(self._folder), None)
 
-    def _day_folders(self, newest_first: Iterable[str]) -> dict[date, str]:
-        column, folders = self.table.day_column, {}
-        for version in newest_first:
-            for day in self._folder.partition_values(column, version):
-                folders.setdefault(date.fromisoformat(day), f"{version}/{column}={day}")
+    def _appended_folder(self) -> str:
+        return (self._newest_version() or "version=000000").replace("version", "appended")
+
+    def _appended_days(self) -> dict[date, str]:
+        return self._days_in(self._appended_folder()) if self.table.day_column else {}
+
+    def _appended_paths(self, days: Collection[date] | None = None) -> list[str]:
+        if self.table.day_column:
+            return self._paths_of(self._appended_days(), days)
+        folder = self._appended_folder()
+        return [f"{self._folder.path}/{folder}"] if self._folder.has(folder) else []
+
+    def _paths_of(self, folders: Mapping[date, str], days: Collection[date] | None) -> list[str]:
+        wanted = (folder for day, folder in folders.items() if days is None or day in days)
+        return [f"{self._folder.path}/{folder}" for folder in wanted]
+
+    def _days_in(self, folder: str) -> dict[date, str]:
+        column = self.table.day_column
+        days = self._folder.partition_values(column, folder)
+        return {date.fromisoformat(day): f"{folder}/{column}={day}" for day in days}
+
+    def _day_folders(self) -> dict[date, str]:
+        """Where each day is, by the newest version's list. Versions without one are looked into."""
+        folders: dict[date, str] = {}
+        for version in _finished_versions(self._folder):
+            if self._folder.has(f"{version}/{_DAYS}"):
+                listed = self._folder.read_text(f"{version}/{_DAYS}").split()
+                return {date.fromisoformat(one.rpartition("=")[2]): one for one in listed} | folders
+            folders = self._days_in(version) | folders
         return folders
 
-    def _days_to_rewrite(self, batch: DataFrame) -> list[date] | None:
-        """The batch's days, or ``None`` if the next write has to hold the whole table."""
-        if self.table.day_column and self._newest_version():
-            return distinct_days(batch, self.table.day_column)
-        return None
+    def _days_to_rewrite(self, batch: DataFrame | None = None) -> set[date] | None:
+        """The batch's and the appended days, or ``None`` if the next write must hold everything."""
+        if not (self.table.day_column and self._newest_version()):
+            return None
+        arriving = [] if batch is None else distinct_days(batch, self.table.day_column)
+        return {*arriving, *self._appended_days()}
 
 
 def _finished_versions(table: Folder) -> Iterator[str]:
@@ -179,6 +256,9 @@ def superseded_paths(spark: SparkSession, root: str) -> Iterator[str]:
         for name in folder.subfolders():
             if "=" not in name:
                 yield from superseded_paths(spark, f"{root}/{name}")
+    for number in folder.partition_values("appended"):
+        if any(int(number) < int(version.partition("=")[2]) for version in versions):
+            yield f"{root}/appended={number}"
     rewritten: set[str] = set()
     for age, (version, days) in enumerate(versions.items()):
         if age and days <= rewritten:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Mapping
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from mixledger.schemas import GENRE_CATEGORIES, STORED_TABLES, Table
+from mixledger.schemas import GENRE_CATEGORIES, LOAD_ORDER_FIELDS, STORED_TABLES, Table
 from mixledger.sources.archive import DocumentArchive
 from mixledger.sources.csv_files import extract_files
 from mixledger.sources.quarantine import Quarantine
@@ -40,15 +41,19 @@ class Warehouse(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(_TABLES)
 
-    def table(self, name: str, bookkeeping: Mapping[str, str] | None = None) -> VersionedTable:
-        """A table to write to, with any ``bookkeeping`` columns that other readers do not see."""
-        bookkeeping = bookkeeping or {}
-        layout = _TABLES[name].extended(bookkeeping)
-        opening = self._opening.get(name)
-        if opening is not None and bookkeeping:
-            unset = {column: F.lit(None).cast(kind) for column, kind in bookkeeping.items()}
-            opening = opening.withColumns(unset)
-        return VersionedTable(self.spark, f"{self.root}/tables", layout, opening=opening)
+    def table(self, name: str) -> VersionedTable:
+        """A table to write to. Its rows remember their place in load order, unseen by readers."""
+        return VersionedTable(
+            self.spark,
+            f"{self.root}/tables",
+            _TABLES[name],
+            opening=self._opening.get(name),
+            order=LOAD_ORDER_FIELDS if name in STORED_TABLES else None,
+        )
+
+    def archived(self, name: str) -> VersionedTable:
+        """The rows that the retention job has moved out of the stored table ``name``."""
+        return VersionedTable(self.spark, f"{self.root}/archive", STORED_TABLES[name])
 
     def extract(self, name: str) -> VersionedTable:
         """The daily CSV extracts that feed the stored table ``name``."""
@@ -62,19 +67,33 @@ class Warehouse(Mapping[str, DataFrame]):
     def quarantine(self) -> Quarantine:
         return Quarantine(self.spark, f"{self.root}/quarantine")
 
-    def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the derived table ``<layer>/<name>`` in one step and return its written rows."""
-        derived = VersionedTable(self.spark, f"{self.root}/{layer}", Table(name, dict(rows.dtypes)))
-        derived.write(rows)
+    def publish(
+        self, layer: str, name: str, rows: DataFrame, day_column: str | None = None
+    ) -> DataFrame:
+        """Replace the derived table ``<layer>/<name>`` in one step and return its written rows.
+
+        With a ``day_column`` it is stored by day, so that readers can skip days.
+        """
+        layout = Table(name, dict(rows.dtypes), day_column=day_column)
+        derived = self._derived(layer, layout)
+        emptied = derived.days() if day_column else ()
+        derived.write(rows, emptied, note=json.dumps(asdict(layout)))
         return derived.read()
 
     def published_path(self, layer: str, name: str) -> str:
-        """The Parquet folder that holds a derived table now."""
-        paths = VersionedTable(self.spark, f"{self.root}/{layer}", Table(name, {})).current_paths()
-        if not paths:
-            raise KeyError(f"{layer}/{name} has not been published in {self.root}.")
-        return paths[0]
+        """The Parquet folder that now holds a derived table which is not stored by day."""
+        (path,) = self._published(layer, name).current_paths()
+        return path
 
     def published(self, layer: str, name: str) -> DataFrame:
         """A derived table as the last job left it."""
-        return self.spark.read.parquet(self.published_path(layer, name))
+        return self._published(layer, name).read()
+
+    def _published(self, layer: str, name: str) -> VersionedTable:
+        layout = self._derived(layer, Table(name, {})).note()
+        if not layout:
+            raise KeyError(f"{layer}/{name} has not been published in {self.root}.")
+        return self._derived(layer, Table(**json.loads(layout)))
+
+    def _derived(self, layer: str, layout: Table) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.root}/{layer}", layout)

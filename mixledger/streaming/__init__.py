@@ -2,4 +2,5 @@
 
 None sets a watermark, because a late response or snapshot must still correct its own day. Every
 job ends with the same tables whatever the order of arrival, and when a batch is delivered twice.
+A batch appends what it changes and rewrites nothing, so its cost does not follow the stored data.
 """

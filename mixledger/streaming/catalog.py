@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from mixledger.analytics.taste import shares_of_credits
 from mixledger.functions.numbers import difference
-from mixledger.operators.merge import first_per_key, last_per_key
+from mixledger.operators.skew import matching
 from mixledger.plans.flatten import SIGHTING_FIELDS, SIGHTING_ORDER, list_entries
 from mixledger.plans.snapshots import current_runs, track_credits
 from mixledger.schemas import SNAPSHOTS, Table
 from mixledger.sources.warehouse import Warehouse
 from mixledger.streaming.job import StreamJob
 
+KNOWN_TRACKS = Table("known_tracks", {"track_id": "string"})
 FIRST_SIGHTINGS = Table(
     "first_sightings",
     {"track_id": "string", "track_name": "string", "track_popularity": "int", **SIGHTING_FIELDS},
@@ -51,14 +52,19 @@ CURRENT_SHARES = Table(
 
 
 class NewTracks(StreamJob):
-    """Keeps the first sighting of every track that the warehouse's track dimension lacks."""
+    """Announces the tracks that the track dimension lacked when the stream first ran.
+
+    Those ids are noted once. A batch then only appends its earliest sighting of each track, so an
+    announcement stays, and stays open to correction, after the catalog has stored the track.
+    """
 
     name = "new_tracks"
     source = SNAPSHOTS
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._sightings = self._own_table(FIRST_SIGHTINGS)
+        self._known = self._own_table(KNOWN_TRACKS)
+        self._sightings = self._own_table(FIRST_SIGHTINGS, SIGHTING_FIELDS, first_wins=True)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return list_entries(
@@ -69,16 +75,15 @@ class NewTracks(StreamJob):
             track_popularity="track.popularity",
         ).dropna(subset="track_id")
 
-    def apply(self, changes: DataFrame) -> None:
-        key, announced = FIRST_SIGHTINGS.key, self._sightings.read()
-        # A track that was announced stays open to correction after the catalog has stored it.
-        known = self.warehouse["dim_tracks"].join(announced, "track_id", "left_anti")
-        new = first_per_key(changes, key, SIGHTING_ORDER).join(known, "track_id", "left_anti")
-        self._sightings.write(first_per_key(announced.unionByName(new), key, SIGHTING_ORDER))
+    def apply(self, changes: DataFrame, batch_number: int) -> None:
+        if not self._known.current_paths():
+            self._known.write(self.warehouse["dim_tracks"])
+        self._sightings.append(changes)
 
     def announcements(self) -> DataFrame:
         """Each new track with the day and playlist in which it first appeared."""
-        return self._sightings.read().select(
+        new = self._sightings.read().join(self._known.read(), "track_id", "left_anti")
+        return new.select(
             "track_id",
             F.col("ds").alias("first_ds"),
             F.col("playlist_id").alias("first_playlist_id"),
@@ -90,8 +95,8 @@ class NewTracks(StreamJob):
 class PopularityJumps(StreamJob):
     """Keeps ``alerts``: daily readings that are ``points`` or more away from the one before.
 
-    A late or rerun snapshot can add, change or withdraw alerts from its own day on, so those are
-    worked out again. Of older days only each track's last reading is shuffled.
+    A late or rerun snapshot can add, change or withdraw alerts of its tracks, so those are worked
+    out again from these tracks' readings. Other tracks are left alone.
     """
 
     name = "popularity_jumps"
@@ -100,25 +105,20 @@ class PopularityJumps(StreamJob):
     def __init__(self, warehouse: Warehouse, points: int = 10):
         super().__init__(warehouse)
         self._points = points
-        self._readings = self._own_table(READINGS)
-        self.alerts = self._own_table(ALERTS)
+        self._readings = self._own_table(READINGS, SIGHTING_FIELDS)
+        self.alerts = self._own_groups(ALERTS, ["track_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return list_entries(
             stream, "tracks.items", track_id="track.id", track_popularity="track.popularity"
         ).dropna()
 
-    def apply(self, changes: DataFrame) -> None:
-        (first_day,) = changes.agg(F.min("ds")).first()
-        if first_day is None:
-            return
-        self._readings.keep_latest(changes, SIGHTING_ORDER)
-        readings, settled = self._readings.read(), F.col("ds") < first_day
-        baseline = last_per_key(readings.where(settled), ["track_id"], ["ds"])
+    def apply(self, changes: DataFrame, batch_number: int) -> None:
+        self._readings.append(changes)
         series = Window.partitionBy("track_id").orderBy("ds")
         previous = F.lag("track_popularity").over(series)
         jumps = (
-            baseline.unionByName(readings.where(~settled))
+            matching(self._readings.read(), changes, "track_id")
             .select(
                 "track_id",
                 "ds",
@@ -129,7 +129,7 @@ class PopularityJumps(StreamJob):
             )
             .where(F.abs("popularity_change") >= self._points)
         )
-        self.alerts.write(self.alerts.read().where(settled).unionByName(jumps))
+        self.alerts.replace(changes, jumps, batch_number)
 
 
 class CurrentGenreShare(StreamJob):
@@ -144,13 +144,13 @@ class CurrentGenreShare(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.shares = self._own_table(CURRENT_SHARES)
+        self.shares = self._own_groups(CURRENT_SHARES, ["playlist_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return current_runs(stream, track_credits().alias("credits"))
 
-    def apply(self, changes: DataFrame) -> None:
+    def apply(self, changes: DataFrame, batch_number: int) -> None:
         shares = shares_of_credits(
             changes, self.warehouse["dim_artist_genres"], self.warehouse["genre_categories"]
         )
-        self.shares.replace_groups(changes, shares, ["playlist_id"])
+        self.shares.replace(changes, shares, batch_number)

@@ -3,17 +3,51 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mixledger.runtime import checkpointed
+from mixledger.runtime import materialized, passing_steps
 from mixledger.schemas import Table
 from mixledger.session import settings
 from mixledger.sources.versioned import PARQUET, FileFormat, VersionedTable
 from mixledger.sources.warehouse import Warehouse
 
 
+class GroupedRows:
+    """A result that a stream keeps current by replacing all rows of some groups in each batch.
+
+    A group is appended as one row that lists its members, and the latest batch's wins.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table: Table,
+        group: Sequence[str],
+        file_format: FileFormat = PARQUET,
+    ):
+        self._columns, self._group = table.columns, list(group)
+        self._values = [name for name in table.columns if name not in group]
+        member = ", ".join(f"`{name}`: {table.types[name]}" for name in self._values)
+        types = {name: table.types[name] for name in group} | {"rows": f"array<struct<{member}>>"}
+        layout = Table(table.name, types, tuple(group), table.day_column)
+        self._groups = VersionedTable(spark, root, layout, file_format, order={"batch": "bigint"})
+
+    def replace(self, groups: DataFrame, rows: DataFrame, batch_number: int) -> None:
+        """Put ``rows`` in place of those of ``groups``; a group without any is emptied."""
+        members = F.collect_list(F.struct(*self._values)).alias("rows")
+        listed = rows.groupBy(*self._group).agg(members)
+        every = groups.select(*self._group).distinct().join(listed, self._group, "left")
+        self._groups.append(every.withColumn("batch", F.lit(batch_number).cast("bigint")))
+
+    def read(self) -> DataFrame:
+        return self._groups.read().select(*self._group, F.inline("rows")).select(*self._columns)
+
+
 class StreamJob(ABC):
     """A stream that keeps its progress and its tables under ``streams/<name>`` in a warehouse."""
 
@@ -29,7 +63,7 @@ class StreamJob(ABC):
         """The streaming plan: the rows that each batch of input brings or updates."""
 
     @abstractmethod
-    def apply(self, changes: DataFrame) -> None:
+    def apply(self, changes: DataFrame, batch_number: int) -> None:
         """Write one batch of changes. After a failure, Spark calls this again with them."""
 
     def watch(self, folder: str, file_format: FileFormat = PARQUET) -> DataFrame:
@@ -46,8 +80,9 @@ class StreamJob(ABC):
         the session's number of shuffle partitions.
         """
 
-        def handle(batch: DataFrame, _number: int) -> None:
-            self.apply(checkpointed(batch))
+        def handle(batch: DataFrame, number: int) -> None:
+            with passing_steps(batch.sparkSession):
+                self.apply(materialized(batch), number)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -65,5 +100,13 @@ class StreamJob(ABC):
         """Work off everything that has landed, then return."""
         self.start(stream, state_partitions=state_partitions).awaitTermination()
 
-    def _own_table(self, table: Table, file_format: FileFormat = PARQUET) -> VersionedTable:
-        return VersionedTable(self.warehouse.spark, self._root, table, file_format)
+    def _own_table(
+        self, table: Table, order: Mapping[str, str] | None = None, first_wins: bool = False
+    ) -> VersionedTable:
+        spark = self.warehouse.spark
+        return VersionedTable(spark, self._root, table, order=order, first_wins=first_wins)
+
+    def _own_groups(
+        self, table: Table, group: Sequence[str], file_format: FileFormat = PARQUET
+    ) -> GroupedRows:
+        return GroupedRows(self.warehouse.spark, self._root, table, group, file_format)

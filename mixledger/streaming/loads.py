@@ -12,9 +12,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from mixledger.plans.records import Batch, batch_of_records, batch_of_snapshots, check_records
+from mixledger.jobs.load import batch_of_snapshots
+from mixledger.plans.records import Batch, batch_of_records, check_records
 from mixledger.runtime import side_by_side
-from mixledger.schemas import EXTRACT_LINES, LOAD_ORDER, LOAD_ORDER_FIELDS, SNAPSHOTS, STORED_TABLES
+from mixledger.schemas import EXTRACT_LINES, SNAPSHOTS, STORED_TABLES
 from mixledger.sources.warehouse import Warehouse
 from mixledger.streaming.job import StreamJob
 
@@ -22,8 +23,7 @@ from mixledger.streaming.job import StreamJob
 def load_in_any_order(batch: Batch, warehouse: Warehouse) -> None:
     """Quarantine the batch's rejects and keep each key's last row in load order."""
     tasks = {
-        name: partial(warehouse.table(name, LOAD_ORDER_FIELDS).keep_latest, rows, LOAD_ORDER)
-        for name, rows in batch.accepted.items()
+        name: partial(warehouse.table(name).append, rows) for name, rows in batch.accepted.items()
     }
     tasks["rejected"] = partial(warehouse.quarantine.add, batch.rejected)
     side_by_side(warehouse.spark, tasks)
@@ -38,7 +38,7 @@ class SnapshotIngest(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return stream
 
-    def apply(self, changes: DataFrame) -> None:
+    def apply(self, changes: DataFrame, batch_number: int) -> None:
         load_in_any_order(batch_of_snapshots(changes), self.warehouse)
 
 
@@ -55,5 +55,5 @@ class ExtractLoad(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return check_records(stream, self._tables)
 
-    def apply(self, changes: DataFrame) -> None:
+    def apply(self, changes: DataFrame, batch_number: int) -> None:
         load_in_any_order(batch_of_records(changes, self._tables), self.warehouse)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.operators.frames import distinct_days
-from mixledger.operators.merge import replace_groups
+from mixledger.operators.skew import matching
 from mixledger.plans.responses import (
     ANSWERS,
     HTTP_OK,
@@ -17,6 +19,7 @@ from mixledger.plans.responses import (
     parse_responses,
     usable_responses,
 )
+from mixledger.runtime import materialized
 from mixledger.schemas import API_RESPONSES, RUN, Table
 from mixledger.sources.archive import JSON_LINES, PLAYLIST_DOCUMENTS
 from mixledger.sources.warehouse import Warehouse
@@ -33,14 +36,22 @@ HEALTH_WINDOWS = Table(
     },
     key=("window_start",),
 )
+SEEN_RESPONSES = Table(
+    "seen",
+    {name: kind for name, kind in API_RESPONSES.types.items() if name != "body"}
+    | {"fetched_on": "date", "window": "string"},
+    key=("window", "fetched_on", *API_RESPONSES.key),
+    day_column="fetched_on",
+)
+PAGES = replace(ANSWERS, key=API_RESPONSES.key)
 COMPLETE_PLAYLISTS = PLAYLIST_DOCUMENTS.extended({"completed_at": "timestamp_ntz"})
 
 
 class ResponseHealth(StreamJob):
     """Keeps ``windows``: responses, rate limits and other failures per five minutes.
 
-    Spark's state holds each window's counts and the key of each response, so that a repeated row
-    counts once however late it comes.
+    Responses are noted by day and window in a table, not in Spark's state, and a batch recounts the
+    windows that it touches. So a repeated row counts once however late it comes.
     """
 
     name = "response_health"
@@ -48,31 +59,40 @@ class ResponseHealth(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.windows = self._own_table(HEALTH_WINDOWS)
+        self._seen = self._own_table(SEEN_RESPONSES, {"status": "int"})
+        self.windows = self._own_groups(HEALTH_WINDOWS, HEALTH_WINDOWS.key)
 
     def changes(self, stream: DataFrame) -> DataFrame:
+        return stream.select(
+            *API_RESPONSES.key,
+            "status",
+            "retry_after",
+            F.col("fetched_at").cast("date").alias("fetched_on"),
+            F.window("fetched_at", "5 minutes")["start"].cast("string").alias("window"),
+        )
+
+    def apply(self, changes: DataFrame, batch_number: int) -> None:
+        self._seen.append(changes)
+        seen = self._seen.read(distinct_days(changes, "fetched_on"))
         limited = F.col("status") == HTTP_TOO_MANY_REQUESTS
-        return (
-            stream.drop("body")
-            .dropDuplicates(list(API_RESPONSES.key))
-            .groupBy(F.window("fetched_at", "5 minutes"))
+        start = F.col("window").cast("timestamp_ntz").alias("window_start")
+        counts = (
+            matching(seen, changes, "window")
+            .groupBy(start)
             .agg(
                 F.count("*").alias("responses"),
                 F.count_if(limited).alias("rate_limited"),
                 F.count_if(~limited & (F.col("status") != HTTP_OK)).alias("other_failures"),
                 F.max(F.when(limited, F.col("retry_after"))).alias("max_retry_after"),
             )
-            .withColumn("window_start", F.col("window.start"))
         )
-
-    def apply(self, changes: DataFrame) -> None:
-        self.windows.upsert(changes)
+        self.windows.replace(changes.select(start), counts, batch_number)
 
 
 class PageAssembly(StreamJob):
     """Keeps ``playlists``: the JSON document of every run whose pages have all arrived.
 
-    Pages wait in a table stored by day, so past days cost nothing until a late page touches one. A
+    Pages wait in a table stored by day, and a batch assembles only the runs that it touches. A
     newer answer replaces the document, or withdraws it if the playlist now needs more pages.
     """
 
@@ -81,16 +101,15 @@ class PageAssembly(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._pages = self._own_table(ANSWERS)
-        self.playlists = self._own_table(COMPLETE_PLAYLISTS, JSON_LINES)
+        self._pages = self._own_table(PAGES, {"fetched_at": "timestamp_ntz"})
+        self.playlists = self._own_groups(COMPLETE_PLAYLISTS, RUN, JSON_LINES)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return usable_responses(parse_responses(stream.where(is_playlist_page())))
 
-    def apply(self, changes: DataFrame) -> None:
-        days = distinct_days(changes)
-        self._pages.write(latest_answers(self._pages.read(days).unionByName(changes)))
-        runs = changes.select(*RUN).distinct()
-        pages = self._pages.read(days).join(runs, list(RUN), "left_semi")
-        complete = assemble_playlists(pages).where(F.col("missing_pages") == 0)
-        self.playlists.write(replace_groups(self.playlists.read(days), runs, complete, RUN), days)
+    def apply(self, changes: DataFrame, batch_number: int) -> None:
+        self._pages.append(changes)
+        of_playlists = matching(self._pages.read(distinct_days(changes)), changes, "playlist_id")
+        pages = of_playlists.join(changes.select(*RUN).distinct(), list(RUN), "left_semi")
+        assembled = assemble_playlists(materialized(latest_answers(pages)))
+        self.playlists.replace(changes, assembled.where(F.col("missing_pages") == 0), batch_number)

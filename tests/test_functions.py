@@ -75,8 +75,9 @@ def test_lists_become_json_keyed_by_position(spark):
 def test_only_one_whole_json_value_is_accepted(spark):
     # The broken texts are made up for the test.
     texts = [' {"a": 1}\n', '{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1},{"a": 2}', "{'a': 1}"]
+    texts += ['{"a": 1}],"x":[1', '{"a": 1}],"x":[', '{"a": 1}],"values":[', '{"a": 1}]}']
     parsed = parse_json_strictly(F.col("text"), "struct<a: int>")["a"]
-    assert evaluate(spark, parsed, "text string", zip(texts)) == [1, None, None, None, None, None]
+    assert evaluate(spark, parsed, "text string", zip(texts)) == [1, *[None] * 9]
 
 
 def test_sorted_distinct_drops_repeats(spark):

@@ -10,14 +10,13 @@ from mixledger.jobs import refresh as chain
 from mixledger.jobs.catch_up import catch_up, days_held
 from mixledger.jobs.category_counts import COUNTED_COLUMNS, CategoryCounts
 from mixledger.jobs.fetch import land_responses
-from mixledger.jobs.load import RejectedRecordsError, load_batch, load_records
+from mixledger.jobs.load import RejectedRecordsError, batch_of_snapshots, load_batch, load_records
 from mixledger.jobs.process import write_extracts
 from mixledger.jobs.refresh import load_snapshots, replay_day, run_chain
 from mixledger.jobs.transform import build_and_test, register_reports
-from mixledger.plans.records import batch_of_snapshots
-from mixledger.plans.responses import missing_pages
+from mixledger.plans.responses import missing_pages, parse_responses
 from mixledger.schemas import API_RESPONSES, EXTRACT_LINES, GENRE_CATEGORIES, SNAPSHOTS
-from mixledger.sources.folders import Folder
+from mixledger.sources.versioned import VersionedTable
 from mixledger.sources.warehouse import Warehouse
 from tests.builders import (
     artist,
@@ -129,6 +128,8 @@ def test_report_views_list_unscored_rows_first_and_hide_ids(spark, loaded, build
 def test_layers_are_kept_apart_stamped_and_checked(loaded, build):
     layers = ("staging", "intermediate", "presentation")
     assert [len(list(Path(loaded.root, layer).iterdir())) for layer in layers] == [8, 6, 3]
+    staged = loaded.published("staging", "stg_fact_track_popularity")
+    assert all("/date=2025-09-0" in name for name in staged.inputFiles())
     stamps = build.models["playlist_genre_share"].select("table_created_at").toArrow()[0]
     assert set(stamps.to_pylist()) == {BUILT_AT}
     assert rows_of(loaded.published("audit", "checks"), "passed") == [(True,)] * 42
@@ -166,15 +167,15 @@ def test_catching_up_survives_a_crash_and_skips_finished_work(spark, warehouse,
     lines = frame(
         spark, EXTRACT_LINES, [reading("a", 2, 20), reading("a", 1, 10), reading("b", 1, 11)]
     )
-    write_text = Folder.write_text
+    append = VersionedTable.append
 
-    def crash_before_the_second_day_counts(folder, relative, text):
-        if folder.path.endswith(name) and relative == "version=000002/_COMPLETE":
+    def crash_before_the_second_day_counts(table, rows):
+        if rows_of(rows, "ds") == [(day(2),)]:
             raise OSError("the machine went away")
-        write_text(folder, relative, text)
+        append(table, rows)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Folder, "write_text", crash_before_the_second_day_counts)
+        patch.setattr(VersionedTable, "append", crash_before_the_second_day_counts)
         catch_up(lines, warehouse)
     assert days_held(warehouse, name) == {day(1)}
     assert days_held(warehouse, "dim_tracks") == {day(1), day(2)}
@@ -186,10 +187,41 @@ def test_catching_up_survives_a_crash_and_skips_finished_work(spark, warehouse,
     assert files_under(f"{warehouse.root}/tables/dim_tracks") == finished
 
     everything = files_under(warehouse.root)
-    catch_up(lines, warehouse, days_per_step=1)
+    catch_up(lines, warehouse)
     assert files_under(warehouse.root) == everything
 
 
+def test_catching_up_loads_late_records_in_their_place_and_leaves_idle_tables(spark, warehouse):
+    on_time = [reading("a", 1, 10), reading("a", 2, 20), reading("a", 3, 30)]
+    assert catch_up(frame(spark, EXTRACT_LINES, on_time), warehouse, max_merges=8) == 16
+    assert days_held(warehouse, "fact_artist_popularity") == {day(1)}
+
+    late = [reading("a", 1, 12), reading("b", 1, 11), reading("c", 1, "n/a")]
+    late = [line | {"playlist_id": "zen"} for line in late]
+    for lines in (on_time, on_time + late):
+        assert catch_up(frame(spark, EXTRACT_LINES, lines), warehouse) == 0
+    facts = warehouse["fact_artist_popularity"]
+    assert rows_of(facts, "artist_id", "artist_popularity") == [("a", 30), ("b", 11)]
+    assert rows_of(warehouse.quarantine.read(), "reason") == [("bad_value",)]
+    assert not Path(warehouse.root, "tables/dim_tracks").exists()
+
+
+def test_a_list_entry_that_is_no_object_reads_as_null(spark):
+    # The odd bodies are made up for the test.
+    bodies = [
+        {"items": [7, item("a"), "text", [1], None, {"track": 5, "added_at": "now"}], "total": 6},
+        '{"items":[{"track":{"id":"a"}}]}],"x":[1',
+        {"items": 3},
+    ]
+    log = [response("page", seq, body) for seq, body in enumerate(bodies)]
+    parsed = parse_responses(frame(spark, API_RESPONSES, log))
+    assert rows_of(parsed, "seq", "problem", "body.items.track.id") == [
+        (0, None, [None, "a", None, None, None, None]),
+        (1, "unreadable_body", None),
+        (2, "missing_list", None),
+    ]
+
+
 @pytest.mark.parametrize(("total", "missing"), [(0, []), (100, []), (101, [(1, 100, 1, 429)])])
 def test_further_pages_are_needed_only_beyond_the_limit(spark, total, missing):
     log = [first_page(total, 100, []), response("page", 1, "slow down", status=429)]

@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from mixledger.operators.frames import constant_rows
-from mixledger.operators.merge import last_per_key, not_superseded, upsert
+from mixledger.operators.merge import by_order, last_per_key, upsert
 from mixledger.operators.ranking import with_descending_rank
 from mixledger.operators.skew import fan_out_join, join_summary
 from tests.builders import rows_of
@@ -30,7 +30,7 @@ def test_upsert_equals_assigning_row_by_row_and_can_be_repeated(spark, stored, a
 def test_order_aware_merges_keep_the_later_row_and_give_ties_to_the_batch(spark):
     stored = constant_rows(spark, [("newer", 0, 9), ("tied", 0, 5), ("unplaced", 0, None)], KEYED)
     batch = constant_rows(spark, [(key, 1, 5) for key in ("newer", "tied", "unplaced")], KEYED)
-    merged = upsert(stored, not_superseded(batch, stored, ["key"], ["turn"]), ["key"])
+    merged = by_order(stored, batch, ["key"], ["turn"])
     assert rows_of(merged) == [("newer", 0, 9), ("tied", 1, 5), ("unplaced", 1, 5)]
 
 

@@ -1,10 +1,18 @@
 """Scratch space and concurrent jobs."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from mixledger.runtime import materialized, scratch_folder, shared_folder, side_by_side
+from mixledger.runtime import (
+    all_materialized,
+    keeps_only_result,
+    materialized,
+    scratch_folder,
+    shared_folder,
+    side_by_side,
+)
 
 
 def session_like(master, **configured):
@@ -35,3 +43,17 @@ def test_one_failure_is_raised_after_the_other_tasks_have_finished(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, {"bad": lambda: 1 / 0, "good": lambda: finished.append(True)})
     assert finished
+
+
+def test_intermediate_tables_are_removed_and_inputs_and_results_stay(spark):
+    files = []
+
+    @keeps_only_result
+    def doubled(rows):
+        one, other = all_materialized(rows, rows)
+        files.extend(one.inputFiles() + other.inputFiles())
+        return one.union(other)
+
+    given = materialized(spark.range(3))
+    assert doubled(given).count() == 6 and given.count() == 3
+    assert files and not any(Path(name.removeprefix("file:")).exists() for name in files)

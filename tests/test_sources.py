@@ -16,6 +16,7 @@ from mixledger.sources.archive import JSON_LINES
 from mixledger.sources.csv_files import CSV, read_lookup_csv
 from mixledger.sources.database import DatabaseTable
 from mixledger.sources.dataset import Dataset
+from mixledger.sources.folders import Folder
 from mixledger.sources.versioned import VersionedTable, superseded_paths
 from tests.builders import day, files_under, frame, item, rows_of, snapshot
 
@@ -92,6 +93,35 @@ def test_an_interrupted_write_changes_nothing(spark, warehouse):
     assert facts.note() == "first"
 
 
+def test_appended_rows_win_by_their_order_and_survive_every_write(spark, warehouse):
+    facts = warehouse.table(FACT_TRACK_POPULARITY.name)
+
+    def append(run_day, *rows):
+        facts.append(readings(spark, *rows).withColumn("ds", F.lit(day(run_day))))
+
+    facts.write(readings(spark, ("a", 1, 10), ("a", 2, 20)))
+    append(5, ("a", 1, 15), ("b", 3, 35))
+    facts.write(readings(spark, ("c", 2, 22)))
+    append(4, ("a", 1, 14), ("d", 1, 44))
+    expected = rows_of(readings(spark, ("a", 1, 15), ("d", 1, 44), ("c", 2, 22), ("b", 3, 35)))
+    assert rows_of(facts.read()) == expected
+
+    facts.compact()
+    assert rows_of(facts.read()) == expected
+    assert not any("appended=" in name for name in facts.read().inputFiles())
+    assert sum("appended=" in path for path in superseded_paths(spark, warehouse.root)) == 2
+
+
+def test_reading_a_day_looks_into_the_newest_version_only(spark, warehouse, monkeypatch):
+    facts = warehouse.table(FACT_TRACK_POPULARITY.name)
+    for number in (1, 2, 3):
+        facts.upsert(readings(spark, ("a", number, 0)))
+    visited, has = set(), Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: visited.add(name) or has(folder, name))
+    assert facts.read([day(1), day(9)]).count() == 1
+    assert all("000003" in name for name in visited if name)
+
+
 def test_a_day_can_be_emptied(spark, warehouse):
     facts = warehouse.table(FACT_TRACK_POPULARITY.name)
     facts.write(readings(spark, ("a", 1, 10), ("a", 2, 20)))

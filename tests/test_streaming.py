@@ -2,9 +2,11 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from mixledger.schemas import DIM_ARTIST_GENRES, DIM_TRACKS, GENRE_CATEGORIES
+from mixledger.jobs.refresh import load_snapshots
+from mixledger.schemas import DIM_ARTIST_GENRES, DIM_TRACKS, GENRE_CATEGORIES, SNAPSHOTS
 from mixledger.session import settings
 from mixledger.sources.archive import JSON_LINES
 from mixledger.streaming.catalog import CurrentGenreShare, NewTracks, PopularityJumps
@@ -52,6 +54,34 @@ def test_snapshots_load_in_any_order_and_an_idle_restart_writes_nothing(warehous
     assert files_under(Path(warehouse.root, "tables")) == tables
 
 
+def test_a_batch_load_between_two_deliveries_does_not_let_stale_rows_win(spark, warehouse, deliver):
+    deliver(SnapshotIngest, [snapshot("mix", 5, [item("one", popularity=90)])])
+    load_snapshots(frame(spark, SNAPSHOTS, [snapshot("gym", 6, [item("other")])]), warehouse)
+    deliver(SnapshotIngest, [snapshot("mix", 1, [item("one", popularity=10)])])
+    tracks = rows_of(warehouse["dim_tracks"], "track_id", "track_popularity")
+    assert tracks == [("one", 90), ("other", None)]
+
+
+@pytest.mark.parametrize(
+    "job_class",
+    [SnapshotIngest, NewTracks, PopularityJumps, CurrentGenreShare, PageAssembly, ResponseHealth],
+)
+def test_a_small_batch_on_a_large_store_writes_few_rows(warehouse, deliver, job_class):
+    def run(number):
+        items = [item(f"track{number // 2}", "ash", popularity=number % 2 * 50)]
+        if job_class.source is SNAPSHOTS:
+            return snapshot(f"list{number}", 1 + number % 2, items)
+        return first_page(1, 1, items, minute=number % 60) | {"playlist_id": f"list{number}"}
+
+    deliver(job_class, [run(number) for number in range(1, 1_000)])
+    before = files_under(warehouse.root)
+    deliver(job_class, [run(0)])
+    new = files_under(warehouse.root).keys() - before.keys()
+    rows = sum(pq.read_metadata(path).num_rows for path in new if path.suffix == ".parquet")
+    documents = sum(path.read_text().count("\n") for path in new if path.suffix == ".json")
+    assert 0 < rows + documents <= 8
+
+
 def test_a_late_record_does_not_undo_a_later_one(warehouse, deliver):
     name = "fact_playlist_popularity_and_size"
 
@@ -85,13 +115,14 @@ def test_late_and_repeated_responses_reach_their_window_once(deliver):
         (moment(1, minute=0), 2, 1, 1, 30),
         (moment(1, minute=55), 1, 0, 0, None),
     ]
+    assert not list(Path(job.warehouse.root).glob("streams/*/progress/state/*"))
 
 
 def test_a_batch_that_failed_after_its_write_is_not_counted_twice(deliver, monkeypatch):
     apply = ResponseHealth.apply
 
-    def write_then_fail(job, changes):
-        apply(job, changes)
+    def write_then_fail(job, *batch):
+        apply(job, *batch)
         raise OSError("the machine went away")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="went away"):
@@ -134,17 +165,17 @@ def test_a_newer_snapshot_replaces_all_of_a_playlists_shares(spark, warehouse, d
 
 
 def test_a_stream_can_keep_running_with_its_state_on_disk(spark, warehouse, tmp_path):
-    job, landing = ResponseHealth(warehouse), tmp_path / "landing"
+    job, landing = CurrentGenreShare(warehouse), tmp_path / "landing"
     landing.mkdir()
     on_disk = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     with settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_disk}):
         query = job.start(job.watch(str(landing)), every="100 milliseconds", state_partitions=2)
     try:
-        for seq in (1, 2):
-            arriving = frame(spark, job.source, [response("page", seq, "")])
+        for number in (1, 2):
+            arriving = frame(spark, job.source, [snapshot("mix", number, [item("a")])])
             arriving.write.parquet(str(landing), mode="append")
             query.processAllAvailable()
-            assert rows_of(job.windows.read(), "responses") == [(seq,)]
+            assert rows_of(job.shares.read(), "ds") == [(day(number),)]
     finally:
         query.stop()
     assert len(list(Path(warehouse.root).glob("streams/*/progress/state/0/[0-9]"))) == 2
