@@ -1,4 +1,9 @@
-"""Sorting playlists into taste groups by their mix of genre categories."""
+"""Sorting playlists into taste groups by their mix of genre categories.
+
+Categories are free text, so there may be any number of them. K-means first runs on a sketch of
+fixed width to which every category contributes. Exact steps on the shares themselves, as joins and
+sums, then go on until next to no playlist is nearer to another cluster's mean.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +11,14 @@ from math import ceil
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.operators.skew import salted_join
+from mixledger.operators.skew import join_summary
 from mixledger.plans.genres import count_genres
-from mixledger.runtime import materialized, measured
+from mixledger.runtime import keeps_only_result, materialized, measured
 
-# K-means sees this many of the commonest categories. Reported distances use all of them.
-FITTED_CATEGORIES = 1_024
+SKETCH_WIDTH = 128
 PLAYLISTS_PER_TASK = 20_000
 MIN_TASKS = 4
 SEED = 7
@@ -22,14 +26,24 @@ SEED = 7
 _EXACT = "decimal(28,24)"
 
 
-def taste_clusters(joined: DataFrame, lookup: DataFrame, clusters: int = 12) -> DataFrame:
-    """Each playlist's ``cluster_id`` and its Euclidean ``distance`` from that cluster's mean."""
+@keeps_only_result
+def taste_clusters(
+    joined: DataFrame, lookup: DataFrame, clusters: int = 12, unsettled_share: float = 0.015
+) -> DataFrame:
+    """Each playlist's ``cluster_id`` and its Euclidean ``distance`` from that cluster's mean.
+
+    At most ``unsettled_share`` of the playlists are nearer to the mean of another cluster.
+    """
     mixes, totals = measured(_category_mixes(joined, lookup), playlists=F.count("*"))
-    if totals["playlists"]:
-        assigned = materialized(_assign(mixes, totals["playlists"], clusters))
-    else:
-        assigned = mixes.withColumn("cluster_id", F.lit(0))
-    return _with_distances(assigned)
+    if not totals["playlists"]:
+        return mixes.drop("mix").withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
+    assigned = materialized(_assign(mixes, totals["playlists"], clusters))
+    while True:
+        would_move = F.count_if(F.col("nearest") != F.col("cluster_id"))
+        placed, step = measured(_with_distances(assigned), moves=would_move)
+        if step["moves"] <= unsettled_share * totals["playlists"]:
+            return placed.select("playlist_id", "genre_rows", "cluster_id", "distance")
+        assigned = placed.withColumn("cluster_id", F.col("nearest")).select(*assigned.columns)
 
 
 def _category_mixes(joined: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -47,22 +61,19 @@ def _category_mixes(joined: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def _assign(mixes: DataFrame, playlists: int, clusters: int) -> DataFrame:
-    """Fit k-means and label every playlist.
+    """Fit k-means to random signed sums of the shares, and label every playlist.
 
     Its seeding samples by partition, so partitions are made to depend on the data alone and not on
     the number of executors or the layout of the files.
     """
-    commonest = (
-        mixes.select(F.explode(F.map_keys("mix")).alias("category"))
-        .groupBy("category")
-        .count()
-        .orderBy(F.desc("count"), "category")
-        .take(FITTED_CATEGORIES)
-    )
-    coordinates = F.transform(
-        F.lit([row.category for row in commonest]),
-        lambda category: F.coalesce(F.try_element_at("mix", category), F.lit(0.0)),
-    )
+
+    def coordinate(axis: Column) -> Column:
+        def signed(total: Column, entry: Column) -> Column:
+            return total + F.signum(F.xxhash64(axis, entry["key"])) * entry["value"]
+
+        return F.aggregate(F.map_entries("mix"), F.lit(0.0), signed) / SKETCH_WIDTH**0.5
+
+    coordinates = F.transform(F.sequence(F.lit(1), F.lit(SKETCH_WIDTH)), coordinate)
     points = mixes.withColumn("features", array_to_vector(coordinates))
     tasks = max(ceil(playlists / PLAYLISTS_PER_TASK), MIN_TASKS)
     # The block solver fails when there are fewer distinct points than clusters.
@@ -74,23 +85,42 @@ def _assign(mixes: DataFrame, playlists: int, clusters: int) -> DataFrame:
 
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
-    """Means are summed as decimals, so that they do not depend on the order of addition."""
-    sums = (
-        assigned.select("cluster_id", F.posexplode("mix").alias("place", "category", "share"))
-        .groupBy("cluster_id", "category")
-        .agg(
-            F.sum(F.col("share").cast(_EXACT)).cast("double").alias("total"),
-            F.count_if(F.col("place") == 0).alias("playlists"),
-        )
-    )
-    totals = F.map_from_entries(F.sort_array(F.collect_list(F.struct("category", "total"))))
-    means = sums.groupBy("cluster_id").agg(totals.alias("totals"), F.sum("playlists").alias("size"))
-    gaps = F.map_zip_with(
-        "totals",
-        "mix",
-        lambda _, total, share: total / F.col("size") - F.coalesce(share, F.lit(0.0)),
+    """Add each playlist's ``distance`` from its own mean, and the cluster with the ``nearest``.
+
+    Only the categories that a playlist has are visited: the others add the rest of the mean's
+    squared length. Sums are taken as decimals, so that they do not depend on their order.
+    """
+
+    def exact_sum(value: Column) -> Column:
+        return F.sum(value.cast(_EXACT))
+
+    sizes = dict(assigned.groupBy("cluster_id").count().collect())
+    names = {cluster: f"mean_{cluster}" for cluster in sorted(sizes)}
+    entries = F.explode("mix").alias("category", "share")
+    shares = assigned.select("playlist_id", "cluster_id", entries)
+
+    def mean(cluster: int) -> Column:
+        total = exact_sum(F.when(F.col("cluster_id") == cluster, F.col("share")).otherwise(0))
+        return (total.cast("double") / sizes[cluster]).alias(names[cluster])
+
+    means, lengths = measured(
+        shares.groupBy("category").agg(*map(mean, names)),
+        **{name: exact_sum(F.col(name) ** 2).cast("string") for name in names.values()},
     )
-    squared = F.aggregate(F.map_values(gaps), F.lit(0.0), lambda total, gap: total + gap * gap)
-    return salted_join(assigned, means, "cluster_id", ["playlist_id"]).select(
-        "playlist_id", "genre_rows", "cluster_id", F.sqrt(squared).alias("distance")
+
+    def gap(cluster: int) -> Column:
+        centre = F.col(names[cluster])
+        elsewhere = F.lit(lengths[names[cluster]]).cast(_EXACT) - exact_sum(centre**2).cast(_EXACT)
+        squared = elsewhere + exact_sum((F.col("share") - centre) ** 2).cast(_EXACT)
+        other = (F.col("cluster_id") != cluster).alias("other")
+        return F.struct(squared.alias("squared"), other, F.lit(cluster).alias("id"))
+
+    own = F.filter("gaps", lambda one: ~one["other"])[0]
+    return (
+        join_summary(shares, means, "category", ["playlist_id"])
+        .groupBy("playlist_id", "cluster_id")
+        .agg(F.array(*map(gap, names)).alias("gaps"))
+        .withColumns({"distance": F.sqrt(own["squared"]), "nearest": F.array_min("gaps")["id"]})
+        .drop("gaps", "cluster_id")
+        .join(assigned, "playlist_id")
     )

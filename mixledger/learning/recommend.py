@@ -1,9 +1,8 @@
-"""Track recommendations from cohorts of playlists that hold the same tracks.
+"""Track recommendations from the playlists that are most like each playlist.
 
-This is MinHash clustering as in Das et al. (2007). In each of several draws a playlist joins the
-cohort of its track with the smallest hash, so the more alike two playlists are, the more often they
-meet. What is typical of a cohort is worked out once and handed to its members, so playlists are
-never paired up however popular a track is.
+Every playlist gets a vector from all of its tracks and is offered the tracks of its nearest
+neighbours. Playlists are never paired up through a track, so a hit that all of them hold adds one
+row for each and no more.
 """
 
 from __future__ import annotations
@@ -15,47 +14,36 @@ from pyspark.sql import functions as F
 
 from mixledger.functions.lists import distinct_present
 from mixledger.functions.numbers import stable_sum
+from mixledger.operators.embedding import embed
 from mixledger.operators.frames import stack
+from mixledger.operators.nearest import nearest_neighbours
 from mixledger.operators.ranking import top_per_group
-from mixledger.operators.skew import splittable
 from mixledger.plans.snapshots import current_runs, track_ids
-from mixledger.runtime import all_materialized, measured
+from mixledger.runtime import materialized, measured
 
-DRAWS = 32
-# A track is typical of a cohort if at least this share of the cohort holds it.
-MIN_SUPPORT = 0.05
 MIN_TRACKS_TO_HIDE_ONE = 5
 
 
-def recommend_tracks(snapshots: DataFrame, size: int = 10) -> DataFrame:
+def recommend_tracks(snapshots: DataFrame, size: int = 10, neighbours: int = 20) -> DataFrame:
     """``size`` tracks that each playlist lacks, best first, learned with one track hidden from it.
 
-    A score is the average share of the playlist's cohorts that hold the track. Lists that the
-    cohorts cannot fill are completed, at score 0, with the tracks that most playlists hold.
+    A score adds up the likeness of those of the playlist's ``neighbours`` that hold the track.
+    Lists that they cannot fill are completed, at score 0, with the tracks that most playlists hold.
     """
     playlists, totals = measured(_split_playlists(snapshots), longest=F.max(F.size("tracks")))
-    popularity, cohorts = all_materialized(
-        playlists.select(F.explode("tracks").alias("track_id"))
-        .groupBy("track_id")
-        .agg(F.count("*").alias("popularity")),
-        _cohorts(playlists),
-    )
+    held = playlists.select("playlist_id", F.explode("tracks").alias("track_id"))
+    popularity = materialized(held.groupBy("track_id").agg(F.count("*").alias("popularity")))
+    alike = nearest_neighbours(embed(held.toDF("entity", "context")), neighbours)
     offers = stack(
         [
-            cohorts.join(_cohort_charts(cohorts, playlists, popularity), "cohort").select(
-                "playlist_id",
-                "track_id",
-                "popularity",
-                (F.col("share") * F.col("draws") / DRAWS).alias("score"),
-            ),
+            _neighbours_offers(alike, playlists),
             _popular_offers(playlists, popularity, size, totals["longest"] or 0),
         ]
     )
-    held = playlists.select("playlist_id", F.explode("tracks").alias("track_id"))
     candidates = (
         offers.groupBy("playlist_id", "track_id")
-        .agg(stable_sum(F.col("score")).alias("score"), F.max("popularity").alias("popularity"))
-        .join(held, held.columns, "left_anti")
+        .agg(stable_sum(F.col("score")).alias("score"))
+        .join(popularity, "track_id")
     )
     best_first = [F.desc("score"), F.desc("popularity"), "track_id"]
     return (
@@ -87,31 +75,17 @@ def _split_playlists(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _cohorts(playlists: DataFrame) -> DataFrame:
-    """Each playlist's cohorts, named by their tracks, and in how many ``draws`` it joined each."""
-    drawn = F.transform(
-        F.sequence(F.lit(1), F.lit(DRAWS)),
-        lambda draw: _smallest_by("tracks", lambda track: F.xxhash64(draw, track)),
-    )
-    joined = playlists.select("playlist_id", F.explode(drawn).alias("cohort"))
-    return joined.groupBy("playlist_id", "cohort").agg(F.count("*").alias("draws"))
-
-
-def _cohort_charts(cohorts: DataFrame, playlists: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The typical tracks of each cohort with several members, and the ``share`` that holds each."""
-    sizes = (
-        cohorts.groupBy("cohort")
-        .agg(F.sum("draws").alias("all_draws"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
+def _neighbours_offers(alike: DataFrame, playlists: DataFrame) -> DataFrame:
+    """Each neighbour's other tracks, scored by the cosine of the two playlists' sets of tracks."""
+    lists = playlists.select("playlist_id", "tracks")
+    shared = F.size("theirs") - F.size("new")
+    cosine = shared / F.sqrt(F.size("tracks").cast("double") * F.size("theirs"))
     return (
-        cohorts.join(splittable(sizes), "cohort")
-        .join(playlists, "playlist_id")
-        .withColumn("track_id", F.explode("tracks"))
-        .groupBy("cohort", "track_id")
-        .agg((F.sum("draws") / F.max("all_draws")).alias("share"))
-        .where(F.col("share") >= MIN_SUPPORT)
-        .join(popularity, "track_id")
+        alike.join(lists.toDF("neighbour", "theirs"), "neighbour")
+        .join(lists, F.col("entity") == F.col("playlist_id"))
+        .withColumn("new", F.array_except("theirs", "tracks"))
+        .select("playlist_id", "new", cosine.alias("score"))
+        .select("playlist_id", F.explode("new").alias("track_id"), "score")
     )
 
 
@@ -120,10 +94,10 @@ def _popular_offers(
 ) -> DataFrame:
     """Enough of the overall chart for each playlist to find ``size`` tracks that it lacks."""
     top = popularity.orderBy(F.desc("popularity"), "track_id").limit(longest_playlist + size)
-    entry = F.struct(-F.col("popularity"), "track_id", "popularity")
+    entry = F.struct(-F.col("popularity"), "track_id")
     chart = top.agg(F.sort_array(F.collect_list(entry))).scalar()
-    return (
-        playlists.select("playlist_id", F.slice(chart, 1, F.size("tracks") + size).alias("offers"))
-        .select("playlist_id", F.inline("offers"))
-        .select("playlist_id", "track_id", "popularity", F.lit(0.0).alias("score"))
+    leading = F.slice(chart, 1, F.size("tracks") + size)["track_id"]
+    lacking = F.slice(F.array_except(leading, "tracks"), 1, size).alias("offers")
+    return playlists.select("playlist_id", lacking).select(
+        "playlist_id", F.explode("offers").alias("track_id"), F.lit(0.0).alias("score")
     )

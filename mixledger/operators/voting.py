@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from mixledger.functions.numbers import leader, stable_sum
 from mixledger.operators.skew import splittable
 
-# A context says nothing about a label that less than this share of its members hold.
-MIN_SUPPORT = 0.05
-
 
 def vote_through_contexts(contexts: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with each ``entity``'s likeliest ``label`` and a ``confidence`` from 0 to 1.
@@ -20,21 +17,24 @@ def vote_through_contexts(contexts: DataFrame, labels: DataFrame, targets: DataF
     members, and an entity adds up its contexts by weight; entities are never paired up. A context
     counts one unseen member, so that a small one speaks more softly. An entity that no context says
     anything about gets the commonest label, with that label's share as confidence.
+
+    Every vote counts. A context's votes travel as one map, so the join has a row per membership.
     """
     labelled = contexts.join(labels, "entity")
     voters = labelled.groupBy("context").agg((F.count_distinct("entity") + 1).alias("voters"))
     opinions = (
         labelled.groupBy("context", "label")
         .count()
-        .join(splittable(voters), "context")
-        .select("context", "label", (F.col("count") / F.col("voters")).alias("support"))
-        .where(F.col("support") >= MIN_SUPPORT)
+        .groupBy("context")
+        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("votes"))
+        .join(voters, "context")
     )
     verdicts = (
         contexts.join(targets, "entity", "left_semi")
         .join(splittable(opinions), "context")
+        .select("entity", "weight", "voters", F.explode("votes").alias("label", "count"))
         .groupBy("entity", "label")
-        .agg(stable_sum(F.col("weight") * F.col("support")).alias("score"))
+        .agg(stable_sum(F.col("weight") * F.col("count") / F.col("voters")).alias("score"))
         .groupBy("entity")
         .agg(
             leader("label", "score").alias("label"),

@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mixledger.learning.clusters import taste_clusters
 from mixledger.learning.forecast import backtest
 from mixledger.learning.genres import predict_genres, suggest_categories
+from mixledger.operators.embedding import embed
 from mixledger.operators.frames import constant_rows
 from mixledger.operators.nearest import nearest_neighbours
 from mixledger.queries import learning
@@ -109,6 +111,27 @@ def test_clusters_are_tight_and_their_distances_exact(spark, data_dir):
     assert (found.distance**2).sum() <= 0.6 * ((vectors - vectors.mean()) ** 2).to_numpy().sum()
 
 
+def test_clusters_see_every_category_however_many_there_are(spark):
+    # All playlists share 1,100 categories; three rare ones carry their weight and set them apart.
+    rows = [
+        (f"list{number}", genre)
+        for number in range(12)
+        for genre in [*map(str, range(1_100)), *[f"taste{number % 3}"] * 300]
+    ]
+    joined = constant_rows(spark, rows, "playlist_id string, track_genre string")
+    lookup = joined.distinct().withColumn("genre_category", F.col("track_genre"))
+    found = taste_clusters(joined.withColumn("playlist_name", F.lit("")), lookup).collect()
+    assert sorted(Counter(row.cluster_id for row in found).values()) == [4, 4, 4]
+    assert max(row.distance for row in found) < 1e-9
+
+
+def test_an_entity_that_shares_no_context_gets_a_vector(spark):
+    rows = [("a", 1), ("b", 1), ("b", 2), ("hermit", 3)]
+    vectors = dict(rows_of(embed(constant_rows(spark, rows, "entity string, context bigint"))))
+    assert np.linalg.norm(vectors["hermit"]) == pytest.approx(1)
+    assert np.dot(vectors["a"], vectors["b"]) == pytest.approx(1)
+
+
 @pytest.mark.parametrize("folder", ["large_dir", "awkward_dir"])
 def test_recommendations_are_full_lists_that_beat_the_popularity_chart(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -179,7 +202,7 @@ def test_nearest_neighbours_against_brute_force(spark, probes, recall):
     vectors = constant_rows(
         spark, zip(map(str, range(600)), points.tolist()), "entity string, vector array<float>"
     )
-    found = nearest_neighbours(vectors, 5, probes, tile_rows=128).collect()
+    found = nearest_neighbours(vectors, 5, probes, cell_rows=24, tile_rows=128).collect()
     cosines = points @ points.T - 3 * np.eye(600)
     fifth_best = np.sort(cosines, axis=1)[:, -5]
     assert len({(row.entity, row.neighbour) for row in found}) == len(found) == 3_000
