@@ -17,9 +17,9 @@ from mixledger.operators.components import connected_components
 from mixledger.operators.groups import distinct_groups, member_pairs, neighbour_counts
 from mixledger.operators.label_spreading import spread_labels
 from mixledger.operators.page_rank import page_rank
-from mixledger.operators.set_similarity import similar_pairs
+from mixledger.operators.set_similarity import Candidates, by_prefixes, similar_pairs
 from mixledger.plans.snapshots import current_runs
-from mixledger.runtime import all_materialized, materialized, side_by_side
+from mixledger.runtime import all_materialized, keeps_only_result, materialized, side_by_side
 
 
 def _artists_by_track(track_artists: DataFrame) -> DataFrame:
@@ -85,6 +85,7 @@ def collaborations(track_artists: DataFrame, tracks: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def collaboration_circles(track_artists: DataFrame) -> DataFrame:
     """Every artist with the circle of artists that chains of collaborations connect it to."""
     circles = connected_components(_artists_by_track(track_artists))
@@ -119,13 +120,17 @@ def inferred_genres(track_artists: DataFrame, artist_genres: DataFrame) -> DataF
 
 
 def similar_playlists(
-    snapshots: DataFrame, ids: Column, threshold: Fraction, min_size: int = 5
+    snapshots: DataFrame,
+    ids: Column,
+    threshold: Fraction,
+    candidates: Candidates = by_prefixes,
+    min_size: int = 5,
 ) -> DataFrame:
-    """All pairs of playlists whose current sets of ``ids`` reach a Jaccard ``threshold``."""
+    """Pairs of playlists whose current sets of ``ids`` reach a Jaccard ``threshold``."""
     sets = (
         current_runs(snapshots, distinct_present(ids).alias("members"))
         .where(F.size("members") >= min_size)
         .withColumnRenamed("playlist_id", "id")
     )
-    pairs = similar_pairs(sets, threshold)
+    pairs = similar_pairs(sets, threshold, candidates)
     return pairs.withColumnsRenamed({"id_a": "playlist_a", "id_b": "playlist_b"})

@@ -1,174 +1,119 @@
 """Communities of a weighted graph that no single move or merge can improve.
 
-Changes among different communities do not affect each other's modularity. So Spark finds which
-communities would gain from trading a node or merging, deals them into blocks, and each task runs
-the local search of Blondel et al. (2008) on the links inside its block. This repeats until no gain
-is left anywhere. The number of blocks follows from the number of links.
+Every step is a few joins and sums over the links, so no task holds a community, let alone the
+graph. A step finds the best move of each node and the best merge of each community, and makes all
+of them at once that are sure to raise modularity together. So the search ends, and its result
+follows from the graph alone.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from itertools import count
-from math import ceil
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixledger.operators.components import connected_components
 from mixledger.operators.skew import splittable
-from mixledger.runtime import materialized, measured, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-LINKS_PER_BLOCK = 500_000
-MIN_BLOCKS = 4
+from mixledger.runtime import keeps_only_result, materialized, measured
 
-Graph = dict[str, Counter[str]]
 
-
-def modularity_communities(links: DataFrame, min_gain: float = 5e-5) -> DataFrame:
+@keeps_only_result
+def modularity_communities(links: DataFrame, min_gain: float = 9e-5) -> DataFrame:
     """Each linked ``node`` with its ``strength`` and its ``community``'s smallest node.
 
     ``links`` has ``node``, ``other`` and a whole ``weight``, with every link in both directions.
     Each community is connected, and no move or merge raises modularity by more than ``min_gain``.
     """
-    links, totals = measured(links, rows=F.count("*"), weight=F.sum("weight"))
-    total, blocks = totals["weight"], max(ceil(totals["rows"] / LINKS_PER_BLOCK), MIN_BLOCKS)
+    links, totals = measured(links, weight=F.sum("weight"))
     alone = F.col("node").alias("community")
-    nodes = links.groupBy("node").agg(F.sum("weight").alias("strength"), alone)
-    for attempt in count():
-        nodes = materialized(nodes)
-        promising = _gains(links, nodes, total).where(F.col("gain") > min_gain)
-        partners, found = measured(_best_partners(promising), communities=F.count("*"))
-        if not found["communities"]:
-            return nodes
-        placed = nodes.join(_meeting_places(partners, blocks, attempt), "community", "left")
-        nodes = _improved(links, materialized(placed), total)
-
-
-def _gains(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
-    """The most modularity that a ``community`` can ``gain`` with each linked ``partner``.
-
-    That is the better of giving it one node and merging with it. Weights are summed as whole
-    numbers, so equal input gives equal gains.
+    nodes = materialized(links.groupBy("node").agg(F.sum("weight").alias("strength"), alone))
+    while totals["weight"]:
+        offers = _offers(links, nodes, totals["weight"]).where(F.col("gain") > min_gain)
+        changes, made = measured(_compatible(offers, totals["weight"]), changes=F.count("*"))
+        if made["changes"]:
+            nodes = materialized(_changed(nodes, changes))
+            continue
+        parts = materialized(_connected_parts(links, nodes))
+        before, after = parts.agg(*map(F.count_distinct, ("community", "component"))).first()
+        nodes = parts.select("node", "strength", F.col("component").alias("community"))
+        if before == after:
+            break
+    return nodes
+
+
+def _between_communities(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    far_ends = nodes.select("node", "community").toDF("other", "target")
+    return links.join(far_ends, "other").join(nodes, "node")
+
+
+def _offers(links: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
+    """The ``gain`` of moving a ``node``, or with a null node its whole community, to ``target``.
+
+    Weights are summed as whole numbers, so equal input gives equal gains.
     """
-    total_share = (F.sum("strength") / total).alias("volume")
-    volumes = splittable(nodes.groupBy("community").agg(total_share))
-    far_ends = nodes.select("node", "community").toDF("other", "partner")
-    pull, at_home = F.col("pull"), F.col("partner") == F.col("community")
-    hold = F.sum(F.when(at_home, pull).otherwise(0)).over(Window.partitionBy("node"))
-    share, volume, other_volume = F.col("strength") / total, F.col("volume"), F.col("other_volume")
-    move = F.col("net_pull") / total - share * (other_volume - volume + share)
-    merge = F.sum(pull) / total - volume * other_volume
+    at_home = F.col("target") == F.col("community")
+    pulls = (
+        _between_communities(links, nodes)
+        .withColumn("node", F.explode(F.array("node", F.lit(None))))
+        .groupBy("node", "community", "target")
+        .agg(F.sum("weight").alias("pull"), F.max("strength").alias("strength"))
+    )
+    volumes = splittable(nodes.groupBy("community").agg(F.sum("strength").alias("volume")))
+    is_merge = F.col("node").isNull()
+    of_mover = Window.partitionBy("node", "community", F.when(is_merge, F.col("target")))
+    hold = F.sum(F.when(at_home, F.col("pull")).otherwise(0)).over(of_mover)
+    crowding = (F.col("target_volume") - F.col("volume") + F.col("strength")) / total
+    gain = 2 * (F.col("pull") - F.col("hold") - F.col("strength") * crowding) / total
     return (
-        links.join(far_ends, "other")
-        .join(nodes, "node")
-        .groupBy(*nodes.columns, "partner")
-        .agg(F.sum("weight").alias("pull"))
-        .withColumn("net_pull", pull - hold)
+        pulls.withColumn("hold", hold)
         .where(~at_home)
         .join(volumes, "community")
-        .join(volumes.toDF("partner", "other_volume"), "partner")
-        .groupBy("community", "partner", volume, other_volume)
-        .agg((2 * F.greatest(F.max(move), merge)).alias("gain"))
+        .join(volumes.toDF("target", "target_volume"), "target")
+        .withColumn("strength", F.when(is_merge, F.col("volume")).otherwise(F.col("strength")))
+        .where(~is_merge | (F.col("volume") <= F.col("target_volume")))
+        .select("node", "community", "target", "strength", gain.alias("gain"))
     )
 
 
-def _best_partners(gains: DataFrame) -> DataFrame:
-    """Each community's most rewarding ``partner``. Both sides of a pair rank it the same way."""
-    pair = F.sort_array(F.array("community", "partner"))
-    sides = gains.select("gain", pair.alias("pair"), F.posexplode(pair).alias("side", "own"))
-    best = F.max_by(F.get("pair", 1 - F.col("side")), F.struct("gain", "pair"))
-    return sides.groupBy(F.col("own").alias("community")).agg(best.alias("partner"))
-
+def _compatible(offers: DataFrame, total: int) -> DataFrame:
+    """The best offer of all, and every other that cannot spoil or be spoiled by a better one.
 
-def _meeting_places(partners: DataFrame, blocks: int, attempt: int) -> DataFrame:
-    """A ``block`` for each community that has a partner.
-
-    Two communities that choose each other get the same block, so the best change of all is always
-    within reach. Others that chose either of them come to that block too.
+    In one step a community only gives or only takes, and leaves whole or node by node. Two moves
+    then interact only if they share an end, at a cost of at most twice the product of their shares
+    for each end; the lesser of the two has to cover it. An offer's gain is at most twice its links'
+    share of all weight, so there are at most ``4 / min_gain`` offers in a graph of any size.
     """
-    onward = partners.toDF("partner", "partners_partner")
-    place = F.xxhash64(F.least("partner", "partners_partner"), F.lit(attempt))
-    block = F.pmod(place, F.lit(blocks)).alias("block")
-    return partners.join(onward, "partner").select("community", block)
-
-
-def _improved(links: DataFrame, placed: DataFrame, total: int) -> DataFrame:
-    """The nodes after a local search within every ``block``. Those without one stay as they are."""
-    inside = links.join(placed, "node").join(
-        placed.select(F.col("node").alias("other"), "block"), ["other", "block"], "left_semi"
+    merit = F.struct("gain", "node", "community", "target")
+    best = offers.groupBy("node", "community").agg(
+        F.max(merit).alias("merit"), F.max("strength").alias("strength")
+    )
+    ends = best.select("merit", "strength", F.posexplode(F.array("community", "merit.target")))
+    at_end = Window.partitionBy("col").orderBy(F.desc("merit"))
+    role = F.struct("pos", (F.col("pos") == 0) & F.col("merit.node").isNull())
+    ahead = F.sum("strength").over(at_end) - F.col("strength")
+    cost = 2 * (F.max("strength") / total) * (F.sum("ahead") / total)
+    return (
+        ends.withColumns({"fits": role == F.first(role).over(at_end), "ahead": ahead})
+        .groupBy("merit")
+        .agg((F.bool_and("fits") & (F.col("merit.gain") > cost)).alias("is_safe"))
+        .where("is_safe")
+        .select("merit.node", "merit.community", "merit.target")
     )
 
-    def search(block: pa.Table) -> pa.Table:
-        return _search_block(block, total)
 
-    found = inside.groupBy("block").applyInArrow(search, "node string, found string")
-    return placed.join(found, "node", "left").select(
-        "node", "strength", F.coalesce("found", "community").alias("community")
+def _changed(nodes: DataFrame, changes: DataFrame) -> DataFrame:
+    moves = changes.select("node", F.col("target").alias("moved_to"))
+    merges = changes.where(F.col("node").isNull()).drop("node")
+    return (
+        nodes.join(moves, "node", "left")
+        .join(merges, "community", "left")
+        .select("node", "strength", F.coalesce("moved_to", "target", "community"))
+        .toDF(*nodes.columns)
     )
 
 
-def _search_block(block: pa.Table, total: int) -> pa.Table:
-    """Move nodes, split what fell apart and merge communities until none of that helps."""
-    graph: Graph = defaultdict(Counter)
-    strength, community = {}, {}
-    for link in block.to_pylist():
-        graph[link["node"]][link["other"]] = link["weight"]
-        strength[link["node"]], community[link["node"]] = link["strength"], link["community"]
-
-    while True:
-        parts = _connected_parts(graph, _move_nodes(graph, strength, community, total))
-        coarse: Graph = {part: Counter() for part in parts.values()}
-        volume: Counter[str] = Counter()
-        for node, part in parts.items():
-            volume[part] += strength[node]
-            for other, weight in graph[node].items():
-                if parts[other] != part:
-                    coarse[part][parts[other]] += weight
-        merged = _move_nodes(coarse, volume, {part: part for part in coarse}, total)
-        better = _connected_parts(graph, {node: merged[part] for node, part in parts.items()})
-        if better == community:
-            return pa.table({"node": list(better), "found": list(better.values())})
-        community = better
-
-
-def _move_nodes(
-    graph: Graph, strength: dict[str, int], start: dict[str, str], total: int
-) -> dict[str, str]:
-    """Move nodes one by one to their best neighbouring community. Gains are exact integers."""
-    community = dict(start)
-    volume: Counter[str] = Counter()
-    for node, own in community.items():
-        volume[own] += strength[node]
-    moved = True
-    while moved:
-        moved = False
-        for node in sorted(graph):
-            own = community[node]
-            volume[own] -= strength[node]
-            pull = Counter({own: 0})
-            for other, weight in graph[node].items():
-                pull[community[other]] += weight
-            *_, best = max(
-                (total * weight - strength[node] * volume[target], target == own, target)
-                for target, weight in pull.items()
-            )
-            volume[best] += strength[node]
-            community[node] = best
-            moved |= best != own
-    return community
-
-
-def _connected_parts(graph: Graph, community: dict[str, str]) -> dict[str, str]:
-    """Each community's connected parts, named by their smallest node."""
-    part: dict[str, str] = {}
-    for first in sorted(graph):
-        reached = [first]
-        while reached:
-            node = reached.pop()
-            if node not in part:
-                part[node] = first
-                reached.extend(n for n in graph[node] if community[n] == community[node])
-    return part
+def _connected_parts(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nodes with the ``component`` that the links inside their community connect them to."""
+    inside = _between_communities(links, nodes).where(F.col("target") == F.col("community"))
+    stars = inside.select("node", "other").union(nodes.select("node", "node"))
+    components = connected_components(stars.toDF("group", "member"))
+    return nodes.join(components, F.col("node") == F.col("member"))

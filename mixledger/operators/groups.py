@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from mixledger.operators.frames import stack
 from mixledger.operators.skew import fan_out_join, splittable
-from mixledger.runtime import checkpointed
+from mixledger.runtime import checkpointed, materialized
+
+SMALL_GROUP = 32
 
 
 def distinct_groups(memberships: DataFrame) -> DataFrame:
@@ -45,34 +47,40 @@ def neighbour_channels(groups: DataFrame, listeners: DataFrame | None = None) ->
     """A way for members to hear from each distinct neighbour once, without listing all pairs.
 
     A row says that a ``member`` either ``listens`` or speaks on a ``channel``. A member listens on
-    two: its ``home``, where the members of its largest group speak, and one of its own for its
-    other neighbours. What is said on a channel can then be added up once for all its listeners.
+    two. Its ``home`` is shared by all who have the same large groups, or failing those the same
+    largest one, and each member of these groups speaks there once. A channel of its own brings its
+    other neighbours, of which a group has at most ``SMALL_GROUP``. What is said on a channel can
+    then be added up once for all its listeners.
 
     ``groups`` comes from ``distinct_groups``. Everyone listens unless ``listeners`` names some.
     """
     own = groups
     if listeners is not None:
         own = splittable(groups.join(listeners, "member", "left_semi"))
-    homes = own.groupBy("member").agg(F.max_by("group", F.struct("size", "group")).alias("home"))
-    visits = own.join(splittable(homes), "member").where(F.col("group") != F.col("home"))
+    is_large = F.col("size") > SMALL_GROUP
+    largest = F.max_by("group", F.struct("size", "group"))
+    digest = (F.bit_xor(F.when(is_large, F.xxhash64(F.lit(seed), "group"))) for seed in (1, 2))
+    home = F.format_string("home %s %s %s", *digest, largest).alias("home")
+    homes = materialized(own.groupBy("member").agg(largest.alias("largest"), home))
+
+    placed = own.join(homes, "member")
+    at_home = is_large | (F.col("group") == F.col("largest"))
     hosts = groups.select("group", F.col("member").alias("other"))
+    rooms = placed.where(at_home).select("home", "group").distinct()
+    housemates = materialized(fan_out_join(rooms, hosts, "group").drop("group").distinct())
     remaining = (
-        fan_out_join(visits.select("group", "member", "home"), hosts, "group")
-        .select("member", "other", F.col("home").alias("group"))
+        placed.where(~at_home)
+        .join(hosts, "group")
+        .select("member", "other", "home")
         .distinct()
-        .join(hosts, ["group", "other"], "left_anti")
+        .join(housemates, ["home", "other"], "left_anti")
     )
 
-    def channel(kind: str, column: str) -> Column:
-        return F.concat(F.lit(f"{kind} "), F.col(column).cast("string")).alias("channel")
-
-    speaking = groups.select("member", channel("group", "group")).unionByName(
-        remaining.select(F.col("other").alias("member"), channel("member", "member"))
-    )
-    home = channel("group", "home")
-    both = F.explode(F.array(home, channel("member", "member")))
-    listening = homes.select("member", both.alias("channel"), home.alias("home"))
-    return stack([speaking, listening]).withColumn("listens", F.col("home").isNotNull())
+    private = F.concat(F.lit("member "), F.col("member").cast("string"))
+    speaking = housemates.select("other", "home").union(remaining.select("other", private))
+    listening = homes.select("member", F.explode(F.array("home", private)).alias("channel"), "home")
+    both = stack([speaking.toDF("member", "channel"), listening])
+    return both.withColumn("listens", F.col("home").isNotNull())
 
 
 def neighbour_counts(groups: DataFrame) -> DataFrame:

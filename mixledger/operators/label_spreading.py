@@ -1,16 +1,14 @@
 """Breadth-first spreading of labels over shared groups.
 
 Wave by wave, a member takes the label that most of its labelled neighbours hold, ties going to the
-smallest. Those neighbours were all labelled by the wave before, so only that wave speaks and the
-table of who speaks and listens on which channel shrinks as the waves go on.
+smallest. Those neighbours were all labelled by the wave before, so only that frontier speaks, and a
+wave is one Spark job that writes nothing but the members it reaches.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,42 +16,36 @@ from mixledger.functions.numbers import leader
 from mixledger.operators.frames import stack
 from mixledger.operators.groups import neighbour_channels
 from mixledger.operators.skew import splittable
-from mixledger.runtime import materialized, measured, ship_with_tasks
+from mixledger.runtime import keeps_only_result, materialized, measured
 
-ship_with_tasks(__name__)
 
-TAIL_ROWS = 100_000
-
-
-def spread_labels(
-    groups: DataFrame, seeds: DataFrame, unlabelled: DataFrame, tail_rows: int = TAIL_ROWS
-) -> DataFrame:
-    """The ``label`` and distance in ``hops`` of each unlabelled ``member`` that the seeds reach.
-
-    The first waves label nearly everyone, and a few long chains would then cost a Spark job per
-    link. So once a wave leaves at most ``tail_rows`` rows, one task follows those to their ends.
-    """
-    pending = materialized(neighbour_channels(groups, unlabelled).join(seeds, "member", "left"))
-    waves = []
+@keeps_only_result
+def spread_labels(groups: DataFrame, seeds: DataFrame, unlabelled: DataFrame) -> DataFrame:
+    """The ``label`` and distance in ``hops`` of each unlabelled ``member`` that the seeds reach."""
+    channels = materialized(neighbour_channels(groups, unlabelled))
+    waves = [seeds]
     for hops in count(1):
-        wave, reached = measured(_next_wave(pending), members=F.count("*"))
-        waves.append(wave.withColumn("hops", F.lit(hops)))
+        # Whoever hears the frontier is new, or is in it, or in the wave just before it.
+        recent = stack(wave.select("member") for wave in waves[-2:])
+        heard = _votes(channels, waves[-1]).join(recent, "member", "left_anti")
+        winners = heard.groupBy("member").agg(leader("label", "votes").alias("label"))
+        wave, reached = measured(winners.withColumn("hops", F.lit(hops)), members=F.count("*"))
+        waves.append(wave)
         if not reached["members"]:
-            break
-        pending, left = measured(_after(pending, wave), rows=F.count("*"))
-        if left["rows"] <= tail_rows:
-            waves.append(_remaining_waves(pending, hops))
-            break
-    return stack(waves)
+            return stack(waves[1:])
+        if hops == 2:
+            # The first waves reach nearly everyone, so later ones have little left to scan.
+            channels = materialized(channels.join(recent, "member", "left_anti"))
 
 
-def _next_wave(pending: DataFrame) -> DataFrame:
-    """The winning label is the one that leads at home, or one that has votes from elsewhere too."""
-    said = pending.dropna(subset="label").groupBy("channel", "label").count()
+def _votes(channels: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The labels that could win: the one that leads at home, and those heard elsewhere too."""
+    speakers = channels.where(~F.col("listens")).join(frontier, "member")
+    said = speakers.groupBy("channel", "label").count()
     leading = said.groupBy("channel").agg(
         leader("label", "count").alias("label"), F.max("count").alias("votes")
     )
-    listeners = pending.where("listens").select("member", "channel", "home")
+    listeners = channels.where("listens").select("member", "channel", "home")
     is_home = F.col("channel") == F.col("home")
     challengers = (
         listeners.where(~is_home)
@@ -61,45 +53,4 @@ def _next_wave(pending: DataFrame) -> DataFrame:
         .join(splittable(said.toDF("home", "label", "at_home")), ["home", "label"], "left")
         .withColumn("votes", F.col("count") + F.coalesce("at_home", F.lit(0)))
     )
-    options = stack([listeners.where(is_home).join(splittable(leading), "channel"), challengers])
-    return options.groupBy("member").agg(leader("label", "votes").alias("label"))
-
-
-def _after(pending: DataFrame, wave: DataFrame) -> DataFrame:
-    """Those who spoke fall silent, and the wave's members stop listening and speak their labels."""
-    silent = pending.where(F.col("label").isNull()).drop("label")
-    return silent.join(wave, "member", "left").where(F.col("label").isNull() | ~F.col("listens"))
-
-
-def _remaining_waves(pending: DataFrame, hops: int) -> DataFrame:
-    def follow(rows: pa.Table) -> pa.Table:
-        return _follow_chains(rows, hops)
-
-    return pending.groupBy().applyInArrow(follow, "member string, label string, hops int")
-
-
-def _follow_chains(pending: pa.Table, hops: int) -> pa.Table:
-    listeners, speaks_on, wave = defaultdict(list), defaultdict(list), {}
-    for row in pending.to_pylist():
-        if row["listens"]:
-            listeners[row["channel"]].append(row["member"])
-        else:
-            speaks_on[row["member"]].append(row["channel"])
-        if row["label"] is not None:
-            wave[row["member"]] = row["label"]
-
-    found = {}
-    while wave:
-        hops += 1
-        said, votes = defaultdict(Counter), defaultdict(Counter)
-        for member, label in wave.items():
-            for channel in speaks_on[member]:
-                said[channel][label] += 1
-        for channel, labels in said.items():
-            for member in listeners[channel]:
-                if member not in found:
-                    votes[member] += labels
-        wave = {member: max(sorted(labels), key=labels.get) for member, labels in votes.items()}
-        found |= {name: {"member": name, "label": wave[name], "hops": hops} for name in wave}
-    schema = pa.schema({"member": pa.string(), "label": pa.string(), "hops": pa.int32()})
-    return pa.Table.from_pylist(list(found.values()), schema)
+    return stack([listeners.where(is_home).join(splittable(leading), "channel"), challengers])

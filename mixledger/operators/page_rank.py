@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from mixledger.operators.frames import stack
 from mixledger.operators.skew import splittable
-from mixledger.runtime import all_materialized, materialized, measured
+from mixledger.runtime import all_materialized, keeps_only_result, materialized, measured
 
 _STEPS_PER_CYCLE = 6
 _STEPS_PER_PLAN = 4
 
 
+@keeps_only_result
 def page_rank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """Each ``member`` of ``distinct_groups`` with its ``rank``, scaled to average 1.
 

@@ -1,25 +1,84 @@
-"""Exact Jaccard similarity join by prefix filtering.
+"""Jaccard similarity joins: find candidate pairs, exactly or by hashing, and verify each.
 
-The filters are those of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
-(2008). Members are ordered from rarest to commonest, and two similar sets must share one of their
-first few. Members that very many sets hold come last and so pair up nothing, yet they count in full
-when a candidate is verified. Equal sets are compared once for all their copies.
+Equal sets are compared once for all their copies, and are never missed.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixledger.functions.lists import bound
 from mixledger.operators.frames import stack
 from mixledger.operators.skew import fan_out_join, splittable
 from mixledger.runtime import materialized
 
+Candidates = Callable[[DataFrame, Fraction], DataFrame]
+"""From rows of ``set``, ``size`` and ``members`` to the pairs ``set``, ``other`` to verify."""
 
-def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every pair of rows whose Jaccard similarity is at least ``threshold``, which is above 0.
+
+def by_prefixes(distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every pair that could be similar, by the prefix filters of Xiao et al. (2008).
+
+    From the rarest member that two sets share, each must have enough members ``left``. Members that
+    very many sets hold come last and pair up nothing; another member's pairs are split over tasks.
+    """
+    entries = distinct.select("set", "size", F.explode("members").alias("member"))
+    shared_members = entries.groupBy("member").count().where(F.col("count") > 1)
+    commonest_first = Window.partitionBy("set").orderBy(F.desc("count"), "member")
+    ordered = entries.join(splittable(shared_members), "member").select(
+        "member", "set", "size", F.row_number().over(commonest_first).alias("left")
+    )
+    ordered = materialized(ordered)
+
+    size, left = F.col("size"), F.col("left")
+    as_larger = ordered.where(_reaches(left, size + left, threshold))
+    as_smaller = ordered.where(_reaches(left, 2 * size, threshold)).toDF(
+        "member", "other", "other_size", "other_left"
+    )
+    other_size = F.col("other_size")
+    is_smaller = (other_size < size) | ((other_size == size) & (F.col("other") < F.col("set")))
+    return (
+        fan_out_join(as_larger, as_smaller, "member")
+        .where(is_smaller & _reaches(F.least(left, "other_left"), size + other_size, threshold))
+        .select("set", "other")
+        .distinct()
+    )
+
+
+def by_minhash_bands(
+    distinct: DataFrame, threshold: Fraction, rows_per_band: int = 3, miss_rate: float = 0.01
+) -> DataFrame:
+    """Pairs that agree in all MinHashes of some band, which sets with little in common hardly do.
+
+    There are as many bands as it takes to miss at most ``miss_rate`` of the pairs at the threshold.
+    """
+    agreement = float(threshold) ** rows_per_band
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement)) if agreement < 1 else 1
+
+    def buckets(hashed: Column) -> Column:
+        def least(band: Column, row: int) -> Column:
+            return F.array_min(F.transform(hashed, lambda one: F.xxhash64(band, F.lit(row), one)))
+
+        def bucket(band: Column) -> Column:
+            return F.xxhash64(*(least(band, row) for row in range(rows_per_band)))
+
+        return F.transform(F.sequence(F.lit(1), F.lit(bands)), bucket)
+
+    hashes = F.transform("members", lambda member: F.xxhash64(member))
+    filed = materialized(distinct.select("set", F.explode(bound(hashes, buckets)).alias("bucket")))
+    together = fan_out_join(filed, filed.toDF("other", "bucket"), "bucket")
+    return together.where(F.col("set") < F.col("other")).select("set", "other").distinct()
+
+
+def similar_pairs(
+    sets: DataFrame, threshold: Fraction, candidates: Candidates = by_prefixes
+) -> DataFrame:
+    """The pairs of rows whose Jaccard similarity is at least ``threshold``, which is above 0.
 
     ``sets`` has a unique ``id`` and a non-empty array of distinct ``members``. The result has
     ``id_a`` < ``id_b``, ``size_a``, ``size_b``, ``shared`` and ``jaccard``.
@@ -30,7 +89,7 @@ def similar_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     with_copies = keyed.groupBy("set", "size").count().where(F.col("count") > 1)
     matches = stack(
         [
-            _verified(_candidates(distinct, threshold), distinct, threshold),
+            _verified(candidates(distinct, threshold), distinct, threshold),
             with_copies.select("set", F.col("set").alias("other"), F.col("size").alias("shared")),
         ]
     )
@@ -59,33 +118,6 @@ def _reaches(shared: Column, both_sizes: Column, threshold: Fraction) -> Column:
     return shared.cast("bigint") * (top + bottom) >= both_sizes.cast("bigint") * top
 
 
-def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a ``set`` and a smaller ``other`` that could be similar.
-
-    From the rarest member that two sets share, each must have enough members ``left``.
-    """
-    entries = distinct.select("set", "size", F.explode("members").alias("member"))
-    shared_members = entries.groupBy("member").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("set").orderBy(F.desc("count"), "member")
-    ordered = entries.join(splittable(shared_members), "member").select(
-        "member", "set", "size", F.row_number().over(commonest_first).alias("left")
-    )
-
-    size, left = F.col("size"), F.col("left")
-    as_larger = ordered.where(_reaches(left, size + left, threshold))
-    as_smaller = ordered.where(_reaches(left, 2 * size, threshold)).toDF(
-        "member", "other", "other_size", "other_left"
-    )
-    other_size = F.col("other_size")
-    is_smaller = (other_size < size) | ((other_size == size) & (F.col("other") < F.col("set")))
-    return (
-        as_larger.join(as_smaller, "member")
-        .where(is_smaller & _reaches(F.least(left, "other_left"), size + other_size, threshold))
-        .select("set", "other")
-        .distinct()
-    )
-
-
 def _verified(candidates: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
     others = distinct.toDF("other", "other_size", "other_members")
     return (

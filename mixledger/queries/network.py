@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from mixledger.analytics import network
+from mixledger.operators.set_similarity import by_minhash_bands
 from mixledger.plans.snapshots import credited_artist_ids, track_ids
 from mixledger.sources.dataset import Dataset
 
@@ -54,9 +55,10 @@ def playlist_overlap_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of playlists that have at least two fifths of their combined artists in common.
 
-    No pair is missed. Hashing into buckets would be slower here as well as inexact, because an
-    artist who is on most playlists puts them into the same buckets.
+    Playlists draw on a common pool of artists, so candidates come from MinHash bands. Similarities
+    are exact; about one in a hundred pairs right at the threshold is missed.
     """
     snapshots = Dataset(spark, data_dir)["snapshots"]
-    pairs = network.similar_playlists(snapshots, credited_artist_ids(), Fraction(2, 5))
+    artists = credited_artist_ids()
+    pairs = network.similar_playlists(snapshots, artists, Fraction(2, 5), by_minhash_bands)
     return pairs.select("playlist_a", "playlist_b", "jaccard")

@@ -13,8 +13,9 @@ from mixledger.operators.components import connected_components
 from mixledger.operators.frames import constant_rows
 from mixledger.operators.groups import distinct_groups, neighbour_channels, neighbour_counts
 from mixledger.operators.label_spreading import spread_labels
-from mixledger.operators.set_similarity import similar_pairs
+from mixledger.operators.set_similarity import by_minhash_bands, similar_pairs
 from mixledger.queries import network
+from mixledger.runtime import materialized
 from tests.builders import rows_of
 from tests.comparison import duck
 
@@ -71,14 +72,30 @@ def test_a_huge_group_and_its_copies_are_never_expanded_into_pairs(spark):
     assert (sizes["singer0"], sizes["singer1"], sizes["guest"]) == (2_999, 3_000, 2)
 
 
-@pytest.mark.parametrize("tail_rows", [0, 1_000])
-def test_labels_spread_by_majority_with_each_neighbour_counting_once(spark, tail_rows):
+def test_two_nearly_equal_huge_groups_are_not_expanded_into_pairs(spark):
+    # Their pairs would be 900 million rows, and every singer has a duet that sets it apart.
+    choir = [f"singer{number}" for number in range(30_000)]
+    duets = [[singer, f"friend of {singer}"] for singer in choir]
+    groups = materialized(distinct_groups(memberships(spark, [choir, [*choir[1:], "new"], *duets])))
+    sizes = dict(rows_of(neighbour_counts(groups)))
+    assert (sizes["singer0"], sizes["singer1"], sizes["new"]) == (30_000, 30_001, 29_999)
+
+
+def test_a_label_travels_down_a_long_chain(spark):
+    chain = [f"n{number:02}" for number in range(31)]
+    seeds = constant_rows(spark, [(chain[0], "folk")], "member string, label string")
+    blank = constant_rows(spark, zip(chain[1:]), "member string")
+    reached = spread_labels(distinct_groups(memberships(spark, pairwise(chain))), seeds, blank)
+    assert rows_of(reached) == [(member, "folk", hops) for hops, member in enumerate(chain) if hops]
+
+
+def test_labels_spread_by_majority_with_each_neighbour_counting_once(spark):
     groups = memberships(spark, ["ax", "axq", "axr", "bx", "cx", "xy", "yz", "at", "bt", "uv"])
     seeds = constant_rows(
         spark, [("a", "folk"), ("b", "rock"), ("c", "rock")], "member string, label string"
     )
     blank = constant_rows(spark, "qrtuvxyz", "member string")
-    assert rows_of(spread_labels(distinct_groups(groups), seeds, blank, tail_rows)) == [
+    assert rows_of(spread_labels(distinct_groups(groups), seeds, blank)) == [
         ("q", "folk", 1),
         ("r", "folk", 1),
         ("t", "folk", 1),
@@ -126,6 +143,27 @@ def test_cliques_joined_by_single_links_become_communities(spark):
     assert set(found.values()) == {"a", "e", "i"}
 
 
+def test_one_giant_community_keeps_the_laws(spark):
+    cliques = [*(("hub", f"spoke{number}") for number in range(600)), "abc", "de", ("hub", "a")]
+    weights = Counter(pair for clique in cliques for pair in permutations(clique, 2))
+    links = constant_rows(
+        spark, [(*pair, n) for pair, n in weights.items()], "node string, other string, weight long"
+    )
+    found = dict(rows_of(modularity_communities(links), "node", "community"))
+    assert_no_change_helps(weights, found)
+    assert max(Counter(found.values()).values()) > 500
+
+
+def test_minhash_bands_verify_few_pairs_and_find_the_planted_ones(spark):
+    draw = random.Random(4)
+    sets = [draw.sample(range(500), 20) for _ in range(3_800)]
+    sets += [[*held[:12], *draw.sample(sorted({*range(500)} - {*held}), 8)] for held in sets[:200]]
+    rows = constant_rows(spark, enumerate(sets), "set int, members array<int>")
+    candidates = set(rows_of(by_minhash_bands(rows, Fraction(2, 5))))
+    assert len(candidates) < 0.01 * 4_000 * 3_999 / 2
+    assert sum((number, 3_800 + number) in candidates for number in range(200)) >= 190
+
+
 @pytest.mark.parametrize("threshold", [Fraction(2, 5), Fraction(1, 2), Fraction(1)])
 def test_similar_pairs_equal_comparing_all_pairs(spark, threshold):
     draw = random.Random(2)
