@@ -2,7 +2,8 @@
 
 The shape of the week is learned from all tracks together. Each track then learns how strongly it
 follows that shape, where it is heading and where it stands; with few readings these stay close to
-"like the others, and flat". The per-track fit needs one shuffle.
+"like the others, and flat". The per-track fit needs one shuffle. The constants were chosen by
+forecasting the last week of the training days.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The evidence it takes to move a track's rhythm away from the common one, and its trend from 0.
-RHYTHM_PRIOR = 2.0
+RHYTHM_PRIOR = 1.0
 TREND_PRIOR_DAYS = 5.0
 # A larger step between readings is a one-off jump, and counts only this much towards the trend.
 LARGEST_STEP = 4.0
 # What a reading counts for with each day of its age.
-LEVEL_MEMORY = 0.5
-TREND_MEMORY = 0.98
+LEVEL_MEMORY = 0.65
+TREND_MEMORY = 0.99
 SCORE_RANGE = (0.0, 100.0)
 
 
