@@ -30,6 +30,7 @@ from mixledger.schemas import API_RESPONSES, ARTISTS, ITEMS, PLAYLIST_FIELDS, RE
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
+_PAGES_PER_STRETCH = 4_096
 _BODY_FIELDS = {**PLAYLIST_FIELDS, "items": ITEMS, "artists": ARTISTS}
 _BODY = "struct<" + ", ".join(f"{name}: {kind}" for name, kind in _BODY_FIELDS.items()) + ">"
 
@@ -167,10 +168,14 @@ def missing_pages(responses: DataFrame) -> DataFrame:
     """The pages that runs still need, with how often each was tried and how it last ended."""
     paging = F.struct(F.struct("body.tracks.total", "body.tracks.limit").alias("tracks"))
     first_pages = usable_responses(parse_responses(responses.where(_is_first_page())))
-    further = F.when(F.col("pages_needed") > 1, F.sequence(F.lit(1), F.col("pages_needed") - 1))
+    # Pages are listed a stretch at a time, so that an absurd total builds no huge array.
+    last = F.col("pages_needed") - 1
+    firsts = F.when(last > 0, F.sequence(F.lit(1), last, F.lit(_PAGES_PER_STRETCH)))
+    beyond_first = F.least(last - F.col("first"), F.lit(_PAGES_PER_STRETCH - 1))
     needed = (
         _page_needs(latest_answers(first_pages.withColumn("body", paging)))
-        .withColumn("seq", F.explode(further))
+        .withColumn("first", F.explode(firsts))
+        .withColumn("seq", F.explode(F.sequence("first", F.col("first") + beyond_first)))
         .select(*RUN, "seq", (F.col("seq") * F.col("page_size")).alias("page_offset"))
     )
     return _still_open(needed, responses.where(_is_further_page()))
