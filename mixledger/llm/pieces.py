@@ -62,6 +62,19 @@ class PieceModel:
         """
         return over_texts(self._encoded, "array<int>", text)
 
+    def encode_and_verify(self, text: Column) -> Column:
+        """A struct of the ``ids`` and ``round_trip``, whether decoding them restores the text.
+
+        This takes one Python worker per task, where ``decode`` after ``encode`` would take two.
+        """
+
+        def of_texts(texts: pa.Array) -> pa.Array:
+            ids = self._encoded(texts)
+            fields = {"ids": ids, "round_trip": pc.equal(self._decoded(ids), texts)}
+            return pa.record_batch(fields).to_struct_array()
+
+        return over_texts(of_texts, "ids array<int>, round_trip boolean", text)
+
     def decode(self, ids: Column) -> Column:
         """The text of a list of ids; the empty string for a null or empty list.
 

@@ -73,14 +73,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame) -> DataFrame:
     """Each row's piece ids and their number, and whether decoding them restores its text."""
-    model = PieceModel.load(PIECE_MODEL_FILE)
-    encoded = docs.select("doc_id", "text", model.encode(F.col("text")).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        (model.decode(F.col("ids")) == readable(F.col("text"))).alias("round_trip"),
-    )
+    result = PieceModel.load(PIECE_MODEL_FILE).encode_and_verify(F.col("text"))
+    encoded = docs.select("doc_id", result.alias("result")).select("doc_id", "result.*")
+    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

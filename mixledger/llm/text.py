@@ -71,7 +71,9 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str, text: Colu
     """
 
     @F.arrow_udf(returns)
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (compute(texts[part]) for part in slices(texts))
+            pa.default_memory_pool().release_unused()
 
     return by_slice.asNondeterministic()(readable(text))
