@@ -9,15 +9,15 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -26,7 +26,7 @@ from mixledger.llm.viterbi import Segmenter
 
 SPACE = "▁"
 _UNKNOWN_TEXT = " ⁇ "
-_REMEMBERED_WORDS = 2**17
+_REMEMBERED_WORDS = 500_000
 _REMEMBERED_WORD_CHARS = 32
 _DECODED_ROWS = 256
 
@@ -37,6 +37,21 @@ _ADD_DUMMY_PREFIX = 3
 _UNIGRAM, _BPE = 1, 2
 
 
+class _WordIds(dict):
+    """Encodes words and remembers the short ones. It starts afresh when it is full."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _REMEMBERED_WORD_CHARS:
+            self[word] = ids
+        return ids
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """A unigram or BPE model, as the bytes of its ``.model`` file. It travels with the tasks."""
@@ -60,17 +75,19 @@ class PieceModel:
         Strings such as ``<s>`` are ordinary text. Characters outside the vocabulary become byte
         pieces if the model has them, and otherwise one unknown id per run.
         """
-        return over_texts(self._encoded, "array<int>", text)
+        resident = self._resident()
+        return over_texts(lambda texts: resident()._encoded(texts), "array<int>", text)
 
     def encode_and_verify(self, text: Column) -> Column:
         """A struct of the ``ids`` and ``round_trip``, whether decoding them restores the text.
 
         This takes one Python worker per task, where ``decode`` after ``encode`` would take two.
         """
+        resident = self._resident()
 
         def of_texts(texts: pa.Array) -> pa.Array:
-            ids = self._encoded(texts)
-            fields = {"ids": ids, "round_trip": pc.equal(self._decoded(ids), texts)}
+            ids = resident()._encoded(texts)
+            fields = {"ids": ids, "round_trip": pc.equal(resident()._decoded(ids), texts)}
             return pa.record_batch(fields).to_struct_array()
 
         return over_texts(of_texts, "ids array<int>, round_trip boolean", text)
@@ -91,6 +108,14 @@ class PieceModel:
 
         return decoded(F.coalesce(ids, F.array()))
 
+    def _resident(self) -> Callable[[], PieceModel]:
+        """Gives a task the copy of the model that its worker used before, with what it remembers.
+
+        A worker holds on to a broadcast's value until a task comes that does not use it.
+        """
+        slot = SparkSession.active().sparkContext.broadcast({})
+        return lambda: slot.value.setdefault("model", self)
+
     def _encoded(self, texts: pa.Array) -> pa.Array:
         encoded = [self._encoder(text) for text in as_numpy(texts)]
         starts = np.cumsum([0, *map(len, encoded)])
@@ -126,9 +151,7 @@ class PieceModel:
         )
         unknown = model.unk_id()
         byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        # Where no piece runs from a word into the space after it, all paths converge there.
-        spans_words = any(SPACE in piece.lstrip(SPACE) for piece in ids)
-        stretch = re.compile(".+" if spans_words else f"{SPACE}*+[^{SPACE}]*", re.DOTALL)
+        stretch = _stretches(ids)
 
         def of_stretch(text: str) -> bytes:
             found = array("i")
@@ -139,13 +162,10 @@ class PieceModel:
                     found.extend(byte_ids[byte] for byte in piece.encode())
             return found.tobytes()
 
-        of_word = lru_cache(_REMEMBERED_WORDS)(of_stretch)
+        remembered = _WordIds(of_stretch)
 
         def of_text(text: str) -> np.ndarray:
-            parts = [
-                of_word(word) if len(word) <= _REMEMBERED_WORD_CHARS else of_stretch(word)
-                for word in stretch.findall(model.normalize(text))
-            ]
+            parts = map(remembered.__getitem__, stretch.findall(model.normalize(text)))
             found = np.frombuffer(b"".join(parts), dtype=np.int32)
             return found[(found != unknown) | (np.diff(found, prepend=-1) != 0)]
 
@@ -178,6 +198,15 @@ class PieceModel:
         return dict(_fields(b"".join(specs))).get(field, default)
 
 
+def _stretches(pieces: Collection[str]) -> re.Pattern[str]:
+    """Cuts text where no piece can cross, so all paths converge and words can be remembered."""
+    if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+        return re.compile(".+", re.DOTALL)
+    joining = {SPACE, *(found for piece in pieces for found in re.findall("(?s).(?=[.,])", piece))}
+    word = f"(?:[^{SPACE}.,]++|(?<=[{re.escape(''.join(sorted(joining)))}])[.,])*+"
+    return re.compile(f"{SPACE}*+[.,]?{word}")
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbers and raw values of the fields of a protocol buffer message."""
     at = 0

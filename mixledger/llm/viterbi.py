@@ -2,7 +2,7 @@
 
 The search reads one character at a time. A boundary survives while the text after it could still
 grow into a piece, so all survivors lie within one maximum piece length. Each holds a backpointer
-path, and as soon as all paths run through one boundary, the pieces before it are committed.
+path, and when all paths run through one boundary, the pieces before it are committed.
 
 Unigram vocabularies choose the path with the greatest summed score. BPE vocabularies have merge
 priorities in place of probabilities, so their paths are scored on transitions: a segmentation is
@@ -13,38 +13,17 @@ own text produces. One such path ends at each boundary, and the same search find
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
-from functools import lru_cache
+import sys
+from collections.abc import Iterable, Iterator, Mapping
 from itertools import pairwise
-from typing import NamedTuple
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_STEPS = 150_000
+_REMEMBERED_RESULTS = 500_000
 
-
-class _Path(NamedTuple):
-    """The best segmentation up to a boundary: its last piece, and its first uncommitted one."""
-
-    score: float = 0.0
-    piece: str = ""
-    back: _Path | None = None
-    first: str = ""
-
-    def extended(self, piece: str, score: float) -> _Path:
-        return _Path(self.score + score, piece, self, self.first or piece)
-
-    def pieces(self) -> list[str]:
-        path, found = self, []
-        while path.back:
-            found.append(path.piece)
-            path = path.back
-        return found[::-1]
-
-
-_START = _Path()
-
-Window = tuple[tuple[str, _Path], ...]
-"""The surviving boundaries, oldest first: the text read since each, and the path up to it."""
+Arc = tuple[str, tuple[tuple[int, str, dict[str, bool]], ...]]
+"""What reading a character leads to: the text since the oldest surviving boundary, and the pieces
+of several characters that end here, each with its offset and the pieces known to precede it or not.
+"""
 
 
 class Segmenter:
@@ -54,81 +33,95 @@ class Segmenter:
         self._scores = scores
         self._by_merges = by_merges
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._unfinished = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self._longest = max(map(len, scores), default=1)
-        self._stay_apart = lru_cache(_REMEMBERED_STEPS)(self._merge_apart)
-        self._steps: dict[str, tuple[tuple[str, ...], str]] = {}
-        self._windows: dict[str, Window] = {}
+        unfinished = {"", *(piece[:end] for piece in scores for end in range(len(piece)))}
+        self._arcs: dict[str, dict[str, Arc]] = {sys.intern(text): {} for text in unfinished}
+        self._predecessors: dict[str, dict[str, bool]] = {piece: {} for piece in scores}
+        self._remembered = 0
 
-    def segment(self, characters: Iterable[str]) -> Iterable[str]:
-        """The pieces of a text, each yielded as soon as no later character can change it.
+    def segment(self, characters: Iterable[str]) -> Iterator[str]:
+        """The pieces of a text, yielded while it is being read.
 
-        The uncommitted text decides all that follows, so steps are remembered under it.
+        The window holds, for each boundary since the last commit, the last piece of its best path
+        and that path's score. It is searched for convergence whenever it outgrows a piece.
         """
-        steps, windows = self._steps, self._windows
-        pending, window = "", (("", _START),)
-        for character in characters:
-            read = pending + character
-            if known := steps.get(read):
-                committed, pending = known
-                window = windows[pending]
+        arcs, by_merges = self._arcs, self._by_merges
+        lasts, totals, tail, room = [""], [0.0], "", self._longest
+        for last in characters:
+            tail, endings = arcs[tail].get(last) or self._new_arc(tail, last)
+            if by_merges:
+                for start, piece, may_follow in endings:
+                    fits = may_follow.get(lasts[start])
+                    if fits or (fits is None and self._new_transition(lasts[start], piece)):
+                        last = piece
+                        break
             else:
-                committed, window = self._commit(self._advance(window, character))
-                pending = read[sum(map(len, committed)) :]
-                if len(steps) >= _REMEMBERED_STEPS:
-                    steps.clear()
-                    windows.clear()
-                if len(read) <= 2 * self._longest:
-                    steps[read] = committed, pending
-                    windows.setdefault(pending, window)
-            yield from committed
-        yield from window[-1][1].pieces()
-
-    def _advance(self, window: Window, character: str) -> Window:
-        best, survivors = None, []
-        for tail, path in window:
-            piece = tail + character
-            if piece in self._unfinished:
-                survivors.append((piece, path))
-            if tail and piece not in self._scores:
-                continue
-            if not self._by_merges:
-                if best is None or path.score + self._score(piece) > best.score:
-                    best = path.extended(piece, self._score(piece))
-            elif best is None and (not tail or self._stay_apart(path.piece, piece)):
-                best = path.extended(piece, 0.0)
-        return (*survivors, ("", best))
-
-    def _commit(self, window: Window) -> tuple[tuple[str, ...], Window]:
-        """Take the pieces that all paths begin with off the window."""
-        first = window[0][1].first
-        if not first or any(path.first != first for _, path in window):
-            return (), window
-        routes = [path.pieces() for _, path in window]
-        shared = 1
-        while all(len(route) > shared and route[shared] == routes[0][shared] for route in routes):
-            shared += 1
-        rest = []
-        for (tail, _), route in zip(window, routes, strict=True):
-            path = _START
-            for piece in route[shared:]:
-                path = path.extended(piece, self._score(piece))
-            rest.append((tail, path))
-        return tuple(routes[0][:shared]), tuple(rest)
-
-    def _score(self, piece: str) -> float:
-        return self._scores.get(piece, self._unknown_score)
-
-    def _merge_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best pair first, ends in those two."""
-        parts, priority = [*left, *right], self._scores.get
-        priorities = [priority(one + other, -math.inf) for one, other in pairwise(parts)]
-        while priorities and (best := max(priorities)) > -math.inf:
-            at = priorities.index(best)
-            parts[at] += parts.pop(at + 1)
-            del priorities[at]
-            if at > 0:
-                priorities[at - 1] = priority(parts[at - 1] + parts[at], -math.inf)
-            if at < len(priorities):
-                priorities[at] = priority(parts[at] + parts[at + 1], -math.inf)
-        return parts[-1] == right
+                best = totals[-1] + self._scores.get(last, self._unknown_score)
+                for start, piece, _ in reversed(endings):
+                    if totals[start] + self._scores[piece] >= best:
+                        best, last = totals[start] + self._scores[piece], piece
+                totals.append(best)
+            lasts.append(last)
+            if len(lasts) > room:
+                boundary = self._convergence(lasts, tail)
+                yield from _path(lasts, boundary)
+                del lasts[:boundary], totals[:boundary]
+                # Paths that stay apart for long are walked ever less often, to keep time linear.
+                room = max(self._longest, 2 * len(lasts))
+        yield from _path(lasts, len(lasts) - 1)
+
+    def _convergence(self, lasts: list[str], tail: str) -> int:
+        """The last boundary that the paths of all surviving boundaries run through."""
+        start = len(lasts) - 1 - len(tail)
+        reached = {start + at for at in range(len(tail) + 1) if tail[at:] in self._arcs}
+        while len(reached) > 1:
+            latest = max(reached)
+            reached.remove(latest)
+            reached.add(latest - len(lasts[latest]))
+        return reached.pop()
+
+    def _new_arc(self, tail: str, character: str) -> Arc:
+        self._make_room()
+        endings = [sys.intern((tail + character)[start:]) for start in range(len(tail) + 2)]
+        pieces = (ending for ending in endings[:-2] if ending in self._scores)
+        self._arcs[tail][character] = arc = (
+            next(ending for ending in endings if ending in self._arcs),
+            tuple((-len(piece), piece, self._predecessors[piece]) for piece in pieces),
+        )
+        return arc
+
+    def _new_transition(self, left: str, right: str) -> bool:
+        self._make_room()
+        self._predecessors[right][left] = fits = _merged(left + right, self._scores)[-1] == right
+        return fits
+
+    def _make_room(self) -> None:
+        """Arcs and transitions are worked out when first met, and forgotten if too many."""
+        self._remembered += 1
+        if self._remembered > _REMEMBERED_RESULTS:
+            self._remembered = 0
+            for known in (*self._arcs.values(), *self._predecessors.values()):
+                known.clear()
+
+
+def _path(lasts: list[str], boundary: int) -> Iterator[str]:
+    pieces = []
+    while boundary:
+        pieces.append(piece := lasts[boundary])
+        boundary -= len(piece)
+    return reversed(pieces)
+
+
+def _merged(text: str, scores: Mapping[str, float]) -> list[str]:
+    """What is left of a text's characters after merging neighbours, the best pair first."""
+    parts, priority = list(text), scores.get
+    priorities = [priority(one + other, -math.inf) for one, other in pairwise(parts)]
+    while priorities and (best := max(priorities)) > -math.inf:
+        at = priorities.index(best)
+        parts[at] += parts.pop(at + 1)
+        del priorities[at]
+        if at > 0:
+            priorities[at - 1] = priority(parts[at - 1] + parts[at], -math.inf)
+        if at < len(priorities):
+            priorities[at] = priority(parts[at] + parts[at + 1], -math.inf)
+    return parts
