@@ -26,7 +26,9 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, id_column: str) -> Dat
 
     Repeated rows are merged in every task before the shuffle, so no key is hot.
     """
-    rows = docs.select(row_key(id_column), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # Keys that differ in nullability would be cast for the join, and the rows shuffled again.
+    key = row_key(id_column).cast(decisions.schema["key"].dataType).alias("key")
+    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     fields = F.struct(*decisions.drop("key").columns).alias("fields")
     return _unpacked(rows.join(decisions.select("key", fields), "key"))
 
