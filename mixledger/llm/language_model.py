@@ -44,8 +44,12 @@ _ID_BITS = 32
 _ID_MASK = 2**_ID_BITS - 1
 _LOOKUP_BATCH = 2**16
 _ROUTED = f"shard int, block bigint, packed {PACKED}"
-# A row of the scratch tables is a block of megabytes, so they are read and written row by row.
-_LARGE_ROWS = {"spark.sql.parquet.enableNestedColumnVectorizedReader": "false"}
+_THRIFT = {
+    # A row of the scratch tables is a block of megabytes, so they are read row by row.
+    "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
+    # Each step's shuffle is as large as the corpus, and is not needed by the next.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ def fit_language_model(
     from an empty table gives a model under which every token is unknown and costs nothing.
     """
     spark = docs.sparkSession
-    with settings(spark, _LARGE_ROWS), passing_steps(spark):
+    with settings(spark, _THRIFT), passing_steps(spark):
         texts = docs.select(F.col(text_column).alias("text"), F.lit(0).alias("nothing"))
         blocks = _learn_words(texts, ["nothing"], "text", F.lit(True), folder, layout)
         return _learn_tries(blocks, folder, smoothing, layout)
@@ -113,7 +117,7 @@ def score_texts(
         vocabulary = _vocabulary(docs.sparkSession, model.folder)
         return with_word_ids(blocks, vocabulary, model.frequencies.words)
 
-    with settings(docs.sparkSession, _LARGE_ROWS):
+    with settings(docs.sparkSession, _THRIFT):
         return keeps_only_result(lambda: _scores(encoded(), model))()
 
 
@@ -137,7 +141,7 @@ def fit_and_score(
         blocks = _learn_words(docs, keep, text_column, learn_from, folder, layout)
         return _scores(blocks, _learn_tries(blocks, folder, smoothing, layout))
 
-    with settings(docs.sparkSession, _LARGE_ROWS):
+    with settings(docs.sparkSession, _THRIFT):
         return scores()
 
 
@@ -237,13 +241,16 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     def with_totals(texts: pa.Table, sums: pa.Table) -> pa.Table:
-        places, costs = (as_numpy(sums[n].combine_chunks().flatten()) for n in ("texts", "costs"))
-        totals = np.bincount(places, costs)[as_numpy(texts["text"])]
-        return texts.append_column("score", pa.array(-smoothing.step * totals))
+        totals = np.zeros(len(texts), dtype=np.int64)
+        for row in _rows(sums.to_batches()):
+            places, high, low = _received(row, sorted_row=0)
+            totals[places] += high << _ID_BITS | low
+        scores = -smoothing.step * totals[as_numpy(texts["text"])]
+        return texts.append_column("score", pa.array(scores))
 
     requests = blocks.select("block", "lengths", "tokens").mapInArrow(ask, _ROUTED)
     balanced = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    sums = balanced.mapInArrow(answer, "asking bigint, texts array<int>, costs array<bigint>")
+    sums = balanced.mapInArrow(answer, f"asking bigint, packed {PACKED}")
     schema = StructType.fromDDL(
         "block bigint, text bigint, n_tokens bigint, n_known bigint, base_score double"
     ).add("kept", blocks.schema["kept"].dataType.elementType)
@@ -324,11 +331,10 @@ def _bunches(requests: Iterator[pa.StructScalar]) -> Iterator[list[pa.StructScal
 def _sums_by_text(
     requests: list[pa.StructScalar], texts: list[np.ndarray], costs: list[np.ndarray]
 ) -> pa.RecordBatch:
-    starts = [np.flatnonzero(run_starts(part)) for part in texts]
-    return pa.record_batch(
-        {
-            "asking": pa.array([request["block"] for request in requests]),
-            "texts": [part[at].astype(np.int32) for part, at in zip(texts, starts, strict=True)],
-            "costs": [np.add.reduceat(part, at) for part, at in zip(costs, starts, strict=True)],
-        }
-    )
+    packed = []
+    for owners, charges in zip(texts, costs, strict=True):
+        starts = np.flatnonzero(run_starts(owners))
+        sums = np.add.reduceat(charges, starts)
+        packed.append(pack(np.diff(owners[starts], prepend=0), sums >> _ID_BITS, sums))
+    blocks = pa.array([request["block"] for request in requests])
+    return pa.record_batch({"asking": blocks, "packed": packed_array(packed)})
