@@ -19,10 +19,7 @@ from typing import Any, ParamSpec, TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from mixledger.session import settings
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_EARLY_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 Name = TypeVar("Name", bound=Hashable)
@@ -69,15 +66,14 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def passing_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables written during a block when it ends, and free shuffle files early.
+    """Remove the scratch tables written during a block when it ends.
 
     They go to a new folder of the block's own, and only that folder is removed.
     """
     folder = scratch_folder(spark, "steps")
     outer = _step_folder.set(folder)
     try:
-        with settings(spark, _EARLY_SHUFFLE_CLEANUP):
-            yield
+        yield
     finally:
         _step_folder.reset(outer)
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
