@@ -14,7 +14,6 @@ from mixledger.llm.language_model import fit_and_score
 from mixledger.llm.neighbours import Search, nearest_neighbours
 from mixledger.llm.pieces import PieceModel
 from mixledger.llm.quality_classifier import QualityModel, fit_quality_model
-from mixledger.llm.text import readable
 from mixledger.llm.toxicity import fit_toxicity_model
 from mixledger.operators.frames import on_all_cores
 
