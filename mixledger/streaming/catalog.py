@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mixledger.analytics.taste import shares_of_credits
 from mixledger.functions.numbers import difference
 from mixledger.operators.skew import matching
-from mixledger.plans.flatten import SIGHTING_FIELDS, SIGHTING_ORDER, list_entries
+from mixledger.plans.flatten import SIGHTING_FIELDS, list_entries
 from mixledger.plans.snapshots import current_runs, track_credits
 from mixledger.schemas import SNAPSHOTS, Table
 from mixledger.sources.warehouse import Warehouse
