@@ -57,13 +57,15 @@ _TOLERANCE = 0.01
 class ToxicityTraining:
     """``examples_per_class`` bounds the labelled rows that are fitted on.
 
-    The model chooses among the ``candidate_features`` most tied to the label in that sample, under
-    the penalties ``l1`` and ``l2``. Each sentence with an identity term is swapped ``swaps`` times,
-    and ``counterfactual_weight`` prices the mean squared change in its log-odds; 0 turns that off.
+    The model chooses, under the penalties ``l1`` and ``l2``, among the ``candidate_features`` most
+    tied to the label in that sample. Their G statistic must reach ``significance``, by default the
+    1 percent level. Each sentence with an identity term is swapped ``swaps`` times, and
+    ``counterfactual_weight`` prices the mean squared change in its log-odds; 0 turns that off.
     """
 
     examples_per_class: int = 6_000
     candidate_features: int = 2**14
+    significance: float = 6.63
     l1: float = 0.5
     l2: float = 0.05
     counterfactual_weight: float = 2.0
@@ -107,7 +109,7 @@ def fit_toxicity_model(
     sample = labelled_sample(
         docs, labels, training.examples_per_class, training.seed, id_column, text_column
     )
-    features = _candidate_features(sample.examples, training.candidate_features)
+    features = _candidate_features(sample.examples, training)
 
     def found(text: str) -> Column:
         return over_texts(lambda part: _among(features, part).to_arrow(), "array<int>", F.col(text))
@@ -188,14 +190,14 @@ def _among(features: np.ndarray, texts: pa.Array) -> Indicators:
     return Indicators.from_rows(len(texts), rows, as_numpy(places.drop_null()))
 
 
-def _candidate_features(examples: DataFrame, count: int) -> np.ndarray:
+def _candidate_features(examples: DataFrame, training: ToxicityTraining) -> np.ndarray:
     """The features whose examples depart furthest, by the G statistic, from the overall labels."""
     total, toxic = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     share = (toxic + 1) / (total + 2)
     found = over_texts(lambda texts: _features(texts).to_arrow(), "array<bigint>", F.col("text"))
 
     def surprise(observed: Column, expected_share: float) -> Column:
-        return F.zeroifnull(observed * F.log(observed / (F.count("*") * expected_share)))
+        return F.zeroifnull(2 * observed * F.log(observed / (F.count("*") * expected_share)))
 
     statistic = surprise(F.sum("label"), share) + surprise(F.sum(1 - F.col("label")), 1 - share)
     ranked = (
@@ -203,9 +205,10 @@ def _candidate_features(examples: DataFrame, count: int) -> np.ndarray:
         .select("label", F.explode("found").alias("feature"))
         .groupBy("feature")
         .agg(statistic.alias("statistic"))
+        .where(F.col("statistic") >= training.significance)
         .orderBy(F.desc("statistic"), "feature")
     )
-    return as_numpy(ranked.limit(count).toArrow()["feature"])
+    return as_numpy(ranked.limit(training.candidate_features).toArrow()["feature"])
 
 
 class _Columns:
