@@ -7,6 +7,7 @@ each shard is searched with a tree of its own. The search is exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -25,6 +26,7 @@ from mixledger.operators.skew import splittable
 from mixledger.runtime import materialized
 
 _SAMPLED_PER_SHARD = 64
+_SMALLEST_SAMPLE = 4 * _SAMPLED_PER_SHARD
 # Beyond this distance the branches of a tree overlap so much that it prunes nothing.
 _LARGEST_DISTANCE = 4
 
@@ -33,8 +35,9 @@ _LARGEST_DISTANCE = 4
 class SimHash:
     """Texts are linked if their fingerprints differ in at most ``max_distance`` bits.
 
-    Shards aim at ``shard_rows`` fingerprints. Their boundaries come from a sample of at most
-    ``sample_rows``; both settings affect the balance of the work only, never the result.
+    Shards aim at ``shard_rows`` fingerprints. One tree's boundaries come from a sample of about
+    ``sample_rows`` at most, and shards that are still too large get trees of their own, level by
+    level. Both settings affect the balance of the work only, never the result.
     """
 
     shingle_words: int = 3
@@ -46,6 +49,8 @@ class SimHash:
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 <= self.max_distance <= _LARGEST_DISTANCE:
             raise ValueError(f"Need shingle_words >= 1, 0 <= max_distance <= {_LARGEST_DISTANCE}.")
+        if self.shard_rows < 1 or self.sample_rows < _SMALLEST_SAMPLE:
+            raise ValueError(f"Need shard_rows >= 1 and sample_rows >= {_SMALLEST_SAMPLE}.")
 
 
 def fingerprint(text: Column, settings: SimHash = SimHash()) -> Column:
@@ -151,7 +156,8 @@ def _labelled(prints: DataFrame, settings: SimHash) -> DataFrame:
 
 def _shards(distinct: DataFrame, settings: SimHash) -> GroupedData:
     points = distinct.select("fingerprint")
-    one_in = max(settings.shard_rows // _SAMPLED_PER_SHARD, points.count() // settings.sample_rows)
+    finest = settings.shard_rows // _SAMPLED_PER_SHARD
+    one_in = max(finest, points.count() // settings.sample_rows)
     drawn = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(one_in + 1)) == 0)
     sample = np.sort(as_numpy(drawn.limit(settings.sample_rows).toArrow()["fingerprint"]))
     tree = grow(sample, settings.max_distance, _SAMPLED_PER_SHARD)
@@ -163,9 +169,39 @@ def _shards(distinct: DataFrame, settings: SimHash) -> GroupedData:
 
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = points.mapInArrow(deal, "shard bigint, fingerprint bigint")
+    while one_in > finest:
+        held = _SAMPLED_PER_SHARD * (one_in + 1)
+        one_in = max(finest, held // settings.sample_rows)
+        slices = math.ceil(held / settings.sample_rows)
+        dealt = _subdivided(materialized(dealt), one_in, slices, settings.max_distance)
     return dealt.repartition(tasks, "shard").groupBy("shard")
 
 
+def _subdivided(dealt: DataFrame, one_in: int, slices: int, reach: int) -> DataFrame:
+    """Cut each shard by a tree over its own sample. Each of its ``slices`` grows the same tree."""
+
+    def deal(key: tuple[pa.Scalar, ...], held: pa.Table, sample: pa.Table) -> pa.Table:
+        tree = grow(np.sort(as_numpy(sample["drawn"])), reach, _SAMPLED_PER_SHARD)
+        found = tree.leaves_of(as_numpy(held["fingerprint"]))
+        leaves, points = np.hstack([np.empty((2, 0), dtype=np.int64), *found])
+        shards = np.full(len(points), key[0].as_py())
+        return pa.table({"shard": shards, "leaf": leaves, "fingerprint": points})
+
+    lot = F.xxhash64("fingerprint", "shard")
+    samples = (
+        dealt.where(F.pmod(lot, F.lit(one_in + 1)) == 0)
+        .toDF("sampled_shard", "drawn")
+        .withColumn("for_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1).cast("bigint"))))
+    )
+    return (
+        dealt.withColumn("slice", F.pmod(F.xxhash64(lot), F.lit(slices)))
+        .groupBy("shard", "slice")
+        .cogroup(samples.groupBy("sampled_shard", "for_slice"))
+        .applyInArrow(deal, "shard bigint, leaf bigint, fingerprint bigint")
+        .select(F.xxhash64("shard", "leaf").alias("shard"), "fingerprint")
+    )
+
+
 def _joined(count: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
     """For each of ``count`` places, the smallest place that the links connect it with."""
     parents = np.arange(count)

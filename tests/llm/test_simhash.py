@@ -10,6 +10,7 @@ import xxhash
 from mixledger.llm import queries
 from mixledger.llm.simhash import (
     SimHash,
+    _shards,
     drop_near_duplicates,
     fingerprint_links,
     near_duplicate_groups,
@@ -85,6 +86,14 @@ def test_shards_are_small_and_lose_no_link(spark):
     assert links == sorted(all_pairs(points, 2), key=repr)
 
 
+def test_shards_stay_small_when_one_sample_cannot_place_all_boundaries(spark):
+    points, settings = clouds_and_noise(), SimHash(shard_rows=64, sample_rows=256)
+    prints = constant_rows(spark, zip(points.tolist()), "fingerprint bigint")
+    assert max(rows_of(_shards(prints, settings).count(), "count")) <= (4 * settings.shard_rows,)
+    links = rows_of(fingerprint_links(prints, settings), "low", "high")
+    assert links == sorted(all_pairs(points, 2), key=repr)
+
+
 def test_one_row_of_each_group_stays(spark):
     copies = [(number, prose(1)) for number in (9, 3, 3, None)]
     unnamed = [(None, prose(2)), (None, prose(2)), (None, prose(3))]
