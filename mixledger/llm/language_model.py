@@ -14,7 +14,6 @@ import json
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -24,15 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mixledger.llm.ngram_trie import NgramTrie, Smoothing
+from mixledger.llm.parcels import PARCELS, Records, Route, bunches, by_address, rows_in, unpack
 from mixledger.llm.text import as_numpy, run_starts
 from mixledger.llm.vocabulary import (
-    PACKED,
     Frequencies,
     count_words,
     frequencies_of,
-    pack,
-    packed_array,
-    unpack,
     with_word_ids,
     word_blocks,
 )
@@ -43,7 +39,6 @@ from mixledger.sources.folders import Folder
 _ID_BITS = 32
 _ID_MASK = 2**_ID_BITS - 1
 _LOOKUP_BATCH = 2**16
-_ROUTED = f"shard int, block bigint, packed {PACKED}"
 _THRIFT = {
     # A row of the scratch tables is a block of megabytes, so they are read row by row.
     "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
@@ -54,10 +49,14 @@ _THRIFT = {
 
 @dataclass(frozen=True)
 class Layout:
-    """Text per block and tokens per shard. They bound a task's memory and change no result."""
+    """Text per block, tokens per shard, and addresses per leg of a shuffle (see ``parcels``).
+
+    They bound a task's memory and keep parcels full, and change no result.
+    """
 
     block_bytes: int = 2**23
     shard_tokens: int = 2**20
+    fan_out: int = 2**10
 
 
 @dataclass(frozen=True)
@@ -118,7 +117,7 @@ def score_texts(
         return with_word_ids(blocks, vocabulary, model.frequencies.words)
 
     with settings(docs.sparkSession, _THRIFT):
-        return keeps_only_result(lambda: _scores(encoded(), model))()
+        return keeps_only_result(lambda: _scores(encoded(), model, layout))()
 
 
 def fit_and_score(
@@ -139,7 +138,7 @@ def fit_and_score(
     @keeps_only_result
     def scores() -> DataFrame:
         blocks = _learn_words(docs, keep, text_column, learn_from, folder, layout)
-        return _scores(blocks, _learn_tries(blocks, folder, smoothing, layout))
+        return _scores(blocks, _learn_tries(blocks, folder, smoothing, layout), layout)
 
     with settings(docs.sparkSession, _THRIFT):
         return scores()
@@ -172,20 +171,21 @@ def _learn_tries(
     shards = math.ceil(frequencies.tokens / layout.shard_tokens)
     shards = max(shards, spark.sparkContext.defaultParallelism)
     model = LanguageModel(folder, shards, smoothing, frequencies)
+    to_shards = Route(shards, layout.fan_out, _pairs, ascending=0, combine=_merged)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
+        for block in rows_in(batches):
             learns = np.repeat(as_numpy(block["learns"].values), as_numpy(block["lengths"].values))
             v, w, u = _windows(unpack(block["tokens"])[0][learns], frequencies.end_id)
-            yield _routed(block, _merged([(v, w, u, np.ones_like(v))]), shards, sorted_row=0)
+            yield to_shards.send(_merged([(v, w, u, np.ones_like(v))]))
 
     def build(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         parts, unmerged = [np.empty((4, 0), dtype=np.int64)], 0
-        for row in _rows(batches):
-            if row["packed"].is_valid:
-                parts.append(_received(row, sorted_row=0))
+        for parcel in rows_in(batches):
+            if parcel["packed"].is_valid:
+                parts.append(to_shards.opened(parcel))
                 unmerged += parts[-1].shape[1]
             if unmerged > max(layout.shard_tokens, len(parts[0][0])):
                 parts, unmerged = [_merged(parts)], 0
@@ -193,45 +193,52 @@ def _learn_tries(
         yield pa.record_batch({"shard": pa.array(key)})
 
     Folder(spark, folder).make("tries")
-    every_shard = spark.range(0, shards, 1, 1).select(F.col("id").cast("int").alias("shard"))
-    counts = blocks.drop("kept").mapInArrow(count, _ROUTED)
-    by_shard = counts.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
-    by_shard.applyInArrow(build, "shard int").collect()
+    every_shard = spark.range(0, shards, 1, 1).toDF("address")
+    counts = to_shards.relayed(blocks.drop("kept").mapInArrow(count, PARCELS))
+    by_shard = counts.unionByName(every_shard, allowMissingColumns=True).groupBy("address")
+    by_shard.applyInArrow(build, "shard bigint").count()
     description = json.dumps({"shards": shards, "smoothing": asdict(smoothing)})
     Folder(spark, folder).write_text("model.json", description)
     return model
 
 
-def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
+def _scores(blocks: DataFrame, model: LanguageModel, layout: Layout) -> DataFrame:
+    """Windows go to their shards with their block and text, and sums of costs come home."""
     frequencies, smoothing = model.frequencies, model.smoothing
+    to_shards = Route(model.shards, layout.fan_out, _pairs, ascending=4)
+    homewards = Route(max(blocks.count(), 1), layout.fan_out, itemgetter(0), ascending=1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
+        for block in rows_in(batches):
             lengths = as_numpy(block["lengths"].values)
             windows = _windows(unpack(block["tokens"])[0], frequencies.end_id)
             texts = np.repeat(np.arange(len(lengths)), lengths)
-            yield _routed(block, (*windows, texts), model.shards, sorted_row=3)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, requests in groupby(_rows(batches), itemgetter("shard")):
-            trie = NgramTrie.open(model.shard_file(shard.as_py()))
-            for bunch in _bunches(requests):
-                asked = [_received(request, sorted_row=3) for request in bunch]
-                windows = np.hstack(asked)[:3]
-                order = np.argsort(windows[0] << _ID_BITS | windows[1])
+            asking = np.broadcast_to(block["block"].as_py(), len(texts))
+            yield to_shards.send((*windows, asking, texts))
+
+    def sums_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        for shard, requests in to_shards.arrivals(batches):
+            trie = NgramTrie.open(model.shard_file(shard))
+            for asked in map(np.hstack, bunches(requests, _LOOKUP_BATCH)):
+                windows, owners, order = asked[:3], asked[3:], np.argsort(_pairs(asked))
                 costs = np.empty_like(order)
                 costs[order] = trie.costs(windows.take(order, axis=1), frequencies, smoothing)
-                by_request = np.split(costs, np.cumsum([part.shape[1] for part in asked[:-1]]))
-                yield _sums_by_text(bunch, [part[3] for part in asked], by_request)
+                starts = np.flatnonzero(run_starts(*owners))
+                yield *owners[:, starts], np.add.reduceat(costs, starts)
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from homewards.send_all(sums_by_text(batches))
 
     def unigram_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _rows(batches):
+        for block in rows_in(batches):
             lengths = as_numpy(block["lengths"].values).astype(np.int64)
             starts, counts = lengths.cumsum() - lengths, frequencies.of(unpack(block["tokens"])[0])
             logs = np.log10(smoothing.unigram(counts, frequencies))
+            numbers = np.full(len(lengths), block["block"].as_py())
             yield pa.record_batch(
                 {
-                    "block": np.full(len(lengths), block["block"].as_py()),
+                    "home": homewards.destination_of(numbers).astype(np.int64),
+                    "block": numbers,
                     "text": np.arange(len(lengths)),
                     "n_tokens": lengths,
                     "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
@@ -241,29 +248,28 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
             )
 
     def with_totals(texts: pa.Table, sums: pa.Table) -> pa.Table:
-        totals = np.zeros(len(texts), dtype=np.int64)
-        for row in _rows(sums.to_batches()):
-            places, high, low = _received(row, sorted_row=0)
-            totals[places] += high << _ID_BITS | low
-        scores = -smoothing.step * totals[as_numpy(texts["text"])]
-        return texts.append_column("score", pa.array(scores))
-
-    requests = blocks.select("block", "lengths", "tokens").mapInArrow(ask, _ROUTED)
-    balanced = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    sums = balanced.mapInArrow(answer, f"asking bigint, packed {PACKED}")
+        texts = texts.sort_by([("block", "ascending"), ("text", "ascending")])
+        numbers, totals = as_numpy(texts["block"]), np.zeros(len(texts), dtype=np.int64)
+        for block, text, cost in map(homewards.opened, rows_in(sums.to_batches())):
+            np.add.at(totals, np.searchsorted(numbers, block) + text, cost)
+        return texts.append_column("score", pa.array(-smoothing.step * totals))
+
+    asked = blocks.select("block", "lengths", "tokens").mapInArrow(ask, PARCELS)
+    sums = homewards.relayed(by_address(to_shards.relayed(asked)).mapInArrow(answer, PARCELS))
     schema = StructType.fromDDL(
-        "block bigint, text bigint, n_tokens bigint, n_known bigint, base_score double"
+        "home bigint, block bigint, text bigint, n_tokens bigint, n_known bigint, base_score double"
     ).add("kept", blocks.schema["kept"].dataType.elementType)
     texts = blocks.mapInArrow(unigram_scores, schema)
-    both = texts.groupBy("block").cogroup(sums.groupBy("asking"))
+    both = texts.groupBy("home").cogroup(sums.groupBy("address"))
     train_tokens = F.lit(frequencies.tokens).cast("bigint").alias("train_tokens")
     return both.applyInArrow(with_totals, schema.add("score", "double")).select(
         "kept.*", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
-    return (row for batch in batches for row in batch.to_struct_array())
+def _pairs(records: Records) -> np.ndarray:
+    """The words ``v`` and ``w`` of the first two rows as one number."""
+    return records[0] << _ID_BITS | records[1]
 
 
 def _windows(tokens: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -272,69 +278,12 @@ def _windows(tokens: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, n
     return previous, tokens, np.where(previous == end_id, end_id, np.roll(previous, 1))
 
 
-def _merged(parts: list[Sequence[np.ndarray]]) -> tuple[np.ndarray, ...]:
+def _merged(parts: list[Records]) -> Records:
     """The distinct ``v``, ``w``, ``u`` of the parts, sorted, with their summed counts."""
-    pairs = np.concatenate([part[0] << _ID_BITS | part[1] for part in parts])
+    pairs = np.concatenate(list(map(_pairs, parts)))
     pairs, keys = np.unique(pairs.view(np.uint64), return_inverse=True)
     keys = keys << _ID_BITS | np.concatenate([part[2] for part in parts])
     keys, places = np.unique(keys, return_inverse=True)
     counts = np.bincount(places, np.concatenate([part[3] for part in parts])).astype(np.int64)
     pairs = pairs[keys >> _ID_BITS].view(np.int64)
     return pairs >> _ID_BITS & _ID_MASK, pairs & _ID_MASK, keys & _ID_MASK, counts
-
-
-def _routed(
-    block: pa.StructScalar, rows: Sequence[np.ndarray], shards: int, sorted_row: int
-) -> pa.RecordBatch:
-    """One packed value for each shard that the pairs ``v``, ``w`` in the first two rows belong to.
-
-    The ascending row travels as differences, which take almost no space.
-    """
-    pairs = (rows[0] << _ID_BITS | rows[1]).view(np.uint64)
-    owners = (pairs * np.uint64(0x9E3779B97F4A7C15) >> _ID_BITS) * shards >> _ID_BITS
-    owners = owners.astype(np.min_scalar_type(shards))
-    order = np.argsort(owners, kind="stable")
-    starts = np.flatnonzero(run_starts(owners[order]))
-    packed = []
-    for places in np.split(order, starts)[1:]:
-        part = [row[places] for row in rows]
-        part[sorted_row] = np.diff(part[sorted_row], prepend=0)
-        packed.append(pack(*part))
-    return pa.record_batch(
-        {
-            "shard": owners[order[starts]].astype(np.int32),
-            "block": np.full(len(starts), block["block"].as_py()),
-            "packed": packed_array(packed),
-        }
-    )
-
-
-def _received(routed: pa.StructScalar, sorted_row: int) -> np.ndarray:
-    rows = unpack(routed["packed"])
-    np.cumsum(rows[sorted_row], out=rows[sorted_row])
-    return rows
-
-
-def _bunches(requests: Iterator[pa.StructScalar]) -> Iterator[list[pa.StructScalar]]:
-    """Runs of requests with enough lookups for one pass through a trie."""
-    bunch, lookups = [], 0
-    for request in requests:
-        bunch.append(request)
-        lookups += request["packed"]["count"].as_py()
-        if lookups >= _LOOKUP_BATCH:
-            yield bunch
-            bunch, lookups = [], 0
-    if bunch:
-        yield bunch
-
-
-def _sums_by_text(
-    requests: list[pa.StructScalar], texts: list[np.ndarray], costs: list[np.ndarray]
-) -> pa.RecordBatch:
-    packed = []
-    for owners, charges in zip(texts, costs, strict=True):
-        starts = np.flatnonzero(run_starts(owners))
-        sums = np.add.reduceat(charges, starts)
-        packed.append(pack(np.diff(owners[starts], prepend=0), sums >> _ID_BITS, sums))
-    blocks = pa.array([request["block"] for request in requests])
-    return pa.record_batch({"asking": blocks, "packed": packed_array(packed)})

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from mixledger.llm.parcels import PACKED, pack, packed_array, unpack
 from mixledger.llm.rows import with_totals_before
 from mixledger.llm.text import as_numpy, readable, slices, split_words
 from mixledger.operators.skew import splittable
@@ -25,7 +26,6 @@ END = "\n"
 """The token that closes every text. No word can equal it."""
 
 _BLOCK = "learns array<boolean>, lengths array<int>, words array<string>, counts array<int>"
-PACKED = "struct<count: int, planes: array<binary>>"
 
 
 @dataclass(frozen=True)
@@ -52,24 +52,6 @@ class Frequencies:
         return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
 
 
-def pack(*rows: np.ndarray) -> dict:
-    """Equally long rows of 32-bit numbers as one ``PACKED`` value, compressed by byte position."""
-    codec = pa.Codec("zstd", 1)
-    planes = (plane for row in rows for plane in row.astype("<u4").view("u1").reshape(-1, 4).T)
-    compressed = [codec.compress(plane.copy(), asbytes=True) for plane in planes]
-    return {"count": len(rows[0]), "planes": compressed}
-
-
-def unpack(packed: pa.StructScalar) -> np.ndarray:
-    codec, count = pa.Codec("zstd"), packed["count"].as_py()
-    octets = np.empty((len(packed["planes"]) // 4, count, 4), dtype=np.uint8)
-    for place, plane in enumerate(packed["planes"]):
-        octets[place // 4, :, place % 4] = np.frombuffer(
-            codec.decompress(plane.as_buffer(), count), np.uint8
-        )
-    return octets.view("<u4")[..., 0].astype(np.int64)
-
-
 def word_blocks(
     docs: DataFrame, keep: Sequence[str], text_column: str, learns: Column, block_bytes: int
 ) -> DataFrame:
@@ -110,10 +92,6 @@ def word_blocks(
     return materialized(made.withColumn("block", F.monotonically_increasing_id()))
 
 
-def packed_array(values: list[dict]) -> pa.Array:
-    return pa.array(values, pa.struct({"count": pa.int32(), "planes": pa.list_(pa.binary())}))
-
-
 def count_words(blocks: DataFrame) -> DataFrame:
     """Every ``word`` to learn from with its ``count`` and its ``id``, the commonest being 0."""
     counted = (

@@ -102,6 +102,16 @@ def test_a_stored_model_scores_like_plain_dictionaries(spark, tmp_path):
     ]
 
 
+def test_relayed_counts_lookups_and_sums_give_the_same_scores(spark):
+    texts = [*ODD_TEXTS[:7], *map(prose, range(60))]
+    relayed = Layout(block_bytes=3_000, shard_tokens=450, fan_out=3)
+    docs = documents(spark, enumerate(texts))
+    scored = fit_and_score(docs, F.col("doc_id") < 50, smoothing=FINE, layout=relayed)
+    plain = PlainModel(texts[:50])
+    expected = {doc_id: plain.score(text) for doc_id, text in enumerate(texts)}
+    assert dict(rows_of(scored, "doc_id", "score")) == pytest.approx(expected, rel=1e-5)
+
+
 def test_the_sample_equals_its_statement_and_context_helps_on_unseen_texts(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/documents.parquet")
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in table["doc_id"]]
