@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixledger.llm.text import readable, word_count
+from mixledger.runtime import materialized
 
 PART_FIELDS = {
     "type": "string",
@@ -179,30 +180,32 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (see ``PART_FIELDS``).
 
     A result row holds a ``segment`` of at most ``segment_turns`` turns, so no row grows with a
-    conversation; its segments, in their sort order, add up to the whole. The other columns are
-    ``n_turns``, the ``text``, ``loss_spans`` (``start`` and ``end``, in code points from 0, of the
-    content of each trained turn), ``attachments`` in order (``offset``, ``type``, ``uri`` and
-    ``tokens``) and ``expanded_tokens``, the tokens of texts, roles, markers and attachments.
+    conversation; its segments, in their sort order, add up to the whole, and ``is_whole`` marks
+    an only one. The other columns are ``n_turns``, the ``text``, ``loss_spans`` (``start`` and
+    ``end``, in code points from 0, of the content of each trained turn), ``attachments`` in order
+    (``offset``, ``type``, ``uri`` and ``tokens``) and ``expanded_tokens``, the tokens of texts,
+    roles, markers and attachments.
 
     Turns go by number, null last, and ties by their formatted text; repeated rows are repeated
     turns. A null role, text, part or list of parts is empty, and null ids form one conversation.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    rendered = _rendered_turns(turns, template, costs)
     stretch = F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(2**63 - 1))
-    order = Window.partitionBy("conv_id", "stretch").orderBy("turn", "text", "attachments")
+    rendered = _rendered_turns(_marked_whole(turns, stretch, segment_turns), template, costs)
+    part = ("conv_id", "is_whole", "stretch")
+    order = Window.partitionBy(*part).orderBy("turn", "text", "attachments")
     placed = (
         rendered.withColumn("stretch", stretch)
         .withColumn("place", F.row_number().over(order))
         .withColumn("piece", F.floor((F.col("place") - 1) / segment_turns))
     )
-    so_far = Window.partitionBy("conv_id", "stretch", "piece").orderBy("place")
+    so_far = Window.partitionBy(*part, "piece").orderBy("place")
     end = F.sum(F.length("text")).over(so_far) - len(template.turn_end)
     placed = placed.withColumn("end", end).withColumn("start", F.col("end") - F.col("length"))
 
     moved = F.transform("attachments", lambda a: a.withField("offset", a.offset + F.col("start")))
     turn = F.struct("place", "text", moved.alias("attachments"))
-    segments = placed.groupBy("conv_id", "stretch", "piece").agg(
+    segments = placed.groupBy(*part, "piece").agg(
         F.sort_array(F.collect_list(turn)).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("trained"), F.struct("start", "end")))).alias(
             "loss_spans"
@@ -212,6 +215,7 @@ def format_conversations(
     return segments.select(
         "conv_id",
         F.struct("stretch", "piece").alias("segment"),
+        "is_whole",
         F.size("turns").alias("n_turns"),
         F.array_join("turns.text", "").alias("text"),
         "loss_spans",
@@ -220,11 +224,25 @@ def format_conversations(
     )
 
 
+def _marked_whole(turns: DataFrame, stretch: Column, segment_turns: int) -> DataFrame:
+    """Add ``is_whole``. The other ids are stored, so that Spark broadcasts them if they are few."""
+    conversation = F.struct("conv_id")
+    is_split = (F.min(stretch) < F.max(stretch)) | (F.count("*") > segment_turns)
+    extents = turns.groupBy("conv_id").agg(is_split.alias("is_split"))
+    split = materialized(extents.where("is_split").select(conversation.alias("split")))
+    return (
+        turns.select("conv_id", "turn", "role", "parts")
+        .join(split, conversation == F.col("split"), "left")
+        .withColumn("is_whole", F.col("split").isNull())
+    )
+
+
 def _rendered_turns(turns: DataFrame, template: ChatTemplate, costs: TokenCosts) -> DataFrame:
     """Each turn's ``text``, and the ``length`` and ``attachments`` of the content within it."""
     parts = F.coalesce("parts", F.array())
     flat = turns.select(
         "conv_id",
+        "is_whole",
         "turn",
         template.escape(F.col("role")).alias("role"),
         F.col("role").isin(*template.trained_roles).alias("trained"),
@@ -251,6 +269,7 @@ def _rendered_turns(turns: DataFrame, template: ChatTemplate, costs: TokenCosts)
     )
     return flat.select(
         "conv_id",
+        "is_whole",
         "turn",
         "trained",
         text.alias("text"),

@@ -10,6 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,7 +28,8 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
 
     ``turns_sha256`` covers the role and the content of every turn, each followed by a line break.
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss spans. A digest is
-    taken in order, so a conversation's segments stream through one task, a batch at a time.
+    taken in order, so a conversation's segments stream through one task, a batch at a time. Only
+    conversations of several segments are shuffled for that.
     """
     schema = StructType([segments.schema["conv_id"], *StructType.fromDDL(_DIGESTS)])
     arrow_schema = to_arrow_schema(schema)
@@ -53,5 +55,9 @@ def conversation_digests(segments: DataFrame, template: ChatTemplate = ChatTempl
         while some := list(islice(results, _BATCH_ROWS)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
-    return ordered.select("conv_id", "text", "loss_spans").mapInArrow(digests, schema)
+    def read_back(ordered: DataFrame) -> DataFrame:
+        return ordered.select("conv_id", "text", "loss_spans").mapInArrow(digests, schema)
+
+    split = segments.where(~F.col("is_whole")).repartition("conv_id")
+    rejoined = read_back(split.sortWithinPartitions("conv_id", "segment"))
+    return read_back(segments.where("is_whole")).union(rejoined)

@@ -95,6 +95,17 @@ def test_odd_turns_are_read_back_in_order_across_segments(spark):
     ]
 
 
+def test_only_conversations_that_fit_one_segment_are_marked_whole(spark):
+    numbers = {1: [0, 1, 2], 2: [2, 3], 3: [4, 4, 4, 4], 4: [0, None], None: [None, None]}
+    rows = [(conv_id, turn, "assistant", "hi") for conv_id in numbers for turn in numbers[conv_id]]
+    turns = plain_turns(spark, rows).withColumns(dict.fromkeys(["split", "is_whole"], F.lit(0)))
+    segments = format_conversations(turns, segment_turns=3)
+    assert rows_of(segments.where("is_whole"), "conv_id", "n_turns") == [(1, 3), (None, 2)]
+    assert rows_of(conversation_digests(segments).drop("formatted_chars")) == [
+        digests(conv_id, [("assistant", "hi")] * len(said)) for conv_id, said in numbers.items()
+    ]
+
+
 def test_missing_parts_and_empty_tables(spark):
     (row,) = format_conversations(typed_turns(spark, [(1, 0, "assistant", None)])).collect()
     assert (row.text, row.attachments) == ("<s>assistant<|content|></s>", [])
