@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.jobs.fetch import land_responses
-from mixledger.jobs.load import Merge, batch_of_snapshots, checked_once, load_batch
+from mixledger.jobs.load import Merge, batch_of_snapshots, checked_once, load_batch, merge_table
 from mixledger.jobs.process import write_extracts
 from mixledger.jobs.transform import Build, build_and_test
-from mixledger.operators.frames import distinct_days
+from mixledger.operators.frames import distinct_days, stack
 from mixledger.plans.records import batch_of_records
+from mixledger.runtime import job_pool
 from mixledger.schemas import STORED_TABLES
 from mixledger.sources.csv_files import read_extract_records
 from mixledger.sources.warehouse import Warehouse
@@ -24,8 +25,21 @@ STAGES = ("fetch", "process", "load", "transform")
 def load_snapshots(
     snapshots: DataFrame, warehouse: Warehouse, strict: bool = False
 ) -> dict[str, Merge]:
-    """Fold snapshots straight into the eight tables, without CSV in between."""
-    return load_batch(batch_of_snapshots(snapshots), warehouse, strict=strict)
+    """Fold snapshots straight into the eight tables, without CSV in between.
+
+    A table is merged as soon as it is flattened. Only a ``strict`` load has to wait for them all.
+    """
+    if strict:
+        return load_batch(batch_of_snapshots(snapshots), warehouse, strict=True)
+
+    def merge(name: str) -> Merge:
+        return merge_table(batches[name].result(), warehouse, name)
+
+    with job_pool(warehouse.spark, 2 * len(STORED_TABLES)) as start:
+        batches = {name: start(batch_of_snapshots, snapshots, [name]) for name in STORED_TABLES}
+        merges = {name: start(merge, name) for name in STORED_TABLES}
+        warehouse.quarantine.add(stack(batch.result().rejected for batch in batches.values()))
+    return {name: merged.result() for name, merged in merges.items()}
 
 
 def load_extracts(

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from mixledger.operators.frames import stack
-from mixledger.plans.checks import run_checks
-from mixledger.plans.models import MODELS, PRESENTATION, REPORTS, Model
+from mixledger.operators.frames import constant_rows, stack
+from mixledger.plans.checks import CHECK_RESULTS, run_checks
+from mixledger.plans.models import LAYERS, MODELS, PRESENTATION, REPORTS, STAGING, Model
 from mixledger.runtime import job_pool
 from mixledger.schemas import GENRE_CATEGORIES
 from mixledger.sources.warehouse import Warehouse
@@ -53,31 +53,55 @@ def publish_models(
     warehouse: Warehouse, models: Collection[Model], built_at: datetime | None = None
 ) -> dict[str, DataFrame]:
     """Write each model as soon as the models that it is made from have been written."""
+    with job_pool(warehouse.spark, len(models)) as start:
+        started = _start_models(start, warehouse, models, built_at, {})
+    return {name: future.result() for name, future in started.items()}
+
+
+def _start_models(
+    start: Callable[..., Future],
+    warehouse: Warehouse,
+    models: Collection[Model],
+    built_at: datetime | None,
+    under_way: Mapping[str, Future[DataFrame]],
+) -> dict[str, Future[DataFrame]]:
+    """Add the models' jobs to those ``under_way``. Each waits only for its own inputs."""
     stamp = F.lit(built_at or datetime.now(UTC))
-    started: dict[str, Future[DataFrame]] = {}
+    started = dict(under_way)
 
     def publish(model: Model) -> DataFrame:
-        inputs = [started[n].result() if n in MODELS else warehouse[n] for n in model.inputs]
+        inputs = [started[n].result() if n in started else warehouse[n] for n in model.inputs]
         rows = model.define(*inputs)
         if model.stamped:
             rows = rows.withColumn("table_created_at", stamp)
         return warehouse.publish(model.layer, model.name, rows, model.day_column)
 
-    with job_pool(warehouse.spark, len(models)) as start:
-        for model in models:
-            started[model.name] = start(publish, model)
-    return {name: future.result() for name, future in started.items()}
+    for model in models:
+        started[model.name] = start(publish, model)
+    return started
 
 
 def build_and_test(
     lookup: DataFrame, warehouse: Warehouse, built_at: datetime | None = None
 ) -> Build:
-    """Rebuild and check everything. Failed checks withdraw nothing; see ``audit/checks``."""
-    reload_lookup(lookup, warehouse)
-    models = publish_models(warehouse, MODELS.values(), built_at)
-    reports = {report.name: report.publish(models[report.model]) for report in REPORTS}
-    checks = warehouse.publish("audit", "checks", run_checks(warehouse, models))
-    return Build(models, reports, checks)
+    """Rebuild and check everything. Failed checks withdraw nothing; see ``audit/checks``.
+
+    A layer is checked as soon as it is published, while the next is being built.
+    """
+
+    def check(layer: str) -> list[Row]:
+        published = {m.name: started[m.name].result() for m in MODELS.values() if m.layer == layer}
+        return run_checks(warehouse if layer == STAGING else {}, published).collect()
+
+    with job_pool(warehouse.spark, 1 + len(MODELS) + len(LAYERS)) as start:
+        reloading = {GENRE_CATEGORIES.name: start(reload_lookup, lookup, warehouse)}
+        started = _start_models(start, warehouse, MODELS.values(), built_at, reloading)
+        checking = [start(check, layer) for layer in LAYERS]
+        models = {name: started[name].result() for name in MODELS}
+        reports = {report.name: report.publish(models[report.model]) for report in REPORTS}
+    results = [row for layer in checking for row in layer.result()]
+    checks = constant_rows(warehouse.spark, results, CHECK_RESULTS).coalesce(1)
+    return Build(models, reports, warehouse.publish("audit", "checks", checks))
 
 
 def register_reports(warehouse: Warehouse, database: str) -> None:

@@ -11,11 +11,8 @@ from mixledger.operators.frames import constant_rows, stack
 from mixledger.plans.models import MODELS
 from mixledger.schemas import STORED_TABLES
 
-# Table, check and column of each of the 42 checks.
-CHECKS = (
-    *[(name, "not_empty", None) for name in STORED_TABLES],
-    *[(m.name, check, m.key) for m in MODELS.values() for check in ("unique", "not_null")],
-)
+_COUNTS = "table_name string, check_name string, column_name string, failures bigint"
+CHECK_RESULTS = f"{_COUNTS}, passed boolean"
 
 
 def failing_key_values(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,10 +30,12 @@ def failing_key_values(models: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def run_checks(tables: Mapping[str, DataFrame], models: Mapping[str, DataFrame]) -> DataFrame:
-    """The result of every check. All key checks share one aggregation over the key columns.
+    """The results of the checks of some models, and of the stored tables among ``tables``.
 
-    A repeated value is one failure however often it occurs; each null row is one failure.
+    All key checks share one aggregation over the key columns. A repeated value is one failure
+    however often it occurs; each null row is one failure.
     """
+    stored = [name for name in tables if name in STORED_TABLES]
     key_failures = failing_key_values(models).select(
         F.col("model").alias("table_name"),
         "check_name",
@@ -51,13 +50,11 @@ def run_checks(tables: Mapping[str, DataFrame], models: Mapping[str, DataFrame])
             F.lit(-1).alias("failures"),
         )
         .limit(1)
-        for name in STORED_TABLES
+        for name in stored
     ]
-    declared = constant_rows(
-        key_failures.sparkSession,
-        [(table, check, column, int(check == "not_empty")) for table, check, column in CHECKS],
-        "table_name string, check_name string, column_name string, failures bigint",
-    )
+    checks = [(name, "not_empty", None, 1) for name in stored]
+    checks += [(n, check, MODELS[n].key, 0) for n in models for check in ("unique", "not_null")]
+    declared = constant_rows(key_failures.sparkSession, checks, _COUNTS).coalesce(1)
     return (
         stack([declared, key_failures, *rows_found])
         .groupBy("table_name", "check_name")

@@ -16,6 +16,7 @@ from mixledger.schemas import STORED_TABLES, Table
 STAGING = "staging"
 INTERMEDIATE = "intermediate"
 PRESENTATION = "presentation"
+LAYERS = (STAGING, INTERMEDIATE, PRESENTATION)
 
 
 @dataclass(frozen=True)

@@ -162,6 +162,12 @@ def test_a_strict_load_fails_before_it_touches_a_table(spark, warehouse):
     assert Path(warehouse.root, "quarantine/target=fact_artist_popularity/ds=2025-09-01").is_dir()
 
 
+def test_a_strict_snapshot_load_waits_for_every_table_before_it_merges_any(spark, warehouse):
+    with pytest.raises(RejectedRecordsError, match="null_key"):
+        load_snapshots(frame(spark, SNAPSHOTS, [FIRST_DAY]), warehouse, strict=True)
+    assert not Path(warehouse.root, "tables").exists()
+
+
 def test_catching_up_survives_a_crash_and_skips_finished_work(spark, warehouse, monkeypatch):
     name = "fact_artist_popularity"
     lines = frame(
