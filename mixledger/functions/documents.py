@@ -45,4 +45,4 @@ def position_keyed_json(values: Column, first: int = 1) -> Column:
     tail = F.slice(values, first, F.array_size(values))
     positions = F.transform(tail, lambda _, index: (index + first).cast("string"))
     text = F.to_json(F.map_from_arrays(positions, tail), {"ignoreNullFields": "false"})
-    return F.coalesce(text, F.lit("{}"))
+    return F.when(F.array_size(values) >= first, text).otherwise("{}")

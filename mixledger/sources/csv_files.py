@@ -106,14 +106,15 @@ def read_extract_records(
     """
     paths = [path for extract in extracts for path in extract.current_paths(days)]
     records = csv_records(file_lines(spark.read, paths)).where(F.col("line_no") > 0)
-    folders = r"/(\w+)/version=\d+/ds=([0-9-]+)/[^/]+$"
+    # A path ends in <table>/version=N/ds=<day>/<file>.
+    table, day = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-4, -2))
     tail = F.reverse(F.regexp_extract(F.reverse("line"), _LAST_FOUR_CELLS_REVERSED, 0))
     cells = split_record(F.col("tail"), keep_empty_text=True)
     placed = records.withColumn("tail", evaluated_once(tail)).withColumn("order", cells)
     return placed.select(
-        F.regexp_extract("path", folders, 1).alias("table_name"),
+        table.alias("table_name"),
         F.get("order", 2).alias("playlist_id"),
-        F.regexp_extract("path", folders, 2).cast("date").alias("ds"),
+        F.substring_index(day, "=", -1).cast("date").alias("ds"),
         parse_cell(F.get("order", 1), "timestamp_ntz").alias("ts"),
         F.coalesce(F.get("order", 3).try_cast("int"), "line_no").alias("line_no"),
         F.left("line", F.length("line") - F.length("tail")).alias("line"),
