@@ -50,6 +50,14 @@ def large_dir(data_root: Path) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root: Path) -> str:
+    """An optional copy of the sample with nulls, repeated rows and repeated keys."""
+    if not (data_root / "odd").is_dir():
+        pytest.skip("The data folder has no odd tables.")
+    return str(data_root / "odd")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())

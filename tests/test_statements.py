@@ -2,8 +2,10 @@
 
 import pytest
 
+from mixledger.jobs.transform import build_and_test
 from mixledger.queries.listing import all_queries
 from mixledger.queries.statements import statements
+from mixledger.queries.workspace import open_workspace
 from tests.comparison import assert_matches_sql
 
 STATEMENTS = statements()
@@ -14,6 +16,29 @@ def test_query_equals_its_statement(spark, data_dir, name):
     assert_matches_sql(all_queries()[name](spark, data_dir), data_dir, STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "artists_by_popularity",
+        "daily_refresh",
+        "extract_dim_artists",
+        "extract_dim_tracks",
+        "quality_report",
+        "rejected_extract_lines",
+        "responses_to_reports",
+    ],
+)
+def test_every_stage_copes_with_nulls_and_repeats_in_the_sample(spark, odd_dir, name):
+    assert_matches_sql(all_queries()[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+
+
+def test_a_build_keeps_the_same_check_results_as_the_quality_report(spark, awkward_dir):
+    data, warehouse = open_workspace(spark, awkward_dir)
+    checks = build_and_test(data["genre_categories"], warehouse).checks
+    assert not checks.where("NOT passed").isEmpty()
+    assert_matches_sql(checks, awkward_dir, STATEMENTS["quality_report"])
+
+
 @pytest.mark.parametrize("name", ["load_extracts_into_tables", "quality_report"])
 def test_reports_on_tables_list_empty_tables_too(spark, empty_dir, name):
     assert_matches_sql(all_queries()[name](spark, empty_dir), empty_dir, STATEMENTS[name])
