@@ -34,6 +34,23 @@ class PackedInts(NamedTuple):
         from_every_byte = np.ndarray(len(self.data) - 7, "<i8", self.data, strides=(1,))
         return from_every_byte[first_bits >> 3] >> (first_bits & 7) & (2**self.width - 1)
 
+    def search(self, begin: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The first place of each ascending range that holds at least ``wanted``, or its end.
+
+        All ranges advance together by halving steps. With the longest ranges first, those that
+        need a step are always a plain slice.
+        """
+        steps = np.frexp(end - begin)[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        reached, end, wanted = begin[order], end[order], wanted[order]
+        for step in reversed(range(steps.max(initial=0))):
+            active = slice(np.count_nonzero(steps > step))
+            ahead = np.minimum(reached[active] + 2**step, end[active])
+            reached[active] += (self.at(ahead - 1) < wanted[active]) * (ahead - reached[active])
+        places = np.empty_like(begin)
+        places[order] = reached
+        return places
+
 
 class EliasFano(NamedTuple):
     """A non-decreasing sequence in about ``2 + log2(mean gap)`` bits per value.
@@ -61,27 +78,37 @@ class EliasFano(NamedTuple):
         return cls(PackedInts.read(arrays), next(arrays), next(arrays))
 
     def at(self, places: np.ndarray) -> np.ndarray:
-        buckets = _nth_one(self.high, self.ones_before, places) - places - 1
-        return buckets << self.low.width | self.low.at(places)
+        return self._value(_nth_one(self.high, self.ones_before, places), places)
+
+    def at_and_next(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at the places and just after them, for little more than one search."""
+        one, following = _nth_one_and_next(self.high, self.ones_before, places)
+        return self._value(one, places), self._value(following, places + 1)
+
+    def _value(self, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return (positions - places - 1) << self.low.width | self.low.at(places)
 
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each value, the first place that holds at least as much, and whether it is equal."""
         zeros, zeros_before = ~self.high, 64 * np.arange(len(self.high) + 1) - self.ones_before
         buckets = np.minimum(values >> self.low.width, zeros_before[-1] - 2)
-        begin = _nth_one(zeros, zeros_before, buckets) - buckets
-        end = _nth_one(zeros, zeros_before, buckets + 1) - buckets - 1
+        opening, closing = _nth_one_and_next(zeros, zeros_before, buckets)
+        begin, end = opening - buckets, closing - buckets - 1
         wanted = values & (2**self.low.width - 1)
-        is_equal = np.zeros(len(values), dtype=bool)
-        searching = np.flatnonzero(begin < end)
-        while len(searching):
-            first, last = begin[searching], end[searching]
-            middle = (first + last) >> 1
-            difference = self.low.at(middle) - wanted[searching]
-            is_equal[searching[difference == 0]] = True
-            begin[searching] = first = np.where(difference < 0, middle + 1, first)
-            end[searching] = last = np.where(difference < 0, last, middle)
-            searching = searching[first < last]
-        return begin, is_equal
+        places = self.low.search(begin, end, wanted)
+        return places, (places < end) & (self.low.at(places) == wanted)
+
+
+def _nth_one_and_next(
+    words: np.ndarray, ones_before: np.ndarray, ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Also the positions of the ones that follow, which are mostly in the same word."""
+    positions = _nth_one(words, ones_before, ranks)
+    rest = words.take(positions >> 6) >> (positions & 63).view(np.uint64) >> 1
+    following = positions + np.bitwise_count(rest ^ (rest - 1))
+    elsewhere = np.flatnonzero(rest == 0)
+    following[elsewhere] = _nth_one(words, ones_before, ranks[elsewhere] + 1)
+    return positions, following
 
 
 def _nth_one(words: np.ndarray, ones_before: np.ndarray, ranks: np.ndarray) -> np.ndarray:

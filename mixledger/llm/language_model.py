@@ -38,7 +38,7 @@ from mixledger.sources.folders import Folder
 
 _ID_BITS = 32
 _ID_MASK = 2**_ID_BITS - 1
-_LOOKUP_BATCH = 2**16
+_LOOKUP_BATCH = 2**17
 _THRIFT = {
     # A row of the scratch tables is a block of megabytes, so they are read row by row.
     "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",

@@ -26,6 +26,8 @@ from mixledger.llm.elias_fano import EliasFano, PackedInts
 from mixledger.llm.text import run_starts
 from mixledger.llm.vocabulary import Frequencies
 
+_ABSENT = -1
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -74,14 +76,17 @@ class Level(NamedTuple):
         gaps = np.where(is_first_child, ids + 1, np.diff(ids, prepend=0))
         return cls(EliasFano.of(pointers), EliasFano.of(np.pad(gaps.cumsum(), (1, 0))))
 
-    def find(self, parents: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the parents have a child with the given id, and those children's places."""
-        is_new = run_starts(parents)
-        distinct, again = parents[is_new], is_new.cumsum() - 1
-        base = self.words.at(self.pointers.at(distinct))
-        places, is_equal = self.words.successor(base[again] + ids + 1)
-        found = np.flatnonzero(is_equal & (places <= self.pointers.at(distinct + 1)[again]))
-        return found, places[found] - 1
+    def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The place of each parent's child with the given id; absent if it or the parent is."""
+        asking = np.flatnonzero(parents != _ABSENT)
+        present = parents[asking]
+        is_new = run_starts(present)
+        first, beyond = self.pointers.at_and_next(present[is_new])
+        again = is_new.cumsum() - 1
+        places, is_equal = self.words.successor(self.words.at(first)[again] + ids[asking] + 1)
+        children = np.full(len(ids), _ABSENT)
+        children[asking] = np.where(is_equal & (places <= beyond[again]), places - 1, _ABSENT)
+        return children
 
 
 class NgramTrie(NamedTuple):
@@ -123,18 +128,24 @@ class NgramTrie(NamedTuple):
     def costs(
         self, windows: np.ndarray, frequencies: Frequencies, smoothing: Smoothing
     ) -> np.ndarray:
-        """The charge for each window in the rows ``v``, ``w`` and ``u``; fastest if sorted."""
-        v, w, u = windows
-        with_context, nodes = self.contexts.find(np.zeros_like(v), v)
-        found, pairs = self.bigrams.find(nodes, w[with_context])
-        with_pair = with_context[found]
-        found, triples = self.trigrams.find(pairs, u[with_pair])
-
-        costs = np.empty_like(v)
-        costs[with_pair] = self.bigram_costs.at(pairs) + self.backoff_costs.at(pairs)
-        costs[with_pair[found]] -= self.trigram_savings.at(triples)
-        unseen = np.delete(np.arange(len(v)), with_pair)
-        costs[unseen] = smoothing.cost(smoothing.bigram(0, v[unseen], w[unseen], frequencies))
+        """The charge for each window in the rows ``v``, ``w`` and ``u``.
+
+        Neighbouring windows share the search for their common words, so sorted ones are fastest.
+        """
+        opens_pair = run_starts(*windows[:2])
+        pair_of = opens_pair.cumsum() - 1
+        v, w = (row[opens_pair] for row in windows[:2])
+        opens_context = run_starts(v)
+        contexts = self.contexts.children(np.zeros_like(v[opens_context]), v[opens_context])
+        pairs = self.bigrams.children(contexts[opens_context.cumsum() - 1], w)
+        triples = self.trigrams.children(pairs[pair_of], windows[2])
+
+        pair_costs = np.empty_like(v)
+        seen, unseen = np.flatnonzero(pairs != _ABSENT), np.flatnonzero(pairs == _ABSENT)
+        pair_costs[seen] = self.bigram_costs.at(pairs[seen]) + self.backoff_costs.at(pairs[seen])
+        pair_costs[unseen] = smoothing.cost(smoothing.bigram(0, v[unseen], w[unseen], frequencies))
+        costs, seen = pair_costs[pair_of], np.flatnonzero(triples != _ABSENT)
+        costs[seen] -= self.trigram_savings.at(triples[seen])
         return costs
 
     def save(self, uri: str) -> None:

@@ -72,6 +72,7 @@ def test_a_sequence_is_read_and_searched_like_a_sorted_array(numbers, stranger):
     values = np.sort(np.array(numbers, dtype=np.int64))
     sequence = EliasFano.of(values)
     assert (sequence.at(np.arange(len(values))) == values).all()
+    assert np.array_equal(sequence.at_and_next(np.arange(len(values) - 1))[1], values[1:])
     wanted = np.concatenate([values, values + 1, [0, stranger]])
     places, is_equal = sequence.successor(wanted)
     assert (places == np.searchsorted(values, wanted)).all()
