@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixledger.llm.stable_hashing import HashTables, on_sphere
@@ -195,9 +195,20 @@ def _searched(
         .cogroup(in_grid(filed, "down", "across").groupBy(*block))
         .applyInArrow(search_block, f"id bigint, found {_FOUND}")
     )
-    merged = F.sort_array(F.flatten(F.collect_list("found")))
-    distinct = F.array_distinct(F.slice(merged, 1, search.neighbours * search.tables))
-    return lists.groupBy("id").agg(F.slice(distinct, 1, search.neighbours).alias("found"))
+    return _best_of_lists(lists, search.neighbours)
+
+
+def _best_of_lists(lists: DataFrame, count: int) -> DataFrame:
+    """One list for each ``id``: the ``count`` best of the distinct entries ``found`` for it.
+
+    A query gets a list from every block that it visits, so their number grows with the index. Spark
+    applies the limit on the rank in every task before the shuffle, and they never meet in one row.
+    """
+    entries = lists.select(F.col("id").alias("query"), F.inline_outer("found"))
+    nearness = Window.partitionBy("query").orderBy(F.asc_nulls_last("shortfall"), "id")
+    best = entries.withColumn("rank", F.dense_rank().over(nearness)).where(F.col("rank") <= count)
+    entry = F.when(F.col("id").isNotNull(), F.struct("shortfall", "id"))
+    return best.groupBy("query").agg(F.sort_array(F.collect_set(entry))).toDF("id", "found")
 
 
 def _best_in_buckets(

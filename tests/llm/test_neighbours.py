@@ -65,6 +65,13 @@ def test_unusable_vectors_take_no_part_and_short_lists_hold_all_candidates(spark
     assert rows_of(found) == [(1, 1, 5, 3.0), (1, 2, 3, 0.0), (1, 3, 4, 0.0), (1, 4, 2, -1.0)]
 
 
+def test_ties_from_many_blocks_and_tables_count_once_and_go_to_the_smallest_ids(spark):
+    rows = embeddings(spark, [(0, [1, 0]), *((number, [0, number]) for number in range(1, 120))])
+    search = Search(neighbours=4, target_recall=1.0, cell_rows=4)
+    found = nearest_neighbours(rows.where("vec_id = 0"), rows, search)
+    assert rows_of(found) == [(0, number, number, 0.0) for number in range(1, 5)]
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_a_query_without_candidates_has_no_rows(spark, rows):
     assert nearest_neighbours(embeddings(spark, rows), embeddings(spark, rows)).isEmpty()
