@@ -16,7 +16,7 @@ from mixledger.jobs.load import load_records
 from mixledger.jobs.plain_files import load_csv_folder, load_json_folder
 from mixledger.jobs.process import measure_extracts, write_extracts
 from mixledger.jobs.refresh import STAGES, load_extracts, refresh, replay_day, run_chain
-from mixledger.jobs.retention import archive_contents, archive_stale
+from mixledger.jobs.retention import archive_contents, archive_stale, restore_returned
 from mixledger.jobs.transform import Build, build_and_test, register_reports
 from mixledger.queries.listing import all_queries
 from mixledger.schemas import STORED_TABLES
@@ -111,6 +111,10 @@ class Commands:
         archive_stale(self._warehouse, self._options.unseen_days)
         return archive_contents(self._warehouse).groupBy("table_name").sum("rows_archived")
 
+    def restore(self) -> None:
+        """Bring archived playlists, tracks and artists back that are in use again."""
+        restore_returned(self._warehouse)
+
     def compact(self) -> None:
         """Absorb the rows that streams and catch-up have appended to the stored tables."""
         for name in STORED_TABLES:
@@ -185,6 +189,7 @@ def _parser() -> ArgumentParser:
     command(Commands.load_json)
     command(Commands.catch_up).add_argument("--max-merges", type=int)
     command(Commands.archive).add_argument("--unseen-days", type=int, default=180)
+    command(Commands.restore)
     command(Commands.compact)
     command(Commands.superseded)
 

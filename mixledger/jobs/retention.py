@@ -1,8 +1,8 @@
-"""Moving what has long been unseen out of the stored tables, without leaving orphans behind."""
+"""Moving what has long been unseen to an archive and back, without leaving orphans behind."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from mixledger.runtime import all_materialized, materialized, passing_steps, sid
 from mixledger.schemas import STORED_TABLES
 from mixledger.sources.warehouse import Warehouse
 
-# The tables whose rows leave together with a dimension's row. Their first column is its id.
+# The tables whose rows leave together with a dimension's row. They name its id as it does.
 DEPENDANTS = {
     "dim_tracks": ("dim_track_artists", "fact_track_popularity"),
     "dim_playlists": ("fact_playlist_popularity_and_size",),
@@ -28,17 +28,32 @@ def archive_stale(warehouse: Warehouse, days: int = 180) -> None:
     before they leave their table, and the dimensions go last, so a stopped run can be repeated.
     """
 
-    def move(name: str, leaving: DataFrame) -> None:
+    def move(name: str, ids: DataFrame) -> None:
         stored = warehouse.table(name)
-        ids = leaving.toDF(stored.table.columns[0])
         warehouse.archived(name).upsert(stored.read().join(ids, ids.columns, "left_semi"))
         stored.remove(ids)
 
     with passing_steps(warehouse.spark):
-        leaving = _leaving(warehouse, days)
-        dependants = {name: leaving[own] for own, names in DEPENDANTS.items() for name in names}
-        for tables in (dependants, leaving):
-            side_by_side(warehouse.spark, {n: partial(move, n, ids) for n, ids in tables.items()})
+        _move_all(warehouse, _leaving(warehouse, days), move)
+
+
+def restore_returned(warehouse: Warehouse) -> None:
+    """Bring back, with links and facts, whatever has been loaded or referred to since it left.
+
+    A returning track brings its archived credits, and those bring their artists. Where a key has
+    been loaded again, that row stays and the archived one goes. Rows are stored before they leave
+    the archive, so a stopped run can be repeated.
+    """
+
+    def move(name: str, ids: DataFrame) -> None:
+        stored, archived = warehouse.table(name), warehouse.archived(name)
+        rows = archived.read().join(ids, ids.columns, "left_semi")
+        if not rows.isEmpty():
+            stored.upsert(rows.join(stored.read(), list(stored.table.key), "left_anti"))
+            archived.remove(ids)
+
+    with passing_steps(warehouse.spark):
+        _move_all(warehouse, _returning(warehouse), move)
 
 
 def archive_contents(warehouse: Warehouse) -> DataFrame:
@@ -52,6 +67,15 @@ def archive_contents(warehouse: Warehouse) -> DataFrame:
     return ids.groupBy(*ids.columns).agg(F.count("*").alias("rows_archived"))
 
 
+def _move_all(
+    warehouse: Warehouse, chosen: Mapping[str, DataFrame], move: Callable[[str, DataFrame], None]
+) -> None:
+    """Move the rows of each dimension's ``chosen`` ids, first in its dependants, then in itself."""
+    dependants = {name: chosen[own] for own, names in DEPENDANTS.items() for name in names}
+    for tables in (dependants, chosen):
+        side_by_side(warehouse.spark, {n: partial(move, n, ids) for n, ids in tables.items()})
+
+
 def _leaving(tables: Mapping[str, DataFrame], days: int) -> dict[str, DataFrame]:
     """For each dimension, the ids to archive."""
     stamps = stack(tables[name].select("last_updated_at") for name in DEPENDANTS)
@@ -73,3 +97,21 @@ def _leaving(tables: Mapping[str, DataFrame], days: int) -> dict[str, DataFrame]
         stale("dim_artists").join(credited.toDF("artist_id"), "artist_id", "left_anti"),
     )
     return {"dim_tracks": tracks, "dim_playlists": playlists, "dim_artists": artists}
+
+
+def _returning(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """For each dimension, the archived ids that are in use again."""
+
+    def in_use(name: str, *references: DataFrame) -> DataFrame:
+        (key,) = STORED_TABLES[name].key
+        used = stack(ids.toDF(key) for ids in (warehouse[name].select(key), *references))
+        return warehouse.archived(name).read().select(key).join(used.distinct(), key, "left_semi")
+
+    tracks = materialized(in_use("dim_tracks"))
+    credits = warehouse.archived("dim_track_artists").read().join(tracks, "track_id", "left_semi")
+    crediting = (warehouse["dim_tracks"], warehouse["dim_track_artists"], credits)
+    playlists, artists = all_materialized(
+        in_use("dim_playlists", warehouse["dim_tracks"].select("playlist_id")),
+        in_use("dim_artists", *(rows.select("track_artist_id") for rows in crediting)),
+    )
+    return {"dim_tracks": tracks, "dim_playlists": playlists, "dim_artists": artists}

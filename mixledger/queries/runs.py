@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mixledger.jobs.category_counts import COUNTED_COLUMNS, CategoryCounts
 from mixledger.jobs.load import batch_of_snapshots, load_batch
 from mixledger.jobs.refresh import load_snapshots, refresh, replay_day, run_chain
-from mixledger.jobs.retention import archive_contents, archive_stale
+from mixledger.jobs.retention import archive_contents, archive_stale, restore_returned
 from mixledger.jobs.transform import build_and_test
 from mixledger.operators.frames import distinct_days
 from mixledger.plans.models import GENRE_REPORT, TRACK_REPORT
@@ -72,3 +72,16 @@ def archive_stale_catalog(spark: SparkSession, data_dir: str, days: int = 180) -
     _, warehouse = open_workspace(spark, data_dir)
     archive_stale(warehouse, days)
     return archive_contents(warehouse)
+
+
+def restore_archived_rows(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Archive, load the waiting snapshots, and tell for each archived id whether it came back."""
+    data, warehouse = open_workspace(spark, data_dir)
+    archive_stale(warehouse, days)
+    archived = archive_contents(warehouse)
+    load_snapshots(data["snapshots"], warehouse)
+    restore_returned(warehouse)
+    remaining = archive_contents(warehouse).withColumnRenamed("rows_archived", "rows_left")
+    return archived.join(remaining, ["table_name", "entity_id"], "left").select(
+        *archived.columns, F.col("rows_left").isNull().alias("restored")
+    )

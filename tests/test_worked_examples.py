@@ -5,12 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from mixledger.jobs.retention import archive_contents, archive_stale
+from mixledger.jobs.refresh import load_snapshots
+from mixledger.jobs.retention import archive_contents, archive_stale, restore_returned
 from mixledger.queries.listing import all_queries
 from mixledger.queries.workspace import open_workspace
-from mixledger.schemas import STORED_TABLES
+from mixledger.schemas import SNAPSHOTS, STORED_TABLES
+from mixledger.sources.versioned import VersionedTable
 from tests.awkward_data import write_tables
-from tests.builders import artist, day, first_page, item, moment, response, rows_of, snapshot
+from tests.builders import artist, day, first_page, frame, item, moment, response, rows_of, snapshot
 
 D1, D2, D3, D4, D5, D6, D7, D8 = map(day, range(1, 9))
 BLANK, UNFILED = "(blank)", "(uncategorized)"
@@ -259,3 +261,30 @@ def test_archiving_spares_what_is_referred_to_loses_nothing_and_can_be_repeated(
     for name in STORED_TABLES:
         both = warehouse[name].union(warehouse.archived(name).read())
         assert rows_of(both) == rows_of(data[name])
+
+
+def test_a_returning_track_brings_back_history_and_artists_despite_a_stop(
+    spark, catalog_dir, monkeypatch
+):
+    data, warehouse = open_workspace(spark, catalog_dir)
+    archive_stale(warehouse)
+    again = snapshot("p", 8, [item("t1", "a", popularity=99)])
+    load_snapshots(frame(spark, SNAPSHOTS, [again]), warehouse)
+
+    def stop(table, ids):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(VersionedTable, "remove", stop)
+        restore_returned(warehouse)
+    restore_returned(warehouse)
+
+    assert rows_of(archive_contents(warehouse)) == [("dim_playlists", "q", 1)]
+    readings = warehouse["fact_track_popularity"].where("track_id = 't1'")
+    history = rows_of(readings, "date", "track_popularity")
+    assert history == [(D1, 10), (D2, None), (D5, 30), (D8, 99)]
+    assert rows_of(warehouse["dim_tracks"].where("track_id = 't1'"), "track_popularity") == [(99,)]
+    credits = warehouse["dim_track_artists"].where("track_id = 't1'")
+    assert rows_of(credits, "track_artist_id") == [("a",), ("b",)]
+    for name in ("dim_artists", "dim_artist_genres", "fact_artist_popularity"):
+        assert rows_of(warehouse[name]) == rows_of(data[name])
