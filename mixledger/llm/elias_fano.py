@@ -21,9 +21,13 @@ class PackedInts(NamedTuple):
     def of(cls, values: np.ndarray, width: int | None = None) -> PackedInts:
         """The lowest ``width`` bits of the values, by default as many as the largest needs."""
         width = int(values.max(initial=0)).bit_length() if width is None else width
-        octets = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)
-        bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
-        return cls(np.pad(np.packbits(bits, bitorder="little"), (0, 8)), width)
+        # Eight values fill whole bytes, so each of the eight starts at the same bit of every row.
+        eights = np.pad(values & 2**width - 1, (0, -len(values) % 8)).reshape(-1, 8)
+        rows = np.zeros((len(eights), width + 8), dtype=np.uint8)
+        for place, column in enumerate(eights.T):
+            byte, bit = divmod(place * width, 8)
+            rows[:, byte : byte + 8].view("<i8")[:, 0] |= column << bit
+        return cls(np.pad(rows[:, :width].ravel(), (0, 8)), width)
 
     @classmethod
     def read(cls, arrays: Iterator[np.ndarray]) -> PackedInts:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from mixledger.llm.ngram_trie import NgramTrie, Smoothing
 from mixledger.llm.parcels import PARCELS, Records, Route, bunches, by_address, rows_in, unpack
 from mixledger.llm.text import as_numpy, run_starts
+from mixledger.llm.trigrams import merged, pairs, windows
 from mixledger.llm.vocabulary import (
     Frequencies,
     count_words,
@@ -36,8 +37,6 @@ from mixledger.runtime import keeps_only_result, passing_steps, scratch_folder
 from mixledger.session import settings
 from mixledger.sources.folders import Folder
 
-_ID_BITS = 32
-_ID_MASK = 2**_ID_BITS - 1
 _LOOKUP_BATCH = 2**17
 _THRIFT = {
     # A row of the scratch tables is a block of megabytes, so they are read row by row.
@@ -171,13 +170,13 @@ def _learn_tries(
     shards = math.ceil(frequencies.tokens / layout.shard_tokens)
     shards = max(shards, spark.sparkContext.defaultParallelism)
     model = LanguageModel(folder, shards, smoothing, frequencies)
-    to_shards = Route(shards, layout.fan_out, _pairs, ascending=0, combine=_merged)
+    to_shards = Route(shards, layout.fan_out, pairs, ascending=0, combine=merged)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_in(batches):
             learns = np.repeat(as_numpy(block["learns"].values), as_numpy(block["lengths"].values))
-            v, w, u = _windows(unpack(block["tokens"])[0][learns], frequencies.end_id)
-            yield to_shards.send(_merged([(v, w, u, np.ones_like(v))]))
+            v, w, u = windows(unpack(block["tokens"])[0][learns], frequencies.end_id)
+            yield to_shards.send(merged([(v, w, u, np.ones_like(v))]))
 
     def build(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -188,8 +187,8 @@ def _learn_tries(
                 parts.append(to_shards.opened(parcel))
                 unmerged += parts[-1].shape[1]
             if unmerged > max(layout.shard_tokens, len(parts[0][0])):
-                parts, unmerged = [_merged(parts)], 0
-        NgramTrie.of(_merged(parts), frequencies, smoothing).save(model.shard_file(key[0].as_py()))
+                parts, unmerged = [merged(parts)], 0
+        NgramTrie.of(merged(parts), frequencies, smoothing).save(model.shard_file(key[0].as_py()))
         yield pa.record_batch({"shard": pa.array(key)})
 
     Folder(spark, folder).make("tries")
@@ -205,24 +204,24 @@ def _learn_tries(
 def _scores(blocks: DataFrame, model: LanguageModel, layout: Layout) -> DataFrame:
     """Windows go to their shards with their block and text, and sums of costs come home."""
     frequencies, smoothing = model.frequencies, model.smoothing
-    to_shards = Route(model.shards, layout.fan_out, _pairs, ascending=4)
+    to_shards = Route(model.shards, layout.fan_out, pairs, ascending=4)
     homewards = Route(max(blocks.count(), 1), layout.fan_out, itemgetter(0), ascending=1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in rows_in(batches):
             lengths = as_numpy(block["lengths"].values)
-            windows = _windows(unpack(block["tokens"])[0], frequencies.end_id)
+            words = windows(unpack(block["tokens"])[0], frequencies.end_id)
             texts = np.repeat(np.arange(len(lengths)), lengths)
             asking = np.broadcast_to(block["block"].as_py(), len(texts))
-            yield to_shards.send((*windows, asking, texts))
+            yield to_shards.send((*words, asking, texts))
 
     def sums_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         for shard, requests in to_shards.arrivals(batches):
             trie = NgramTrie.open(model.shard_file(shard))
             for asked in map(np.hstack, bunches(requests, _LOOKUP_BATCH)):
-                windows, owners, order = asked[:3], asked[3:], np.argsort(_pairs(asked))
+                words, owners, order = asked[:3], asked[3:], np.argsort(pairs(asked))
                 costs = np.empty_like(order)
-                costs[order] = trie.costs(windows.take(order, axis=1), frequencies, smoothing)
+                costs[order] = trie.costs(words.take(order, axis=1), frequencies, smoothing)
                 starts = np.flatnonzero(run_starts(*owners))
                 yield *owners[:, starts], np.add.reduceat(costs, starts)
 
@@ -265,25 +264,3 @@ def _scores(blocks: DataFrame, model: LanguageModel, layout: Layout) -> DataFram
     return both.applyInArrow(with_totals, schema.add("score", "double")).select(
         "kept.*", "n_tokens", "n_known", train_tokens, "base_score", "score"
     )
-
-
-def _pairs(records: Records) -> np.ndarray:
-    """The words ``v`` and ``w`` of the first two rows as one number."""
-    return records[0] << _ID_BITS | records[1]
-
-
-def _windows(tokens: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token ``w`` with the two before it, as ``v``, ``w``, ``u``. The end opens a text too."""
-    previous = np.roll(tokens, 1)
-    return previous, tokens, np.where(previous == end_id, end_id, np.roll(previous, 1))
-
-
-def _merged(parts: list[Records]) -> Records:
-    """The distinct ``v``, ``w``, ``u`` of the parts, sorted, with their summed counts."""
-    pairs = np.concatenate(list(map(_pairs, parts)))
-    pairs, keys = np.unique(pairs.view(np.uint64), return_inverse=True)
-    keys = keys << _ID_BITS | np.concatenate([part[2] for part in parts])
-    keys, places = np.unique(keys, return_inverse=True)
-    counts = np.bincount(places, np.concatenate([part[3] for part in parts])).astype(np.int64)
-    pairs = pairs[keys >> _ID_BITS].view(np.int64)
-    return pairs >> _ID_BITS & _ID_MASK, pairs & _ID_MASK, keys & _ID_MASK, counts

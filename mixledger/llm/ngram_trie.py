@@ -58,7 +58,7 @@ class Smoothing:
         return (pair_counts + strength * unigram) / (context_counts + strength)
 
     def cost(self, probabilities: np.ndarray) -> np.ndarray:
-        return np.rint(np.log10(probabilities) / -self.step).astype(np.int64)
+        return np.rint(np.log(probabilities) / (-self.step * np.log(10))).astype(np.int64)
 
 
 class Level(NamedTuple):
@@ -74,18 +74,27 @@ class Level(NamedTuple):
     def of(cls, is_first_child: np.ndarray, ids: np.ndarray) -> Level:
         pointers = np.concatenate([[0], np.flatnonzero(is_first_child)[1:], [len(ids)]])
         gaps = np.where(is_first_child, ids + 1, np.diff(ids, prepend=0))
-        return cls(EliasFano.of(pointers), EliasFano.of(np.pad(gaps.cumsum(), (1, 0))))
+        return cls(EliasFano.of(pointers), EliasFano.of(np.pad(gaps, 1).cumsum()))
 
     def children(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The place of each parent's child with the given id; absent if it or the parent is."""
+        """The place of each parent's child with the given id; absent if it or the parent is.
+
+        Most nodes have a single child, so the first is read and only later ones are searched for.
+        """
         asking = np.flatnonzero(parents != _ABSENT)
         present = parents[asking]
         is_new = run_starts(present)
         first, beyond = self.pointers.at_and_next(present[is_new])
+        base, least = self.words.at_and_next(first)
         again = is_new.cumsum() - 1
-        places, is_equal = self.words.successor(self.words.at(first)[again] + ids[asking] + 1)
+        wanted, least = base[again] + ids[asking] + 1, least[again]
         children = np.full(len(ids), _ABSENT)
-        children[asking] = np.where(is_equal & (places <= beyond[again]), places - 1, _ABSENT)
+        children[asking] = np.where(wanted == least, first[again], _ABSENT)
+
+        later = np.flatnonzero((wanted > least) & (beyond - first > 1)[again])
+        places, is_equal = self.words.successor(wanted[later])
+        is_child = is_equal & (places <= beyond[again[later]])
+        children[asking[later]] = np.where(is_child, places - 1, _ABSENT)
         return children
 
 

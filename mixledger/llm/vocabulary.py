@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from mixledger.runtime import materialized
 END = "\n"
 """The token that closes every text. No word can equal it."""
 
+_LISTED_WORDS = 2**18
 _BLOCK = "learns array<boolean>, lengths array<int>, words array<string>, counts array<int>"
 
 
@@ -49,6 +51,16 @@ class Frequencies:
         return int(np.diff(self.first_ids) @ self.counts[:-1])
 
     def of(self, ids: np.ndarray) -> np.ndarray:
+        """Most tokens are common words, whose counts are read off a list and need no search."""
+        counts, rare = self._listed.take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_WORDS)
+        counts[rare] = self._searched(ids[rare])
+        return counts
+
+    @cached_property
+    def _listed(self) -> np.ndarray:
+        return self._searched(np.arange(min(_LISTED_WORDS, self.words + 1)))
+
+    def _searched(self, ids: np.ndarray) -> np.ndarray:
         return self.counts[np.searchsorted(self.first_ids, ids, side="right") - 1]
 
 
