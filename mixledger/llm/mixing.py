@@ -99,7 +99,7 @@ def _plan(
 ) -> DataFrame:
     sized = materialized(
         docs.select(
-            row_key(id_column),
+            row_key(docs, id_column),
             F.col(source_column).alias("source"),
             F.zeroifnull(mix.size(F.col(text_column))).cast("bigint").alias("size"),
         )

@@ -6,14 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from mixledger.runtime import materialized
 
 
-def row_key(id_column: str) -> Column:
-    """``key``: a row's ``id`` and a ``digest`` that tells rows with null or equal ids apart."""
-    digest = F.xxhash64(F.struct("*").cast("string"))
-    return F.struct(F.col(id_column).alias("id"), digest.alias("digest")).alias("key")
+def row_key(docs: DataFrame, id_column: str) -> Column:
+    """``key``: a row's ``id`` and a ``digest`` that tells rows with null or equal ids apart.
+
+    Values are hashed one by one, each with a mark for null, as different rows can print alike.
+    """
+    parts = []
+    for field in docs.schema:
+        value = F.struct("*")[field.name]
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+        parts += [value.isNull(), F.to_json(value) if is_nested else value.cast("string")]
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(*parts).alias("digest")).alias("key")
 
 
 def with_fields(docs: DataFrame, fields: Column) -> DataFrame:
@@ -27,7 +35,7 @@ def with_decisions(docs: DataFrame, decisions: DataFrame, id_column: str) -> Dat
     Repeated rows are merged in every task before the shuffle, so no key is hot.
     """
     # Keys that differ in nullability would be cast for the join, and the rows shuffled again.
-    key = row_key(id_column).cast(decisions.schema["key"].dataType).alias("key")
+    key = row_key(docs, id_column).cast(decisions.schema["key"].dataType).alias("key")
     rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     fields = F.struct(*decisions.drop("key").columns).alias("fields")
     return _unpacked(rows.join(decisions.select("key", fields), "key"))

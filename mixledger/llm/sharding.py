@@ -124,7 +124,7 @@ def _on_ring(docs: DataFrame, ring: Ring, id_column: str, text_column: str) -> D
     content = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     narrow = materialized(
         docs.select(
-            row_key(id_column),
+            row_key(docs, id_column),
             (F.length(content).cast("bigint") + 1).alias("size"),
             F.crc32(content).alias("text_crc32"),
             F.xxhash64(F.lit(ring.seed), content).alias("position"),

@@ -106,7 +106,7 @@ def drop_near_duplicates(
 
     Ties between rows with one id are broken by a digest of their content.
     """
-    precedence = F.struct(F.col(id_column).isNull().alias("unnamed"), row_key(id_column))
+    precedence = F.struct(F.col(id_column).isNull().alias("unnamed"), row_key(docs, id_column))
     labelled = _labelled(_fingerprinted(docs, settings, precedence, text_column), settings)
     keepers = labelled.groupBy("component").agg(F.min("first")["key"].alias("key"))
     return with_decisions(docs, keepers.select("key"), id_column)

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from mixledger.llm import queries
 from mixledger.llm.sharding import Ring, assign_shards, write_shards
+from mixledger.operators.frames import constant_rows
 from mixledger.session import settings
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -61,3 +62,19 @@ def test_written_shards_hold_every_row(spark, tmp_path):
 def test_tables_with_fewer_rows_than_shards(spark):
     assert assign_shards(documents(spark, []), Ring(8)).isEmpty()
     assert rows_of(assign_shards(documents(spark, [(1, "a")]), Ring(8)), "slot") == [(0,)]
+
+
+def test_rows_of_one_id_that_print_alike_are_each_written(spark, tmp_path):
+    rows = [
+        (1, None, "web", ["a"]),
+        (1, "null", "web", ["a"]),
+        (1, "web", None, ["a"]),
+        (None, "one, two", "three", ["a"]),
+        (None, "one", "two, three", ["a"]),
+        (2, "tagged", "web", ["a, b"]),
+        (2, "tagged", "web", ["a", "b"]),
+    ]
+    docs = constant_rows(spark, rows, "doc_id long, text string, source string, tags array<string>")
+    write_shards(docs, Ring(2), str(tmp_path / "shards"))
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert rows_of(written, *docs.columns) == rows_of(docs)
