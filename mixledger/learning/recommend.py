@@ -1,8 +1,8 @@
-"""Track recommendations from the playlists that are most like each playlist.
+"""Track recommendations from every playlist that shares a track with each playlist.
 
-Every playlist gets a vector from all of its tracks and is offered the tracks of its nearest
-neighbours. Playlists are never paired up through a track, so a hit that all of them hold adds one
-row for each and no more.
+The scores are exact. Playlists with the same tracks are worked out once and vote with the weight of
+their number. What follows from sharing a hit is added up once per combination of hits, so a hit
+that all playlists hold does not pair them up.
 """
 
 from __future__ import annotations
@@ -12,48 +12,75 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.functions.lists import distinct_present
-from mixledger.functions.numbers import stable_sum
-from mixledger.operators.embedding import embed
+from mixledger.functions.lists import distinct_present, or_empty, sorted_set
 from mixledger.operators.frames import stack
-from mixledger.operators.nearest import nearest_neighbours
 from mixledger.operators.ranking import top_per_group
+from mixledger.operators.skew import SALTS, fan_out_join, splittable
 from mixledger.plans.snapshots import current_runs, track_ids
-from mixledger.runtime import materialized, measured
+from mixledger.runtime import all_materialized, keeps_only_result, materialized, measured
 
 MIN_TRACKS_TO_HIDE_ONE = 5
+HIT_HOLDERS = 32
 
+# Decimals add up to the same total in any order and grouping.
+_VOTES = "decimal(28,12)"
 
-def recommend_tracks(snapshots: DataFrame, size: int = 10, neighbours: int = 20) -> DataFrame:
+
+@keeps_only_result
+def recommend_tracks(
+    snapshots: DataFrame, size: int = 10, hit_holders: int = HIT_HOLDERS
+) -> DataFrame:
     """``size`` tracks that each playlist lacks, best first, learned with one track hidden from it.
 
-    A score adds up the likeness of those of the playlist's ``neighbours`` that hold the track.
+    A score adds up, over all playlists that hold the track, the cosine of the two sets of tracks.
     Lists that they cannot fill are completed, at score 0, with the tracks that most playlists hold.
+    A hit is in over ``hit_holders`` different sets; that divides the work and changes no result.
     """
     playlists, totals = measured(_split_playlists(snapshots), longest=F.max(F.size("tracks")))
-    held = playlists.select("playlist_id", F.explode("tracks").alias("track_id"))
-    popularity = materialized(held.groupBy("track_id").agg(F.count("*").alias("popularity")))
-    alike = nearest_neighbours(embed(held.toDF("entity", "context")), neighbours)
+    longest = totals["longest"] or 0
+    held = playlists.select(F.explode("tracks").alias("track_id"))
+    sets, popularity = all_materialized(
+        _distinct_sets(playlists), held.groupBy("track_id").agg(F.count("*").alias("popularity"))
+    )
+    members = sets.select("set_id", "votes", F.explode("tracks").alias("track_id"))
+    sets = materialized(_with_hits(sets, members, hit_holders))
+
+    combinations = sets.select("combination", "hits").distinct()
+    asked_by_hits = combinations.selectExpr("combination", "hits AS through", "hits AS own")
+    asked_by_rest = sets.selectExpr(
+        "set_id", "combination", "array_except(tracks, hits) AS through", "tracks AS own"
+    )
+    by_hits = materialized(
+        _votes(asked_by_hits, ["combination"], members, sets)
+        .groupBy("combination", "track_id")
+        .agg(_total_votes().alias("hit_votes"))
+    )
     offers = stack(
         [
-            _neighbours_offers(alike, playlists),
-            _popular_offers(playlists, popularity, size, totals["longest"] or 0),
+            _votes(asked_by_rest, ["set_id", "combination"], members, sets),
+            _hit_offers(sets, by_hits.join(popularity, "track_id"), size, longest),
+            _popular_offers(sets, popularity, size, longest),
         ]
     )
     candidates = (
-        offers.groupBy("playlist_id", "track_id")
-        .agg(stable_sum(F.col("score")).alias("score"))
+        offers.groupBy("set_id", "combination", "track_id")
+        .agg(_total_votes().alias("votes"))
+        .join(by_hits, ["combination", "track_id"], "left")
+        .withColumn("votes", F.zeroifnull("votes") + F.zeroifnull("hit_votes"))
         .join(popularity, "track_id")
     )
-    best_first = [F.desc("score"), F.desc("popularity"), "track_id"]
+    best_first = [F.desc("votes"), F.desc("popularity"), "track_id"]
+    owners = playlists.join(sets.select("tracks", "set_id"), "tracks").select(
+        "set_id", "playlist_id", "hidden", F.sqrt(F.size("tracks")).alias("norm")
+    )
     return (
-        top_per_group(candidates, ["playlist_id"], best_first, size, "list_position")
-        .join(playlists.select("playlist_id", "hidden"), "playlist_id")
+        splittable(top_per_group(candidates, ["set_id"], best_first, size, "list_position"))
+        .join(owners, "set_id")
         .select(
             "playlist_id",
             "list_position",
             "track_id",
-            "score",
+            (F.col("votes").cast("double") / F.col("norm")).alias("score"),
             F.col("track_id").eqNullSafe(F.col("hidden")).alias("is_hidden"),
         )
     )
@@ -71,33 +98,74 @@ def _split_playlists(snapshots: DataFrame) -> DataFrame:
         current_runs(snapshots, distinct_present(track_ids()).alias("all"))
         .where(F.size("all") > 0)
         .withColumn("hidden", F.when(F.size("all") >= MIN_TRACKS_TO_HIDE_ONE, drawn))
-        .select("playlist_id", "hidden", F.array_except("all", F.array("hidden")).alias("tracks"))
+        .withColumn("tracks", F.sort_array(F.array_except("all", F.array("hidden"))))
+        .select("playlist_id", "hidden", "tracks")
+    )
+
+
+def _distinct_sets(playlists: DataFrame) -> DataFrame:
+    """Each set of ``tracks`` once, with the ``votes`` that its copies cast per shared track."""
+    votes = F.count("*") * (1 / F.sqrt(F.size("tracks"))).cast("decimal(13,12)")
+    return playlists.groupBy("tracks").agg(
+        F.min("playlist_id").alias("set_id"), votes.cast(_VOTES).alias("votes")
+    )
+
+
+def _with_hits(sets: DataFrame, members: DataFrame, hit_holders: int) -> DataFrame:
+    """Add each set's ``hits`` and a name for that ``combination`` of them."""
+    hits = members.groupBy("track_id").count().where(F.col("count") > hit_holders)
+    held = members.join(splittable(hits), "track_id", "left_semi")
+    of_sets = held.groupBy("set_id").agg(sorted_set("track_id").alias("hits"))
+    return (
+        sets.join(of_sets, "set_id", "left")
+        .withColumn("hits", or_empty(F.col("hits")))
+        .withColumn("combination", F.unhex(F.sha2(F.to_json("hits"), 256)))
     )
 
 
-def _neighbours_offers(alike: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Each neighbour's other tracks, scored by the cosine of the two playlists' sets of tracks."""
-    lists = playlists.select("playlist_id", "tracks")
-    shared = F.size("theirs") - F.size("new")
-    cosine = shared / F.sqrt(F.size("tracks").cast("double") * F.size("theirs"))
+def _total_votes() -> Column:
+    return F.sum("votes").cast(_VOTES)
+
+
+def _votes(askers: DataFrame, key: list[str], members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``votes`` of every set that holds any of ``through``, for its tracks beyond ``own``."""
+    asked = askers.select(*key, F.explode("through").alias("track_id"))
     return (
-        alike.join(lists.toDF("neighbour", "theirs"), "neighbour")
-        .join(lists, F.col("entity") == F.col("playlist_id"))
-        .withColumn("new", F.array_except("theirs", "tracks"))
-        .select("playlist_id", "new", cosine.alias("score"))
-        .select("playlist_id", F.explode("new").alias("track_id"), "score")
+        fan_out_join(asked, members.withColumnRenamed("set_id", "voter"), "track_id")
+        .groupBy(*key, "voter")
+        .agg(_total_votes().alias("votes"))
+        .join(sets.select(F.col("set_id").alias("voter"), F.col("tracks").alias("theirs")), "voter")
+        .join(splittable(askers.select(*key, "own")), key)
+        .select(*key, F.explode(F.array_except("theirs", "own")).alias("track_id"), "votes")
     )
 
 
+def _hit_offers(sets: DataFrame, by_hits: DataFrame, size: int, longest_playlist: int) -> DataFrame:
+    """The ``size`` tracks that each set lacks and that lead by the votes of its hits alone.
+
+    Other votes only add to theirs, so no track without other votes can overtake them.
+    """
+    order = [F.desc("hit_votes"), F.desc("popularity"), "track_id"]
+    top = by_hits.withColumn("part", F.pmod(F.hash("track_id"), F.lit(SALTS)))
+    for group in (["combination", "part"], ["combination"]):
+        top = top_per_group(top, group, order, longest_playlist + size)
+    entries = F.sort_array(F.collect_list(F.struct("chart_position", "track_id")))
+    charts = top.groupBy("combination").agg(entries.alias("chart"))
+    return _first_lacking(sets.join(splittable(charts), "combination"), F.col("chart"), size)
+
+
 def _popular_offers(
-    playlists: DataFrame, popularity: DataFrame, size: int, longest_playlist: int
+    sets: DataFrame, popularity: DataFrame, size: int, longest_playlist: int
 ) -> DataFrame:
-    """Enough of the overall chart for each playlist to find ``size`` tracks that it lacks."""
+    """Enough of the overall chart for each set to find ``size`` tracks that it lacks."""
     top = popularity.orderBy(F.desc("popularity"), "track_id").limit(longest_playlist + size)
     entry = F.struct(-F.col("popularity"), "track_id")
-    chart = top.agg(F.sort_array(F.collect_list(entry))).scalar()
+    return _first_lacking(sets, top.agg(F.sort_array(F.collect_list(entry))).scalar(), size)
+
+
+def _first_lacking(sets: DataFrame, chart: Column, size: int) -> DataFrame:
     leading = F.slice(chart, 1, F.size("tracks") + size)["track_id"]
     lacking = F.slice(F.array_except(leading, "tracks"), 1, size).alias("offers")
-    return playlists.select("playlist_id", lacking).select(
-        "playlist_id", F.explode("offers").alias("track_id"), F.lit(0.0).alias("score")
+    return sets.select("set_id", "combination", lacking).select(
+        "set_id", "combination", F.explode("offers").alias("track_id")
     )
