@@ -211,6 +211,19 @@ def test_nearest_neighbours_against_brute_force(spark, probes, recall):
     assert fmean(row.similarity >= fifth_best[int(row.entity)] - 1e-4 for row in found) >= recall
 
 
+def test_the_search_widens_until_it_finds_the_true_neighbours(spark):
+    # Scattered points in small cells: four probes need two levels of cells and miss many.
+    points = np.random.default_rng(4).normal(size=(900, 12))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = constant_rows(
+        spark, zip(map(str, range(900)), points.tolist()), "entity string, vector array<float>"
+    )
+    found = nearest_neighbours(vectors, 5, probes=4, cell_rows=10).collect()
+    fifth_best = np.sort(points @ points.T - 3 * np.eye(900), axis=1)[:, -5]
+    assert fmean(row.similarity >= fifth_best[int(row.entity)] - 1e-4 for row in found) >= 0.9
+    assert len({(row.entity, row.neighbour) for row in found}) == len(found) == 4_500
+
+
 def test_similar_artists_share_genres_far_more_often_than_others(spark, sample_dir):
     genres = genres_by_artist(sample_dir)
     found = learning.similar_artists(spark, sample_dir).collect()
