@@ -11,11 +11,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mixledger.functions.cells import ends_inside_quotes, parse_cell, split_record
 from mixledger.functions.lists import evaluated_once
+from mixledger.runtime import materialized
 from mixledger.schemas import GENRE_CATEGORIES, LOAD_ORDER_FIELDS, Table
 from mixledger.sources.versioned import FileFormat, VersionedTable
 
@@ -63,39 +64,99 @@ def extract_files(spark: SparkSession, root: str, table: Table) -> VersionedTabl
 
 
 def file_lines(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` of every line with its ``path`` and ``file_name``; ``place`` orders a file's."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    """The ``text`` of every line with its ``path`` and ``file_name``.
+
+    ``block`` orders the pieces in which a file is read, and ``place`` the lines of one. Two scans
+    may cut a file differently, so materialize the lines before using them twice.
+    """
     return reader.text(list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         "_metadata.file_name",
-        place,
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
     )
 
 
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """``file_lines`` with ``line_no``, from 1 in each file. Each block is numbered on its own."""
+    lines = materialized(lines)
+    earlier = F.sum("count").over(_so_far("block", "path")) - F.col("count")
+    offsets = lines.groupBy("path", "block").count().select("path", "block", earlier.alias("start"))
+    in_block = F.row_number().over(_so_far("place", "path", "block"))
+    return (
+        lines.join(materialized(offsets), ["path", "block"])
+        .withColumn("line_no", (F.col("start") + in_block).cast("int"))
+        .drop("start")
+    )
+
+
 def csv_records(lines: DataFrame) -> DataFrame:
     """``file_lines`` joined into raw records: ``line``, and ``line_no``, which is 0 for the header.
 
-    A line either settles whether a quoted cell is open after it, or keeps or reverses what was.
-    So the state after any line follows from the last that settled it and the reversals since. A
+    Each block's records are counted on their own, both as if it began outside a quoted cell and as
+    if inside. One summary row per block then tells which holds, and how many records came before. A
     stray quote inside a cell opens nothing and spoils only its own record. Blank lines are skipped.
     """
-    so_far = Window.partitionBy("path").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    in_block = _so_far("place", "path", "block")
     opens, stays_open = (ends_inside_quotes(F.col("text"), inside) for inside in (False, True))
-    settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") - F.col("reversals"))
-    is_open = F.pmod(F.zeroifnull(F.last(settled, True).over(so_far)) + F.col("reversals"), 2)
-    whole = F.array_join(F.sort_array(F.collect_list(F.struct("place", "text")))["text"], "\n")
-    return (
+    ended = (F.sum(1 - F.col("is_open")[inside]).over(in_block) for inside in (0, 1))
+    marked = materialized(
         lines.withColumns({"opens": opens.cast("int"), "stays_open": stays_open.cast("int")})
-        .withColumn("reversals", F.count_if(F.col("opens") > F.col("stays_open")).over(so_far))
-        .withColumn("ends", 1 - is_open)
-        .withColumn("line_no", (F.sum("ends").over(so_far) - F.col("ends")).cast("int"))
-        .groupBy("path", "file_name", "line_no")
-        .agg(F.rtrim(whole, F.lit("\r")).alias("line"))
+        .transform(_with_quote_state, in_block)
+        .withColumn("ended", F.array(*ended))
+        .select(*lines.columns, "is_open", "ended")
+    )
+    ends_record = 1 - F.get("is_open", "inside")
+    line_no = F.col("start") + F.get("ended", "inside") - ends_record
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
+    # As a table the summary has a known size, so the lines are not broadcast to it.
+    return (
+        marked.join(materialized(_block_openings(marked)), ["path", "block"])
+        .groupBy("path", "file_name", line_no.cast("int").alias("line_no"))
+        .agg(F.rtrim(F.array_join(in_order["text"], "\n"), F.lit("\r")).alias("line"))
         .where(F.col("line") != "")
     )
 
 
+def _so_far(order: str, *group: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _with_quote_state(pieces: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Add ``is_open`` after each line or block, for a start outside and one inside a quoted cell.
+
+    A piece either settles whether a quoted cell is open after it, or keeps or reverses what was.
+    So the state after any piece follows from the last that settled it and the reversals since.
+    """
+    reversals = F.count_if(F.col("opens") > F.col("stays_open")).over(so_far)
+    settled = F.when(F.col("opens") == F.col("stays_open"), F.col("opens") - F.col("reversals"))
+    states = (F.coalesce("settled", F.lit(inside)) + F.col("reversals") for inside in (0, 1))
+    return (
+        pieces.withColumn("reversals", reversals)
+        .withColumn("settled", F.last(settled, True).over(so_far))
+        .withColumn("is_open", F.array(*(F.pmod(state, 2).cast("int") for state in states)))
+    )
+
+
+def _block_openings(marked: DataFrame) -> DataFrame:
+    """Whether a block begins ``inside`` a quoted cell, and the record number at its ``start``."""
+    in_file = _so_far("block", "path")
+    before = F.lag(F.col("is_open")[0], 1, 0).over(Window.partitionBy("path").orderBy("block"))
+    records = F.get("ended", "inside")
+    return (
+        marked.groupBy("path", "block")
+        .agg(
+            F.max_by(F.col("is_open")[0], "place").alias("opens"),
+            F.max_by(F.col("is_open")[1], "place").alias("stays_open"),
+            F.array(*(F.max(F.col("ended")[inside]) for inside in (0, 1))).alias("ended"),
+        )
+        .transform(_with_quote_state, in_file)
+        .withColumn("inside", before)
+        .select("path", "block", "inside", (F.sum(records).over(in_file) - records).alias("start"))
+    )
+
+
 def read_extract_records(
     spark: SparkSession, extracts: Collection[VersionedTable], days: Collection[date]
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 CSV extracts are called ``<table>_<day>.csv``. Raw documents are ``playlist_json_data_<day>.json``
 and ``playlist_artist_json_data_<day>.json``. Files may lie at any depth, and a large one may be
 divided among folders, which then count in the order of their names. A file's lines are put in order
-by one task, so its length bounds that task. Only the files of the wanted days are opened.
+block by block, in as many tasks. Only the files of the wanted days are opened.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date, time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixledger.functions.documents import parse_json_strictly
 from mixledger.functions.lists import evaluated_once
 from mixledger.schemas import ARTISTS, PLAYLIST_FIELDS
-from mixledger.sources.csv_files import csv_records, file_lines
+from mixledger.sources.csv_files import csv_records, file_lines, numbered_lines
 
 PLAYLIST_FILE = "playlist_json_data"
 ARTIST_FILE = "playlist_artist_json_data"
@@ -56,10 +56,8 @@ def read_dated_json(
     """
     lines = _lines(spark, folder, f"{{{PLAYLIST_FILE},{ARTIST_FILE}}}", days, "json")
     stem, ds, ts = _named(run_time)
-    line_no = F.row_number().over(Window.partitionBy("path").orderBy("place"))
     return (
-        lines.where(F.col("text").rlike(r"\S"))
-        .withColumn("line_no", line_no)
+        numbered_lines(lines.where(F.col("text").rlike(r"\S")))
         .withColumn("document", evaluated_once(parse_json_strictly(F.col("text"), _DOCUMENT)))
         .select(
             stem.alias("kind"),

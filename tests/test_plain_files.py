@@ -5,11 +5,16 @@ from datetime import datetime
 from itertools import product
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from mixledger.cli import main
 from mixledger.jobs.plain_files import load_csv_folder
 from mixledger.jobs.process import write_extracts
 from mixledger.jobs.refresh import load_extracts
 from mixledger.schemas import SNAPSHOTS, STORED_TABLES
+from mixledger.session import settings
+from mixledger.sources.dated_files import read_dated_csv, read_dated_json
 from tests.builders import artist, day, frame, item, rows_of, snapshot
 
 STAMP = "2025-09-01T07:00:00Z"
@@ -90,3 +95,33 @@ def test_own_extracts_pass_validation_unchanged_and_a_damaged_cell_is_set_aside(
     assert rows_of(warehouse["dim_playlists"], "playlist_id", "playlist_name") == expected
     rejected = rows_of(warehouse.quarantine.read(), "playlist_id", "reason")
     assert rejected == [("damaged", "bad_value")]
+
+
+def in_blocks_of(spark, size):
+    small = {
+        "spark.sql.files.maxPartitionBytes": str(size),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return settings(spark, small)
+
+
+@pytest.mark.parametrize("block_bytes", [7, 64])
+def test_one_csv_file_is_shared_by_tasks_even_within_quoted_cells(spark, tmp_path, block_bytes):
+    cells = ["é", '"two\n\n""lines"",\n"', 'stray"quote', '"x\n","\n"', '"' + "long,\n" * 25 + '"']
+    records = ["header", *(f"{n},{cell}" for n, cell in enumerate(cells * 3)), "", "last"]
+    folder = write_files(tmp_path, {"dim_artists_2025-09-01.csv": "\r\n".join(records)})
+    with in_blocks_of(spark, block_bytes):
+        found = read_dated_csv(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(number, record) for number, record in enumerate(records) if record]
+    assert sorted((row.line_no, row.line) for row in found) == expected
+    assert len({row.task for row in found}) > 1
+
+
+def test_one_json_file_is_numbered_by_several_tasks(spark, tmp_path):
+    text = "\n \n".join(json.dumps({"id": str(number)}) for number in range(1, 61))
+    folder = write_files(tmp_path, {"playlist_json_data_2025-09-01.json": text})
+    with in_blocks_of(spark, 64):
+        found = read_dated_json(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(number, str(number)) for number in range(1, 61)]
+    assert sorted((row.line_no, row.document.id) for row in found) == expected
+    assert len({row.task for row in found}) > 1
