@@ -58,14 +58,13 @@ class ToxicityTraining:
     """``examples_per_class`` bounds the labelled rows that are fitted on.
 
     The model chooses, under the penalties ``l1`` and ``l2``, among the ``candidate_features`` most
-    tied to the label in that sample. Their G statistic must reach ``significance``, by default the
-    1 percent level. Each sentence with an identity term is swapped ``swaps`` times, and
-    ``counterfactual_weight`` prices the mean squared change in its log-odds; 0 turns that off.
+    tied to the label in that sample. Each sentence with an identity term is swapped ``swaps``
+    times, and ``counterfactual_weight`` prices the mean squared change in its log-odds; 0 turns
+    that off.
     """
 
     examples_per_class: int = 6_000
     candidate_features: int = 2**14
-    significance: float = 6.63
     l1: float = 0.5
     l2: float = 0.05
     counterfactual_weight: float = 2.0
@@ -205,9 +204,9 @@ def _candidate_features(examples: DataFrame, training: ToxicityTraining) -> np.n
         .select("label", F.explode("found").alias("feature"))
         .groupBy("feature")
         .agg(statistic.alias("statistic"))
-        .where(F.col("statistic") >= training.significance)
         .orderBy(F.desc("statistic"), "feature")
     )
+    # Under a limit, Spark keeps each partition's best and merges only those.
     return as_numpy(ranked.limit(training.candidate_features).toArrow()["feature"])
 
 

@@ -47,6 +47,15 @@ def test_the_toxicity_of_held_out_documents_is_recognised(spark, large_dir):
     assert fmean(row.predicted for row in rows if not row.toxic) <= 0.02
 
 
+def test_an_insult_seen_in_only_four_texts_is_learned(spark):
+    # Made-up insults in classes of equal size, where four sightings give a G statistic of 5.5.
+    texts = ["a blorp"] * 4 + ["a zork"] * 56 + ["a pear"] * 30 + ["a plum"] * 30
+    labels = labelled(spark, [(number, int(number < 60)) for number in range(120)])
+    model = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    rare, unseen = scores(spark, model, ["a blorp", "a fig"])
+    assert rare > max(unseen, 0.5)
+
+
 def test_held_out_labels_are_never_offered_for_training(spark, sample_dir):
     training = queries.training_labels(spark, sample_dir, "toxic")
     assert training.where("crc32(cast(doc_id AS string)) % 5 = 0").isEmpty()
