@@ -4,6 +4,7 @@ Every vector is filed in one bucket of each table, and a query visits its own bu
 promising perturbed ones. Buckets are gathered into cells of a task's size, and a query is sent to
 the cells of its buckets only. Candidates are ranked by their exact inner product, and the tables'
 lists are merged. A crowded cell is cut into blocks of vectors and of queries, so nothing is capped.
+Blocks are searched in ever larger waves, and return only what can still enter a query's list.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from mixledger.llm.stable_hashing import HashTables, on_sphere
@@ -29,6 +30,7 @@ _SCORES_AT_ONCE = 2**20
 _ROUNDING = 1e-12
 _WIDTH_PER_DISTANCE = 2.5
 _SMALLEST_WIDTH = 1e-3
+_WAVE_GROWTH = 8
 _FOUND = "array<struct<shortfall: double, id: bigint>>"
 
 
@@ -148,7 +150,11 @@ def _fitted_tables(
 def _searched(
     asking: DataFrame, indexed: DataFrame, tables: HashTables, cells: int, search: Search
 ) -> DataFrame:
-    """Each query's ``id`` with the best candidates ``found`` in its buckets, best first."""
+    """Each query's ``id`` with the best candidates ``found`` in its buckets, best first.
+
+    A full list's last score is a floor for the next wave. The waves grow by a fixed factor, so each
+    returns about as many entries per query, however many blocks it searches.
+    """
     dimensions = tables.directions.shape[1] - 1
 
     def cell_of(bucket: Column) -> Column:
@@ -174,35 +180,51 @@ def _searched(
         return rows.groupBy("table", "cell").agg(needed).where(F.col(name) > 1)
 
     crowded = blocks(filed, "down").join(blocks(visiting, "across"), ["table", "cell"], "full")
-    crowded = materialized(crowded)
+    crowded, most = measured(crowded, down=F.coalesce(F.max("down"), F.lit(1)))
 
     def in_grid(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        turn = F.col("table") * cells + F.col("cell") + F.col("down") / F.col("depth")
         return (
             rows.join(crowded, ["table", "cell"], "left")
             .fillna(1, [dealt, copied])
+            .withColumn("depth", F.col("down"))
             .withColumn(dealt, F.pmod(F.xxhash64("id"), F.col(dealt)))
             .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
-            .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *block)
+            .withColumn("turn", turn)
         )
 
+    def by_block(rows: DataFrame) -> GroupedData:
+        block = ("table", "cell", "down", "across")
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.drop("depth", "turn").repartition(tasks, *block).groupBy(*block)
+
     def search_block(visitors: pa.Table, residents: pa.Table) -> pa.Table:
         return _best_in_buckets(visitors, residents, dimensions, search.neighbours)
 
-    block = ("table", "cell", "down", "across")
-    lists = (
-        in_grid(visiting, "across", "down")
-        .groupBy(*block)
-        .cogroup(in_grid(filed, "down", "across").groupBy(*block))
-        .applyInArrow(search_block, f"id bigint, found {_FOUND}")
-    )
-    return _best_of_lists(lists, search.neighbours)
+    visitors, residents = in_grid(visiting, "across", "down"), in_grid(filed, "down", "across")
+    last = F.get("found", search.neighbours - 1)["shortfall"]
+    floor = F.coalesce(-last, F.lit(-math.inf)).alias("floor")
+    found = asking.select("id", F.array().cast(_FOUND).alias("found"))
+    begin, end = 0.0, 1 / most["down"]
+    while begin < len(tables.directions) * cells:
+        found = materialized(found) if begin else found
+        in_wave = (F.col("turn") >= begin) & (F.col("turn") < end)
+        lists = (
+            by_block(visitors.where(in_wave).join(found.select("id", floor), "id"))
+            .cogroup(by_block(residents.where(in_wave)))
+            .applyInArrow(search_block, f"id bigint, found {_FOUND}")
+            .where(F.size("found") > 0)
+        )
+        found = _best_of_lists(found.unionByName(lists), search.neighbours)
+        begin, end = end, end * _WAVE_GROWTH
+    return found
 
 
 def _best_of_lists(lists: DataFrame, count: int) -> DataFrame:
     """One list for each ``id``: the ``count`` best of the distinct entries ``found`` for it.
 
-    A query gets a list from every block that it visits, so their number grows with the index. Spark
-    applies the limit on the rank in every task before the shuffle, and they never meet in one row.
+    A query may get a list from every block that it visits. Spark applies the limit on the rank in
+    every task before the shuffle, and they never meet in one row.
     """
     entries = lists.select(F.col("id").alias("query"), F.inline_outer("found"))
     nearness = Window.partitionBy("query").orderBy(F.asc_nulls_last("shortfall"), "id")
@@ -214,7 +236,7 @@ def _best_of_lists(lists: DataFrame, count: int) -> DataFrame:
 def _best_in_buckets(
     visitors: pa.Table, residents: pa.Table, dimensions: int, count: int
 ) -> pa.Table:
-    """For each visitor, the ``count`` best residents of the buckets that it probes.
+    """For each visitor, the ``count`` best residents that it probes, down to its ``floor``.
 
     Matrix products make a shortlist. It is scored again by summing in the order of the components,
     so that a pair has the very same score wherever it meets and equal vectors tie.
@@ -223,6 +245,7 @@ def _best_in_buckets(
     queries, vectors = (_matrix(side["vector"], dimensions) for side in (visitors, residents))
     query_ids, ids = as_numpy(visitors["id"]), as_numpy(residents["id"])
     margins = _ROUNDING * np.abs(queries).sum(axis=1) * np.abs(vectors).max(initial=0)
+    floors = as_numpy(visitors["floor"])
     best = np.full((len(queries), count), np.finfo(float).min)
     shortlist = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     for askers, bucket in _meetings(visitors["probes"], as_numpy(residents["bucket"])):
@@ -232,7 +255,7 @@ def _best_in_buckets(
         asker, row = np.nonzero(scores >= best[askers, :1] - margins[askers, None])
         shortlist.append((askers[asker], bucket.start + row, scores[asker, row]))
     asker, row, rough = map(np.concatenate, zip(*shortlist, strict=True))
-    still_good = rough >= best[asker, 0] - margins[asker]
+    still_good = rough >= np.fmax(best[:, 0], floors)[asker] - margins[asker]
     asker, row = asker[still_good], row[still_good]
 
     exact = np.zeros(len(row))
