@@ -97,24 +97,32 @@ def csv_records(lines: DataFrame) -> DataFrame:
     Each block's records are counted on their own, both as if it began outside a quoted cell and as
     if inside. One summary row per block then tells which holds, and how many records came before. A
     stray quote inside a cell opens nothing and spoils only its own record. Blank lines are skipped.
+    Only records of several lines are shuffled again to be put together.
     """
     in_block = _so_far("place", "path", "block")
     opens, stays_open = (ends_inside_quotes(F.col("text"), inside) for inside in (False, True))
     ended = (F.sum(1 - F.col("is_open")[inside]).over(in_block) for inside in (0, 1))
+    before = F.lag("is_open").over(Window.partitionBy("path", "block").orderBy("place"))
     marked = materialized(
         lines.withColumns({"opens": opens.cast("int"), "stays_open": stays_open.cast("int")})
         .transform(_with_quote_state, in_block)
         .withColumn("ended", F.array(*ended))
-        .select(*lines.columns, "is_open", "ended")
+        .withColumn("was_open", F.coalesce(before, F.lit([0, 1])))
+        .select(*lines.columns, "was_open", "is_open", "ended")
     )
     ends_record = 1 - F.get("is_open", "inside")
     line_no = F.col("start") + F.get("ended", "inside") - ends_record
     in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
     # As a table the summary has a known size, so the lines are not broadcast to it.
+    placed = marked.join(materialized(_block_openings(marked)), ["path", "block"])
+    record = ("path", "file_name", line_no.cast("int").alias("line_no"))
+    is_whole = (F.get("was_open", "inside") == 0) & (ends_record == 1)
+    pieced = placed.where(~is_whole).groupBy(*record)
     return (
-        marked.join(materialized(_block_openings(marked)), ["path", "block"])
-        .groupBy("path", "file_name", line_no.cast("int").alias("line_no"))
-        .agg(F.rtrim(F.array_join(in_order["text"], "\n"), F.lit("\r")).alias("line"))
+        placed.where(is_whole)
+        .select(*record, F.col("text").alias("line"))
+        .unionByName(pieced.agg(F.array_join(in_order["text"], "\n").alias("line")))
+        .withColumn("line", F.rtrim("line", F.lit("\r")))
         .where(F.col("line") != "")
     )
 
