@@ -60,7 +60,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     within = _step_folder.get()
     path = f"{within}/{uuid.uuid4().hex}" if within else scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

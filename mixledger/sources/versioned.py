@@ -41,7 +41,8 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
+
+PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 
 class VersionedTable:
