@@ -9,10 +9,12 @@ from mixledger.functions.lists import or_empty
 from mixledger.jobs.fetch import land_responses
 from mixledger.jobs.process import measure_extracts, write_extracts
 from mixledger.operators.frames import stack
+from mixledger.operators.key_filter import with_keys, without_keys
 from mixledger.operators.skew import splittable
 from mixledger.plans import responses, snapshots
 from mixledger.plans.flatten import flatten
 from mixledger.queries.workspace import open_workspace
+from mixledger.runtime import materialized
 from mixledger.schemas import DIM_PLAYLISTS, DIM_TRACKS, RUN, STORED_TABLES
 from mixledger.sources.dataset import Dataset
 
@@ -82,17 +84,20 @@ def json_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = open_workspace(spark, data_dir)
     runs, archive = data["snapshots"], warehouse.documents
     first_runs = splittable(runs.groupBy(*RUN).agg(F.min("ts").alias("ts")))
-    archive.land(runs.join(first_runs, first_runs.columns, "left_semi"))
-    archive.land(runs.join(first_runs, first_runs.columns, "left_anti"))
-    return archive.read().select(
-        *RUN,
-        "ts",
-        "name",
-        "description",
-        F.array_size("tracks.items").alias("item_count"),
-        F.array_size("artists").alias("artist_count"),
-        or_empty(F.array_compact("tracks.items.track.name")).alias("track_names"),
+    keys = runs.select(*first_runs.columns)
+    reruns = materialized(keys.join(first_runs, keys.columns, "left_anti").distinct())
+    archive.land(without_keys(runs, reruns))
+    archive.land(with_keys(runs, reruns))
+    kept = archive.read(
+        of_playlist=[
+            "name",
+            "description",
+            F.array_size("tracks.items").alias("item_count"),
+            or_empty(F.array_compact("tracks.items.track.name")).alias("track_names"),
+        ],
+        of_artists=[F.array_size("artists").alias("artist_count")],
     )
+    return kept.select(*kept.drop("track_names").columns, "track_names")
 
 
 def flatten_snapshots_to_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,4 +12,5 @@ from mixledger.sources.warehouse import Warehouse
 def open_workspace(spark: SparkSession, data_dir: str) -> tuple[Dataset, Warehouse]:
     """The folder's tables, and a new warehouse that starts out with its stored tables."""
     data = Dataset(spark, data_dir)
-    return data, Warehouse(spark, scratch_folder(spark, "warehouse"), opening=data)
+    root = scratch_folder(spark, "warehouse")
+    return data, Warehouse(spark, root, opening=data, text_compression="gzip")

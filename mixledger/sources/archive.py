@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mixledger.runtime import side_by_side
 from mixledger.schemas import ARTISTS, PLAYLIST_FIELDS, RUN, RUN_FIELDS, Table
@@ -31,10 +31,11 @@ ARTIST_DOCUMENTS = Table(
 class DocumentArchive:
     """One playlist document and one artist document per playlist and day, by name and day."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compression: str = "none"):
         self._spark = spark
+        files = JSON_LINES.compressed(compression)
         self.playlists, self.artists = (
-            VersionedTable(spark, root, table, JSON_LINES, order={"ts": RUN_FIELDS["ts"]})
+            VersionedTable(spark, root, table, files, order={"ts": RUN_FIELDS["ts"]})
             for table in (PLAYLIST_DOCUMENTS, ARTIST_DOCUMENTS)
         )
 
@@ -49,7 +50,20 @@ class DocumentArchive:
             },
         )
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """Both documents side by side as snapshots. Only the files of ``days`` are opened."""
-        both = self.playlists.read(days).join(self.artists.read(days), [*RUN, "ts"], "left")
+    def read(
+        self,
+        days: Collection[date] | None = None,
+        of_playlist: Sequence[Column | str] = (),
+        of_artists: Sequence[Column | str] = (),
+    ) -> DataFrame:
+        """Both documents side by side as snapshots. Only the files of ``days`` are opened.
+
+        A document is narrowed to ``of_playlist`` or ``of_artists``, if given, before the two meet.
+        """
+        run = [*RUN, "ts"]
+        playlists, artists = (
+            documents.read(days).select(*run, *columns) if columns else documents.read(days)
+            for documents, columns in ((self.playlists, of_playlist), (self.artists, of_artists))
+        )
+        both = playlists.join(artists, run, "left")
         return both.withColumnRenamed("total_number_of_requests", "artist_requests")

@@ -57,10 +57,12 @@ CSV = FileFormat(
 )
 
 
-def extract_files(spark: SparkSession, root: str, table: Table) -> VersionedTable:
+def extract_files(
+    spark: SparkSession, root: str, table: Table, compression: str = "none"
+) -> VersionedTable:
     """The daily CSV extracts for a stored table: its columns, then each row's place in the load."""
     layout = replace(table.extended(LOAD_ORDER_FIELDS), key=(), day_column="ds")
-    return VersionedTable(spark, root, layout, CSV)
+    return VersionedTable(spark, root, layout, CSV.compressed(compression))
 
 
 def file_lines(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:

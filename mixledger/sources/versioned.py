@@ -15,14 +15,15 @@ key's last row, and the next version absorbs them. One writer per table is assum
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixledger.operators import merge
-from mixledger.operators.frames import constant_rows, distinct_days, estimated_bytes
+from mixledger.operators.frames import constant_rows, distinct_days, estimated_bytes, stack
+from mixledger.operators.key_filter import repeated_keys, sift, with_keys, without_keys
 from mixledger.schemas import Table
 from mixledger.sources.folders import Folder
 
@@ -40,6 +41,9 @@ class FileFormat:
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
 
+    def compressed(self, codec: str) -> FileFormat:
+        """The same format written with ``codec``. Readers tell it from the files."""
+        return replace(self, write_options={**self.write_options, "compression": codec})
 
 
 PARQUET = FileFormat("parquet", {"compression": "zstd"})
@@ -113,15 +117,25 @@ class VersionedTable:
 
     def remove(self, ids: DataFrame) -> None:
         """Take out the rows that agree with a row of ``ids`` in all of its columns."""
-        days = self._days_to_rewrite(self._current().join(ids, ids.columns, "left_semi"))
-        kept = self._current(days).join(ids, ids.columns, "left_anti")
+        days = self._days_to_rewrite(with_keys(self._current(), ids))
+        kept = without_keys(self._current(days), ids)
         self.write(kept, days or self._appended_days())
 
     def keep_latest(self, batch: DataFrame) -> None:
-        """Rewrite the table, or the batch's days, with each key's winner, stored or arriving."""
-        days = self._days_to_rewrite(batch)
-        rows = self._winners(self._laid_out(batch), self._current(days))
-        self.write(rows, days or self._appended_days())
+        """Rewrite the table, or the batch's days, with each key's winner, stored or arriving.
+
+        Only rows that share their key are compared, and other stored rows are not shuffled.
+        """
+        days, key = self._days_to_rewrite(batch), list(self.table.key)
+        arriving, stored = self._laid_out(batch), self._current(days)
+        contested = repeated_keys(arriving.select(*key).unionByName(stored.select(*key)))
+        (new, challengers), (kept, holders) = sift(arriving, contested), sift(stored, contested)
+        rivals = stack([challengers.withColumn("_arriving", F.lit(True)), holders])
+        winners = self._one_per_key(rivals, key, [*self._order, "_arriving"]).drop("_arriving")
+        changed = new.unionByName(winners)
+        if self.table.day_column:
+            changed = changed.hint("rebalance", self.table.day_column)
+        self.write(kept.unionByName(changed), days or self._appended_days(), rebalance=False)
 
     def append(self, batch: DataFrame) -> None:
         """Have the effect of ``keep_latest`` by writing the batch's winners only.

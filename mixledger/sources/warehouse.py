@@ -23,14 +23,22 @@ class Warehouse(Mapping[str, DataFrame]):
     ``opening`` holds tables from before the warehouse existed. Each stands in, unchanged, until the
     warehouse first writes that table. Without ``opening`` all tables start empty. The object keeps
     no state of its own, so a new one on the same root carries on where another stopped.
+
+    JSON documents and CSV extracts are written with ``text_compression``, such as ``gzip``. Files
+    of either kind can be read, so it may change from one run to the next.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, opening: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        opening: Mapping[str, DataFrame] | None = None,
+        text_compression: str = "none",
     ):
         self.spark = spark
         self.root = root
         self._opening = {} if opening is None else opening
+        self._text_compression = text_compression
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -57,11 +65,12 @@ class Warehouse(Mapping[str, DataFrame]):
 
     def extract(self, name: str) -> VersionedTable:
         """The daily CSV extracts that feed the stored table ``name``."""
-        return extract_files(self.spark, f"{self.root}/extracts", STORED_TABLES[name])
+        root = f"{self.root}/extracts"
+        return extract_files(self.spark, root, STORED_TABLES[name], self._text_compression)
 
     @property
     def documents(self) -> DocumentArchive:
-        return DocumentArchive(self.spark, f"{self.root}/documents")
+        return DocumentArchive(self.spark, f"{self.root}/documents", self._text_compression)
 
     @property
     def quarantine(self) -> Quarantine:
