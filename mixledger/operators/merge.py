@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixledger.operators.key_filter import with_keys, without_keys
+
 
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
@@ -41,10 +43,10 @@ def _one_per_key(
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert the batch's new keys and replace its stored ones whole. Nothing is deleted.
 
-    ``batch`` holds one row per key. It always wins, even with nulls or an older stamp. When its
-    keys are few enough for Spark to broadcast, the stored table is not shuffled.
+    ``batch`` holds one row per key. It always wins, even with nulls or an older stamp. Stored
+    rows that it cannot concern are not shuffled.
     """
-    kept = stored.join(batch.select(*key), list(key), "left_anti")
+    kept = without_keys(stored, batch.select(*key))
     return kept.select(*stored.columns).unionByName(batch.select(*stored.columns))
 
 
