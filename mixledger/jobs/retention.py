@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.operators.frames import stack
+from mixledger.operators.key_filter import with_keys
 from mixledger.runtime import all_materialized, materialized, passing_steps, side_by_side
 from mixledger.schemas import STORED_TABLES
 from mixledger.sources.warehouse import Warehouse
@@ -30,7 +31,7 @@ def archive_stale(warehouse: Warehouse, days: int = 180) -> None:
 
     def move(name: str, ids: DataFrame) -> None:
         stored = warehouse.table(name)
-        warehouse.archived(name).upsert(stored.read().join(ids, ids.columns, "left_semi"))
+        warehouse.archived(name).upsert(with_keys(stored.read(), ids))
         stored.remove(ids)
 
     with passing_steps(warehouse.spark):
