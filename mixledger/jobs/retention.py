@@ -48,9 +48,11 @@ def restore_returned(warehouse: Warehouse) -> None:
 
     def move(name: str, ids: DataFrame) -> None:
         stored, archived = warehouse.table(name), warehouse.archived(name)
-        rows = archived.read().join(ids, ids.columns, "left_semi")
+        rows = materialized(with_keys(archived.read(), ids))
         if not rows.isEmpty():
-            stored.upsert(rows.join(stored.read(), list(stored.table.key), "left_anti"))
+            key = list(stored.table.key)
+            loaded_again = with_keys(stored.read().select(*key), rows.select(*key))
+            stored.upsert(materialized(rows.join(loaded_again, key, "left_anti")))
             archived.remove(ids)
 
     with passing_steps(warehouse.spark):
@@ -109,7 +111,7 @@ def _returning(warehouse: Warehouse) -> dict[str, DataFrame]:
         return warehouse.archived(name).read().select(key).join(used.distinct(), key, "left_semi")
 
     tracks = materialized(in_use("dim_tracks"))
-    credits = warehouse.archived("dim_track_artists").read().join(tracks, "track_id", "left_semi")
+    credits = with_keys(warehouse.archived("dim_track_artists").read(), tracks)
     crediting = (warehouse["dim_tracks"], warehouse["dim_track_artists"], credits)
     playlists, artists = all_materialized(
         in_use("dim_playlists", warehouse["dim_tracks"].select("playlist_id")),
