@@ -5,6 +5,7 @@ filed under a category by the playlist's own lookup. All counts here are of genr
 
 The joins carry no broadcast hints, since every side grows with the catalog. Each reads two plain
 shuffles, so adaptive execution can split an artist or playlist that holds much of the data.
+Genres travel as one list per credit, and a track's rows stay together through every shuffle.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from mixledger.functions.keys import surrogate_key
 from mixledger.functions.lists import sorted_set
 from mixledger.functions.numbers import share
 from mixledger.operators.frames import on_all_cores
-from mixledger.operators.skew import salted_join
+from mixledger.operators.skew import salted_join, splittable
 
 # The labels that reports show for an artist without genres and for a genre without a category.
 NO_GENRE = "(blank)"
 NO_CATEGORY = "(uncategorized)"
 
 _PLAYLIST = ("playlist_id", "playlist_name")
+_GENRE_ROW = ("playlist_id", "track_id", "track_artist_id", "track_genre")
+_UNFILED = {"genre_category": NO_CATEGORY, "copies": 1}
 _SETS = ("genre_categories", "genre_category_sub_genres")
 
 
@@ -40,26 +43,57 @@ def with_genres(
 
 def with_categories(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """File each row's genre under its playlist's category. A repeated lookup row repeats it."""
-    filed = rows.join(lookup, ["playlist_id", "track_genre"], "left")
-    return filed.fillna({"genre_category": NO_CATEGORY})
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return _filed_by_playlist(rows, lookup).withColumn("copies", repeats).drop("copies")
 
 
 def with_counted_categories(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """The same, but giving the number of ``copies`` of a lookup row in place of the repeats."""
+    return rows.join(_counted(lookup), ["playlist_id", "track_genre"], "left").fillna(_UNFILED)
+
+
+def _counted(lookup: DataFrame) -> DataFrame:
     named = lookup.fillna({"genre_category": NO_CATEGORY})
-    counted = named.groupBy(*lookup.columns).agg(F.count("*").alias("copies"))
-    return with_categories(rows, counted).fillna({"copies": 1})
+    return named.groupBy(*lookup.columns).agg(F.count("*").alias("copies"))
+
+
+def _filed_by_playlist(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``with_counted_categories`` for rows of tracks, which meet their playlist's lookup as a map.
+
+    A join on the genre too would scatter a track's rows, so that they neither compress in this
+    shuffle nor combine ahead of the next.
+    """
+    maps = (
+        _counted(lookup.dropna(subset=["playlist_id", "track_genre"]))
+        .repartition("playlist_id")
+        .groupBy("playlist_id", "track_genre")
+        .agg(F.collect_list(F.struct(*_UNFILED)).alias("filed"))
+        .groupBy("playlist_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("track_genre", "filed"))).alias("_lookup"))
+    )
+    filed = F.inline_outer(F.try_element_at("_lookup", "track_genre"))
+    return _with_lists(rows, maps, "playlist_id").select(*rows.columns, filed).fillna(_UNFILED)
+
+
+def _with_lists(rows: DataFrame, lists: DataFrame, key: str) -> DataFrame:
+    # Files of genres are so much smaller than their rows that Spark would broadcast far too many.
+    return rows.join(splittable(lists).hint("merge"), key, "left")
 
 
 def track_genres_joined(
     tracks: DataFrame, track_artists: DataFrame, artist_genres: DataFrame
 ) -> DataFrame:
     """Genre rows before the lookup. A track without artists keeps one row with a null artist."""
+    genres = artist_genres.groupBy(F.col("artist_id").alias("track_artist_id")).agg(
+        F.collect_list(F.coalesce("artist_genre", F.lit(NO_GENRE))).alias("genres")
+    )
+    links = track_artists.select("track_id", "track_artist_id")
     credits = on_all_cores(tracks.select(*_PLAYLIST, "track_id"), "track_id").join(
-        track_artists.select("track_id", "track_artist_id"), "track_id", "left"
+        _with_lists(links, genres, "track_artist_id"), "track_id", "left"
     )
-    return with_genres(credits, artist_genres, "track_artist_id").select(
-        surrogate_key("playlist_id", "track_id", "track_artist_id", "track_genre"),
+    rows = credits.withColumn("track_genre", F.explode_outer("genres"))
+    return rows.fillna({"track_genre": NO_GENRE}).select(
+        surrogate_key(*_GENRE_ROW),
         *_PLAYLIST,
         "track_id",
         "track_genre",
@@ -83,7 +117,7 @@ def track_genres(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def genre_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The stored tables' genre rows, each standing for ``copies`` equal ones."""
-    return with_counted_categories(track_genres(tables), tables["genre_categories"])
+    return _filed_by_playlist(track_genres(tables), tables["genre_categories"])
 
 
 def count_genres(rows: DataFrame, lookup: DataFrame, *also_by: str) -> DataFrame:
