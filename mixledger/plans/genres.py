@@ -102,9 +102,14 @@ def track_genres_joined(
 
 
 def track_genres_categorized(joined: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Genre rows with their categories."""
+    """Genre rows with their categories. Their ids are hashed again rather than shuffled."""
     return with_categories(joined, lookup).select(
-        "table_id", *_PLAYLIST, "track_id", "track_artist_id", "track_genre", "genre_category"
+        surrogate_key(*_GENRE_ROW),
+        *_PLAYLIST,
+        "track_id",
+        "track_artist_id",
+        "track_genre",
+        "genre_category",
     )
 
 
