@@ -47,7 +47,8 @@ def mix_by_year_added(genre_rows: DataFrame, tracks: DataFrame) -> DataFrame:
     year = F.when(F.unix_micros(added) != 0, F.year(utc_date(added))).alias("year_added")
     track = Window.partitionBy("track_id")
     parts = (
-        genre_rows.groupBy("track_id", "genre_category")
+        genre_rows.repartition("track_id")
+        .groupBy("track_id", "genre_category")
         .agg(F.sum("copies").alias("count"))
         .withColumns(
             {
