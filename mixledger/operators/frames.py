@@ -43,6 +43,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, once for each scan. Joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    files = (source for source in sources if source.nodeName() == "LogicalRelation")
+    relations = (source.relation() for source in files)
+    return sum(one.sizeInBytes() for one in relations if "HadoopFs" in one.getClass().getName())
+
+
 def keyed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Tell the optimizer that ``key`` is never null.
 

@@ -7,28 +7,53 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixledger.operators.frames import constant_rows, stack
+from mixledger.operators.frames import constant_rows, scanned_bytes, stack
 from mixledger.plans.models import MODELS
 from mixledger.schemas import STORED_TABLES
 
 _COUNTS = "table_name string, check_name string, column_name string, failures bigint"
 CHECK_RESULTS = f"{_COUNTS}, passed boolean"
+SCANNED_BYTES_PER_TASK = 8 * 2**20
 
 
 def failing_key_values(models: Mapping[str, DataFrame]) -> DataFrame:
     """The repeated and null key values of some models, with the number of rows that have each."""
-    keys = stack(
-        rows.select(F.lit(number).alias("number"), F.col(MODELS[name].key).alias("key_value"))
-        for number, (name, rows) in enumerate(models.items())
-    )
+    by_key: dict[bool, list[DataFrame]] = {}
+    for number, (name, rows) in enumerate(models.items()):
+        key = MODELS[name].key
+        keys = rows.select(F.lit(number).alias("number"), F.col(key).alias("key_value"))
+        by_key.setdefault(key == "table_id", []).append(keys)
     is_null = F.col("key_value").isNull()
     check = F.when(is_null, "not_null").otherwise("unique").alias("check_name")
-    counted = keys.groupBy("key_value", "number").agg(F.count("*").alias("occurrences"))
+    counted = stack(_occurrences(stack(keys), hashed) for hashed, keys in by_key.items())
     failing = counted.where(is_null | (F.col("occurrences") > 1))
     model = F.get(F.lit(list(models)), "number").alias("model")
     return failing.select(model, "key_value", check, "occurrences")
 
 
+def _occurrences(keys: DataFrame, hashed: bool) -> DataFrame:
+    """Count each ``key_value`` of each model ``number``.
+
+    ``hashed`` keys hardly repeat, so counting ahead of the shuffle would only fill the memory. They
+    travel as the 16 bytes that their text spells, to as many tasks as their tables' size asks for.
+    """
+    count = F.count("*").alias("occurrences")
+    if not hashed:
+        return keys.groupBy("key_value", "number").agg(count)
+    usual = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = F.when(F.col("is_digest"), F.unhex("key_value"))
+    unpacked = F.when(F.col("is_digest"), F.lower(F.hex("packed")))
+    return (
+        keys.withColumn("is_digest", F.col("key_value").rlike(r"\A[0-9a-f]{32}\z"))
+        .withColumn("packed", packed.otherwise(F.col("key_value").cast("binary")))
+        .repartition(max(usual, scanned_bytes(keys) // SCANNED_BYTES_PER_TASK), "packed")
+        .groupBy("packed", "is_digest", "number")
+        .agg(count)
+        .withColumn("key_value", unpacked.otherwise(F.col("packed").cast("string")))
+        .drop("packed", "is_digest")
+    )
+
+
 def run_checks(tables: Mapping[str, DataFrame], models: Mapping[str, DataFrame]) -> DataFrame:
     """The results of the checks of some models, and of the stored tables among ``tables``.
 
