@@ -20,14 +20,15 @@ from mixledger.sources.dataset import Dataset
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 42 checks on the stored tables and their models, without publishing the models."""
     data = Dataset(spark, data_dir)
-    shared = side_by_side(
+    joined = materialized(derive("track_genres_joined", data))
+    tables = ChainMap({"track_genres_joined": joined}, data)
+    tables |= side_by_side(
         spark,
         {
-            name: partial(materialized, derive(name, data))
+            name: partial(materialized, derive(name, tables))
             for name in ("track_genres_categorized", "playlist_genre_counts")
         },
     )
-    tables = ChainMap(shared, data)
     for name in MODELS:
         tables[name] = derive(name, tables)
     return checks.run_checks(data, {name: tables[name] for name in MODELS})
