@@ -74,13 +74,14 @@ def load_json_folder(
     An artist document belongs to the playlist on the same line of its folder's playlist file.
     Unreadable documents and rows with a null key go to the quarantine.
     """
-    lines = materialized(read_dated_json(warehouse.spark, folder, days))
+    lines = read_dated_json(warehouse.spark, folder, days)
     place = ["folder", "ds", "line_no"]
     documents = lines.where(F.col("line").isNull()).select("kind", *place, "ts", "document.*")
     is_playlist = F.col("kind") == PLAYLIST_FILE
     playlists = documents.where(is_playlist).withColumnRenamed("id", "playlist_id")
     owners = playlists.select(*place, "playlist_id")
-    artists = documents.where(~is_playlist).join(owners, place, "left")
+    listed = documents.where(~is_playlist).select(*place, "ts", "artists")
+    artists = materialized(listed.join(owners, place, "left"))
     unreadable = lines.where(F.col("line").isNotNull()).select(
         F.col("kind").alias("table_name"),
         *("ds", "ts", "line_no", "line", "file_name"),

@@ -81,15 +81,20 @@ def file_lines(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
-    """``file_lines`` with ``line_no``, from 1 in each file. Each block is numbered on its own."""
-    lines = materialized(lines)
+    """``file_lines`` with ``line_no``, from 1 in each file, without shuffling them.
+
+    The lines may have been filtered or parsed, but must still be in the order of their scan.
+    """
+    lines = materialized(lines.withColumn("place", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("path", "block").agg(
+        F.count("*").alias("count"), F.min("place").alias("first")
+    )
     earlier = F.sum("count").over(_so_far("block", "path")) - F.col("count")
-    offsets = lines.groupBy("path", "block").count().select("path", "block", earlier.alias("start"))
-    in_block = F.row_number().over(_so_far("place", "path", "block"))
+    offsets = blocks.select("path", "block", (earlier - F.col("first") + 1).alias("shift"))
     return (
         lines.join(materialized(offsets), ["path", "block"])
-        .withColumn("line_no", (F.col("start") + in_block).cast("int"))
-        .drop("start")
+        .withColumn("line_no", (F.col("place") + F.col("shift")).cast("int"))
+        .drop("shift")
     )
 
 

@@ -56,15 +56,16 @@ def read_dated_json(
     """
     lines = _lines(spark, folder, f"{{{PLAYLIST_FILE},{ARTIST_FILE}}}", days, "json")
     stem, ds, ts = _named(run_time)
-    return (
-        numbered_lines(lines.where(F.col("text").rlike(r"\S")))
+    parsed = (
+        lines.where(F.col("text").rlike(r"\S"))
         .withColumn("document", evaluated_once(parse_json_strictly(F.col("text"), _DOCUMENT)))
-        .select(
-            stem.alias("kind"),
-            F.regexp_replace("path", "[^/]*$", "").alias("folder"),
-            *("file_name", ds, ts, "line_no", "document"),
-            F.when(F.col("document").isNull(), F.col("text")).alias("line"),
-        )
+        .withColumn("line", F.when(F.col("document").isNull(), F.col("text")))
+        .drop("text")
+    )
+    return numbered_lines(parsed).select(
+        stem.alias("kind"),
+        F.regexp_replace("path", "[^/]*$", "").alias("folder"),
+        *("file_name", ds, ts, "line_no", "document", "line"),
     )
 
 
