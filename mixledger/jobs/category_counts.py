@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from mixledger.jobs.load import Merge
 from mixledger.operators.frames import stack
+from mixledger.operators.key_filter import with_keys
 from mixledger.plans.genres import with_counted_categories, with_genres
-from mixledger.runtime import checkpointed
+from mixledger.runtime import materialized
 from mixledger.schemas import Table
 from mixledger.sources.versioned import VersionedTable
 
@@ -42,12 +43,14 @@ def _totals(weighted: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def _affected_tracks(merges: Mapping[str, Merge]) -> DataFrame:
     """Tracks that are new or moved, gained an artist, or have an artist who gained a genre."""
-    moved, linked, tagged = (
-        merges[name].winners.join(merges[name].before, columns, "left_anti")
-        for name, columns in COUNTED_COLUMNS.items()
-    )
+
+    def added(name: str, columns: list[str]) -> DataFrame:
+        loaded = merges[name].winners.select(columns)
+        return loaded.join(with_keys(merges[name].before, loaded), columns, "left_anti")
+
+    moved, linked, tagged = (added(name, columns) for name, columns in COUNTED_COLUMNS.items())
     artists = tagged.select(F.col("artist_id").alias("track_artist_id"))
-    of_artists = merges["dim_track_artists"].before.join(artists, "track_artist_id", "left_semi")
+    of_artists = with_keys(merges["dim_track_artists"].before, materialized(artists))
     return stack(rows.select("track_id") for rows in (moved, linked, of_artists)).distinct()
 
 
@@ -66,17 +69,17 @@ class CategoryCounts:
 
         An affected track's old genre rows are taken off and its new ones added.
         """
-        affected = checkpointed(_affected_tracks(merges))
+        affected = materialized(_affected_tracks(merges))
 
         def rows_of_affected(tables: dict[str, DataFrame], weight: int) -> DataFrame:
             for name in ("dim_tracks", "dim_track_artists"):
-                tables[name] = tables[name].join(affected, "track_id", "left_semi")
+                tables[name] = with_keys(tables[name], affected)
             return _weighted_genre_rows(tables, weight)
 
         old = rows_of_affected({name: merges[name].before for name in COUNTED_COLUMNS}, -1)
         new = rows_of_affected({name: merges[name].after for name in COUNTED_COLUMNS}, 1)
         stored = self.table.read().withColumn("stored", F.col("genre_rows"))
-        counts = checkpointed(
+        counts = materialized(
             stack([stored, _totals(old.unionByName(new), lookup)])
             .groupBy(*CATEGORY_COUNTS.key)
             .agg(
