@@ -59,7 +59,8 @@ class Commands:
 
     @cached_property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self._spark, self._options.warehouse, opening=self._data)
+        compression = "gzip" if self._options.gzip else "none"
+        return Warehouse(self._spark, self._options.warehouse, self._data, compression)
 
     def fetch(self) -> DataFrame:
         """Land complete runs as JSON documents and show the runs that are not complete."""
@@ -165,6 +166,7 @@ def _parser() -> ArgumentParser:
             sub.add_argument("--data", required=True, help="the folder of input tables")
         if run is not Commands.query:
             sub.add_argument("--warehouse", required=True, help="the folder that jobs write to")
+            sub.add_argument("--gzip", action="store_true", help="compress documents and extracts")
         if run in (Commands.process, Commands.load, Commands.replay):
             sub.add_argument("--days", required=True, nargs="+", type=date.fromisoformat)
         if run in (Commands.load_csv, Commands.load_json):
