@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from mixledger.functions.numbers import leader, stable_sum
 from mixledger.operators.skew import splittable
+from mixledger.runtime import keeps_only_result, materialized, measured
 
+VOTES_PER_TASK = 400_000
+MANY_CONTEXTS = 1_000
 
+
+@keeps_only_result
 def vote_through_contexts(contexts: DataFrame, labels: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with each ``entity``'s likeliest ``label`` and a ``confidence`` from 0 to 1.
 
@@ -18,29 +23,28 @@ def vote_through_contexts(contexts: DataFrame, labels: DataFrame, targets: DataF
     counts one unseen member, so that a small one speaks more softly. An entity that no context says
     anything about gets the commonest label, with that label's share as confidence.
 
-    Every vote counts. A context's votes travel as one map, so the join has a row per membership.
+    Every vote counts. Labels are numbered in their order, and a context's votes travel as one map
+    all the way to the task that adds up the entity.
     """
-    labelled = contexts.join(labels, "entity")
+    names = labels.select("label").distinct().orderBy("label")
+    names = materialized(names.withColumn("number", F.monotonically_increasing_id()))
+    numbered = labels.join(names.toDF("name", "number"), F.col("label").eqNullSafe(F.col("name")))
+    own = numbered.groupBy("entity").agg(F.collect_list("number").alias("numbers"))
+    labelled = materialized(contexts.select("entity", "context").join(splittable(own), "entity"))
     voters = labelled.groupBy("context").agg((F.count_distinct("entity") + 1).alias("voters"))
     opinions = (
-        labelled.groupBy("context", "label")
+        labelled.select("context", F.explode("numbers").alias("number"))
+        .groupBy("context", "number")
         .count()
         .groupBy("context")
-        .agg(F.map_from_entries(F.collect_list(F.struct("label", "count"))).alias("votes"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("number", "count"))).alias("votes"))
         .join(voters, "context")
     )
     verdicts = (
-        contexts.join(targets, "entity", "left_semi")
-        .join(splittable(opinions), "context")
-        .select("entity", "weight", "voters", F.explode("votes").alias("label", "count"))
-        .groupBy("entity", "label")
-        .agg(stable_sum(F.col("weight") * F.col("count") / F.col("voters")).alias("score"))
-        .groupBy("entity")
-        .agg(
-            leader("label", "score").alias("label"),
-            F.try_divide(F.max("score"), stable_sum(F.col("score"))).alias("confidence"),
-        )
+        _verdicts(contexts.join(targets, "entity", "left_semi"), opinions)
         .where(F.col("confidence").isNotNull())
+        .join(names, "number")
+        .drop("number")
     )
     commonest = labels.groupBy("label").count().agg(
         F.struct(
@@ -57,3 +61,32 @@ def vote_through_contexts(contexts: DataFrame, labels: DataFrame, targets: DataF
             F.coalesce("confidence", "fallback.confidence").alias("confidence"),
         )
     )
+
+
+def _verdicts(memberships: DataFrame, opinions: DataFrame) -> DataFrame:
+    """Each entity's leading label ``number`` and its ``confidence``.
+
+    An entity with over ``MANY_CONTEXTS`` is not gathered in one task, but added up where it lies.
+    """
+    sizes = memberships.groupBy("entity").agg((F.count("*") > MANY_CONTEXTS).alias("is_busy"))
+    ballots, total = measured(
+        memberships.join(splittable(sizes), "entity").join(splittable(opinions), "context"),
+        votes=F.zeroifnull(F.sum(F.size("votes"))),
+    )
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return (
+            rows.select("entity", "weight", "voters", F.explode("votes").alias("number", "count"))
+            .groupBy("entity", "number")
+            .agg(stable_sum(F.col("weight") * F.col("count") / F.col("voters")).alias("score"))
+            .groupBy("entity")
+            .agg(
+                leader("number", "score").alias("number"),
+                F.try_divide(F.max("score"), stable_sum(F.col("score"))).alias("confidence"),
+            )
+        )
+
+    cores = ballots.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, total["votes"] // VOTES_PER_TASK)
+    gathered = ballots.where(~F.col("is_busy")).repartition(tasks, "entity")
+    return counted(gathered).unionByName(counted(ballots.where("is_busy")))
