@@ -63,7 +63,7 @@ def by_order(
     stored rows that the batch contests are aggregated.
     """
     keys = batch.select(*key).distinct()
-    kept, contested = (stored.join(keys, list(key), how) for how in ("left_anti", "left_semi"))
+    kept, contested = without_keys(stored, keys), with_keys(stored, keys)
     arriving = batch.select(*stored.columns, F.lit(True).alias("_arriving"))
     both = arriving.unionByName(contested, allowMissingColumns=True)
     winners = one_per_key(both, key, [*order, "_arriving"]).drop("_arriving")
