@@ -181,9 +181,11 @@ def _searched(
 
     crowded = blocks(filed, "down").join(blocks(visiting, "across"), ["table", "cell"], "full")
     crowded, most = measured(crowded, down=F.coalesce(F.max("down"), F.lit(1)))
+    turns = len(tables.directions) * cells
 
     def in_grid(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
-        turn = F.col("table") * cells + F.col("cell") + F.col("down") / F.col("depth")
+        # A crowded cell's blocks are spread over all turns, so they too come in growing waves.
+        turn = (F.col("down") * turns + F.col("table") * cells + F.col("cell")) / F.col("depth")
         return (
             rows.join(crowded, ["table", "cell"], "left")
             .fillna(1, [dealt, copied])
@@ -206,7 +208,7 @@ def _searched(
     floor = F.coalesce(-last, F.lit(-math.inf)).alias("floor")
     found = asking.select("id", F.array().cast(_FOUND).alias("found"))
     begin, end = 0.0, 1 / most["down"]
-    while begin < len(tables.directions) * cells:
+    while begin < turns:
         found = materialized(found) if begin else found
         in_wave = (F.col("turn") >= begin) & (F.col("turn") < end)
         lists = (
