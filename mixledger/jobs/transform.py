@@ -6,12 +6,14 @@ from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mixledger.operators.frames import constant_rows, stack
 from mixledger.plans.checks import CHECK_RESULTS, run_checks
+from mixledger.plans.genres import playlist_buckets
 from mixledger.plans.models import LAYERS, MODELS, PRESENTATION, REPORTS, STAGING, Model
 from mixledger.runtime import job_pool
 from mixledger.schemas import GENRE_CATEGORIES
@@ -69,12 +71,27 @@ def _start_models(
     stamp = F.lit(built_at or datetime.now(UTC))
     started = dict(under_way)
 
+    def source(name: str) -> DataFrame:
+        return started[name].result() if name in started else warehouse[name]
+
+    @cache
+    def count_buckets() -> int | None:
+        return playlist_buckets(source("stg_dim_tracks"))
+
     def publish(model: Model) -> DataFrame:
-        inputs = [started[n].result() if n in started else warehouse[n] for n in model.inputs]
-        rows = model.define(*inputs)
+        inputs = [source(name) for name in model.inputs]
+        if day := model.day_column:
+            # Days are gathered first, so that surrogate keys are neither shuffled nor sorted.
+            inputs = [rows.hint("rebalance", day).sortWithinPartitions(day) for rows in inputs]
+        buckets = count_buckets() if model.by_playlist else None
+        rows = model.rows(inputs, buckets)
         if model.stamped:
             rows = rows.withColumn("table_created_at", stamp)
-        return warehouse.publish(model.layer, model.name, rows, model.day_column)
+        if buckets and model.bucketed:
+            return warehouse.publish_in_buckets(
+                model.layer, model.name, rows, "playlist_id", buckets
+            )
+        return warehouse.publish(model.layer, model.name, rows, day, rebalance=False)
 
     for model in models:
         started[model.name] = start(publish, model)
@@ -91,7 +108,7 @@ def build_and_test(
 
     def check(layer: str) -> list[Row]:
         published = {m.name: started[m.name].result() for m in MODELS.values() if m.layer == layer}
-        return run_checks(warehouse if layer == STAGING else {}, published).collect()
+        return run_checks(warehouse if layer == STAGING else {}, published, written=True).collect()
 
     with job_pool(warehouse.spark, 1 + len(MODELS) + len(LAYERS)) as start:
         reloading = {GENRE_CATEGORIES.name: start(reload_lookup, lookup, warehouse)}

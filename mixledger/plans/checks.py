@@ -8,21 +8,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixledger.operators.frames import constant_rows, scanned_bytes, stack
+from mixledger.operators.key_filter import repeated_keys, sift
 from mixledger.plans.models import MODELS
 from mixledger.schemas import STORED_TABLES
 
 _COUNTS = "table_name string, check_name string, column_name string, failures bigint"
 CHECK_RESULTS = f"{_COUNTS}, passed boolean"
 SCANNED_BYTES_PER_TASK = 8 * 2**20
+FINGERPRINT_BITS = 40
 
+# An artist's id comes once for each of its playlists, so a first pass would rule out few rows.
+_USUALLY_REPEATED = "artist_id"
 
-def failing_key_values(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The repeated and null key values of some models, with the number of rows that have each."""
+
+def failing_key_values(models: Mapping[str, DataFrame], written: bool = False) -> DataFrame:
+    """The repeated and null key values of some models, with the number of rows that have each.
+
+    ``written`` models are cheap to read again, so a first pass rules out most of their keys.
+    """
     by_key: dict[bool, list[DataFrame]] = {}
+    to_sift: list[DataFrame] = []
     for number, (name, rows) in enumerate(models.items()):
         key = MODELS[name].key
         keys = rows.select(F.lit(number).alias("number"), F.col(key).alias("key_value"))
-        by_key.setdefault(key == "table_id", []).append(keys)
+        if written and key != _USUALLY_REPEATED:
+            to_sift.append(keys)
+        else:
+            by_key.setdefault(key == "table_id", []).append(keys)
+    if to_sift:
+        by_key.setdefault(False, []).append(_suspects(stack(to_sift)))
     is_null = F.col("key_value").isNull()
     check = F.when(is_null, "not_null").otherwise("unique").alias("check_name")
     counted = stack(_occurrences(stack(keys), hashed) for hashed, keys in by_key.items())
@@ -31,6 +45,20 @@ def failing_key_values(models: Mapping[str, DataFrame]) -> DataFrame:
     return failing.select(model, "key_value", check, "occurrences")
 
 
+def _suspects(keys: DataFrame) -> DataFrame:
+    """All rows with a null or repeated ``key_value``, and few others. Only fingerprints travel.
+
+    Equal keys have equal fingerprints, so a key whose fingerprint occurs once is unique.
+    """
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, scanned_bytes(keys) // SCANNED_BYTES_PER_TASK)
+    is_null = F.col("key_value").isNull()
+    fingerprint = F.xxhash64("number", "key_value").bitwiseAND(2**FINGERPRINT_BITS - 1)
+    filled = keys.where(~is_null).withColumn("fingerprint", fingerprint)
+    repeated = repeated_keys(filled.select("fingerprint").repartition(tasks, "fingerprint"))
+    return sift(filled, repeated)[1].drop("fingerprint").unionByName(keys.where(is_null))
+
+
 def _occurrences(keys: DataFrame, hashed: bool) -> DataFrame:
     """Count each ``key_value`` of each model ``number``.
 
@@ -54,14 +82,16 @@ def _occurrences(keys: DataFrame, hashed: bool) -> DataFrame:
     )
 
 
-def run_checks(tables: Mapping[str, DataFrame], models: Mapping[str, DataFrame]) -> DataFrame:
+def run_checks(
+    tables: Mapping[str, DataFrame], models: Mapping[str, DataFrame], written: bool = False
+) -> DataFrame:
     """The results of the checks of some models, and of the stored tables among ``tables``.
 
     All key checks share one aggregation over the key columns. A repeated value is one failure
     however often it occurs; each null row is one failure.
     """
     stored = [name for name in tables if name in STORED_TABLES]
-    key_failures = failing_key_values(models).select(
+    key_failures = failing_key_values(models, written).select(
         F.col("model").alias("table_name"),
         "check_name",
         F.when(F.col("key_value").isNull(), F.col("occurrences")).otherwise(1).alias("failures"),

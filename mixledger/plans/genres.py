@@ -6,11 +6,15 @@ filed under a category by the playlist's own lookup. All counts here are of genr
 The joins carry no broadcast hints, since every side grows with the catalog. Each reads two plain
 shuffles, so adaptive execution can split an artist or playlist that holds much of the data.
 Genres travel as one list per credit, and a track's rows stay together through every shuffle.
+
+Given ``buckets`` from ``playlist_buckets``, the genre rows are gathered by playlist once, into tasks
+of a fixed size. The lookup, the counts and both kinds of sets then need no further shuffle of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,12 +29,30 @@ from mixledger.operators.skew import salted_join, splittable
 NO_GENRE = "(blank)"
 NO_CATEGORY = "(uncategorized)"
 
+TRACKS_PER_BUCKET = 50_000
+CROWDED_BUCKET_TRACKS = 250_000
+
 _PLAYLIST = ("playlist_id", "playlist_name")
 _GENRE_ROW = ("playlist_id", "track_id", "track_artist_id", "track_genre")
 _UNFILED = {"genre_category": NO_CATEGORY, "copies": 1}
 _SETS = ("genre_categories", "genre_category_sub_genres")
 
 
+def playlist_buckets(tracks: DataFrame) -> int | None:
+    """How many buckets of whole playlists keep a task's genre rows few enough to sort in memory.
+
+    Genre rows compress so well that tasks sized by their shuffled bytes would spill. The answer is
+    ``None`` if a bucket would be crowded: such playlists are left to adaptive execution to split.
+    """
+    spark, total = tracks.sparkSession, tracks.count()
+    wanted = max(spark.sparkContext.defaultParallelism, ceil(total / TRACKS_PER_BUCKET))
+    buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    if total <= CROWDED_BUCKET_TRACKS:
+        return buckets
+    sizes = tracks.groupBy(F.pmod(F.hash("playlist_id"), F.lit(buckets))).count()
+    return buckets if sizes.where(F.col("count") > CROWDED_BUCKET_TRACKS).isEmpty() else None
+
+
 def with_genres(
     rows: DataFrame, artist_genres: DataFrame, artist: str, genre: str = "track_genre"
 ) -> DataFrame:
@@ -41,10 +63,10 @@ def with_genres(
     return rows.join(genres, artist, "left").fillna({genre: NO_GENRE})
 
 
-def with_categories(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def with_categories(rows: DataFrame, lookup: DataFrame, buckets: int | None = None) -> DataFrame:
     """File each row's genre under its playlist's category. A repeated lookup row repeats it."""
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return _filed_by_playlist(rows, lookup).withColumn("copies", repeats).drop("copies")
+    return _filed_by_playlist(rows, lookup, buckets).withColumn("copies", repeats).drop("copies")
 
 
 def with_counted_categories(rows: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -57,31 +79,38 @@ def _counted(lookup: DataFrame) -> DataFrame:
     return named.groupBy(*lookup.columns).agg(F.count("*").alias("copies"))
 
 
-def _filed_by_playlist(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def _filed_by_playlist(rows: DataFrame, lookup: DataFrame, buckets: int | None = None) -> DataFrame:
     """``with_counted_categories`` for rows of tracks, which meet their playlist's lookup as a map.
 
     A join on the genre too would scatter a track's rows, so that they neither compress in this
     shuffle nor combine ahead of the next.
     """
+    entries = lookup.dropna(subset=["playlist_id", "track_genre"])
+    if buckets:
+        entries = _counted(entries.repartition(buckets, "playlist_id"))
+    else:
+        entries = _counted(entries).repartition("playlist_id")
     maps = (
-        _counted(lookup.dropna(subset=["playlist_id", "track_genre"]))
-        .repartition("playlist_id")
-        .groupBy("playlist_id", "track_genre")
+        entries.groupBy("playlist_id", "track_genre")
         .agg(F.collect_list(F.struct(*_UNFILED)).alias("filed"))
         .groupBy("playlist_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("track_genre", "filed"))).alias("_lookup"))
     )
     filed = F.inline_outer(F.try_element_at("_lookup", "track_genre"))
-    return _with_lists(rows, maps, "playlist_id").select(*rows.columns, filed).fillna(_UNFILED)
+    with_maps = _with_lists(rows, maps if buckets else splittable(maps), "playlist_id")
+    return with_maps.select(*rows.columns, filed).fillna(_UNFILED)
 
 
 def _with_lists(rows: DataFrame, lists: DataFrame, key: str) -> DataFrame:
     # Files of genres are so much smaller than their rows that Spark would broadcast far too many.
-    return rows.join(splittable(lists).hint("merge"), key, "left")
+    return rows.join(lists.hint("merge"), key, "left")
 
 
 def track_genres_joined(
-    tracks: DataFrame, track_artists: DataFrame, artist_genres: DataFrame
+    tracks: DataFrame,
+    track_artists: DataFrame,
+    artist_genres: DataFrame,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Genre rows before the lookup. A track without artists keeps one row with a null artist."""
     genres = artist_genres.groupBy(F.col("artist_id").alias("track_artist_id")).agg(
@@ -89,8 +118,10 @@ def track_genres_joined(
     )
     links = track_artists.select("track_id", "track_artist_id")
     credits = on_all_cores(tracks.select(*_PLAYLIST, "track_id"), "track_id").join(
-        _with_lists(links, genres, "track_artist_id"), "track_id", "left"
+        _with_lists(links, splittable(genres), "track_artist_id"), "track_id", "left"
     )
+    if buckets:
+        credits = credits.repartition(buckets, "playlist_id")
     rows = credits.withColumn("track_genre", F.explode_outer("genres"))
     return rows.fillna({"track_genre": NO_GENRE}).select(
         surrogate_key(*_GENRE_ROW),
@@ -101,9 +132,11 @@ def track_genres_joined(
     )
 
 
-def track_genres_categorized(joined: DataFrame, lookup: DataFrame) -> DataFrame:
+def track_genres_categorized(
+    joined: DataFrame, lookup: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """Genre rows with their categories. Their ids are hashed again rather than shuffled."""
-    return with_categories(joined, lookup).select(
+    return with_categories(joined, lookup, buckets).select(
         surrogate_key(*_GENRE_ROW),
         *_PLAYLIST,
         "track_id",
@@ -125,14 +158,20 @@ def genre_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _filed_by_playlist(track_genres(tables), tables["genre_categories"])
 
 
-def count_genres(rows: DataFrame, lookup: DataFrame, *also_by: str) -> DataFrame:
+def count_genres(
+    rows: DataFrame, lookup: DataFrame, *also_by: str, buckets: int | None = None
+) -> DataFrame:
     """``genre_count`` per playlist, genre, category and ``also_by`` columns.
 
     Rows are counted before they meet the lookup, so a playlist of any size reaches that join as
     one row per genre.
     """
     group = ["playlist_id", *also_by, "track_genre"]
-    filed = with_counted_categories(rows.groupBy(*group).count(), lookup)
+    counts = rows.groupBy(*group).count()
+    if buckets:
+        filed = _filed_by_playlist(counts, lookup, buckets)
+    else:
+        filed = with_counted_categories(counts, lookup)
     genre_count = (F.col("count") * F.col("copies")).alias("genre_count")
     return filed.select(*group, "genre_category", genre_count)
 
@@ -153,20 +192,23 @@ def category_shares(rows: DataFrame, lookup: DataFrame, *also_by: str) -> DataFr
     )
 
 
-def playlist_genre_counts(joined: DataFrame, lookup: DataFrame) -> DataFrame:
+def playlist_genre_counts(
+    joined: DataFrame, lookup: DataFrame, buckets: int | None = None
+) -> DataFrame:
     """Each playlist's genre counts next to the category's and the grand total over all playlists.
 
     The totals are aggregated and joined back. As windows they would put a whole category, and then
     the whole table, into one task.
     """
+    counts = count_genres(joined, lookup, "playlist_name", buckets=buckets)
     # Every count is positive. The condition keeps the column in a report that does not show it, so
     # that the rows and both totals read one and the same shuffle.
-    counts = count_genres(joined, lookup, "playlist_name").where(F.col("genre_count") > 0)
+    counts = counts.where(F.col("genre_count") > 0)
     totals = counts.groupBy("genre_category").agg(
         F.sum("genre_count").alias("genre_category_count")
     )
     grand_total = totals.agg(F.sum("genre_category_count")).scalar()
-    return salted_join(counts, totals, "genre_category", ["playlist_id", "track_genre"]).select(
+    return salted_join(counts, totals, "genre_category", _PLAYLIST).select(
         surrogate_key("playlist_id", "track_genre"),
         "playlist_name",
         "track_genre",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +24,8 @@ class Model:
     """A derived table: its layer, the tables it is made from and its checked ``key`` column.
 
     A ``stamped`` model is published with the build time as ``table_created_at``, and one with a
-    ``day_column`` is stored by day.
+    ``day_column`` is stored by day. A model ``by_playlist`` can work in buckets of whole playlists,
+    and a ``bucketed`` one is also stored in them for the models that are made from it.
     """
 
     name: str
@@ -34,6 +35,12 @@ class Model:
     key: str = "table_id"
     stamped: bool = True
     day_column: str | None = None
+    by_playlist: bool = False
+    bucketed: bool = False
+
+    def rows(self, inputs: Sequence[DataFrame], buckets: int | None = None) -> DataFrame:
+        """The model over the rows of its inputs."""
+        return self.define(*inputs, buckets=buckets) if self.by_playlist else self.define(*inputs)
 
 
 @dataclass(frozen=True)
@@ -86,12 +93,23 @@ MODELS = {
             "stg_dim_tracks",
             "stg_dim_track_artists",
             "stg_dim_artist_genres",
+            by_playlist=True,
+            bucketed=True,
         ),
         _model(
-            genres.track_genres_categorized, INTERMEDIATE, "track_genres_joined", "genre_categories"
+            genres.track_genres_categorized,
+            INTERMEDIATE,
+            "track_genres_joined",
+            "genre_categories",
+            by_playlist=True,
+            bucketed=True,
         ),
         _model(
-            genres.playlist_genre_counts, INTERMEDIATE, "track_genres_joined", "genre_categories"
+            genres.playlist_genre_counts,
+            INTERMEDIATE,
+            "track_genres_joined",
+            "genre_categories",
+            by_playlist=True,
         ),
         _model(genres.playlist_category_rollup, INTERMEDIATE, "playlist_genre_counts"),
         _model(genres.track_genre_sets, INTERMEDIATE, "track_genres_categorized", key="track_id"),

@@ -21,6 +21,10 @@ class Folder:
     def _at(self, relative: str):
         return self._as_path(f"{self.path}/{relative}")
 
+    def qualified(self, relative: str) -> str:
+        """The path with its file system and from the root, as a catalog needs it."""
+        return self._files.makeQualified(self._at(relative)).toString()
+
     def has(self, relative: str) -> bool:
         return self._files.exists(self._at(relative))
 

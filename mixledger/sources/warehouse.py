@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mixledger.schemas import GENRE_CATEGORIES, LOAD_ORDER_FIELDS, STORED_TABLES, Table
 from mixledger.sources.archive import DocumentArchive
+from mixledger.sources.bucketed import BucketedTable
 from mixledger.sources.csv_files import extract_files
 from mixledger.sources.quarantine import Quarantine
 from mixledger.sources.versioned import VersionedTable
@@ -77,16 +78,31 @@ class Warehouse(Mapping[str, DataFrame]):
         return Quarantine(self.spark, f"{self.root}/quarantine")
 
     def publish(
-        self, layer: str, name: str, rows: DataFrame, day_column: str | None = None
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        day_column: str | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
         """Replace the derived table ``<layer>/<name>`` in one step and return its written rows.
 
-        With a ``day_column`` it is stored by day, so that readers can skip days.
+        With a ``day_column`` it is stored by day, so that readers can skip days. Turn ``rebalance``
+        off for rows that are gathered by day already.
         """
         layout = Table(name, dict(rows.dtypes), day_column=day_column)
         derived = self._derived(layer, layout)
         emptied = derived.days() if day_column else ()
-        derived.write(rows, emptied, note=json.dumps(asdict(layout)))
+        derived.write(rows, emptied, json.dumps(asdict(layout)), rebalance)
+        return derived.read()
+
+    def publish_in_buckets(
+        self, layer: str, name: str, rows: DataFrame, column: str, buckets: int
+    ) -> DataFrame:
+        """``publish`` for rows in ``buckets`` partitions by ``column``, which the result keeps."""
+        layout = Table(name, dict(rows.dtypes))
+        derived = BucketedTable(self.spark, f"{self.root}/{layer}", layout, column, buckets)
+        derived.write(rows, note=json.dumps(asdict(layout)))
         return derived.read()
 
     def published_path(self, layer: str, name: str) -> str:
