@@ -7,7 +7,7 @@ The joins carry no broadcast hints, since every side grows with the catalog. Eac
 shuffles, so adaptive execution can split an artist or playlist that holds much of the data.
 Genres travel as one list per credit, and a track's rows stay together through every shuffle.
 
-Given ``buckets`` from ``playlist_buckets``, the genre rows are gathered by playlist once, into tasks
+Given ``buckets`` from ``playlist_buckets``, genre rows are gathered by playlist once, into tasks
 of a fixed size. The lookup, the counts and both kinds of sets then need no further shuffle of them.
 """
 

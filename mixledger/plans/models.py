@@ -143,9 +143,14 @@ ARTIST_REPORT = Report(
 REPORTS = (GENRE_REPORT, TRACK_REPORT, ARTIST_REPORT)
 
 
-def derive(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A model as one lazy plan over ``tables``, which may already hold some of the models."""
+def derive(name: str, tables: Mapping[str, DataFrame], buckets: int | None = None) -> DataFrame:
+    """A model as one lazy plan over ``tables``, which may already hold some of the models.
+
+    If the plan both makes genre rows and files them, the tracks are counted now to size its tasks.
+    """
     if name in tables or name not in MODELS:
         return tables[name]
+    if name == "track_genres_categorized" and "track_genres_joined" not in tables:
+        buckets = buckets or genres.playlist_buckets(derive("stg_dim_tracks", tables))
     model = MODELS[name]
-    return model.define(*[derive(source, tables) for source in model.inputs])
+    return model.rows([derive(source, tables, buckets) for source in model.inputs], buckets)

@@ -3,6 +3,7 @@
 import pytest
 
 from mixledger.analytics.taste import mix_by_year_added
+from mixledger.plans import genres
 from mixledger.plans.genres import genre_rows
 from mixledger.plans.models import derive
 from tests.traffic import traffic
@@ -56,3 +57,13 @@ def test_track_weights_need_no_shuffle_by_track_and_category(spark, tables):
     plan = found._jdf.queryExecution().executedPlan().toString()
     by_track = (line for line in plan.splitlines() if "hashpartitioning(track_id" in line)
     assert not any("genre_category" in line for line in by_track)
+
+
+@pytest.mark.parametrize(("name", "sets"), [("track_genre_sets", 1_000), ("artist_genre_sets", 10)])
+def test_more_tracks_have_their_sets_gathered_by_more_tasks(spark, tables, monkeypatch, name, sets):
+    monkeypatch.setattr(genres, "TRACKS_PER_BUCKET", 10)
+    with traffic(spark) as moved:
+        found = model(name, tables)
+        assert [len(row.genre_categories) for row in found.collect()] == [20] * sets
+    assert found.rdd.getNumPartitions() >= 100
+    assert moved["rows"] < GENRE_ROWS / 4
